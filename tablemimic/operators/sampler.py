@@ -8,7 +8,6 @@ Both ways use the same bins, so a row's values do not depend on which way a fiel
 
 from __future__ import annotations
 
-import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, groupby
@@ -118,28 +117,34 @@ class Sampler:
 
 @dataclass(frozen=True)
 class _Grid:
-    """Cells that are even after taking ``roots`` square roots, and so fine that none holds two bin edges."""
+    """Cells that are even after taking ``roots`` square roots, and so fine that none holds two bin edges.
+
+    The ``last_cell`` takes everything from the last edge on, as the widest bin often has nearly all the weight.
+    """
 
     roots: int
-    n_cells: int
+    scale: float
+    last_cell: int
 
     @classmethod
     def separating(cls, uppers: np.ndarray) -> _Grid | None:
         """The smallest such grid for bins with these upper edges, or ``None`` if it would be unreasonably large."""
-        edges, grids = uppers[:-1], []
+        grids = []
         for roots in range(4):
-            narrowest = np.diff(cls(roots, 1).scaled(edges)).min(initial=1.0)
-            if narrowest * _MAX_CELLS_PER_BIN * len(uppers) > 1:
-                grids.append(cls(roots, math.ceil(1 / narrowest) + 1))
-        return min(grids, key=lambda grid: grid.n_cells, default=None)
-
-    def scaled(self, points: np.ndarray) -> np.ndarray:
+            edges = cls(roots, 1.0, 0).positions(uppers[:-1])
+            narrowest, last_edge = float(np.diff(edges).min(initial=1.0)), float(edges.max(initial=0.0))
+            if last_edge < narrowest * _MAX_CELLS_PER_BIN * len(uppers) and narrowest > 1e-300:
+                scale = 1.001 / narrowest
+                grids.append(cls(roots, scale, int(last_edge * scale)))
+        return min(grids, key=lambda grid: grid.last_cell, default=None)
+
+    def positions(self, points: np.ndarray) -> np.ndarray:
         for _ in range(self.roots):
             points = np.sqrt(points)
-        return points * self.n_cells
+        return points * self.scale
 
     def cell(self, point: Sql) -> Sql:
-        return f"int({'sqrt(' * self.roots}{point}{')' * self.roots} * {self.n_cells})"
+        return f"int(least({'sqrt(' * self.roots}{point}{')' * self.roots} * {self.scale!r}D, {self.last_cell}D))"
 
 
 @dataclass(frozen=True)
@@ -162,6 +167,6 @@ class ConstantBins:
         uppers = self.rows["bin_upper"].to_numpy()
         if len(uppers) == 1:
             return "0"
-        first_bins = np.searchsorted(self.grid.scaled(uppers[:-1]), np.arange(self.grid.n_cells + 1))
+        first_bins = np.searchsorted(self.grid.positions(uppers[:-1]), np.arange(self.grid.last_cell + 1))
         first = f"{array_literal(first_bins.tolist(), 'int')}[{self.grid.cell(draw)}]"
         return f"{first} + int({draw} >= {array_literal(uppers.tolist(), 'double')}[{first}])"

@@ -6,21 +6,19 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablemimic.dataset import MOCK_PREFIX, Dataset
-from tablemimic.errors import DisclosureRisk, Refused, UnknownName
+from tablemimic.errors import Refused, UnknownName
 from tablemimic.functions.draws import DEFAULT_SEED
 from tablemimic.functions.sql import aggregates, ident, literal
 from tablemimic.operators.profile import REPEATABLE_SUMMARIES
 from tablemimic.operators.reshape import union_all
-from tablemimic.operators.review import ReviewRules
 from tablemimic.plans.generation import count_patients, generate_tables, of_families
 from tablemimic.plans.maintenance import init_profile_store
 from tablemimic.plans.profiling import find_records, profile_dataset
 from tablemimic.plans.publishing import Selection, check_tables, publish_tables
-from tablemimic.plans.release import release_profile
-from tablemimic.plans.review import Review, review_profile
+from tablemimic.plans.release import release_profile, require_acceptable
+from tablemimic.plans.review import Review, review_store
 from tablemimic.schema import RELATIONSHIP
 from tablemimic.sources.area import Area
 from tablemimic.sources.profile_store import ProfileStore
@@ -32,8 +30,6 @@ log = logging.getLogger(__name__)
 
 STAGES = ("profile", "review", "release", "generate", "publish", "check")
 
-_REVIEWED_VERSION = "reviewed_version"
-_RELEASED_VERSION = "released_version"
 _TABLE_CHECKS = "table_checks"
 _REPORT = (
     "table_name string, source_rows bigint, profile_rows bigint, review_passed boolean, released boolean,"
@@ -74,8 +70,10 @@ class FamilyRun:
         if first not in STAGES or last not in STAGES:
             raise UnknownName(f"the stages are {', '.join(STAGES)}")
         chosen = STAGES[STAGES.index(first) : STAGES.index(last) + 1]
-        if "release" in chosen and request is None:
-            raise Refused("a release needs a completed form")
+        if "release" in chosen:
+            if request is None:
+                raise Refused("a release needs a completed form")
+            require_acceptable(request)
         steps = (self.profile, self.review, lambda: self.release(request), self.generate, self.publish, self.check)
         for stage, step in zip(STAGES, steps):
             if stage in chosen and step() is False:
@@ -87,17 +85,12 @@ class FamilyRun:
         profile_dataset(self.source, self.draft, self.dataset, [self.family], self.policy, REPEATABLE_SUMMARIES)
 
     def review(self) -> bool:
-        review = review_profile(self.draft.read(), self.secure, ReviewRules(self.policy.as_published()))
-        self._note_draft(_REVIEWED_VERSION)
-        return review.passed()
+        return review_store(self.draft, self.secure, self.dataset.review_rules(self.policy)).passed()
 
     def release(self, request: DataFrame) -> None:
-        if not self._is_draft(_REVIEWED_VERSION):
-            raise DisclosureRisk("the current draft profile has not been reviewed")
-        Review(self.secure).require_passed()
+        Review(self.secure).require_clears(self.draft)
         init_profile_store(self.released)
         release_profile(request, self.draft, self.released, audit=self.secure)
-        self._note_draft(_RELEASED_VERSION)
 
     def generate(self) -> None:
         """Draw as many patients for each yearly table as its released profile describes."""
@@ -119,7 +112,7 @@ class FamilyRun:
         real = union_all(each.rows.selectExpr(f"{each.table_name} AS name", f"{key} AS patient") for each in found)
         profiles = self._profile_sizes(self.draft)
         passed = dict(collect_list_of("tables", Review(self.secure).summary.select("table_name", "table_passed")))
-        released = self._is_draft(_RELEASED_VERSION)
+        released = self.released.is_copy_of(self.draft)
 
         published = [MOCK_PREFIX + name for name in profiles if released and self.users.exists(MOCK_PREFIX + name)]
         sizes, shared, checked = count_patients(self.users, published, self.dataset.entity_key), {}, {}
@@ -146,15 +139,3 @@ class FamilyRun:
         tables = of_families(store.read(), self.dataset, [self.family]).groupBy("table_name")
         sizes = tables.agg(*aggregates(n_rows="count(*)", n_patients=patients))
         return {row.table_name: row for row in collect_list_of("tables", sizes)}
-
-    def _draft_version(self) -> str:
-        return self.secure.current(self.draft.name).folder.path.rpartition("/")[2]
-
-    def _note_draft(self, note: str) -> None:
-        """Record which version of the draft a stage has seen, so that a newer draft cannot pass on its strength."""
-        self.secure.replace(note, small_table(self.secure.spark, [(self._draft_version(),)], "version string"))
-
-    def _is_draft(self, note: str) -> bool:
-        if not (self.secure.exists(note) and self.draft.exists()):
-            return False
-        return not self.secure.read(note).where(F.col("version") == self._draft_version()).isEmpty()

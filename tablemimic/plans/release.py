@@ -56,8 +56,10 @@ class ReleaseForm:
     approved_date: str
 
     def as_request(self, spark: SparkSession, now: datetime.datetime | None = None) -> DataFrame:
-        """The form as a table of one request, made at ``now``, a time in UTC."""
-        moment = (now or datetime.datetime.now(datetime.UTC)).replace(tzinfo=None)
+        """The form as a table of one request, made at ``now``, which is taken as UTC if it has no time zone."""
+        moment = now or datetime.datetime.now(datetime.UTC)
+        if moment.tzinfo:
+            moment = moment.astimezone(datetime.UTC).replace(tzinfo=None)
         return small_table(spark, [(0, moment, *astuple(self))], _REQUEST_SCHEMA)
 
 
@@ -91,7 +93,7 @@ def process_requests(requests: DataFrame, source: ProfileStore, target: ProfileS
     report, sizes = [], None
     for request in sorted(judged, key=lambda request: (request.requested_at, request.release_id)):
         if request.status == RELEASED:
-            target.replace(source.read())
+            target.copy_from(source)
             _log_release(request, audit)
         else:
             log.warning("refusing release request %s: %s", request.release_id, request.status)
@@ -101,11 +103,17 @@ def process_requests(requests: DataFrame, source: ProfileStore, target: ProfileS
     return small_table(audit.spark, report, "release_id bigint, status string, target_rows bigint, audit_rows bigint")
 
 
-def release_profile(request: DataFrame, source: ProfileStore, target: ProfileStore, audit: Area) -> None:
-    """Carry out the request of one ``ReleaseForm``, or fail with the reason why it is refused."""
-    status = process_requests(request, source, target, audit).first().status
+def require_acceptable(request: DataFrame) -> None:
+    """Fail with the reason why the request of one ``ReleaseForm`` would be refused, if there is one."""
+    status = judge_requests(request).first().status
     if status != RELEASED:
-        raise Refused(f"the release was refused: {status}")
+        raise Refused(f"the release request is refused: {status}")
+
+
+def release_profile(request: DataFrame, source: ProfileStore, target: ProfileStore, audit: Area) -> None:
+    """Carry out the request of one ``ReleaseForm``, or fail."""
+    require_acceptable(request)
+    process_requests(request, source, target, audit)
 
 
 def _log_release(request: Row, audit: Area) -> None:

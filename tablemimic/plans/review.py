@@ -12,7 +12,7 @@ from tablemimic.operators.reshape import union_all
 from tablemimic.operators.review import CHECKLIST, ReviewRules, cardinality_report, length_outliers
 from tablemimic.plans.parallel import for_each
 from tablemimic.sources.area import Area
-from tablemimic.sources.profile_store import require_profile
+from tablemimic.sources.profile_store import ProfileStore, require_profile
 
 SUMMARY_TABLE = "review_summary"
 
@@ -31,20 +31,32 @@ class Review:
     def passed(self) -> bool:
         return self.summary.where("NOT table_passed").isEmpty()
 
-    def require_passed(self) -> None:
+    def require_clears(self, store: ProfileStore) -> None:
+        """Refuse unless this is a passed review of the store exactly as it is now."""
+        version = self.reports.current(SUMMARY_TABLE)
+        if version is None or version.made_from != store.fingerprint():
+            raise DisclosureRisk(f"the store {store.name} has not been reviewed in its present state")
         if not self.passed():
             raise DisclosureRisk(f"the profile has blocking findings; see {self.reports.root.path}")
 
 
-def review_profile(profile: DataFrame, reports: Area, rules: ReviewRules = ReviewRules()) -> Review:
+def review_profile(
+    profile: DataFrame, reports: Area, rules: ReviewRules = ReviewRules(), fingerprint: str = ""
+) -> Review:
     """Run every check on the whole profile, whatever the others find. The findings are as sensitive as the draft."""
     profile = require_profile(profile)
     finders = {find.__name__: find for find in (length_outliers, cardinality_report, *(c.find for c in CHECKLIST))}
     for_each(profile.sparkSession, finders, lambda name: reports.replace(name, finders[name](profile, rules)))
-    reports.replace(SUMMARY_TABLE, _summary(profile, reports))
+    reports.replace(SUMMARY_TABLE, _summary(profile, reports), made_from=fingerprint)
     return Review(reports)
 
 
+def review_store(store: ProfileStore, reports: Area, rules: ReviewRules = ReviewRules()) -> Review:
+    """Review a stored profile and note its state, so that a later draft cannot pass on the strength of this one."""
+    fingerprint = store.fingerprint()
+    return review_profile(store.read(), reports, rules, fingerprint)
+
+
 def _summary(profile: DataFrame, reports: Area) -> DataFrame:
     findings = (reports.read(each.name).selectExpr("table_name", f"{literal(each.name)} AS name") for each in CHECKLIST)
     # The profile's own rows are in the union so that a table without any finding is reported too.

@@ -29,8 +29,8 @@ def _code_summaries(stem: str, slots: int) -> str:
         nullif(len([code FOR code IN {full} IF code NOT IN ('&', '-')]), 0)::INT AS {stem}_count"""
 
 
-def _decoded(age: str) -> str:
-    return f"{age}, CASE WHEN {age} BETWEEN 7001 AND 7007 THEN ({_FRACTIONS})[{age} - 7000] ELSE {age} END AS {age}_calc"
+def decoded_age(age: str) -> str:
+    return f"CASE WHEN {age} BETWEEN 7001 AND 7007 THEN ({_FRACTIONS})[{age} - 7000] ELSE {age} END"
 
 
 AGES_AT_ADMISSION = f"SELECT epikey, admidate, mydob, {_AGES} FROM {_AGED_EPISODES}"
@@ -44,12 +44,12 @@ FINISHED_EPISODES = f"""
     FROM {_AGED_EPISODES}"""
 
 FINISHED_APPOINTMENTS = f"""
-    SELECT fyear, attendkey, pseudo_id, apptdate, reqdate, dnadate, {_decoded("apptage")},
+    SELECT fyear, attendkey, pseudo_id, apptdate, reqdate, dnadate, apptage, {decoded_age("apptage")} AS apptage_calc,
         {_code_summaries("diag", 12)}, {_code_summaries("opertn", 24)}
     FROM outpatient"""
 
 FINISHED_VISITS = f"""
-    SELECT fyear, aekey, pseudo_id, arrivaldate, {_decoded("arrivalage")},
+    SELECT fyear, aekey, pseudo_id, arrivaldate, arrivalage, {decoded_age("arrivalage")} AS arrivalage_calc,
         {_slots("diag3", 12, "left({}, 3)")} AS diag2, {_slots("treat3", 12, "left({}, 3)")} AS treat2
     FROM emergency"""
 

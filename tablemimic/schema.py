@@ -25,6 +25,9 @@ RELATIONSHIP = "RELATIONSHIP"
 ID = "ID"
 DERIVED = "DERIVED"
 
+# What a source column can be declared as.
+COLUMN_TYPES = (CATEGORICAL, DISCRETE, DATE, CONTINUOUS, DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE, ID, DERIVED)
+
 # Identifiers are invented and derived columns are recomputed, so their values never enter a profile.
 UNPROFILED_TYPES = (ID, DERIVED)
 

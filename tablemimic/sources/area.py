@@ -40,11 +40,12 @@ _SPLIT_COLUMN = "split_table_name"
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state of a table."""
+    """One complete state of a table. ``made_from`` is its writer's note on the input that it stems from."""
 
     folder: Location
     schema: StructType
     partition_by: Sequence[str]
+    made_from: str
 
 
 class Area(Tables):
@@ -73,7 +74,7 @@ class Area(Tables):
         if folder is None:
             return None
         marker = json.loads((folder / _MARKER).read_text())
-        return Version(folder, StructType.fromJson(marker["schema"]), marker["partition_by"])
+        return Version(folder, StructType.fromJson(marker["schema"]), marker["partition_by"], marker["made_from"])
 
     def delivered(self, name: str) -> Location:
         """Where other tools, or a stream's file sink, put a table for this area to read."""
@@ -95,11 +96,11 @@ class Area(Tables):
         _mark_complete(self._next_folder(name), schema, partition_by)
         return True
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), made_from: str = "") -> None:
         """Make ``rows``, with their schema, the table's whole content; all at once or not at all."""
         folder = self._next_folder(name)
         rows.write.partitionBy(*partition_by).parquet(folder.path)
-        _mark_complete(folder, rows.schema, partition_by)
+        _mark_complete(folder, rows.schema, partition_by, made_from)
 
     def replace_each(self, rows: DataFrame, table_name: Sql) -> list[str]:
         """Replace one table per value of ``table_name`` in a single pass over ``rows``, and return their names."""
@@ -163,8 +164,9 @@ class Area(Tables):
         return own_folders.claim(self._folder(name, max(self._numbers(name), default=0) + 1))
 
 
-def _mark_complete(folder: Location, schema: StructType, partition_by: Sequence[str]) -> None:
-    (folder / _MARKER).create_text(json.dumps({"schema": schema.jsonValue(), "partition_by": list(partition_by)}))
+def _mark_complete(folder: Location, schema: StructType, partition_by: Sequence[str], made_from: str = "") -> None:
+    marker = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "made_from": made_from}
+    (folder / _MARKER).create_text(json.dumps(marker))
 
 
 def _folder_name(table: str) -> str:

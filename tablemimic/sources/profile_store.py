@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,11 @@ class ProfileStore:
                 profile = profile.where(F.col(column) == wanted)
         return profile
 
+    def fingerprint(self) -> str:
+        """Names the store's present state: every write adds files with new names, and so changes it."""
+        files = sorted("/".join(path.split("/")[-2:]) for path in self.area.read(self.name).inputFiles())
+        return hashlib.sha256("\n".join(files).encode()).hexdigest()
+
     def contents(self) -> DataFrame:
         """Rows, distinct rows and total weight per table and field. Repeats show that something was appended twice."""
         distinct = self.read().groupBy(*PROFILE_COLUMNS).count()
@@ -56,6 +62,15 @@ class ProfileStore:
         """Replace the whole content, in compact files."""
         self.area.replace(self.name, _in_compact_files(profile), ["table_name"])
 
+    def copy_from(self, source: ProfileStore) -> None:
+        """Replace the whole content by that of another store."""
+        fingerprint = source.fingerprint()
+        self.area.replace(self.name, _in_compact_files(source.read()), ["table_name"], made_from=fingerprint)
+
+    def is_copy_of(self, source: ProfileStore) -> bool:
+        version = self.area.current(self.name)
+        return version is not None and version.made_from == source.fingerprint()
+
     def clear(self) -> None:
         self.area.replace(self.name, small_table(self.area.spark, [], PROFILE_SCHEMA), ["table_name"])
 

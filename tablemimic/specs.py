@@ -11,7 +11,7 @@ from pyspark.sql.types import AtomicType, NullType, StructField, StructType
 from tablemimic.errors import SchemaMismatch, UnknownName
 from tablemimic.functions.parsing import ISO_DATE
 from tablemimic.functions.sql import Sql, ident, literal
-from tablemimic.schema import CATEGORICAL, UNPROFILED_TYPES
+from tablemimic.schema import CATEGORICAL, COLUMN_TYPES, UNPROFILED_TYPES
 
 DEFAULT_MAX_RECORDS = 10_000
 
@@ -59,6 +59,10 @@ class TableSpec:
     exclude: Sequence[str] = ()
     date_formats: Sequence[str] = (ISO_DATE,)
 
+    def __post_init__(self) -> None:
+        if unknown := sorted({kind for kind in self.value_types.values() if kind and kind not in COLUMN_TYPES}):
+            raise UnknownName(f"unknown value types {', '.join(unknown)}; choose from {', '.join(COLUMN_TYPES)}")
+
     @property
     def foreign_keys(self) -> list[str]:
         return [key for key in (self.entity_key, *self.other_foreign_keys) if key]

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from tablemimic.operators import sampler, skew
+from tablemimic.plans.profiling import profile_dataset
 from tablemimic.session import build_session
 from tablemimic.sources.area import Area
-
-pytest.register_assert_rewrite("tests.support")
+from tablemimic.sources.profile_store import ProfileStore
+from tests import clinic
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +56,33 @@ def any_size(request, monkeypatch):
         monkeypatch.setattr(skew, "BROADCAST_BYTES", 1)
         monkeypatch.setattr(sampler, "CONSTANT_BYTES", 0)
     return request.param
+
+
+@pytest.fixture
+def without_coalescing(spark):
+    """Keep Spark from merging small shuffle partitions, so that a test can see how rows are spread."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture(scope="session")
+def dataset(spark):
+    return clinic.dataset(clinic.field_specs(spark))
+
+
+@pytest.fixture(scope="session")
+def clinic_records(spark, tmp_path_factory) -> Area:
+    """An area with the clinic's visits and field specs, for reading only."""
+    area = Area(spark, str(tmp_path_factory.mktemp("records")))
+    area.replace("visits", clinic.visits(spark))
+    area.replace("field_specs", clinic.field_specs(spark))
+    return area
+
+
+@pytest.fixture(scope="session")
+def clinic_profile(spark, dataset, clinic_records, tmp_path_factory) -> ProfileStore:
+    """The profile of those visits, for reading only."""
+    store = ProfileStore(Area(spark, str(tmp_path_factory.mktemp("profile"))))
+    profile_dataset(clinic_records, store, dataset)
+    return store

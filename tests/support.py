@@ -105,3 +105,8 @@ def jointly(first: Mapping, second: Mapping) -> dict:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def failing(df: DataFrame, condition: str = "true") -> DataFrame:
+    """The same rows, from a job that fails when it reaches one that meets the condition."""
+    return df.where(f"assert_true(NOT ({condition}), 'stopped') IS NULL")
