@@ -21,5 +21,5 @@ def joined_codes(codes: Sequence[Sql]) -> Sql:
 
 def code_count(codes: Sequence[Sql]) -> Sql:
     """How many slots hold a real code, or null if none does."""
-    real = " + ".join(f"if(NOT {is_in(code, PLACEHOLDER_CODES)}, 1, 0)" for code in codes)
-    return f"nullif(least({real}, {MAX_CODE_COUNT}), 0)"
+    real = f"filter({array_of(codes)}, code -> NOT {is_in('code', PLACEHOLDER_CODES)})"
+    return f"get(sequence(1, {MAX_CODE_COUNT}), least(size({real}), {MAX_CODE_COUNT}) - 1)"

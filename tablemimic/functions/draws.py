@@ -19,17 +19,20 @@ _LARGEST_DRAW = 1.0 - 2.0**-_FRACTION_BITS
 
 @dataclass(frozen=True)
 class Dice:
-    """A source of draws for each row. Dice with different labels are independent of each other."""
+    """A source of draws for each row. Dice with a different ``salt`` are independent of each other.
+
+    A constant salt folds into a single number, which leaves only the keys to be hashed per row.
+    """
 
     keys: tuple[Sql, ...]
-    labels: tuple[Sql, ...]
+    salt: Sql
 
     @classmethod
     def keyed_on(cls, columns: Sequence[str], seed: int = DEFAULT_SEED) -> Dice:
         """Rows that agree on ``columns`` get the same draws; the columns should not be null."""
         if not columns:
             raise ValueError("repeatable draws need at least one key column")
-        return cls(tuple(ident(column) for column in columns), (f"{int(seed)}L",))
+        return cls(tuple(ident(column) for column in columns), f"{int(seed)}L")
 
     def named(self, *purpose: str | int) -> Dice:
         """Independent dice for one purpose."""
@@ -37,7 +40,7 @@ class Dice:
 
     def named_by(self, *purpose: Sql) -> Dice:
         """As ``named``, for a purpose that is read from the row."""
-        return replace(self, labels=self.labels + purpose)
+        return replace(self, salt=f"xxhash64({', '.join((self.salt, *purpose))})")
 
     def per(self, key: Sql) -> Dice:
         """Dice that also vary with ``key``."""
@@ -52,8 +55,7 @@ class Dice:
         return f"pmod({self._bits()}, {limit})"
 
     def _bits(self) -> Sql:
-        # Constant labels fold into a single number, which leaves only the keys to be hashed per row.
-        return f"xxhash64(xxhash64({', '.join(self.labels)}), {', '.join(self.keys)})"
+        return f"xxhash64({', '.join((self.salt, *self.keys))})"
 
 
 def point_between(low: Sql, high: Sql, draw: Sql) -> Sql:

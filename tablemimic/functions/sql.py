@@ -44,7 +44,8 @@ def literal(value: Scalar) -> Sql:
 
 def array_literal(values: Sequence, element_type: str) -> Sql:
     """A constant array. As JSON it is one node for the optimizer to fold, however many elements it has."""
-    return f"from_json({literal(json.dumps(list(values), separators=(',', ':')))}, 'array<{element_type}>')"
+    text = json.dumps(list(values), separators=(",", ":"))
+    return f"from_json({literal(text)}, 'array<{element_type}>')"
 
 
 def array_of(elements: Iterable[Sql]) -> Sql:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import product
 
 from tablemimic.errors import UnknownName
 from tablemimic.functions.draws import Dice
@@ -40,8 +41,8 @@ ALPHABETS = {
     "domainsafe": _ALPHANUMERIC + "-",
 }
 
-# Up to this length, every character gets an expression of its own, which is faster than a loop.
-_UNROLLED_LENGTH = 32
+# One draw picks several characters at once, from a table of all their combinations of at most this size.
+_MAX_CHUNKS = 4096
 # One 64-bit draw yields this many decimal digits without noticeable bias.
 _DIGITS_PER_DRAW = 14
 
@@ -98,14 +99,18 @@ def random_run(dice: Dice, alphabet: str, shortest: int, longest: int) -> Sql:
     length = random_length(dice, shortest, longest)
     if len(alphabet) == 1 or longest == 0:
         return f"repeat({literal(alphabet[0])}, {length})"
+    if set(alphabet) == set(string.digits) and longest <= _DIGITS_PER_DRAW:
+        return f"left(lpad(string({dice.below(10**longest)}), {longest}, '0'), {length})"
 
-    def character(position: Sql) -> Sql:
-        return f"{array_literal(alphabet, 'string')}[int({dice.per(position).below(len(alphabet))})]"
+    width = 1
+    while width < longest and len(alphabet) ** (width + 1) <= _MAX_CHUNKS:
+        width += 1
+    chunks = ["".join(characters) for characters in product(alphabet, repeat=width)]
 
-    if set(alphabet) == set(string.digits) and longest <= _DIGITS_PER_DRAW:
-        text = f"lpad(string({dice.below(10**longest)}), {longest}, '0')"
-    elif longest <= _UNROLLED_LENGTH:
-        text = f"concat({', '.join(character(str(position)) for position in range(longest))})"
-    else:
-        text = f"array_join(transform(sequence(0, {length}), _place -> {character('_place')}), '')"
-    return f"left({text}, {length})"
+    def chunk(own_dice: Dice) -> Sql:
+        return f"{array_literal(chunks, 'string')}[int({own_dice.below(len(chunks))})]"
+
+    if width == longest:
+        return f"left({chunk(dice)}, {length})"
+    places = f"sequence(0, greatest({length} - 1, 0), {width})"
+    return f"left(array_join(transform({places}, _place -> {chunk(dice.per('_place'))}), ''), {length})"

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tablemimic.functions.sql import Sql, aggregates, aliased, ident
+from tablemimic.functions.sql import Sql, aggregates, aliased, as_columns, ident, unchanged
 from tablemimic.operators import skew
 from tablemimic.operators.skew import join_lookup, running_totals
 
@@ -96,34 +96,47 @@ class BinLookup:
         size = measure(weights, keys, values)
         return cls(weight_bins(weights, keys, values, largest_group=size.largest_group), keys, size)
 
-    def groups(self) -> DataFrame:
-        """The ``keys`` and ``n_bins`` of each group that has something to draw."""
-        return self.bins.where("bin_no = 0").select(*self.keys, "n_bins")
+    def for_each_group(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", per_group: Mapping[str, Sql] | None = None
+    ) -> DataFrame:
+        """Join rows, on some or all keys, to the groups that have something to draw, ready for ``look_up``.
 
-    def for_each_group(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join rows to ``groups`` on some or all of the keys, which prepares them for ``look_up``."""
-        return join_lookup(rows, self.groups(), on, how, self.size.groups * _BYTES_PER_BIN)
+        ``per_group`` are further columns that depend only on the keys, and so need not be computed per row.
+        """
+        columns = {**unchanged([*self.keys, "n_bins"]), "_group": self._group, **(per_group or {})}
+        groups = self.bins.where("bin_no = 0").selectExpr(*aliased(columns))
+        return join_lookup(rows, groups, on, how, self.size.groups * _BYTES_PER_BIN)
 
     def look_up(self, rows: DataFrame, draw: Sql, outputs: Mapping[str, Sql]) -> DataFrame:
-        """Add ``outputs``, computed from the bin that holds each row's ``draw``; nulls if there is no such bin.
+        """Add ``outputs``, computed from the bin that holds each row's ``draw``; nulls if there is no such bin."""
+        return _join_cells(rows, self.bins.selectExpr("*", f"{self._group} AS _group"), draw, outputs, self.size)
 
-        ``rows`` must have the keys and ``n_bins``.
-        """
-        fewest = 1 if self.size.lookup_bytes <= skew.BROADCAST_BYTES else _MIN_SHUFFLED_CELLS
-
-        def cell(point: Sql) -> Sql:
-            return f"bigint(sqrt({point}) * greatest({_CELLS_PER_BIN} * n_bins, {fewest}))"
-
-        cells = self.bins.selectExpr(
-            *self.keys,
-            *aliased({**outputs, "_lower": "bin_lower", "_upper": "bin_upper"}),
-            f"explode(sequence({cell('bin_lower')}, {cell('bin_upper')})) AS _cell",
-        )
-        drawn = rows.selectExpr("*", f"{draw} AS _draw")
-        placed = drawn.selectExpr("*", f"if(_draw >= 0 AND _draw < 1, {cell('_draw')}, NULL) AS _cell")
-        if self.size.lookup_bytes <= skew.BROADCAST_BYTES:
-            candidates = placed.join(cells.hint("broadcast"), [*self.keys, "_cell"], "left")
-        else:
-            candidates = placed.join(cells.hint("merge"), [*self.keys, "_cell"], "left")
-        chosen = candidates.where("_lower IS NULL OR (_lower <= _draw AND _draw < _upper)")
-        return chosen.drop("_draw", "_cell", "_lower", "_upper", "n_bins")
+    @property
+    def _group(self) -> Sql:
+        """A number that stands for the keys, as it is much cheaper to join on than several names."""
+        return f"xxhash64(to_json(struct({', '.join(map(ident, self.keys))})))"
+
+
+def look_up_in_one_group(
+    rows: DataFrame, bins: DataFrame, draw: Sql, outputs: Mapping[str, Sql], size: Size
+) -> DataFrame:
+    """As ``BinLookup.look_up``, where all ``bins`` belong to the one group that all rows draw from."""
+    group = as_columns({"_group": "0L", "n_bins": f"{size.largest_group}L"})
+    return _join_cells(rows.withColumns(group), bins.withColumns(group), draw, outputs, size)
+
+
+def _join_cells(rows: DataFrame, bins: DataFrame, draw: Sql, outputs: Mapping[str, Sql], size: Size) -> DataFrame:
+    strategy, fewest = ("broadcast", 1) if size.lookup_bytes <= skew.BROADCAST_BYTES else ("merge", _MIN_SHUFFLED_CELLS)
+
+    def cell(point: Sql) -> Sql:
+        return f"bigint(sqrt({point}) * greatest({_CELLS_PER_BIN} * n_bins, {fewest}))"
+
+    cells = bins.selectExpr(
+        "_group",
+        *aliased({**outputs, "_lower": "bin_lower", "_upper": "bin_upper"}),
+        f"explode(sequence({cell('bin_lower')}, {cell('bin_upper')})) AS _cell",
+    )
+    placed = rows.selectExpr("*", f"{draw} AS _draw", f"if(_draw >= 0 AND _draw < 1, {cell('_draw')}, NULL) AS _cell")
+    candidates = placed.join(cells.hint(strategy), ["_group", "_cell"], "left")
+    chosen = candidates.where("_lower IS NULL OR (_lower <= _draw AND _draw < _upper)")
+    return chosen.drop("_group", "_cell", "_draw", "_lower", "_upper", "n_bins")

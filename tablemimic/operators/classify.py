@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType, StructField
 
 from tablemimic.functions.draws import DEFAULT_SEED
-from tablemimic.functions.parsing import COMMON_DATE_FORMATS, TEMPORAL_TYPES, has_fraction, is_number, to_date
-from tablemimic.functions.sql import Sql, aggregates, ident, literal
+from tablemimic.functions.parsing import (
+    COMMON_DATE_FORMATS,
+    TEMPORAL_TYPES,
+    has_fraction,
+    is_number,
+    to_date,
+    to_number,
+)
+from tablemimic.functions.sql import Sql, aggregates, aliased, ident, literal
 from tablemimic.operators.reshape import stack, union_all
 from tablemimic.schema import CATEGORICAL, CONTINUOUS, DATE
 from tablemimic.sources.small import collect_list_of, small_table
@@ -18,7 +25,15 @@ from tablemimic.sources.small import collect_list_of, small_table
 # A numeric column with more distinct values than this is a measurement rather than a code.
 MAX_CODES = 100
 
-_NO_EVIDENCE = {"n_rows": 0, "n_values": 0, "n_dates": 0, "n_text": 0, "has_fraction": False, "n_distinct": 0}
+_FIGURES = {
+    "n_rows": "sum(count)",
+    "n_values": "sum(if(known, count, 0))",
+    "n_dates": "sum(if(date, count, 0))",
+    "n_text": "sum(if(text, count, 0))",
+    "n_distinct": "count_if(known)",
+    "has_fraction": "bool_or(fraction)",
+}
+_NO_EVIDENCE = dict.fromkeys(_FIGURES, 0) | {"has_fraction": False}
 
 
 def inspect_columns(
@@ -32,22 +47,23 @@ def inspect_columns(
 
     The first of these that holds makes the column a date, categorical or continuous; otherwise it is categorical.
 
-    It takes one pass and shuffles no values: ``n_distinct`` comes from a sketch that is exact until well past
-    ``max_codes`` and within a few percent beyond. Spark computes only the figures that the caller selects.
+    Values are counted first, so that each distinct one is tested once and ``n_distinct`` is exact. Spark computes
+    only the figures that the caller selects.
     """
     groups: dict[str, dict[str, Sql]] = {}
     for column in df.schema:
         kind = _read_as(column)
         groups.setdefault(kind, {})[column.name] = f"CAST({ident(column.name)} AS {kind})"
 
-    def measure(kind: str) -> DataFrame:
-        figures = aggregates(**_figures(kind, date_formats, max_codes))
-        return stack(df, {}, groups[kind], lambda cells: cells.groupBy("field_no").agg(*figures))
+    def distinct_values(kind: str) -> DataFrame:
+        counts = stack(df, {}, groups[kind], lambda cells: cells.groupBy("field_no", "value").count())
+        return counts.selectExpr("field_name", "count", "value IS NOT NULL AS known", *aliased(_tests(kind, date_formats)))
 
+    figures = union_all(map(distinct_values, groups)).groupBy("field_name").agg(*aggregates(**_FIGURES))
     declared = [(column.name, isinstance(column.dataType, TEMPORAL_TYPES)) for column in df.schema]
     columns = small_table(df.sparkSession, declared, "field_name string, stored_as_date boolean")
     # The figures are one row per column, and none at all for a table without rows.
-    evidence = columns.join(F.broadcast(union_all(map(measure, groups))), "field_name", "left").fillna(_NO_EVIDENCE)
+    evidence = columns.join(F.broadcast(figures), "field_name", "left").fillna(_NO_EVIDENCE)
     return evidence.selectExpr(
         "* EXCEPT (stored_as_date)",
         "stored_as_date OR n_dates > 0 AS is_date",
@@ -78,23 +94,14 @@ def _read_as(column: StructField) -> str:
     return "string"
 
 
-def _figures(kind: str, date_formats: Sequence[str], max_codes: int) -> dict[str, Sql]:
-    sketch = f"theta_sketch_agg(if(value IS NULL, NULL, xxhash64(value)), {max(12, max_codes.bit_length() + 1)})"
-    figures = {
-        "n_rows": "count(*)",
-        "n_values": "count(value)",
-        "n_dates": "0L",
-        "n_text": "0L",
-        "has_fraction": "false",
-        "n_distinct": f"theta_sketch_estimate({sketch})",
-    }
+def _tests(kind: str, date_formats: Sequence[str]) -> dict[str, Sql]:
+    """Whether a ``value`` of this type is a date, is text, or has a fraction."""
     if kind == "string":
-        fraction = f"{is_number('value')} AND value RLIKE '[.eE]' AND {has_fraction('try_cast(value AS double)')}"
-        figures["n_dates"] = f"count({to_date('value', date_formats)})"
-        figures["n_text"] = f"count_if(NOT {is_number('value')})"
-        figures["has_fraction"] = f"bool_or({fraction})"
-    elif kind.startswith(("date", "timestamp")):
-        figures["n_dates"] = "count(value)"
-    else:
-        figures["has_fraction"] = f"bool_or({has_fraction('value')})"
-    return figures
+        return {
+            "date": f"{to_date('value', date_formats)} IS NOT NULL",
+            "text": f"NOT {is_number('value')}",
+            "fraction": has_fraction(to_number("value")),
+        }
+    if kind.startswith(("date", "timestamp")):
+        return {"date": "value IS NOT NULL", "text": "false", "fraction": "false"}
+    return {"date": "false", "text": "false", "fraction": has_fraction("value")}

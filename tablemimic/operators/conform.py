@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from tablemimic.errors import SchemaMismatch
 from tablemimic.functions.parsing import convert
 from tablemimic.functions.sql import Sql, aliased, ident, labels_where
+from tablemimic.layouts import compare_layouts
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,8 @@ def conform(
     unexpected = [column.name for column in missing if column.name not in expect_missing]
     if unexpected:
         log.warning("filling missing columns with nulls: %s", ", ".join(unexpected))
+    if df.columns == [*keep, *layout.names] and not compare_layouts(df.schema, layout).retyped:
+        return df
     return df.selectExpr(*map(ident, keep), *aliased(_conversions(df.schema, layout)))
 
 

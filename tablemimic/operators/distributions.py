@@ -43,25 +43,28 @@ OUTCOME_COLUMNS = {
     "weight_array": "array<double>",
 }
 
+# Which of them each value type takes from the profile as they are.
+_COPIED = {
+    **dict.fromkeys(COUNTED_SLOTS, tuple(SLOTS)),
+    DEMOGRAPHIC_CATEGORICAL: ("value_string_array", "weight_array"),
+    DEMOGRAPHIC_DATE: ("value_string", "value_numeric"),
+    RELATIONSHIP: ("value_numeric",),
+}
+
 
 def alternatives(profile: DataFrame, value_types: Collection[str] = DRAWN_TYPES) -> DataFrame:
     """The weighted alternatives of each field of the given value types."""
     parts = []
-    if counted := [value_type for value_type in value_types if value_type in COUNTED_SLOTS]:
-        parts.append(_outcomes(profile.where(is_in("value_type", counted)), **unchanged(SLOTS)))
+    if weighted := [value_type for value_type in value_types if value_type in _COPIED]:
+        users = {name: [each for each in weighted if name in _COPIED[each]] for name in OUTCOME_COLUMNS}
+        copied = {name: f"if({is_in('value_type', types)}, {name}, NULL)" for name, types in users.items() if types}
+        field_name = f"if(value_type = {literal(RELATIONSHIP)}, {literal(RECORD_COUNT)}, field_name)"
+        parts.append(_outcomes(profile.where(is_in("value_type", weighted)), field_name=field_name, **copied))
     if CONTINUOUS in value_types:
         parts.append(_gaps(_of_type(profile, CONTINUOUS)))
-    if DEMOGRAPHIC_CATEGORICAL in value_types:
-        mixes = _of_type(profile, DEMOGRAPHIC_CATEGORICAL)
-        parts.append(_outcomes(mixes, **unchanged(["value_string_array", "weight_array"])))
     if DEMOGRAPHIC_DATE in value_types:
-        dates = _of_type(profile, DEMOGRAPHIC_DATE)
-        parts.append(_outcomes(dates, value_string="value_string", value_numeric="coalesce(value_numeric, 0D)"))
-        known = dates.where("value_string IS NOT NULL")
+        known = _of_type(profile, DEMOGRAPHIC_DATE).where("value_string IS NOT NULL")
         parts.append(_outcomes(known, value_type=literal(MISTAKEN_DATE), value_string="value_string"))
-    if RELATIONSHIP in value_types:
-        counts = _of_type(profile, RELATIONSHIP)
-        parts.append(_outcomes(counts, field_name=literal(RECORD_COUNT), value_numeric="value_numeric"))
     return union_all(parts)
 
 
@@ -127,7 +130,7 @@ def mistake_draw(dice: Dice, own_lower: Sql, own_upper: Sql) -> Sql:
 
 def is_mistaken(dice: Dice, incidence: Sql, own_lower: Sql, own_upper: Sql) -> Sql:
     """Whether a record shows the wrong date. It cannot if the true one is null or the only one there is."""
-    slipped = f"{per_record(dice).uniform()} >= {incidence}"
+    slipped = f"{per_record(dice).uniform()} >= coalesce({incidence}, 0D)"
     return f"({ROW_NO} > 0 AND {width_outside(own_lower, own_upper)} > 0 AND {slipped})"
 
 

@@ -6,11 +6,14 @@ known in advance, and none of it leaves the executors. ``generate`` draws finish
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemimic.functions.draws import DEFAULT_SEED, Dice, pick_by_share, point_between
 from tablemimic.functions.sql import Sql, aliased, unchanged
+from tablemimic.operators.bins import BinLookup
 from tablemimic.operators.distributions import (
     MISTAKEN_DATE,
     alternatives,
@@ -26,6 +29,7 @@ from tablemimic.operators.reshape import SLOTS, melt
 from tablemimic.operators.skew import join_lookup
 from tablemimic.operators.spine import ENTITY_NO, ROW_NO, with_records
 from tablemimic.schema import (
+    CATEGORICAL,
     CONTINUOUS,
     COUNTED_SLOTS,
     DEMOGRAPHIC_CATEGORICAL,
@@ -35,9 +39,28 @@ from tablemimic.schema import (
 )
 from tablemimic.specs import DEFAULT_MAX_RECORDS, MockSpec
 
+_DICE = Dice((ENTITY_NO,), salt="_field_salt")
+
+
+def _field_salt(seed: int) -> dict[str, Sql]:
+    return {_DICE.salt: entity_dice([ENTITY_NO], seed, *FIELD_KEYS).salt}
 
-def _dice(seed: int) -> Dice:
-    return entity_dice([ENTITY_NO], seed, *FIELD_KEYS)
+
+def _draw_per_field(
+    entities: DataFrame, lookup: BinLookup, outputs: Mapping[str, Sql], seed: int, on: Sequence[str] = ("table_name",)
+) -> DataFrame:
+    """One row per entity and field of its table, with the ``outputs`` of the bin that it draws."""
+    return lookup.look_up(lookup.for_each_group(entities, on, per_group=_field_salt(seed)), _DICE.uniform(), outputs)
+
+
+def look_up_categories(rows: DataFrame, profile: DataFrame, draw: Sql) -> DataFrame:
+    """For each row and categorical field of its ``table_name``, the ``value_string`` whose bin holds ``draw``.
+
+    This is for callers who bring their own numbers from 0 to 1, for example to repeat another system's sample.
+    """
+    categories = profile.where(F.col("value_type") == CATEGORICAL)
+    lookup = BinLookup.of(categories, ["table_name", "field_name"], ["value_string"])
+    return lookup.look_up(lookup.for_each_group(rows, ["table_name"]), draw, unchanged(["value_string"]))
 
 
 def draw_weighted_values(entities: DataFrame, profile: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -46,7 +69,7 @@ def draw_weighted_values(entities: DataFrame, profile: DataFrame, seed: int = DE
     Null is drawn like any other value. A field without a positive weight gives no rows.
     """
     lookup = bins_of(alternatives(profile, COUNTED_SLOTS))
-    return lookup.look_up(lookup.for_each_group(entities, ["table_name"]), _dice(seed).uniform(), unchanged(SLOTS))
+    return _draw_per_field(entities, lookup, unchanged(SLOTS), seed).drop(_DICE.salt)
 
 
 def draw_continuous_values(entities: DataFrame, profile: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -54,12 +77,13 @@ def draw_continuous_values(entities: DataFrame, profile: DataFrame, seed: int =
 
     It is null if the field has no gap.
     """
-    fields = profile.where(F.col("value_type") == CONTINUOUS).select(*FIELD_KEYS).distinct()
-    lookup, dice = bins_of(alternatives(profile, [CONTINUOUS])), _dice(seed)
+    continuous = profile.where(F.col("value_type") == CONTINUOUS)
+    fields = continuous.selectExpr(*FIELD_KEYS, *aliased(_field_salt(seed))).distinct()
+    lookup = bins_of(alternatives(profile, [CONTINUOUS]))
     cells = lookup.for_each_group(join_lookup(entities, fields, ["table_name"], "inner"), FIELD_KEYS, "left")
-    gaps = lookup.look_up(cells, dice.uniform(), {"_start": "value_numeric", "_end": "gap_end"})
-    point = point_between("_start", "_end", dice.named("point").uniform())
-    return gaps.selectExpr("* EXCEPT (_start, _end)", f"{point} AS value")
+    gaps = lookup.look_up(cells, _DICE.uniform(), {"_start": "value_numeric", "_end": "gap_end"})
+    point = point_between("_start", "_end", _DICE.named("point").uniform())
+    return gaps.selectExpr(f"* EXCEPT (_start, _end, {_DICE.salt})", f"{point} AS value")
 
 
 def draw_records(
@@ -67,20 +91,19 @@ def draw_records(
 ) -> DataFrame:
     """Give each entity the number of records that it draws from its table's histogram, up to ``max_records``."""
     lookup = bins_of(alternatives(profile, [RELATIONSHIP]))
-    count = {"_records": record_count("value_numeric", max_records)}
-    counted = lookup.look_up(lookup.for_each_group(entities, ["table_name"]), _dice(seed).uniform(), count)
-    return with_records(counted, "_records").drop("field_name", "value_type", "_records")
+    counted = _draw_per_field(entities, lookup, {"_records": record_count("value_numeric", max_records)}, seed)
+    return with_records(counted, "_records").drop("field_name", "value_type", "_records", _DICE.salt)
 
 
 def draw_entity_categories(
     entities: DataFrame, profile: DataFrame, n_records: int | Sql, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A mix of values per entity and field, and for each of ``n_records`` a ``value_string`` from that mix."""
-    lookup, dice = bins_of(alternatives(profile, [DEMOGRAPHIC_CATEGORICAL])), _dice(seed)
-    mix = unchanged(["value_string_array", "weight_array", "share_totals"])
-    mixes = lookup.look_up(lookup.for_each_group(entities, ["table_name"]), dice.uniform(), mix)
-    value = pick_by_share("value_string_array", "share_totals", per_record(dice).uniform())
-    return with_records(mixes, n_records).selectExpr("* EXCEPT (share_totals)", f"{value} AS value_string")
+    lookup = bins_of(alternatives(profile, [DEMOGRAPHIC_CATEGORICAL]))
+    mixes = _draw_per_field(entities, lookup, unchanged(["value_string_array", "weight_array", "share_totals"]), seed)
+    value = pick_by_share("value_string_array", "share_totals", per_record(_DICE).uniform())
+    records = with_records(mixes, n_records)
+    return records.selectExpr(f"* EXCEPT (share_totals, {_DICE.salt})", f"{value} AS value_string")
 
 
 def draw_entity_dates(
@@ -91,21 +114,16 @@ def draw_entity_dates(
     The first record is always right. Each other one is right with probability ``incidence``, and otherwise shows
     one of the field's other dates, by weight.
     """
-    lookup, dice = bins_of(alternatives(profile, [DEMOGRAPHIC_DATE]), has_dates=True), _dice(seed)
-    truth = {"true_value": "value_string", "incidence": "value_numeric", **unchanged(["own_lower", "own_upper"])}
-    truths = lookup.look_up(
-        lookup.for_each_group(entities.withColumn("value_type", F.lit(DEMOGRAPHIC_DATE)), ["table_name", "value_type"]),
-        dice.uniform(),
-        truth,
-    )
+    lookup = bins_of(alternatives(profile, [DEMOGRAPHIC_DATE]), has_dates=True)
+    own_bin = ("own_lower", "own_upper")
+    truth = {"true_value": "value_string", "incidence": "coalesce(value_numeric, 0D)", **unchanged(own_bin)}
+    asking = entities.withColumn("value_type", F.lit(DEMOGRAPHIC_DATE))
+    truths = _draw_per_field(asking, lookup, truth, seed, on=["table_name", "value_type"])
     fallible = lookup.for_each_group(truths.withColumn("value_type", F.lit(MISTAKEN_DATE)), FIELD_KEYS, "left")
-    mistakes = lookup.look_up(
-        with_records(fallible, n_records),
-        mistake_draw(dice, "own_lower", "own_upper"),
-        {"_mistake": "value_string"},
-    )
-    value = f"if({is_mistaken(dice, 'incidence', 'own_lower', 'own_upper')}, _mistake, true_value)"
-    return mistakes.selectExpr("* EXCEPT (value_type, own_lower, own_upper, _mistake)", f"{value} AS value_string")
+    records = with_records(fallible, n_records)
+    mistakes = lookup.look_up(records, mistake_draw(_DICE, *own_bin), {"_mistake": "value_string"})
+    value = f"if({is_mistaken(_DICE, 'incidence', *own_bin)}, _mistake, true_value) AS value_string"
+    return mistakes.selectExpr("*", value).drop("value_type", "_mistake", _DICE.salt, *own_bin)
 
 
 def draw_ids(entities: DataFrame, spec: MockSpec, n_records: int | Sql, seed: int = DEFAULT_SEED) -> DataFrame:

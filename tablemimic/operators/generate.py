@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tablemimic.errors import SchemaMismatch
 from tablemimic.functions.draws import DEFAULT_SEED, Dice, pick_by_share, point_between
-from tablemimic.functions.sql import Sql, aliased, ident, literal
+from tablemimic.functions.sql import Sql, literal
 from tablemimic.operators.derive import finish
 from tablemimic.operators.distributions import (
     MISTAKEN_DATE,
@@ -38,10 +38,15 @@ _TYPICAL_RECORDS_PER_ENTITY = 3
 
 @dataclass
 class _Draws:
-    """What is drawn once per entity, what is drawn per record, and how the columns follow from both."""
+    """The draws for one table.
+
+    ``direct`` picks are columns as they stand. The other ``columns`` are computed from working values, which are
+    drawn ``per_entity`` or ``per_record``.
+    """
 
     per_entity: list[Pick] = field(default_factory=list)
     per_record: list[Pick] = field(default_factory=list)
+    direct: list[Pick] = field(default_factory=list)
     columns: dict[str, Sql] = field(default_factory=dict)
 
 
@@ -57,7 +62,8 @@ class MockTable:
         self.spec = spec
         self.seed = seed
         self._spark = profile.sparkSession
-        drawn = [name for name in spec.layout.names if name not in spec.entity_ids and name not in spec.record_ids]
+        invented = {*spec.entity_ids, *spec.record_ids}
+        drawn = {column.name: column.dataType for column in spec.layout if column.name not in invented}
         self._sampler = Sampler(profile, table_name, drawn)
         if not self._sampler.distributions:
             log.warning("the profile has nothing to draw for table %s, so it gets no rows", table_name)
@@ -78,9 +84,9 @@ class MockTable:
         entity_ids = id_expressions(self.spec.entity_ids, keys, table_name, self.seed)
         record_ids = id_expressions(self.spec.record_ids, [*keys, ROW_NO], table_name, self.seed)
 
-        drawn = self._sampler.draw(entities, draws.per_entity).selectExpr("*", *aliased(entity_ids))
+        drawn = self._sampler.draw(entities, draws.per_entity, entity_ids)
         records = self._sampler.draw(with_records(drawn, self._record_count()), draws.per_record)
-        values = records.selectExpr(*map(ident, [*keys, ROW_NO, *entity_ids]), *aliased(draws.columns | record_ids))
+        values = self._sampler.draw(records, draws.direct, draws.columns | record_ids)
         return finish(values, self.spec, keep=[*keys, ROW_NO], warn=bool(self._sampler.distributions))
 
     def _record_count(self) -> Sql:
@@ -91,14 +97,16 @@ class MockTable:
 
     def _draws(self, keys: Sequence[str]) -> _Draws:
         draws = _Draws()
-        for number, (name, kind) in enumerate(self._sampler.distributions):
+        # A field that was profiled in several ways is drawn in only one of them.
+        kinds = {name: kind for name, kind in self._sampler.distributions if kind != MISTAKEN_DATE}
+        for number, (name, kind) in enumerate(kinds.items()):
             dice = entity_dice(keys, self.seed, literal(self._sampler.table_name), literal(name), literal(kind))
             working = f"_field{number}"
             if kind == RELATIONSHIP:
                 draws.per_entity.append(Pick((name, kind), dice.uniform(), {"_records": "value_numeric"}))
             elif kind in COUNTED_SLOTS:
-                draws.per_record.append(Pick((name, kind), per_record(dice).uniform(), {working: COUNTED_SLOTS[kind]}))
-                draws.columns[name] = working
+                value = {name: self._sampler.typed_value((name, kind))}
+                draws.direct.append(Pick((name, kind), per_record(dice).uniform(), value))
             elif kind == CONTINUOUS:
                 _add_continuous(draws, name, working, per_record(dice))
             elif kind == DEMOGRAPHIC_CATEGORICAL:

@@ -51,18 +51,19 @@ def cells_of(records: Records, value_type: str) -> DataFrame:
 
 def count_values(records: Records, value_types: Sequence[str] = tuple(COUNTED_SLOTS)) -> DataFrame:
     """The raw count ``n`` of each value of each column of the given types. These counts are not safe to release."""
+
+    def count_cells(cells: DataFrame) -> DataFrame:
+        figures = aggregates(n="count(*)", table_name=records.name_from("table_key"))
+        return cells.groupBy("table_key", "field_no", "value").agg(*figures)
+
     parts = [
-        _labelled(stack(records.rows, {"table_name": records.table_name}, values, _count_cells), value_type, "n")
+        _labelled(stack(records.rows, {"table_key": records.table_key}, values, count_cells), value_type, "n")
         for value_type in value_types
         if (values := _slot_values(records, value_type))
     ]
     return union_all(parts) if parts else small_table(records.rows.sparkSession, [], _COUNTS_SCHEMA)
 
 
-def _count_cells(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("table_name", "field_no", "value").agg(*aggregates(n="count(*)"))
-
-
 def _slot_of(value_type: str) -> str:
     return "value_numeric" if value_type == CONTINUOUS else COUNTED_SLOTS.get(value_type, "value_string")
 

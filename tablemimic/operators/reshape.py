@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, DateType, IntegralType, NullType, NumericType, StructField
 
@@ -25,6 +25,8 @@ MAX_PIVOT_COLUMNS = 10_000
 # Spark gives up vectorised, compiled scans beyond 100 columns, so wide tables are read in groups of columns.
 # Parquet is columnar: each column is still read once, and the groups run side by side.
 _COLUMNS_PER_SCAN = 32
+# A group is also closed at this much expression text, beyond which the JVM would not compile its generated code.
+_SQL_LENGTH_PER_SCAN = 2_500
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -55,16 +57,25 @@ def stack(
     ``fields`` must be non-empty and of one type. ``summarise`` may aggregate the cells while a small integer,
     ``field_no``, still stands in for the name, which makes grouping much cheaper; it must keep that column.
     """
-    names = list(fields)
     parts = []
-    for start in range(0, len(names), _COLUMNS_PER_SCAN):
-        group = names[start : start + _COLUMNS_PER_SCAN]
+    for group in _scan_groups(fields):
         packed = rows.selectExpr(*aliased(keep), f"{array_of(fields[name] for name in group)} AS _values")
         cells = summarise(packed.selectExpr(*map(ident, keep), "posexplode(_values) AS (field_no, value)"))
         parts.append(cells.selectExpr("* EXCEPT (field_no)", f"{array_literal(group, 'string')}[field_no] field_name"))
     return union_all(parts)
 
 
+def _scan_groups(fields: Mapping[str, Sql]) -> Iterator[list[str]]:
+    group, length = [], 0
+    for name, value in fields.items():
+        if group and (len(group) == _COLUMNS_PER_SCAN or length + len(value) > _SQL_LENGTH_PER_SCAN):
+            yield group
+            group, length = [], 0
+        group.append(name)
+        length += len(value)
+    yield group
+
+
 def melt(
     df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), name: str = "field_name", value: str = "value"
 ) -> DataFrame:

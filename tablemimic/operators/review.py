@@ -175,8 +175,9 @@ def length_outliers(profile: DataFrame, rules: ReviewRules = ReviewRules()) -> D
         *lengths.columns[len(FIELD_KEYS) :],
         "abs(value_length - median_length) AS distance",
     )
-    # Most rows tie on distance and weight; the further keys let the sort spread them over tasks.
-    return report.orderBy(F.desc("distance"), "weight", *FIELD_KEYS, "value")
+    # Most rows tie on distance and weight; the further keys let the sort spread them, even exact copies, over tasks.
+    report = report.withColumn("_origin", F.spark_partition_id())
+    return report.orderBy(F.desc("distance"), "weight", *FIELD_KEYS, "value", "_origin").drop("_origin")
 
 
 def cardinality_report(profile: DataFrame, rules: ReviewRules = ReviewRules()) -> DataFrame:

@@ -8,6 +8,7 @@ Both ways use the same bins, so a row's values do not depend on which way a fiel
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate, groupby
@@ -15,12 +16,14 @@ from itertools import accumulate, groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType
 
+from tablemimic.functions.parsing import convert
 from tablemimic.functions.sql import Sql, aliased, array_literal, is_in, literal
 from tablemimic.operators import skew
-from tablemimic.operators.bins import BinLookup, Size, group_sizes
-from tablemimic.operators.distributions import OUTCOME_COLUMNS, RECORD_COUNT, alternatives, bins_of
-from tablemimic.schema import DEMOGRAPHIC_DATE, FIELD_KEYS
+from tablemimic.operators.bins import Size, group_sizes, look_up_in_one_group
+from tablemimic.operators.distributions import OUTCOME_COLUMNS, alternatives, bins_of
+from tablemimic.schema import COUNTED_SLOTS, DEMOGRAPHIC_DATE, FIELD_KEYS, PROFILE_SCHEMA, RELATIONSHIP
 from tablemimic.sources.scratch import materialize
 from tablemimic.sources.small import collect_list_of
 
@@ -46,10 +49,11 @@ class Pick:
 class Sampler:
     """The distributions of one table's ``fields``, ready to be drawn from any number of times."""
 
-    def __init__(self, profile: DataFrame, table_name: str, fields: Collection[str]) -> None:
+    def __init__(self, profile: DataFrame, table_name: str, fields: Mapping[str, DataType]) -> None:
         self.table_name = table_name
+        self._fields = fields
         options = alternatives(profile.where(f"table_name = {literal(table_name)}"))
-        self._options = options.where(is_in("field_name", [*fields, RECORD_COUNT]))
+        self._options = options.where(f"{is_in('field_name', fields)} OR value_type = {literal(RELATIONSHIP)}")
         sizes = group_sizes(self._options, ["field_name", "value_type"], list(OUTCOME_COLUMNS))
         self._sizes = {(name, kind): Size(1, n, size) for name, kind, n, size in collect_list_of("fields", sizes)}
         self._constants = self._load_constants(self._smallest_fields(CONSTANT_BYTES))
@@ -60,17 +64,22 @@ class Sampler:
         """Those that have something to draw."""
         return sorted(self._sizes)
 
-    def draw(self, rows: DataFrame, picks: Sequence[Pick]) -> DataFrame:
-        """Add the outputs of all ``picks``. Joins come first, while the rows are still narrow."""
-        constants = {}
+    def typed_value(self, distribution: Distribution) -> str:
+        """The column of a counted field's bins that has its value in the field's own type, converted in advance."""
+        name, kind = distribution
+        return re.sub(r"\W", "_", f"{COUNTED_SLOTS[kind]}_as_{self._fields[name].simpleString()}")
+
+    def draw(self, rows: DataFrame, picks: Sequence[Pick], also: Mapping[str, Sql] | None = None) -> DataFrame:
+        """Add the outputs of all ``picks``, and the ``also`` columns. Joins come first, while the rows are narrow."""
+        columns = dict(also or {})
         for pick in picks:
             if pick.distribution in self._constants:
-                bins = self._constants[pick.distribution]
-                constants |= {name: bins.look_up(pick.draw, source) for name, source in pick.outputs.items()}
+                constants = self._constants[pick.distribution]
+                columns |= {name: constants.look_up(pick.draw, source) for name, source in pick.outputs.items()}
             else:
-                lookup, n_bins = self._joins[pick.distribution]
-                rows = lookup.look_up(rows.selectExpr("*", f"{n_bins}L AS n_bins"), pick.draw, pick.outputs)
-        return rows.selectExpr("*", *aliased(constants))
+                bins, size = self._joins[pick.distribution]
+                rows = look_up_in_one_group(rows, bins, pick.draw, pick.outputs, size)
+        return rows.selectExpr("*", *aliased(columns)) if columns else rows
 
     def _smallest_fields(self, budget: int) -> set[str]:
         """As many fields as fit the budget together."""
@@ -84,7 +93,14 @@ class Sampler:
         sizes = {each: size for each, size in self._sizes.items() if each[0] in fields}
         size = Size(len(sizes), max(s.largest_group for s in sizes.values()), sum(s.bytes for s in sizes.values()))
         has_dates = any(kind == DEMOGRAPHIC_DATE for _, kind in sizes)
-        return bins_of(self._options.where(is_in("field_name", sorted(fields))), has_dates, size).bins
+        others = sorted({name for name, _ in self._sizes} - set(fields))
+        bins = bins_of(self._options.where(f"NOT {is_in('field_name', others)}"), has_dates, size).bins
+        typed = {
+            self.typed_value((name, kind)): convert(slot, PROFILE_SCHEMA[slot].dataType, self._fields[name])
+            for name, kind in sizes
+            if (slot := COUNTED_SLOTS.get(kind))
+        }
+        return bins.selectExpr("*", *aliased(typed))
 
     def _load_constants(self, fields: Collection[str]) -> dict[Distribution, ConstantBins]:
         if not fields:
@@ -99,19 +115,17 @@ class Sampler:
                 loaded[distribution] = ConstantBins(rows, dict(bins.dtypes), grid)
         return loaded
 
-    def _prepare_joins(self, distributions: Sequence[Distribution]) -> dict[Distribution, tuple[BinLookup, int]]:
+    def _prepare_joins(self, distributions: Sequence[Distribution]) -> dict[Distribution, tuple[DataFrame, Size]]:
         if not distributions:
             return {}
-        stored = materialize(self._bins({name for name, _ in distributions}).drop("n_bins"), "bins")
+        stored = materialize(self._bins({name for name, _ in distributions}), "bins")
         joins, used = {}, 0
         for name, kind in sorted(distributions, key=lambda each: (self._sizes[each].bytes, each)):
             size = self._sizes[name, kind]
             used += size.lookup_bytes
             if used > TOTAL_BROADCAST_BYTES:
                 size = replace(size, bytes=max(size.bytes, skew.BROADCAST_BYTES))
-            own = stored.where(f"field_name = {literal(name)} AND value_type = {literal(kind)}")
-            n_bins = size.largest_group
-            joins[name, kind] = BinLookup(own.selectExpr("*", f"{n_bins}L AS n_bins"), [], size), n_bins
+            joins[name, kind] = stored.where(f"field_name = {literal(name)} AND value_type = {literal(kind)}"), size
         return joins
 
 
@@ -160,6 +174,9 @@ class ConstantBins:
         if kind == "date":
             days = array_literal(values.cast(pa.int32()).to_pylist(), "int")
             return f"date_from_unix_date({days}[{self._bin_no(draw)}])"
+        if kind.startswith(("decimal", "timestamp", "binary")):
+            texts = array_literal(values.cast(pa.string()).to_pylist(), "string")
+            return f"CAST({texts} AS array<{kind}>)[{self._bin_no(draw)}]"
         return f"{array_literal(values.to_pylist(), kind)}[{self._bin_no(draw)}]"
 
     def _bin_no(self, draw: Sql) -> Sql:

@@ -55,7 +55,14 @@ def join_lookup(
 
 
 def _estimated_bytes(df: DataFrame) -> int:
-    return _BYTES_PER_STORED_BYTE * int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """Spark's estimate, which for a join is the product of its sides, capped at the size of all inputs together."""
+
+    def size(node) -> int:
+        return int(str(node.stats().sizeInBytes()))
+
+    plan = df._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    return _BYTES_PER_STORED_BYTE * min(size(plan), sum(size(inputs.apply(at)) for at in range(inputs.size())))
 
 
 def _splits_per_hot_key(rows: DataFrame, key_hash: Sql) -> dict[int, int]:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tablemimic.dataset import MOCK_PREFIX, Dataset
+from tablemimic.errors import Refused
 from tablemimic.layouts import compare_layouts
 from tablemimic.operators.conform import conform
 from tablemimic.operators.legacy import flatten_legacy_profile, is_legacy
@@ -54,17 +56,22 @@ def init_profile_store(store: ProfileStore, replace: bool = False) -> str:
 def migrate_table(area: Area, name: str, layout: StructType) -> str:
     """Rewrite a table into ``layout`` unless it is absent or already has it.
 
-    The old version is the backup. It stays the table until the new one is complete, and is given up only after
-    that has been verified.
+    The old version is the backup. It stays the table until the new files have been read back and found to have the
+    layout and every row, and is given up only then.
     """
     if not area.exists(name):
         return SKIPPED
     stored, version = area.read(name), area.current(name)
     if stored.schema.simpleString() == layout.simpleString():
         return SKIPPED
+
+    def verify(written: DataFrame) -> None:
+        compare_layouts(written.schema, layout).require_same(f"the migrated table {name}")
+        if written.count() != stored.count():
+            raise Refused(f"migrating {name} would change its number of rows")
+
     partition_by = [column for column in version.partition_by if column in layout.names] if version else []
-    area.replace(name, conform(stored, layout, strict=True), partition_by)
-    compare_layouts(area.read(name).schema, layout).require_same(f"the migrated table {name}")
+    area.replace(name, conform(stored, layout, strict=True), partition_by, verify=verify)
     for path in area.prune(name):
         log.info("the backup of %s at %s is no longer needed", name, path)
     return MIGRATED

@@ -10,7 +10,6 @@ from tablemimic.operators.reshape import SLOTS, union_all
 from tablemimic.operators.spine import ENTITY_NO, ROW_NO
 from tablemimic.queries.inputs import Inputs
 from tablemimic.schema import CATEGORICAL
-from tablemimic.sources.profile_store import ProfileStore
 
 _PATIENT = ("table_name", f"{ENTITY_NO} AS patient_no")
 
@@ -22,18 +21,6 @@ def weight_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return binned.drop("bin_no", "n_bins")
 
 
-def lookup_weight_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each appointment key, the three long-listed codes that a number ``u`` computed from the key selects."""
-    inputs, table = Inputs(spark, data_dir), "outpatient_1718"
-    codes = ProfileStore(inputs, "released_profile").read(table).where(F.col("value_type") == CATEGORICAL)
-    codes = codes.where(F.col("field_name").isin("lsoa11", "gpprac", "diag_4_01"))
-    lookup = bins.BinLookup.of(codes, ["table_name", "field_name"], ["value_string"])
-    u = F.expr("pmod(pmod(attendkey, 1000003) * 7919, 1000003) / 1000003")
-    draws = inputs.distinct_keys("outpatient", "attendkey").withColumns({"table_name": F.lit(table), "u": u})
-    values = lookup.look_up(lookup.for_each_group(draws, ["table_name"]), "u", {"value_string": "value_string"})
-    return values.select("attendkey", "field_name", "u", "value_string")
-
-
 def generate_weighted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """A value of every categorical, discrete and date field for each ordered patient."""
     inputs = Inputs(spark, data_dir)

@@ -1,7 +1,7 @@
-"""Weight bins, and lookups in them, stated in DuckDB SQL."""
+"""Weight bins stated in DuckDB SQL."""
 
 
-def _bins(profile: str) -> str:
+def category_bins(profile: str) -> str:
     return f"""
         SELECT *, (running_weight - weight) / total_weight AS bin_lower, running_weight / total_weight AS bin_upper
         FROM (
@@ -13,11 +13,4 @@ def _bins(profile: str) -> str:
             WINDOW field AS (PARTITION BY table_name, field_name))"""
 
 
-WEIGHT_BINS = _bins("reviewed_profile")
-
-CODES_BY_BIN = f"""
-    SELECT attendkey, field_name, u, value_string
-    FROM (SELECT DISTINCT attendkey, (((attendkey % 1000003 + 1000003) % 1000003) * 7919) % 1000003 / 1000003 AS u
-          FROM outpatient WHERE attendkey IS NOT NULL)
-    JOIN ({_bins("released_profile")}) ON bin_lower <= u AND u < bin_upper
-    WHERE table_name = 'outpatient_1718' AND field_name IN ('lsoa11', 'gpprac', 'diag_4_01')"""
+WEIGHT_BINS = category_bins("reviewed_profile")

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles a longer method, and expressions over a hundred columns can make Spark generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Query plans contain profile values, which the web page would show to anyone who can reach it.
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

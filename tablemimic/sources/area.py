@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -96,10 +96,24 @@ class Area(Tables):
         _mark_complete(self._next_folder(name), schema, partition_by)
         return True
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), made_from: str = "") -> None:
-        """Make ``rows``, with their schema, the table's whole content; all at once or not at all."""
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        made_from: str = "",
+        verify: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Make ``rows``, with their schema, the table's whole content; all at once or not at all.
+
+        ``verify`` is given the written files as they describe themselves, and can raise to reject them.
+        """
         folder = self._next_folder(name)
         rows.write.partitionBy(*partition_by).parquet(folder.path)
+        if verify:
+            declared = {column: F.col(ident(column)).cast(rows.schema[column].dataType) for column in partition_by}
+            has_files = any(not entry.startswith(("_", ".")) for entry in folder.children())
+            verify(self.spark.read.parquet(folder.path).withColumns(declared) if has_files else rows.limit(0))
         _mark_complete(folder, rows.schema, partition_by, made_from)
 
     def replace_each(self, rows: DataFrame, table_name: Sql) -> list[str]:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -58,9 +61,15 @@ class Location:
         if system.exists(destination) or not system.rename(path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        path_class, configuration = _hadoop(self.spark.sparkContext)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
 
 
 class OwnFolders:

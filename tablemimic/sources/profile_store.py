@@ -75,7 +75,7 @@ class ProfileStore:
         self.area.replace(self.name, small_table(self.area.spark, [], PROFILE_SCHEMA), ["table_name"])
 
     def append(self, profile: DataFrame) -> None:
-        self.area.append(self.name, profile)
+        self.area.append(self.name, _in_compact_files(profile))
 
     def merge(self, profile: DataFrame) -> None:
         """Give each table in ``profile`` exactly those rows, and leave the files of all other tables alone.

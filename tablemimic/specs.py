@@ -99,10 +99,18 @@ class Records:
         if unknown:
             raise UnknownName(f"the spec names columns that the table lacks: {', '.join(unknown)}")
 
+    @property
+    def table_key(self) -> Sql:
+        """What tells a row's table from the others; cheaper to group by than the name."""
+        return ident(self.split_by) if self.split_by else "''"
+
     @property
     def table_name(self) -> Sql:
         """The name of the table that a row belongs to."""
-        return f"concat({literal(self.name + '_')}, {ident(self.split_by)})" if self.split_by else literal(self.name)
+        return self.name_from(self.table_key)
+
+    def name_from(self, table_key: Sql) -> Sql:
+        return f"concat({literal(self.name + '_')}, {table_key})" if self.split_by else literal(self.name)
 
     def fields(self, *value_types: str) -> list[StructField]:
         """The profiled columns of the given value types, or of all types if none is given."""

@@ -6,6 +6,7 @@ from itertools import accumulate
 from math import inf, nan, nextafter
 
 import pytest
+from pyspark.sql.types import StringType
 
 from tablemimic.operators.bins import BinLookup, weight_bins
 from tablemimic.operators.sampler import Pick, Sampler
@@ -69,7 +70,8 @@ def test_the_join_finds_the_one_bin_that_holds_each_draw(spark, profile, any_siz
 
 def test_constant_arrays_and_joins_select_the_same_bins(spark, profile, any_size):
     picks = [Pick((name, "CATEGORICAL"), "u", {name: "value_string"}) for name in WEIGHTS]
-    drawn = Sampler(profile, "t", WEIGHTS).draw(table(spark, "u double", DRAWS).repartition(2), picks)
+    sampler = Sampler(profile, "t", dict.fromkeys(WEIGHTS, StringType()))
+    drawn = sampler.draw(table(spark, "u double", DRAWS).repartition(2), picks)
     assert plan_of(drawn).count("LeftOuter") == (1 if any_size == "fits" else len(WEIGHTS))
     expected = [(draw, *(value_at(name, draw) for name in WEIGHTS)) for draw in DRAWS]
     assert sorted(map(tuple, drawn.select("u", *WEIGHTS).collect())) == expected

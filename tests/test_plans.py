@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tablemimic import DisclosurePolicy, Records, TableSpec
 from tablemimic.errors import DisclosureRisk, MissingTable, Refused, SchemaMismatch, UnknownName
+from tablemimic.operators.conform import conform
 from tablemimic.operators.profile import STANDARD_SUMMARIES, summarise_counts
 from tablemimic.operators.reshape import union_all
 from tablemimic.plans import generation, ingest, maintenance, publishing, release
@@ -157,6 +158,9 @@ def test_migration_survives_a_stop_and_then_gives_up_its_backup(spark, dataset,
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(maintenance, "conform", lambda rows, *_, **__: failing(rows, "stray = 2"))
         maintenance.migrate_mock_tables(area, dataset)
+    with monkeypatch.context() as patch, pytest.raises(Refused, match="number of rows"):
+        patch.setattr(maintenance, "conform", lambda rows, layout, **_: conform(rows.limit(1), layout))
+        maintenance.migrate_mock_tables(area, dataset)
     assert area.read(name).count() == 2 and area.current(name).folder == backup
 
     assert maintenance.migrate_mock_tables(area, dataset) == {name: "migrated"}

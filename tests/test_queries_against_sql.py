@@ -47,7 +47,6 @@ EXPECTED = {
     reshaping.pivot_fields: reshaping_sql.DIAGNOSIS_WEIGHTS_BY_SLOT,
     reshaping.lookup_parent_fields: reshaping_sql.LINE_ITEMS_WITH_PARENTS,
     sampling.weight_bins: sampling_sql.WEIGHT_BINS,
-    sampling.lookup_weight_bins: sampling_sql.CODES_BY_BIN,
     derivations.derive_ages: derivations_sql.AGES_AT_ADMISSION,
     derivations.order_episode_dates: derivations_sql.ORDERED_EPISODE_DATES,
     derivations.carry_patient_values: derivations_sql.FIRST_PATIENT_VALUES,
