@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tablemimic.cli.command import DATASET, POLICY, SEED, STORE, Arguments, Outcome, command, names, optional, required
+from tablemimic.cli.command import (
+    DATASET,
+    FAILED,
+    POLICY,
+    SEED,
+    STORE,
+    Arguments,
+    Outcome,
+    command,
+    names,
+    optional,
+    required,
+)
 from tablemimic.errors import Refused
-from tablemimic.operators.profile import REPEATABLE_SUMMARIES, STANDARD_SUMMARIES
 from tablemimic.operators.review import BANNED_FIELDS, KEY_FIELDS, ReviewRules
+from tablemimic.operators.summaries import REPEATABLE_SUMMARIES, STANDARD_SUMMARIES
 from tablemimic.plans import generation, publishing
 from tablemimic.plans.end_to_end import STAGES, FamilyRun
 from tablemimic.plans.ingest import audit_yearly_tables, store_yearly_tables
@@ -130,10 +142,19 @@ def publish(args: Arguments) -> Outcome:
     return Outcome(report=publishing.publish_tables(args.tables(given.source), args.tables(given.users), selection))
 
 
-@command(*DATASET, required("--area", "AREA", "where the mock tables are"))
+@command(
+    *DATASET,
+    required("--area", "AREA", "where the mock tables are"),
+    optional("--store", "also check that their values follow this profile", metavar="AREA/TABLE"),
+)
 def check(args: Arguments) -> Outcome:
     """Check that every mock table has enough rows and its family's layout."""
-    checks = publishing.check_tables(args.tables(args.given.area), args.dataset)
+    tables = args.tables(args.given.area)
+    checks = publishing.check_tables(tables, args.dataset)
+    if checks.passed and args.given.store:
+        deviating = publishing.check_against_profile(tables, args.store, args.dataset).where("NOT passed")
+        if not deviating.isEmpty():
+            return Outcome(FAILED, "some fields do not follow the profile", deviating)
     return Outcome.verdict(checks.passed, "a mock table has failed, or there is none", checks.report)
 
 

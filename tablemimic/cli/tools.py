@@ -22,6 +22,7 @@ from tablemimic.cli.command import (
 from tablemimic.functions.parsing import COMMON_DATE_FORMATS
 from tablemimic.operators import compare
 from tablemimic.operators.classify import inspect_columns, inspect_sample, value_types_of
+from tablemimic.operators.coverage import NOTHING_TO_DRAW, profile_coverage
 from tablemimic.operators.profile import profile_records
 from tablemimic.plans import maintenance
 from tablemimic.plans.look_alike import look_alike
@@ -135,6 +136,13 @@ def compact_store(args: Arguments) -> Outcome:
     return Outcome(message=f"no longer needed: {', '.join(store.area.prune(store.name)) or 'nothing'}")
 
 
+@command(*DATASET, STORE)
+def coverage(args: Arguments) -> Outcome:
+    """List the mock columns that a profile would leave wholly or partly null."""
+    report = profile_coverage(args.store.read(), args.dataset.mock_specs())
+    return Outcome(report=report.where((report.source == NOTHING_TO_DRAW) | (report.lost_share > 0)))
+
+
 @command(*DATASET, required("--area", "AREA", "where the mock tables are"))
 def migrate(args: Arguments) -> Outcome:
     """Rewrite mock tables whose layout is out of date."""

@@ -14,7 +14,7 @@ from tablemimic.errors import UnknownName
 from tablemimic.functions.sql import Sql
 from tablemimic.operators.reshape import require_columns
 from tablemimic.operators.review import BANNED_FIELDS, ReviewRules
-from tablemimic.schema import ID, UNPROFILED_TYPES
+from tablemimic.schema import DERIVED, ID, UNPROFILED_TYPES
 from tablemimic.sources.small import collect_list_of
 from tablemimic.specs import DisclosurePolicy, MockSpec, Records, TableSpec
 
@@ -85,8 +85,12 @@ class Dataset:
             entity_ids={name: pattern for name, pattern in ids.items() if name == self.entity_key},
             record_ids={name: pattern for name, pattern in ids.items() if name != self.entity_key},
             derivations=self.family(family).derivations,
+            derived=[row.field_name for row in self._columns(family) if row.value_type == DERIVED],
         )
 
+    def mock_specs(self) -> dict[str, MockSpec]:
+        return {family.name: self.mock_spec(family.name) for family in self.families}
+
     def review_rules(self, policy: DisclosurePolicy = DisclosurePolicy()) -> ReviewRules:
         """The checklist for this dataset's keys, with all its other identifier columns banned as well."""
         keys = [self.entity_key, *(family.record_key for family in self.families)]

@@ -57,7 +57,8 @@ def inspect_columns(
 
     def distinct_values(kind: str) -> DataFrame:
         counts = stack(df, {}, groups[kind], lambda cells: cells.groupBy("field_no", "value").count())
-        return counts.selectExpr("field_name", "count", "value IS NOT NULL AS known", *aliased(_tests(kind, date_formats)))
+        tests = {"known": "value IS NOT NULL", **_tests(kind, date_formats)}
+        return counts.selectExpr("field_name", "count", *aliased(tests))
 
     figures = union_all(map(distinct_values, groups)).groupBy("field_name").agg(*aggregates(**_FIGURES))
     declared = [(column.name, isinstance(column.dataType, TEMPORAL_TYPES)) for column in df.schema]

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tablemimic.functions.sql import aggregates
-from tablemimic.operators.profile import apply_policy
+from tablemimic.operators.disclosure import apply_policy
 from tablemimic.sources.scratch import materialize
 from tablemimic.specs import DisclosurePolicy
 

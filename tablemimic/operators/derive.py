@@ -89,8 +89,7 @@ def derive_in_order(df: DataFrame, derivations: Iterable[tuple[str, Sql | Column
 
 def finish(rows: DataFrame, spec: MockSpec, keep: Sequence[str] = (), warn: bool = True) -> DataFrame:
     """Bring rows into the spec's layout and fill in its derived columns, after the ``keep`` columns."""
-    derived = {name for stage in spec.derivations for name in stage}
-    typed = conform(rows, spec.layout, keep=keep, expect_missing=derived if warn else spec.layout.names)
+    typed = conform(rows, spec.layout, keep=keep, expect_missing=spec.derived if warn else spec.layout.names)
     return conform(apply_derivations(typed, *spec.derivations), spec.layout, keep=keep)
 
 

@@ -62,8 +62,8 @@ class MockTable:
         self.spec = spec
         self.seed = seed
         self._spark = profile.sparkSession
-        invented = {*spec.entity_ids, *spec.record_ids}
-        drawn = {column.name: column.dataType for column in spec.layout if column.name not in invented}
+        not_drawn = {*spec.entity_ids, *spec.record_ids, *spec.derived}
+        drawn = {column.name: column.dataType for column in spec.layout if column.name not in not_drawn}
         self._sampler = Sampler(profile, table_name, drawn)
         if not self._sampler.distributions:
             log.warning("the profile has nothing to draw for table %s, so it gets no rows", table_name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tablemimic.functions.sql import aggregates, aliased, literal
-from tablemimic.operators.profile import as_profile
+from tablemimic.operators.conform import as_profile
 from tablemimic.schema import CATEGORICAL, CONTINUOUS, DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE
 
 # The former layout had no type for entity dates; this was the only such field.

@@ -6,155 +6,39 @@ main reason why nobody can be recognised in the tables that are drawn from it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
 
-from tablemimic.functions.parsing import TEMPORAL_TYPES, convert, to_date
-from tablemimic.functions.sql import Sql, aggregates, aliased, array_of, ident, is_in, literal, unchanged
-from tablemimic.operators.conform import conform
-from tablemimic.operators.percentiles import approximate_percentiles, exact_percentiles
-from tablemimic.operators.reshape import SLOTS, in_slot, stack, union_all
-from tablemimic.schema import (
-    CONTINUOUS,
-    COUNTED_SLOTS,
-    DEMOGRAPHIC_CATEGORICAL,
-    DEMOGRAPHIC_DATE,
-    FIELD_KEYS,
-    PROFILE_COLUMNS,
-    PROFILE_SCHEMA,
-    RELATIONSHIP,
+from tablemimic.functions.sql import is_in
+from tablemimic.operators.cells import cells_of, continuous_cells, count_values
+from tablemimic.operators.conform import as_profile
+from tablemimic.operators.disclosure import apply_policy
+from tablemimic.operators.relationships import as_relationship, histogram_of, records_per_parent
+from tablemimic.operators.reshape import union_all
+from tablemimic.operators.summaries import (
+    STANDARD_SUMMARIES,
+    Summary,
+    summarise_counts,
+    summarise_exact_percentiles,
+    summarise_percentiles,
 )
+from tablemimic.schema import PROFILE_SCHEMA
 from tablemimic.sources.small import small_table
 from tablemimic.specs import DisclosurePolicy, Records
 
-Summary = Callable[[DataFrame, DisclosurePolicy], DataFrame]
-"""Turns the cells of one value type, as ``cells_of`` gives them, into rows with some of the profile's columns."""
 
-_COUNTS_SCHEMA = (
-    "table_name string, field_name string, value_type string,"
-    " value_string string, value_numeric double, value_date date, n bigint"
-)
-
-
-def cells_of(records: Records, value_type: str) -> DataFrame:
-    """One row per record and column of ``value_type``, of which there must be one.
-
-    The row holds the table, field and value type, the record's ``entity``, and the value in that type's slot.
-    """
-    entity = ident(records.spec.entity_key) if records.spec.entity_key else "string(NULL)"
-    keep = {"table_name": records.table_name, "entity": entity}
-    return _labelled(stack(records.rows, keep, _slot_values(records, value_type)), value_type, "entity")
-
-
-def count_values(records: Records, value_types: Sequence[str] = tuple(COUNTED_SLOTS)) -> DataFrame:
-    """The raw count ``n`` of each value of each column of the given types. These counts are not safe to release."""
-
-    def count_cells(cells: DataFrame) -> DataFrame:
-        figures = aggregates(n="count(*)", table_name=records.name_from("table_key"))
-        return cells.groupBy("table_key", "field_no", "value").agg(*figures)
-
-    parts = [
-        _labelled(stack(records.rows, {"table_key": records.table_key}, values, count_cells), value_type, "n")
-        for value_type in value_types
-        if (values := _slot_values(records, value_type))
-    ]
-    return union_all(parts) if parts else small_table(records.rows.sparkSession, [], _COUNTS_SCHEMA)
-
-
-def _slot_of(value_type: str) -> str:
-    return "value_numeric" if value_type == CONTINUOUS else COUNTED_SLOTS.get(value_type, "value_string")
-
-
-def _slot_values(records: Records, value_type: str) -> dict[str, Sql]:
-    """Each column of a value type, converted to that type's slot whatever its stored type."""
-
-    def converted(column: StructField) -> Sql:
-        name, slot = ident(column.name), _slot_of(value_type)
-        if slot == "value_numeric":
-            return convert(name, column.dataType, DoubleType())
-        if slot == "value_date" and not isinstance(column.dataType, TEMPORAL_TYPES):
-            return to_date(f"string({name})", records.spec.date_formats)
-        return f"CAST({name} AS {SLOTS[slot]})"
-
-    return {column.name: converted(column) for column in records.fields(value_type)}
-
-
-def _labelled(stacked: DataFrame, value_type: str, extra: str) -> DataFrame:
-    labels = {**unchanged(["table_name", "field_name"]), "value_type": literal(value_type)}
-    return stacked.selectExpr(*aliased(labels | in_slot(_slot_of(value_type), "value")), extra)
-
-
-def apply_policy(counts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Replace the raw count ``n`` by a publishable ``weight``: rare rows are dropped first, the rest rounded."""
-    return counts.where(policy.keeps("n")).selectExpr("* EXCEPT (n)", f"double({policy.rounded('n')}) AS weight")
-
-
-def summarise_counts(cells: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Records per value; null is a value like any other."""
-    return apply_policy(cells.groupBy(*FIELD_KEYS, *SLOTS).agg(*aggregates(n="count(*)")), policy)
-
-
-def summarise_percentiles(cells: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Each field's percentiles from a sketch. They are real values; the policy does not apply to them."""
-    return _percentile_rows(cells, approximate_percentiles)
-
-
-def summarise_exact_percentiles(cells: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """As ``summarise_percentiles``, but the same however the records are partitioned, for a second pass."""
-    return _percentile_rows(cells, exact_percentiles)
-
-
-def _percentile_rows(cells: DataFrame, method: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
-    percentiles = method(cells.selectExpr(*FIELD_KEYS, "value_numeric AS value"), FIELD_KEYS)
-    return percentiles.withColumnRenamed("percentiles", "value_numeric_array")
-
-
-def summarise_entity_mixes(cells: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Entities per mix of recorded values and shares, so that mock data can be as inconsistent as real data.
-
-    Rows are counted per value first, so an entity with millions of records contributes only its distinct codes.
-    """
-    mixes = _rows_per_entity_value(cells).groupBy(*FIELD_KEYS, "entity")
-    mixes = mixes.agg(*aggregates(mix="sort_array(collect_list(struct(value_string, n)))", total="sum(n)"))
-    shares = mixes.selectExpr(
-        *FIELD_KEYS,
-        "mix.value_string AS value_string_array",
-        "transform(mix.n, n -> ((20 * n + total) div (2 * total)) / 10D) AS weight_array",
+def profile_records(
+    records: Records,
+    policy: DisclosurePolicy = DisclosurePolicy(),
+    summaries: Mapping[str, Summary] = STANDARD_SUMMARIES,
+) -> DataFrame:
+    """The whole profile of a table: its fields, and the records per parent along each foreign key."""
+    relationships = (
+        as_relationship(histogram_of(records_per_parent(records, key)), records.spec.record_key, key)
+        for key in records.spec.foreign_keys
     )
-    return apply_policy(shares.groupBy(*shares.columns).agg(*aggregates(n="count(*)")), policy)
-
-
-def summarise_entity_modes(cells: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Entities per commonest value, with the mean share of their records that show it in ``value_numeric``.
-
-    Ties go to the smallest value, null last.
-    """
-    commonest = "min(struct(-n AS fewer, value_string IS NULL AS unknown, value_string))"
-    modes = _rows_per_entity_value(cells).groupBy(*FIELD_KEYS, "entity").agg(*aggregates(top=commonest, total="sum(n)"))
-    shares = modes.selectExpr(*FIELD_KEYS, "top.value_string", "-top.fewer / total AS share")
-    counts = shares.groupBy(*FIELD_KEYS, "value_string").agg(*aggregates(n="count(*)", value_numeric="avg(share)"))
-    return apply_policy(counts, policy)
-
-
-def _rows_per_entity_value(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*FIELD_KEYS, "entity", "value_string").agg(*aggregates(n="count(*)"))
-
-
-STANDARD_SUMMARIES: Mapping[str, Summary] = {
-    **dict.fromkeys(COUNTED_SLOTS, summarise_counts),
-    CONTINUOUS: summarise_percentiles,
-    DEMOGRAPHIC_CATEGORICAL: summarise_entity_mixes,
-    DEMOGRAPHIC_DATE: summarise_entity_modes,
-}
-REPEATABLE_SUMMARIES: Mapping[str, Summary] = {**STANDARD_SUMMARIES, CONTINUOUS: summarise_exact_percentiles}
-
-
-def as_profile(summary: DataFrame) -> DataFrame:
-    """Give a summary the profile's schema; the columns it does not use are null."""
-    return conform(summary, PROFILE_SCHEMA, expect_missing=PROFILE_COLUMNS)
+    return union_all([profile_fields(records, policy, summaries), *relationships])
 
 
 def profile_fields(
@@ -176,16 +60,6 @@ def profile_fields(
     return union_all(map(as_profile, parts)) if parts else small_table(records.rows.sparkSession, [], PROFILE_SCHEMA)
 
 
-def continuous_cells(records: Records) -> DataFrame:
-    """The continuous cells. A single table gets one more null per field, so that it is profiled even if empty."""
-    cells = cells_of(records, CONTINUOUS).select(*FIELD_KEYS, "value_numeric")
-    if records.split_by:
-        return cells
-    nulls = [(records.name, column.name, CONTINUOUS, None) for column in records.fields(CONTINUOUS)]
-    schema = "table_name string, field_name string, value_type string, value_numeric double"
-    return cells.unionByName(small_table(cells.sparkSession, nulls, schema))
-
-
 def profile_cells(
     cells: DataFrame,
     policy: DisclosurePolicy = DisclosurePolicy(),
@@ -197,66 +71,3 @@ def profile_cells(
         types_of.setdefault(summary, []).append(value_type)
     parts = (summary(cells.where(is_in("value_type", types)), policy) for summary, types in types_of.items())
     return union_all(map(as_profile, parts))
-
-
-def records_per_parent(records: Records, foreign_key: str, exact: bool = True) -> DataFrame:
-    """``n_records`` for each non-null value of ``foreign_key``: its distinct record keys, or its rows without one.
-
-    The exact count shuffles by parent and key together before it adds up, which splits a hot parent. The estimate
-    needs one shuffle fewer, of a fixed-size sketch per parent.
-    """
-    record_key = records.spec.record_key
-    columns = {"table_name": records.table_name, "parent": ident(foreign_key)}
-    links = records.rows.selectExpr(*aliased({**columns, "record": ident(record_key) if record_key else "1"}))
-    distinct = "count(DISTINCT record)" if exact else "approx_count_distinct(record)"
-    counted = aggregates(n_records=distinct if record_key else "count(*)")
-    return links.where("parent IS NOT NULL").groupBy("table_name", "parent").agg(*counted)
-
-
-def histogram_of(per_parent: DataFrame) -> DataFrame:
-    """Parents per ``n_records``. It is neither suppressed nor rounded, as it says nothing about who they are."""
-    return per_parent.groupBy("table_name", "n_records").agg(*aggregates(weight="double(count(*))"))
-
-
-def as_relationship(histogram: DataFrame, record_key: str | None, foreign_key: str) -> DataFrame:
-    """A histogram as profile rows, which name the two keys but hold none of their values."""
-    labels = {
-        "field_name": literal(record_key or foreign_key),
-        "value_type": literal(RELATIONSHIP),
-        "value_string": literal(foreign_key),
-        "value_numeric": "n_records",
-    }
-    return as_profile(histogram.selectExpr("table_name", "weight", *aliased(labels)))
-
-
-def profile_records(
-    records: Records,
-    policy: DisclosurePolicy = DisclosurePolicy(),
-    summaries: Mapping[str, Summary] = STANDARD_SUMMARIES,
-) -> DataFrame:
-    """The whole profile of a table: its fields, and the records per parent along each foreign key."""
-    relationships = (
-        as_relationship(histogram_of(records_per_parent(records, key)), records.spec.record_key, key)
-        for key in records.spec.foreign_keys
-    )
-    return union_all([profile_fields(records, policy, summaries), *relationships])
-
-
-def compare_policies(counts: DataFrame, policies: Sequence[DisclosurePolicy]) -> DataFrame:
-    """What each policy would cost each field, from one aggregation of the raw counts of ``count_values``."""
-
-    def outcome(policy: DisclosurePolicy) -> Sql:
-        kept = policy.keeps("n")
-        figures = {
-            "min_frequency": literal(policy.min_frequency),
-            "rounding": literal(policy.rounding),
-            "values_kept": f"count_if({kept})",
-            "values_dropped": f"count_if(NOT {kept})",
-            "rows_dropped": f"sum(if({kept}, 0, n))",
-            "total_weight": f"sum(if({kept}, {policy.rounded('n')}, 0))",
-        }
-        return f"struct({', '.join(aliased(figures))})"
-
-    outcomes = F.expr(f"{array_of(map(outcome, policies))} AS outcomes")
-    per_field = counts.groupBy("table_name", "field_name").agg(outcomes)
-    return per_field.selectExpr("table_name", "field_name", "inline(outcomes)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -14,21 +15,46 @@ from tablemimic.schema import CATEGORICAL
 from tablemimic.sources.scratch import materialize
 from tablemimic.specs import DisclosurePolicy
 
+# The chance that a faithfully drawn field is reported as deviating from its profile.
+FALSE_ALARM_RATE = 1e-9
+
+_FIELD = ["table_name", "field_name"]
 
-def profile_drift(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per categorical field: the values that came, went and stayed, and how far the distribution has moved."""
-    keys = ["table_name", "field_name"]
 
-    def weights(profile: DataFrame, first: Sql, second: Sql) -> DataFrame:
-        counted = profile.where(f"value_type = {literal(CATEGORICAL)} AND weight > 0")
-        return counted.selectExpr(*keys, "value_string AS value", f"{first} AS first", f"{second} AS second")
+def _category_weights(profile: DataFrame, first: Sql, second: Sql) -> DataFrame:
+    counted = profile.where(f"value_type = {literal(CATEGORICAL)} AND weight > 0")
+    return counted.selectExpr(*_FIELD, "value_string AS value", f"{first} AS first", f"{second} AS second")
 
+
+def profile_drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per categorical field: the values that came, went and stayed, and how far the distribution has moved."""
     figures = aggregates(
         values_added="count_if(first = 0)",
         values_removed="count_if(second = 0)",
         values_kept="count_if(first > 0 AND second > 0)",
     )
-    return _compare_distributions(union_all([weights(old, "weight", "0D"), weights(new, "0D", "weight")]), keys, figures)
+    weights = _category_weights(old, "weight", "0D").union(_category_weights(new, "0D", "weight"))
+    return _compare_distributions(weights, _FIELD, figures)
+
+
+def deviation_from_profile(counts: DataFrame, profile: DataFrame) -> DataFrame:
+    """Whether mock tables, given as ``count_values`` counts them, follow the profile's categorical fields.
+
+    This needs no real records, so it can run in the open area. A field has ``passed`` if it has no ``foreign_rows``,
+    whose value the profile lacks, and if sampling alone explains its ``distance``. The ``allowed_distance`` is a
+    bound on the mean distance of a faithful sample of that size, plus McDiarmid's margin for ``FALSE_ALARM_RATE``.
+    """
+    share = "try_divide(first, first_total)"
+    noise = f"sum(sqrt({share} * (1 - {share}))) / 2 + {math.sqrt(-math.log(FALSE_ALARM_RATE) / 2)}D"
+    figures = aggregates(
+        n_rows="sum(second)",
+        foreign_rows="sum(if(first = 0, second, 0))",
+        allowed_distance=f"try_divide({noise}, sqrt(sum(second)))",
+    )
+    drawn = _category_weights(counts.withColumnRenamed("n", "weight"), "0D", "weight")
+    compared = _compare_distributions(_category_weights(profile, "weight", "0L").union(drawn), _FIELD, figures)
+    passed = "foreign_rows = 0 AND distance <= allowed_distance AS passed"
+    return compared.where("distance IS NOT NULL").selectExpr("*", passed)
 
 
 def mock_fidelity(

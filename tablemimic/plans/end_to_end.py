@@ -11,8 +11,8 @@ from tablemimic.dataset import MOCK_PREFIX, Dataset
 from tablemimic.errors import Refused, UnknownName
 from tablemimic.functions.draws import DEFAULT_SEED
 from tablemimic.functions.sql import aggregates, ident, literal
-from tablemimic.operators.profile import REPEATABLE_SUMMARIES
 from tablemimic.operators.reshape import union_all
+from tablemimic.operators.summaries import REPEATABLE_SUMMARIES
 from tablemimic.plans.generation import count_patients, generate_tables, of_families
 from tablemimic.plans.maintenance import init_profile_store
 from tablemimic.plans.profiling import find_records, profile_dataset

@@ -9,8 +9,9 @@ from pyspark.sql.types import DateType, StructField, StructType
 from tablemimic.errors import DisclosureRisk
 from tablemimic.functions.draws import DEFAULT_SEED
 from tablemimic.operators.generate import MockTable
-from tablemimic.operators.profile import REPEATABLE_SUMMARIES, profile_records
+from tablemimic.operators.profile import profile_records
 from tablemimic.operators.review import ReviewRules, check_disclosure_controls
+from tablemimic.operators.summaries import REPEATABLE_SUMMARIES
 from tablemimic.schema import DATE, RELATIONSHIP
 from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.specs import DisclosurePolicy, MockSpec, Records

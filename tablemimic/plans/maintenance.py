@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablemimic.dataset import MOCK_PREFIX, Dataset
 from tablemimic.errors import Refused
 from tablemimic.layouts import compare_layouts
 from tablemimic.operators.conform import conform
-from tablemimic.operators.legacy import flatten_legacy_profile, is_legacy
+from tablemimic.operators.legacy import ENTITY_DATE_FIELD, flatten_legacy_profile, is_legacy
 from tablemimic.plans.parallel import for_each
+from tablemimic.schema import DEMOGRAPHIC_DATE
 from tablemimic.sources.area import Area
 from tablemimic.sources.profile_store import ProfileStore, require_profile
 
@@ -40,6 +42,8 @@ def upgrade_profile_store(store: ProfileStore) -> str:
         return SKIPPED
     store.area.replace(backup_name(store), stored)
     store.replace(flatten_legacy_profile(stored))
+    if not store.read().where(F.col("value_type") == DEMOGRAPHIC_DATE).isEmpty():
+        log.warning("the former layout kept no values for %s; profile that field afresh", ENTITY_DATE_FIELD)
     return UPGRADED
 
 

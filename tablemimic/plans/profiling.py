@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tablemimic.dataset import Dataset
 from tablemimic.errors import DisclosureRisk, MissingTable
 from tablemimic.functions.sql import is_in, literal
-from tablemimic.operators.profile import STANDARD_SUMMARIES, Summary, profile_records
+from tablemimic.operators.profile import profile_records
 from tablemimic.operators.reshape import union_all
+from tablemimic.operators.summaries import STANDARD_SUMMARIES, Summary
 from tablemimic.plans.parallel import for_each
 from tablemimic.schema import RELATIONSHIP
 from tablemimic.sources.profile_store import ProfileStore

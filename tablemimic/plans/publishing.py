@@ -10,9 +10,15 @@ from pyspark.sql import DataFrame
 
 from tablemimic.dataset import MOCK_PREFIX, Dataset
 from tablemimic.layouts import compare_layouts
+from tablemimic.operators.cells import count_values, no_counts
+from tablemimic.operators.quality import deviation_from_profile
+from tablemimic.operators.reshape import union_all
 from tablemimic.plans.parallel import for_each
+from tablemimic.schema import CATEGORICAL
+from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.sources.small import small_table
 from tablemimic.sources.tables import Tables
+from tablemimic.specs import Records
 
 PUBLISHED = "published"
 NO_MATCH = "no_match"
@@ -75,3 +81,14 @@ def check_tables(tables: Tables, dataset: Dataset, pattern: str = f"^{MOCK_PREFI
         columns = map(",".join, (difference.missing, difference.extra, difference.retyped))
         lines.append((name, n_rows, *columns, n_rows > MIN_ROWS and difference.same))
     return TableChecks(small_table(tables.spark, lines, _CHECK_REPORT), bool(lines) and all(line[-1] for line in lines))
+
+
+def check_against_profile(tables: Tables, store: ProfileStore, dataset: Dataset) -> DataFrame:
+    """Count the stored mock tables' categorical values, and say for each field whether they follow its profile."""
+
+    def counts(name: str) -> DataFrame:
+        spec = dataset.table_spec(dataset.family_of(name).name)
+        return count_values(Records(tables.read(name), name.removeprefix(MOCK_PREFIX), spec), [CATEGORICAL])
+
+    names = [name for name in tables.tables() if name.startswith(MOCK_PREFIX)]
+    return deviation_from_profile(union_all([no_counts(tables.spark), *map(counts, names)]), store.read())

@@ -63,8 +63,8 @@ def _summary(profile: DataFrame, reports: Area) -> DataFrame:
     tagged = union_all([profile.selectExpr("table_name", "'' AS name"), *findings])
     counts = aggregates(**{check.name: f"count_if(name = {literal(check.name)})" for check in CHECKLIST})
     lines = array_of(
-        f"struct({literal(check.name)} AS check_name, {literal(check.blocking)} AS blocking, {check.name} AS n_findings)"
-        for check in CHECKLIST
+        f"struct({literal(each.name)} AS check_name, {literal(each.blocking)} AS blocking, {each.name} AS n_findings)"
+        for each in CHECKLIST
     )
     passed = " AND ".join(f"{check.name} = 0" for check in CHECKLIST if check.blocking)
     per_table = tagged.groupBy("table_name").agg(*counts)

@@ -11,8 +11,9 @@ from pyspark.sql.types import NumericType
 from tablemimic.functions.parsing import COMMON_DATE_FORMATS
 from tablemimic.operators.classify import inspect_columns, inspect_sample, value_types_of
 from tablemimic.operators.percentiles import one_row_per_percentile
-from tablemimic.operators.profile import REPEATABLE_SUMMARIES, profile_fields
+from tablemimic.operators.profile import profile_fields
 from tablemimic.operators.reshape import union_all
+from tablemimic.operators.summaries import REPEATABLE_SUMMARIES
 from tablemimic.queries.inputs import Inputs
 from tablemimic.specs import Records, TableSpec
 

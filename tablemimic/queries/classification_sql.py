@@ -45,7 +45,8 @@ COLUMN_TYPES = f"""
 
 INFERRED_PROFILE = f"""
     WITH typed AS MATERIALIZED (
-        SELECT field_name, value_type, value FROM ({cells("outpatient_extract")}) JOIN ({COLUMN_TYPES}) USING (field_name)
+        SELECT field_name, value_type, value
+        FROM ({cells("outpatient_extract")}) JOIN ({COLUMN_TYPES}) USING (field_name)
         WHERE source_table = 'outpatient_extract' AND field_name NOT IN ('pseudo_id', 'attendkey', 'token_person_id'))
     SELECT field_name, value_type, CASE WHEN value_type = 'CATEGORICAL' THEN value END AS value_string,
         CASE WHEN value_type = 'DATE' THEN {_ANY_DATE} END AS value_date,

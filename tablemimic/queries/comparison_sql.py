@@ -34,7 +34,8 @@ PROFILE_ROWS_BEYOND_TOLERANCE = f"""
     WHERE status <> 'differs'
         OR {_apart("a.value_numeric", "b.value_numeric", "0.0625")} OR {_apart("a.weight", "b.weight", "0.0625")}"""
 
-DIFFERING_WAITS = "SELECT fyear, epikey, elecdur, elecdur_calc FROM admitted WHERE elecdur IS DISTINCT FROM elecdur_calc"
+DIFFERING_WAITS = """
+    SELECT fyear, epikey, elecdur, elecdur_calc FROM admitted WHERE elecdur IS DISTINCT FROM elecdur_calc"""
 
 DIFFERING_STAYS = f"""
     SELECT fyear, epikey, speldur, speldur_calc,

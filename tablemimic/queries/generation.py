@@ -43,14 +43,19 @@ def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return generation_report(patients, store, target, inputs.dataset)
 
 
+def no_mock_rows(inputs: Inputs, family: str, numbering: str, view: Sequence[str]) -> DataFrame:
+    """The result when nothing was ordered: the ``numbering`` columns and the ``view``, without rows."""
+    layout = inputs.dataset.layout(family)
+    return small_table(inputs.spark, [], StructType([*StructType.fromDDL(numbering), *(layout[name] for name in view)]))
+
+
 def _generate_family(spark: SparkSession, data_dir: str, family: str, view: Sequence[str]) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     patients = patients_per_table(of_families(inputs.read("mock_requests"), inputs.dataset, [family]))
     store, target = ProfileStore(inputs, "released_profile"), Area.scratch(spark, "mock")
     tables = generate_tables(patients, store, target, inputs.dataset)
     if not tables:
-        numbering, layout = StructType.fromDDL("table_name string, patient_no bigint, row_no int"), inputs.dataset.layout(family)
-        return small_table(spark, [], StructType([*numbering, *(layout[name] for name in view)]))
+        return no_mock_rows(inputs, family, "table_name string, patient_no bigint, row_no int", view)
     return union_all(
         rows.selectExpr(f"{literal(name)} AS table_name", f"{ENTITY_NO} AS patient_no", ROW_NO, *view)
         for name, rows in tables.items()

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemimic.functions.sql import aggregates
-from tablemimic.operators import coarsen, profile
+from tablemimic.operators import coarsen
+from tablemimic.operators.cells import cells_of, continuous_cells, count_values
+from tablemimic.operators.disclosure import apply_policy, compare_policies
 from tablemimic.operators.percentiles import exact_percentiles, one_row_per_percentile
+from tablemimic.operators.profile import profile_cells, profile_fields, profile_records
+from tablemimic.operators.relationships import as_relationship, histogram_of, records_per_parent
 from tablemimic.operators.reshape import attach_value_types, to_long, union_all
+from tablemimic.operators.summaries import STANDARD_SUMMARIES, summarise_counts, summarise_entity_modes
 from tablemimic.plans import ingest, profiling
 from tablemimic.queries.inputs import Inputs
 from tablemimic.schema import (
@@ -48,12 +53,12 @@ def ingest_yearly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of ``orders``, with customers as entities and a minimum count of 10."""
     orders = Records(Inputs(spark, data_dir).read("orders"), "orders", ORDERS_SPEC)
-    return profile.profile_records(orders, DisclosurePolicy(min_frequency=10, rounding=5))
+    return profile_records(orders, DisclosurePolicy(min_frequency=10, rounding=5))
 
 
 def _profile_of_type(spark: SparkSession, data_dir: str, value_type: str) -> DataFrame:
-    only = {value_type: profile.STANDARD_SUMMARIES[value_type]}
-    return union_all(profile.profile_fields(each, summaries=only) for each in Inputs(spark, data_dir).all_records())
+    only = {value_type: STANDARD_SUMMARIES[value_type]}
+    return union_all(profile_fields(each, summaries=only) for each in Inputs(spark, data_dir).all_records())
 
 
 def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +85,7 @@ def profile_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_percentiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles 2 to 99 of the measures of ``lineitem``, whose prices are nearly all distinct."""
     spec = TableSpec(value_types=dict.fromkeys(LINE_ITEM_MEASURES, CONTINUOUS))
-    cells = profile.continuous_cells(Records(Inputs(spark, data_dir).read("lineitem"), "lineitem", spec))
+    cells = continuous_cells(Records(Inputs(spark, data_dir).read("lineitem"), "lineitem", spec))
     arrays = exact_percentiles(cells.withColumnRenamed("value_numeric", "value"), ["field_name"])
     return one_row_per_percentile(arrays).select("field_name", "percentile", "value", "n_values")
 
@@ -93,16 +98,16 @@ def profile_patient_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_patient_birth_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients per most often recorded month of birth, and how consistently it is recorded."""
-    cells = profile.cells_of(Inputs(spark, data_dir).records("admitted"), DEMOGRAPHIC_DATE)
-    modes = profile.summarise_entity_modes(cells, DisclosurePolicy())
+    cells = cells_of(Inputs(spark, data_dir).records("admitted"), DEMOGRAPHIC_DATE)
+    modes = summarise_entity_modes(cells, DisclosurePolicy())
     return modes.selectExpr("table_name", "value_string", "weight", "value_numeric AS incidence")
 
 
 def _records_per_patient(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
     def histogram(records: Records) -> DataFrame:
         spec = records.spec
-        counts = profile.histogram_of(profile.records_per_parent(records, spec.entity_key, exact))
-        return profile.as_relationship(counts, spec.record_key, spec.entity_key)
+        counts = histogram_of(records_per_parent(records, spec.entity_key, exact))
+        return as_relationship(counts, spec.record_key, spec.entity_key)
 
     histograms = union_all(map(histogram, Inputs(spark, data_dir).all_records()))
     return histograms.selectExpr("table_name", "field_name", "bigint(value_numeric) AS n_records", "weight")
@@ -123,12 +128,12 @@ def patients_per_month(cells: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     months = cells.where("entity IS NOT NULL").selectExpr(*FIELD_KEYS, "entity", "trunc(value_date, 'MM') value_date")
     visits = months.groupBy(*FIELD_KEYS, "value_date", "entity").count()
     patients = visits.groupBy(*FIELD_KEYS, "value_date").agg(*aggregates(n="count(*)", value_numeric="avg(count)"))
-    return profile.apply_policy(patients, policy)
+    return apply_policy(patients, policy)
 
 
 def profile_custom_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date columns of ``outpatient``, profiled by ``patients_per_month`` instead of by day."""
-    return profile.profile_fields(Inputs(spark, data_dir).records("outpatient"), summaries={DATE: patients_per_month})
+    return profile_fields(Inputs(spark, data_dir).records("outpatient"), summaries={DATE: patients_per_month})
 
 
 def profile_long_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,17 +141,18 @@ def profile_long_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     untyped = Records(inputs.read("admitted"), "admitted", split_by="fyear")
     cells = attach_value_types(to_long(untyped).drop("value_type"), inputs.read("field_specs"))
-    return profile.profile_cells(cells, summaries=dict.fromkeys([DISCRETE, DATE], profile.summarise_counts))
+    return profile_cells(cells, summaries=dict.fromkeys([DISCRETE, DATE], summarise_counts))
 
 
 def compare_disclosure_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values and records that five disclosure policies would cost each categorical column of ``outpatient``."""
-    counts = profile.count_values(Inputs(spark, data_dir).records("outpatient"), [CATEGORICAL])
-    return profile.compare_policies(counts, CANDIDATE_POLICIES)
+    counts = count_values(Inputs(spark, data_dir).records("outpatient"), [CATEGORICAL])
+    return compare_policies(counts, CANDIDATE_POLICIES)
 
 
 def coarsen_rare_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis, operation and area codes of ``admitted``, shortened until they pass the threshold."""
-    admitted = Records(Inputs(spark, data_dir).read("admitted"), "admitted", TableSpec(include=HIERARCHICAL_CODES), "fyear")
-    codes = coarsen.coarsen_rare_codes(profile.count_values(admitted))
+    spec = TableSpec(include=HIERARCHICAL_CODES)
+    admitted = Records(Inputs(spark, data_dir).read("admitted"), "admitted", spec, split_by="fyear")
+    codes = coarsen.coarsen_rare_codes(count_values(admitted))
     return codes.select("table_name", "field_name", "code", "weight", "n_values")

@@ -53,7 +53,8 @@ PATIENT_MIXES = f"""
     SELECT *, {WEIGHT} FROM mixes GROUP BY 1, 2, 3, 4 HAVING count(*) >= 5"""
 
 PATIENT_BIRTH_MONTHS = f"""
-    WITH counts AS (SELECT table_name, pseudo_id, value, count(*) AS n FROM {typed_cells("DEMOGRAPHIC_DATE")} GROUP BY ALL),
+    WITH counts AS (
+        SELECT table_name, pseudo_id, value, count(*) AS n FROM {typed_cells("DEMOGRAPHIC_DATE")} GROUP BY ALL),
     modes AS (
         SELECT table_name, first(value ORDER BY n DESC, value NULLS LAST) AS value_string, max(n) / sum(n) AS share
         FROM counts GROUP BY table_name, pseudo_id)

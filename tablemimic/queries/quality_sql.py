@@ -49,7 +49,8 @@ FIELD_ASSOCIATION = f"""
     tested AS (
         SELECT source_table, field_a, field_b, n_rows, count(DISTINCT a) AS values_a, count(DISTINCT b) AS values_b,
             sum((coalesce(n, 0) - n_a * n_b / n_rows) ** 2 / (n_a * n_b / n_rows)) AS chi_square
-        FROM totals JOIN rows_a USING (source_table, field_a, field_b) JOIN rows_b USING (source_table, field_a, field_b)
+        FROM totals JOIN rows_a USING (source_table, field_a, field_b)
+        JOIN rows_b USING (source_table, field_a, field_b)
         LEFT JOIN observed USING (source_table, field_a, field_b, a, b)
         GROUP BY 1, 2, 3, 4)
     SELECT *, sqrt(chi_square / (n_rows * nullif(least(values_a, values_b) - 1, 0))) AS association FROM tested"""

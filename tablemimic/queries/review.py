@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablemimic.operators import coverage, disclosure
 from tablemimic.operators import review as checks
+from tablemimic.operators.profile import profile_fields
+from tablemimic.operators.summaries import summarise_exact_percentiles
 from tablemimic.plans import review
 from tablemimic.queries.inputs import Inputs
+from tablemimic.schema import CONTINUOUS
 from tablemimic.sources.area import Area
 
 # Long numbers and the domain part of email addresses.
@@ -72,6 +76,18 @@ def scan_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.scan_whitespace(_draft(spark, data_dir))
 
 
+def exposed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The percentiles of lengths of stay and waiting times that would give away a value of under five episodes."""
+    admitted = Inputs(spark, data_dir).records("admitted")
+    percentiles = profile_fields(admitted, summaries={CONTINUOUS: summarise_exact_percentiles})
+    return disclosure.exposed_percentiles(admitted, percentiles)
+
+
+def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each mock column would be filled if the draft were released as it is."""
+    return coverage.profile_coverage(_draft(spark, data_dir), Inputs(spark, data_dir).dataset.mock_specs())
+
+
 def filter_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointment notes that contain a long number or part of an email address."""
     notes = Inputs(spark, data_dir).read("outpatient_extract").select("attendkey", "notes")

@@ -1,6 +1,6 @@
 """The disclosure checks stated in DuckDB SQL."""
 
-from tablemimic.queries.shared_sql import union_of
+from tablemimic.queries.shared_sql import FAMILY_KEYS, percentiles, typed_cells, union_of, whole_number
 
 _KEYS = "('pseudo_id', 'aekey', 'epikey', 'attendkey')"
 _SPACE = r"[\x09-\x0d ]"
@@ -60,7 +60,8 @@ INNER_WHITE_SPACE = f"""
 
 _NUMBER_TEXT = r"""
     CASE WHEN isinf(value_numeric) THEN replace(value_numeric::VARCHAR, 'inf', 'Infinity')
-         WHEN value_numeric = 0 OR (abs(value_numeric) >= 0.001 AND abs(value_numeric) < 1e7) THEN value_numeric::VARCHAR
+         WHEN value_numeric = 0 OR (abs(value_numeric) >= 0.001 AND abs(value_numeric) < 1e7)
+             THEN value_numeric::VARCHAR
          ELSE regexp_replace(
              [form FOR form IN [printf('%.' || digits || 'e', value_numeric) FOR digits IN range(1, 17)]
               IF form::DOUBLE = value_numeric][1],
@@ -109,3 +110,36 @@ REVIEW_SUMMARY = f"""
 SUSPICIOUS_NOTES = """
     SELECT attendkey, notes, regexp_extract(notes, '[0-9]{6,}|@[a-z]+') AS first_match
     FROM outpatient_extract WHERE first_match <> ''"""
+
+EXPOSED_PERCENTILES = f"""
+    WITH measured AS (
+        SELECT table_name, field_name, value::DOUBLE AS value_numeric FROM {typed_cells("CONTINUOUS", ["admitted"])}),
+    published AS (SELECT table_name, field_name, {percentiles("value_numeric")} AS points FROM measured GROUP BY 1, 2)
+    SELECT table_name, field_name, value_numeric, count(*) AS n_records
+    FROM measured JOIN published USING (table_name, field_name)
+    WHERE list_contains(points, value_numeric) GROUP BY 1, 2, 3 HAVING count(*) < 5"""
+
+_LAYOUT_COLUMNS = union_of(
+    f"""SELECT table_name, field_name, data_type, value_type AS declared
+        FROM (SELECT DISTINCT table_name, split_part(table_name, '_', 1) AS family FROM draft_profile)
+        JOIN (SELECT *, '{family}' AS family FROM field_specs WHERE {family}_pos > 0) USING (family)"""
+    for family in FAMILY_KEYS
+)
+_IS_LOST = f"""CASE
+    WHEN value_type = 'CATEGORICAL' AND data_type = 'int'
+        THEN value_string IS NOT NULL AND ({whole_number("value_string", "INT")}) IS NULL
+    WHEN value_type = 'DISCRETE' AND data_type = 'int' THEN trunc(value_numeric) NOT BETWEEN -2147483648 AND 2147483647
+    WHEN value_type = 'DISCRETE' AND data_type = 'decimal(16,15)' THEN abs(value_numeric) >= 10 END"""
+_HAS_GAP = """len([i FOR i IN range(1, len(value_numeric_array))
+    IF value_numeric_array[i] IS NOT NULL AND value_numeric_array[i + 1] IS NOT NULL]) > 0"""
+
+PROFILE_COVERAGE = f"""
+    SELECT table_name, field_name, data_type,
+        CASE WHEN declared = 'ID' THEN 'invented' WHEN declared = 'DERIVED' THEN 'derived'
+             WHEN count(value_type) > 0 THEN 'drawn' ELSE 'nothing_to_draw' END AS source,
+        CASE WHEN source = 'drawn' THEN coalesce(sum(weight) FILTER ({_IS_LOST}) / sum(weight), 0) END AS lost_share
+    FROM ({_LAYOUT_COLUMNS})
+    LEFT JOIN (FROM draft_profile WHERE CASE value_type WHEN 'CONTINUOUS' THEN {_HAS_GAP}
+                                        WHEN 'RELATIONSHIP' THEN false ELSE weight > 0 END)
+        USING (table_name, field_name)
+    GROUP BY table_name, field_name, data_type, declared"""

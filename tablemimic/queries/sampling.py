@@ -21,6 +21,11 @@ def weight_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return binned.drop("bin_no", "n_bins")
 
 
+def entity_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One numbered row for each patient that was ordered for a table."""
+    return Inputs(spark, data_dir).requested_patients(values_each=1).selectExpr(*_PATIENT)
+
+
 def generate_weighted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """A value of every categorical, discrete and date field for each ordered patient."""
     inputs = Inputs(spark, data_dir)
@@ -31,7 +36,8 @@ def generate_weighted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
     """A value of every continuous field for each ordered patient."""
     inputs = Inputs(spark, data_dir)
-    values = draw_long.draw_continuous_values(inputs.requested_patients(values_each=50), inputs.read("released_profile"))
+    patients = inputs.requested_patients(values_each=50)
+    values = draw_long.draw_continuous_values(patients, inputs.read("released_profile"))
     return values.selectExpr(*_PATIENT, "field_name", "value")
 
 

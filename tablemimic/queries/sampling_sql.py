@@ -1,4 +1,4 @@
-"""Weight bins stated in DuckDB SQL."""
+"""Weight bins and the numbering of patients stated in DuckDB SQL."""
 
 
 def category_bins(profile: str) -> str:
@@ -14,3 +14,7 @@ def category_bins(profile: str) -> str:
 
 
 WEIGHT_BINS = category_bins("reviewed_profile")
+
+NUMBERED_PATIENTS = """
+    SELECT table_name, unnest(range(sum(n_patients)::BIGINT)) AS patient_no
+    FROM mock_requests WHERE n_patients > 0 GROUP BY table_name"""

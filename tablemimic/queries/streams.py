@@ -11,13 +11,12 @@ from tablemimic.functions.sql import literal
 from tablemimic.operators.reshape import SLOTS, union_all
 from tablemimic.operators.review import PASSED
 from tablemimic.operators.spine import ENTITY_NO, ROW_NO
-from tablemimic.queries.generation import EMERGENCY_VIEW
+from tablemimic.queries.generation import EMERGENCY_VIEW, no_mock_rows
 from tablemimic.queries.inputs import Inputs
 from tablemimic.schema import FIELD_KEYS, PROFILE_SCHEMA
 from tablemimic.sources.area import Area
 from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.sources.scratch import scratch_folder
-from tablemimic.sources.small import small_table
 from tablemimic.specs import Records
 from tablemimic.streaming import profiles, screening
 from tablemimic.streaming.requests import REQUEST_SCHEMA, serve_requests
@@ -81,10 +80,10 @@ def stream_generate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def visits(table: str) -> DataFrame:
         name = f"{literal(table.removeprefix(MOCK_PREFIX))} AS table_name"
-        return target.read(table).selectExpr("request_id", f"int({ENTITY_NO}) patient_no", ROW_NO, name, *EMERGENCY_VIEW)
+        numbering = ["request_id", f"int({ENTITY_NO}) AS patient_no", ROW_NO, name]
+        return target.read(table).selectExpr(*numbering, *EMERGENCY_VIEW)
 
     if tables := target.tables():
         return union_all(map(visits, tables))
-    numbering = StructType.fromDDL("request_id bigint, patient_no int, row_no int, table_name string")
-    layout = inputs.dataset.layout("emergency")
-    return small_table(spark, [], StructType([*numbering, *(layout[name] for name in EMERGENCY_VIEW)]))
+    numbering = "request_id bigint, patient_no int, row_no int, table_name string"
+    return no_mock_rows(inputs, "emergency", numbering, EMERGENCY_VIEW)

@@ -17,7 +17,8 @@ def _any_of(conditions: dict[str, str]) -> str:
 
 
 def _any_rare_text(condition: str) -> str:
-    return f"{review_sql.IS_RARE} AND len([1 FOR value IN {review_sql.TEXTS} IF length(value) > 5 AND ({condition})]) > 0"
+    found = f"[1 FOR value IN {review_sql.TEXTS} IF length(value) > 5 AND ({condition})]"
+    return f"{review_sql.IS_RARE} AND len({found}) > 0"
 
 
 SCREENING_OUTCOMES = f"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -132,7 +132,8 @@ class MockSpec:
 
     ``entity_ids`` and ``record_ids`` map identifier columns to the regular expressions they must match; the
     former are constant per entity, the latter fresh on every record. Each mapping in ``derivations`` is applied
-    at once and sees the results of the mappings before it. The result is converted to ``layout``.
+    at once and sees the results of the mappings before it. It may rearrange drawn columns, or fill the ``derived``
+    ones, which are not drawn at all. The result is converted to ``layout``.
 
     An entity gets as many records as the profile's histogram draws for it, up to ``max_records``. If the profile
     has a histogram for each of several foreign keys, ``entity_key`` chooses one. A table without entities sets
@@ -143,6 +144,7 @@ class MockSpec:
     entity_ids: Mapping[str, str] = field(default_factory=dict)
     record_ids: Mapping[str, str] = field(default_factory=dict)
     derivations: Sequence[Mapping[str, Sql]] = ()
+    derived: Collection[str] = ()
     max_records: int = DEFAULT_MAX_RECORDS
     entity_key: str | None = None
     one_record_each: bool = False

@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tablemimic.functions.sql import aggregates, aliased, ident
-from tablemimic.operators.profile import apply_policy, as_profile, as_relationship, cells_of, histogram_of
+from tablemimic.operators.cells import cells_of
+from tablemimic.operators.conform import as_profile
+from tablemimic.operators.disclosure import apply_policy
+from tablemimic.operators.relationships import as_relationship, histogram_of
 from tablemimic.operators.reshape import SLOTS, union_all
 from tablemimic.schema import COUNTED_SLOTS, FIELD_KEYS
 from tablemimic.sources.profile_store import ProfileStore

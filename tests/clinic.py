@@ -53,4 +53,6 @@ def visits(spark: SparkSession) -> DataFrame:
         for year in ("1819", "1920")
         for n in range(300)
     ]
-    return table(spark, "year string, patient string, visit bigint, sex string, code_01 string, day date, minutes int", rows)
+    return table(
+        spark, "year string, patient string, visit bigint, sex string, code_01 string, day date, minutes int", rows
+    )

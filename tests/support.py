@@ -25,7 +25,9 @@ def table(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
 def profile_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     """A profile from partial rows; by default they are categorical values of field ``f`` in table ``t``."""
     defaults = {"table_name": "t", "field_name": "f", "value_type": "CATEGORICAL"}
-    return small_table(spark, [[(defaults | row).get(name) for name in PROFILE_COLUMNS] for row in rows], PROFILE_SCHEMA)
+    return small_table(
+        spark, [[(defaults | row).get(name) for name in PROFILE_COLUMNS] for row in rows], PROFILE_SCHEMA
+    )
 
 
 def evaluate(spark: SparkSession, expression: str, values: Iterable, data_type: str = "string") -> list:

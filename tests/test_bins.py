@@ -29,7 +29,12 @@ def test_bins_are_ordered_by_weight_then_value_and_leave_no_gap(spark, any_size)
     bins = weight_bins(weights, ["field"], ["v"], with_ties=True)
     assert_rows(
         bins.select("v", "weight", "total_weight", "running_weight", "tied_weight", "bin_lower", "bin_upper"),
-        [(None, 2, 10, 2, 6, 0, 0.2), ("a", 2, 10, 4, 6, 0.2, 0.4), ("b", 2, 10, 6, 6, 0.4, 0.6), ("c", 4, 10, 10, 10, 0.6, 1)],
+        [
+            (None, 2, 10, 2, 6, 0, 0.2),
+            ("a", 2, 10, 4, 6, 0.2, 0.4),
+            ("b", 2, 10, 6, 6, 0.4, 0.6),
+            ("c", 4, 10, 10, 10, 0.6, 1),
+        ],
     )
 
 
@@ -65,7 +70,9 @@ def test_the_join_finds_the_one_bin_that_holds_each_draw(spark, profile, any_siz
     expected = [(name, draw, value_at(name, draw)) for name in WEIGHTS for draw in DRAWS]
     outside = [(name, draw, None) for name in WEIGHTS for draw in (1.0, -0.5, nan, None)]
     assert "NestedLoop" not in plan_of(found)
-    assert sorted(map(repr, map(tuple, found.select("field_name", "u", "value").collect()))) == sorted(map(repr, expected + outside))
+    assert sorted(map(repr, map(tuple, found.select("field_name", "u", "value").collect()))) == sorted(
+        map(repr, expected + outside)
+    )
 
 
 def test_constant_arrays_and_joins_select_the_same_bins(spark, profile, any_size):

@@ -37,7 +37,9 @@ def test_each_kind_of_column_gets_its_type(spark):
 
 def test_a_table_without_rows_is_classified_by_its_stored_types(spark):
     types = value_types_of(inspect_columns(columns(spark, 0)))
-    assert types == dict.fromkeys(COLUMNS, "CATEGORICAL") | dict.fromkeys(["stored_date", "null_date", "timestamp"], "DATE")
+    assert types == dict.fromkeys(COLUMNS, "CATEGORICAL") | dict.fromkeys(
+        ["stored_date", "null_date", "timestamp"], "DATE"
+    )
 
 
 def test_formats_and_threshold_are_the_callers(spark):

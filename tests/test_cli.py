@@ -26,7 +26,9 @@ def run(spark, clinic_records, tmp_path, capsys, monkeypatch):
     def run(line: str, expect: str = "success") -> dict:
         sign_off = f"{people} --safety-dt '{datetime.now(UTC):%Y-%m-%d %H:%M}'"
         dataset = f"--dataset clinic --field-specs {records}/field_specs"
-        code = cli.main(shlex.split(line.format(dataset=dataset, sign_off=sign_off, records=records, work=tmp_path)), spark)
+        code = cli.main(
+            shlex.split(line.format(dataset=dataset, sign_off=sign_off, records=records, work=tmp_path)), spark
+        )
         result = json.loads(capsys.readouterr().out)
         assert (result["status"], code) == (expect, int(expect == "failed")), result["message"]
         return result
@@ -50,7 +52,8 @@ def test_the_stages_as_separate_commands(run):
     assert [line["n_rows"] for line in generated["report"]] == [150, 150]
     published = run("publish {dataset} --source {work}/open --users {work}/users --exclude mock_visits_1819,other")
     assert [line["outcome"] for line in published["report"]] == ["excluded", "published", "no_match"]
-    run("check {dataset} --area {work}/users")
+    run("check {dataset} --area {work}/users --store {work}/open/profile")
+    assert run("coverage {dataset} --store {work}/open/profile")["report"] == []
     run("migrate {dataset} --area {work}/users", expect="skipped")
 
 
@@ -65,18 +68,24 @@ def test_commands_for_single_tables_and_stores(run, new_area):
     spec = "--table {records}/visits --record-key visit --entity-key patient --exclude year,sex"
     assert {line["value_type"] for line in run("classify --table {records}/visits")["report"]} >= {"DATE", "CONTINUOUS"}
     run(f"profile-table {spec} --infer-types --store {{work}}/area/inferred")
-    run(f"mock-table {spec} --types day=DATE,minutes=CONTINUOUS --store {{work}}/area/declared --output {{work}}/area/mock")
+    types = "--types day=DATE,minutes=CONTINUOUS"
+    run(f"mock-table {spec} {types} --store {{work}}/area/declared --output {{work}}/area/mock")
     assert new_area().read("mock").count() == 300
     run("diff --first {work}/area/inferred --second {work}/area/mock", expect="failed")
     run("merge-store --store {work}/area/declared --profile {work}/area/inferred")
     run("compact-store --store {work}/area/declared")
     run("upgrade-store --store {work}/area/declared", expect="skipped")
-    run("diff --first {work}/area/inferred --second {work}/area/declared --tolerance 0 --output {work}/area/differences")
+    run(
+        "diff --first {work}/area/inferred --second {work}/area/declared --tolerance 0 --output {work}/area/differences"
+    )
 
 
 def test_a_streaming_command_catches_up_and_stops(spark, run, new_area, tmp_path):
-    table(spark, "year string, patient string, visit bigint", [("0001", "a", 1)] * 6).write.parquet(str(tmp_path / "in"))
-    run("stream-counts {dataset} --family calls --inbox {work}/in --checkpoint {work}/progress --store {work}/area/profile")
+    table(spark, "year string, patient string, visit bigint", [("0001", "a", 1)] * 6).write.parquet(
+        str(tmp_path / "in")
+    )
+    folders = "--inbox {work}/in --checkpoint {work}/progress --store {work}/area/profile"
+    run("stream-counts {dataset} --family calls " + folders)
     assert rows_of(ProfileStore(new_area()).read(), "table_name", "field_name", "weight") == [("calls_0001", "year", 5)]
 
 

@@ -51,7 +51,14 @@ def test_columns_treat_null_as_a_value(spark):
 
 def test_the_tolerance_is_relative_to_the_size_of_the_first_value(spark):
     close = [(4.0, 5.0), (-4.0, -3.0), (0.0, 0.0), (None, None), (nan, nan), (inf, inf)]
-    apart = [(4.0, 5.5, 0.375), (-4.0, 4.0, 2.0), (0.0, 1e-9, None), (None, 1.0, None), (1.0, nan, nan), (inf, 1.0, nan)]
+    apart = [
+        (4.0, 5.5, 0.375),
+        (-4.0, 4.0, 2.0),
+        (0.0, 1e-9, None),
+        (None, 1.0, None),
+        (1.0, nan, nan),
+        (inf, 1.0, nan),
+    ]
     rows = table(spark, "a double, b double", close + [row[:2] for row in apart])
     assert_rows(compare.diff_columns_approx(rows, "a", "b", 0.25).differences, apart)
     extremes = table(spark, "a int, b int", [(-(2**31), 2**31 - 1)])

@@ -80,7 +80,11 @@ def test_text_has_uniform_lengths_characters_and_marks(spark):
     for place in range(8):
         assert_uniform((text[place] for text in columns["eight_digits"]), string.digits)
     for place in range(11):
-        assert_uniform((tuple(text[place : place + 2]) for text in columns["custom_code"]), jointly(*[dict.fromkeys("acgt", 1)] * 2))
+        assert_uniform(
+            (tuple(text[place : place + 2]) for text in columns["custom_code"]), jointly(
+                *[dict.fromkeys("acgt", 1)] * 2
+            )
+        )
 
     marked = columns["marked_code"]
     assert all(text.count("-") == text.count("#") == 1 for text in marked)

@@ -37,12 +37,16 @@ def profile(spark):
     return profile_of(
         spark,
         [
-            *rows("code", "CATEGORICAL", "value_string", [("x", 1), ("y", 1), ("y", 1), (None, 3), ("z", 0), ("w", None)]),
+            *rows(
+                "code", "CATEGORICAL", "value_string", [("x", 1), ("y", 1), ("y", 1), (None, 3), ("z", 0), ("w", None)]
+            ),
             *rows("number", "CATEGORICAL", "value_string", [("007", 1), ("junk", 1)]),
             *rows("day", "DATE", "value_date", DAYS.items()),
             *rows("level", "DISCRETE", "value_numeric", [(1.5, 1), (2, -1)]),
             *rows("unweighted", "CATEGORICAL", "value_string", [("a", 0)]),
-            *rows("size", "CONTINUOUS", "value_numeric_array", [([0, 1, 1, 3], None), ([None, 10, 11, None, 99], None)]),
+            *rows(
+                "size", "CONTINUOUS", "value_numeric_array", [([0, 1, 1, 3], None), ([None, 10, 11, None, 99], None)]
+            ),
             *rows("no_gap", "CONTINUOUS", "value_numeric_array", [([None, 1, None], None)]),
             *rows("key", "RELATIONSHIP", "value_numeric", counts),
             mix(["a", "never", "b"], [0.2, 0.0, 0.3], 1),
@@ -69,6 +73,7 @@ def spec():
         entity_ids={"person": "P[a-z]{20}"},
         record_ids={"key": "[0-9]{12}"},
         derivations=[{"doubled": "2 * number"}],
+        derived=["doubled"],
         max_records=6,
     )
 
@@ -98,7 +103,9 @@ def assert_births(pairs):
 
 
 def test_one_huge_order_is_numbered_in_many_even_tasks(spark):
-    requests = table(spark, "table_name string, n_patients int", [("a", 90_000), ("a", 1), ("a", -5), ("b", 3), ("c", 0)])
+    requests = table(
+        spark, "table_name string, n_patients int", [("a", 90_000), ("a", 1), ("a", -5), ("b", 3), ("c", 0)]
+    )
     numbered = number_entities(requested_sizes(requests), "n_patients", values_each=5_000)
     assert_rows(numbered, [("a", n) for n in range(90_001)] + [("b", n) for n in range(3)])
     assert max(Counter(column(numbered.selectExpr("spark_partition_id() AS task"), "task")).values()) < 20_000
@@ -107,8 +114,12 @@ def test_one_huge_order_is_numbered_in_many_even_tasks(spark):
 def test_weighted_values_follow_their_weights_independently(spark, profile):
     drawn = draw_long.draw_weighted_values(entities(spark), profile).orderBy("entity_no").collect()
     fields = {name: [row for row in drawn if row.field_name == name] for name in {row.field_name for row in drawn}}
-    assert {name: len(cells) for name, cells in fields.items()} == dict.fromkeys(["code", "number", "day", "level"], 12_000)
-    assert_follows(((a.value_string, b.value_date) for a, b in zip(fields["code"], fields["day"])), jointly(CODES, DAYS))
+    assert {name: len(cells) for name, cells in fields.items()} == dict.fromkeys(
+        ["code", "number", "day", "level"], 12_000
+    )
+    assert_follows(
+        ((a.value_string, b.value_date) for a, b in zip(fields["code"], fields["day"])), jointly(CODES, DAYS)
+    )
     assert {row.value_numeric for row in fields["level"]} == {1.5}
 
 
@@ -164,7 +175,8 @@ def test_a_finished_table_follows_the_profile(spark, profile, spec, caplog):
     assert mock.drop("entity_no", "row_no").schema.simpleString() == spec().layout.simpleString()
     assert "unweighted, no_gap" in caplog.text
     records = mock.collect()
-    counts, firsts = Counter(row.entity_no for row in records), {row.entity_no: row for row in records if not row.row_no}
+    counts = Counter(row.entity_no for row in records)
+    firsts = {row.entity_no: row for row in records if not row.row_no}
 
     assert_follows((counts[n] for n in range(12_000)), RECORDS)
     assert_follows(((row.code, row.day) for row in records), jointly(CODES, DAYS))
@@ -177,6 +189,25 @@ def test_a_finished_table_follows_the_profile(spark, profile, spec, caplog):
     assert len({row.person for row in records}) == len(counts) and len({row.key for row in records}) == len(records)
 
 
+def test_values_of_any_type_come_back_exactly(spark, any_size):
+    values = {
+        "boolean": "true",
+        "tinyint": "-7",
+        "float": "0.1",
+        "decimal(16,15)": "0.000000010000001",
+        "timestamp": "2020-03-29 01:30:00.000001",
+        "timestamp_ntz": "1800-01-01 23:59:59",
+        "binary": "é",
+    }
+    given = [
+        {"field_name": kind, "value_string": text, "weight": 1} for kind in values for text in (values[kind], None)
+    ]
+    layout = StructType.fromDDL(", ".join(f"`{kind}` {kind}" for kind in values))
+    mock = MockTable(profile_of(spark, given), "t", MockSpec(layout, one_record_each=True)).generate(50)
+    expected = spark.range(1).selectExpr(*(f"CAST('{text}' AS {kind})" for kind, text in values.items()))
+    assert_rows(mock.selectExpr(*(f"max(`{kind}`)" for kind in values)), expected)
+
+
 def test_generation_needs_no_shuffle_join_or_python(profile, spec):
     assert not re.search("Exchange|Join|Python", plan_of(MockTable(profile, "t", spec()).generate(10**9)))
 

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from tablemimic import DisclosurePolicy, Records, TableSpec
 from tablemimic.errors import DisclosureRisk, MissingTable, Refused, SchemaMismatch, UnknownName
 from tablemimic.operators.conform import conform
-from tablemimic.operators.profile import STANDARD_SUMMARIES, summarise_counts
 from tablemimic.operators.reshape import union_all
+from tablemimic.operators.summaries import STANDARD_SUMMARIES, summarise_counts
 from tablemimic.plans import generation, ingest, maintenance, publishing, release
 from tablemimic.plans.end_to_end import STAGES, FamilyRun
 from tablemimic.plans.look_alike import look_alike
@@ -73,7 +73,8 @@ def test_requests_get_the_first_status_that_applies(spark):
 
 
 def test_a_release_overwrites_and_is_logged_and_a_refusal_changes_nothing(spark, clinic_profile, new_area):
-    target, audit, request = ProfileStore(new_area("open")), new_area("audit"), clinic.FORM.as_request(spark, clinic.NOW)
+    target, audit = ProfileStore(new_area("open")), new_area("audit")
+    request = clinic.FORM.as_request(spark, clinic.NOW)
     with pytest.raises(MissingTable):
         release.release_profile(request, clinic_profile, target, audit)
     target.replace(profile_of(spark, [{}]))
@@ -119,7 +120,9 @@ def test_publishing_replaces_only_the_selected_tables(spark, new_area, to_catalo
     source.replace_each(table(spark, "name string", ["mock_1", "mock_1", "mock_2", "mock_3", "profile"]), "name")
     for name in ("mock_1", "mock_2"):
         users.replace(name, spark.range(7))
-    selection = publishing.Selection("mock_[0-9]", include=["mock_1", "mock_2", "profile", "mock_9"], exclude=["mock_2"])
+    selection = publishing.Selection(
+        "mock_[0-9]", include=["mock_1", "mock_2", "profile", "mock_9"], exclude=["mock_2"]
+    )
     assert rows_of(publishing.publish_tables(source, users, selection)) == [
         ("mock_1", "published", 2, 2),
         ("mock_2", "excluded", 1, None),
@@ -183,9 +186,11 @@ def test_a_store_is_created_kept_and_replaced_only_on_request(spark, new_area):
 
 def test_a_nested_store_is_backed_up_and_upgraded_once(spark, data_dir, new_area):
     schema = spark.read.parquet(f"{data_dir}/legacy_profile.parquet").schema["metadata"].dataType.simpleString()
-    points = [("size", f'{{"summary": {{"value_type": "CONTINUOUS", "continuous": {{"value": {v}}}}}}}') for v in (2, 1, 2, "null")]
+    percentile = '{"summary": {"value_type": "CONTINUOUS", "continuous": {"value": %s}}}'
+    points = [("size", percentile % value) for value in (2, 1, 2, "null")]
     flat = ("code", '{"summary": {"categorical": {"value_type": "FLAT", "flat": {"value": "a", "weight": 5}}}}')
-    mix = '{"value_type": "NESTED", "nested": {"value": [{"value": "x", "weight": 0.8}, {"weight": 0.3}], "weight": 10}}'
+    shares = '[{"value": "x", "weight": 0.8}, {"weight": 0.3}]'
+    mix = f'{{"value_type": "NESTED", "nested": {{"value": {shares}, "weight": 10}}}}'
     rows = [
         *points,
         flat,

@@ -10,10 +10,14 @@ import pytest
 
 from tablemimic import PROFILE_SCHEMA, DisclosurePolicy, Records, TableSpec
 from tablemimic.errors import SchemaMismatch, UnknownName
-from tablemimic.operators import profile
+from tablemimic.operators.cells import cells_of, count_values
 from tablemimic.operators.coarsen import coarsen_rare_codes
+from tablemimic.operators.disclosure import compare_policies, exposed_percentiles
 from tablemimic.operators.percentiles import approximate_percentiles, exact_percentiles
+from tablemimic.operators.profile import profile_cells, profile_fields, profile_records
+from tablemimic.operators.relationships import histogram_of, records_per_parent
 from tablemimic.operators.reshape import union_all
+from tablemimic.operators.summaries import REPEATABLE_SUMMARIES
 from tests.support import assert_rows, rows_of, table
 
 RAW = DisclosurePolicy(1, 1)
@@ -24,7 +28,7 @@ def repeated(counts: dict) -> list:
 
 
 def profiled(spark, schema, rows, policy=DisclosurePolicy(), **spec):
-    return profile.profile_records(Records(table(spark, schema, rows), "t", TableSpec(**spec)), policy)
+    return profile_records(Records(table(spark, schema, rows), "t", TableSpec(**spec)), policy)
 
 
 def test_rare_values_are_dropped_before_counts_are_rounded(spark):
@@ -84,14 +88,19 @@ def test_mistakes_in_a_spec_are_refused(spark):
 
 def test_a_table_wider_than_one_scan_is_counted_in_full(spark):
     wide = spark.range(6).selectExpr(*(f"string({n}) AS c{n}" for n in range(70)), "'x' AS `table_name`")
-    result = profile.profile_fields(Records(wide, "t"), RAW)
+    result = profile_fields(Records(wide, "t"), RAW)
     expected = [("t", f"c{n}", str(n), 6.0) for n in range(70)] + [("t", "table_name", "x", 6.0)]
     assert_rows(result.select("table_name", "field_name", "value_string", "weight"), expected)
 
 
 def entities(*groups):
     """Rows for groups of entities, each given as how many there are and the counts of one entity's values."""
-    return [(f"{g}-{n}", value) for g, (size, counts) in enumerate(groups) for n in range(size) for value in repeated(counts)]
+    return [
+        (f"{g}-{n}", value)
+        for g, (size, counts) in enumerate(groups)
+        for n in range(size)
+        for value in repeated(counts)
+    ]
 
 
 def entity_profile(spark, rows, value_type, policy):
@@ -100,8 +109,13 @@ def entity_profile(spark, rows, value_type, policy):
 
 
 def test_entities_are_counted_by_their_mix_of_values(spark):
-    rows = entities((12, {"x": 3, "y": 3}), (6, {"x": 15}), (4, {"x": 1, "z": 3}), (13, {"x": 3, None: 1}))
-    rows += entities((0, {}), (0, {}), (0, {}), (0, {}), (5, {"null": 30, "a": 1}))
+    rows = entities(
+        (12, {"x": 3, "y": 3}),
+        (6, {"x": 15}),
+        (4, {"x": 1, "z": 3}),
+        (13, {"x": 3, None: 1}),
+        (5, {"null": 30, "a": 1}),
+    )
     mixes = entity_profile(spark, rows, "DEMOGRAPHIC_CATEGORICAL", DisclosurePolicy())
     assert_rows(
         mixes.select("value_string_array", "weight_array", "weight"),
@@ -124,14 +138,17 @@ def test_entities_are_counted_by_their_commonest_value(spark):
 def test_records_per_parent_ignores_repeats_and_null_keys(spark, exact):
     links = [(1, "a"), (2, "b"), (3, "b"), (3, "b"), (3, "c"), (4, "c"), (5, "c"), (None, "d"), (6, None), (7, "e")]
     records = Records(table(spark, "k int, e string", links), "t", TableSpec("k", "e"))
-    histogram = profile.histogram_of(profile.records_per_parent(records, "e", exact))
+    histogram = histogram_of(records_per_parent(records, "e", exact))
     assert rows_of(histogram, "n_records", "weight") == [(0, 1), (1, 2), (2, 1), (3, 1)]
 
 
 def test_each_foreign_key_gets_a_histogram_and_none_without_one(spark):
     schema, rows = "k int, e int, f int", [(1, 1, 1), (2, 1, 2)]
     result = profiled(spark, schema, rows, record_key="k", entity_key="e", other_foreign_keys=["f"])
-    assert rows_of(result, "field_name", "value_string", "value_numeric", "weight") == [("k", "e", 2, 1), ("k", "f", 1, 2)]
+    assert rows_of(result, "field_name", "value_string", "value_numeric", "weight") == [
+        ("k", "e", 2, 1),
+        ("k", "f", 1, 2),
+    ]
     assert profiled(spark, schema, rows, record_key="k").isEmpty()
 
 
@@ -141,19 +158,26 @@ def test_a_continuous_column_without_values_has_null_percentiles(spark):
         assert rows_of(result, "value_numeric_array", "weight") == [([None] * 98, None)]
 
 
+def test_percentiles_that_few_records_hold_are_exposed(spark):
+    values = table(spark, "x int", repeated({1: 90, 2: 5, 300: 4, 9_000: 1, None: 3}))
+    records = Records(values, "t", TableSpec(value_types={"x": "CONTINUOUS"}))
+    published = profile_fields(records, summaries=REPEATABLE_SUMMARIES)
+    assert rows_of(exposed_percentiles(records, published)) == [("t", "x", 300, 4)]
+
+
 def test_long_and_wide_input_give_the_same_profile(spark):
     types = {"c": "CATEGORICAL", "n": "DISCRETE", "x": "CONTINUOUS", "m": "DEMOGRAPHIC_CATEGORICAL"}
     wide = spark.range(300).selectExpr("id % 40 AS e", "id % 3 AS c", "id % 7 AS n", "id * 1.5D AS x", "id % 2 AS m")
     records = Records(wide, "t", TableSpec(entity_key="e", value_types=types))
-    cells = union_all(profile.cells_of(records, value_type) for value_type in types.values())
-    summaries = profile.REPEATABLE_SUMMARIES
-    assert_rows(profile.profile_cells(cells, RAW, summaries), profile.profile_fields(records, RAW, summaries))
+    cells = union_all(cells_of(records, value_type) for value_type in types.values())
+    summaries = REPEATABLE_SUMMARIES
+    assert_rows(profile_cells(cells, RAW, summaries), profile_fields(records, RAW, summaries))
 
 
 def test_policies_are_compared_even_where_nothing_is_kept(spark):
-    counts = profile.count_values(Records(table(spark, "x string", repeated({"a": 2, "b": 8, None: 50})), "t"))
+    counts = count_values(Records(table(spark, "x string", repeated({"a": 2, "b": 8, None: 50})), "t"))
     policies = [DisclosurePolicy(1, 5), DisclosurePolicy(10, 100), DisclosurePolicy(100, 1)]
-    costs = profile.compare_policies(counts, policies).drop("table_name", "field_name")
+    costs = compare_policies(counts, policies).drop("table_name", "field_name")
     assert_rows(costs, [(1, 5, 3, 0, 0, 60), (10, 100, 1, 2, 10, 100), (100, 1, 0, 3, 60, 0)])
 
 

@@ -4,8 +4,11 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql.types import StructType
 
+from tablemimic import MockSpec
 from tablemimic.operators import models, quality
+from tablemimic.operators.coverage import profile_coverage
 from tests.support import assert_rows, profile_of, rows_of, table
 
 
@@ -20,16 +23,50 @@ def test_drift_is_zero_for_scaled_weights_and_null_for_a_new_field(spark, any_si
     assert drift == [("moved", 1, 1, 1, 0.75), ("new", 1, 0, 0, None), ("same", 0, 0, 2, 0.0)]
 
 
+def test_mock_counts_pass_only_if_sampling_explains_them(spark):
+    drawn = {"fair": {"a": 7_480, None: 2_520}, "skewed": {"a": 7_000, None: 3_000}, "foreign": {"a": 3, "b": 1}}
+    weights = [
+        {"field_name": name, "value_string": v, "weight": w} for name in drawn for v, w in (("a", 15), (None, 5))
+    ]
+    rows = [("t", name, "CATEGORICAL", *count) for name, field in drawn.items() for count in field.items()]
+    schema = "table_name string, field_name string, value_type string, value_string string, n bigint"
+    counts = table(spark, schema, [*rows, ("t", "unprofiled", "CATEGORICAL", None, 9)])
+    report = quality.deviation_from_profile(counts, profile_of(spark, weights))
+    assert_rows(
+        report.select("field_name", "n_rows", "foreign_rows", "distance", "passed"),
+        [("fair", 10_000, 0, 0.002, True), ("skewed", 10_000, 0, 0.05, False), ("foreign", 4, 1, 0.25, False)],
+    )
+
+
+def test_coverage_names_the_columns_that_would_come_out_null(spark):
+    layout = StructType.fromDDL("key bigint, age int, unweighted string, absent date, decade int")
+    spec = MockSpec(layout, record_ids={"key": "[0-9]{9}"}, derived=["decade"])
+    values = [("age", "7", 10), ("age", None, 5), ("age", "seven", 5), ("unweighted", "a", 0), ("unused", "a", 5)]
+    rows = [{"table_name": "visits_1819", "field_name": f, "value_string": v, "weight": w} for f, v, w in values]
+    report = profile_coverage(profile_of(spark, [*rows, {"table_name": "other_1819"}]), {"visits": spec})
+    assert rows_of(report, "field_name", "source", "lost_share") == [
+        ("absent", "nothing_to_draw", None),
+        ("age", "drawn", 0.25),
+        ("decade", "derived", None),
+        ("key", "invented", None),
+        ("unweighted", "nothing_to_draw", None),
+    ]
+
+
 def test_fidelity_counts_values_that_suppression_should_have_ruled_out(spark):
     real = table(spark, "year int, x int", [(1, 7)] * 5 + [(1, None)] * 4 + [(1, 8), (2, 7)])
     mock = table(spark, "year int, x string", [(1, "7"), (1, "7"), (1, None), (1, "9"), (3, "7")])
     report = quality.mock_fidelity(real, mock, "year", ["x"])
-    assert_rows(report.select("year", "real_values", "mock_values", "distance", "unsupported_rows"), [(1, 3, 3, 0.25, 2)])
+    assert_rows(
+        report.select("year", "real_values", "mock_values", "distance", "unsupported_rows"), [(1, 3, 3, 0.25, 2)]
+    )
 
 
 def test_leaks_count_each_mock_row_once_and_never_match_nulls(spark):
     schema = "year int, person string, key int, trait string"
-    real = table(spark, schema, [(0, "p1", 1, "rare"), (0, "p1", 1, "common"), (0, None, None, "common"), (0, "p3", 3, None)])
+    real = table(
+        spark, schema, [(0, "p1", 1, "rare"), (0, "p1", 1, "common"), (0, None, None, "common"), (0, "p3", 3, None)]
+    )
     rows = [(1, "p1", 1, "rare")] * 2 + [(1, "p2", 9, "common"), (1, None, None, None), (2, "M1", 8, "new")]
     related = [table(spark, "person string", ["p1", "p2"])]
     leaks = quality.mock_leaks(table(spark, schema, rows), real, related, "year", "person", "M[0-9]", "key", ["trait"])
@@ -56,10 +93,14 @@ def examples(spark, linked: bool):
 
 def test_fitting_on_counts_agrees_with_spark_ml_on_rows(spark):
     rows = examples(spark, linked=True)
-    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows.selectExpr("*", "int(y) label"))
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(
+        rows.selectExpr("*", "int(y) label")
+    )
     expected = LogisticRegression(regParam=2 * models.DEFAULT_PENALTY, standardization=False, tol=1e-12).fit(vectors)
     fitted = models.Classifier.train(rows, FEATURES, "y")
-    assert [fitted.intercept, *fitted.coefficients.values()] == pytest.approx([expected.intercept, *expected.coefficients], abs=1e-5)
+    assert [fitted.intercept, *fitted.coefficients.values()] == pytest.approx(
+        [expected.intercept, *expected.coefficients], abs=1e-5
+    )
 
 
 def test_only_linked_training_data_beats_its_baseline(spark):

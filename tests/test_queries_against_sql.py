@@ -47,6 +47,7 @@ EXPECTED = {
     reshaping.pivot_fields: reshaping_sql.DIAGNOSIS_WEIGHTS_BY_SLOT,
     reshaping.lookup_parent_fields: reshaping_sql.LINE_ITEMS_WITH_PARENTS,
     sampling.weight_bins: sampling_sql.WEIGHT_BINS,
+    sampling.entity_spine: sampling_sql.NUMBERED_PATIENTS,
     derivations.derive_ages: derivations_sql.AGES_AT_ADMISSION,
     derivations.order_episode_dates: derivations_sql.ORDERED_EPISODE_DATES,
     derivations.carry_patient_values: derivations_sql.FIRST_PATIENT_VALUES,
@@ -65,6 +66,8 @@ EXPECTED = {
     review.scan_contact_details: review_sql.CONTACT_DETAILS,
     review.scan_words: review_sql.WORDS,
     review.scan_whitespace: review_sql.INNER_WHITE_SPACE,
+    review.exposed_percentiles: review_sql.EXPOSED_PERCENTILES,
+    review.profile_coverage: review_sql.PROFILE_COVERAGE,
     review.filter_pattern_matches: review_sql.SUSPICIOUS_NOTES,
     comparison.diff_tables: comparison_sql.UNSHARED_PROFILE_ROWS,
     comparison.diff_subset: comparison_sql.UNREVIEWED_VALUES,

@@ -20,7 +20,15 @@ from tablemimic.queries import (
     sampling,
     streams,
 )
-from tests.support import assert_follows, assert_matches_sql, assert_plausible, assert_rows, assert_uniform, duck, jointly
+from tests.support import (
+    assert_follows,
+    assert_matches_sql,
+    assert_plausible,
+    assert_rows,
+    assert_uniform,
+    duck,
+    jointly,
+)
 
 ORDERED = "(SELECT table_name, sum(greatest(n_patients, 0))::BIGINT AS n FROM mock_requests GROUP BY 1)"
 
@@ -44,7 +52,8 @@ def assert_percentiles(points, ordered):
         return
     assert points == sorted(points)
     for percentile, point in enumerate(points, 2):
-        first, last, wanted = bisect_left(ordered, point) + 1, bisect_right(ordered, point), percentile * len(ordered) / 100
+        first, last = bisect_left(ordered, point) + 1, bisect_right(ordered, point)
+        wanted = percentile * len(ordered) / 100
         assert first <= last and max(first - wanted, wanted - last) <= len(ordered) / 1000 + 1
 
 
@@ -99,7 +108,9 @@ def test_profile_relationships_approx(spark, dirty_dir, ask):
         return sorted((name, key, n) for name, key, n, weight in histogram for _ in range(int(weight)))
 
     estimates = patients(profiling.profile_relationships_approx(spark, dirty_dir).collect())
-    for (*table, estimate), (*same, true) in zip(estimates, patients(ask(profiling_sql.RECORDS_PER_PATIENT)), strict=True):
+    for (*table, estimate), (*same, true) in zip(
+        estimates, patients(ask(profiling_sql.RECORDS_PER_PATIENT)), strict=True
+    ):
         assert table == same and abs(estimate - true) <= 2 + true / 4 and (estimate == 0) == (true == 0)
 
 
@@ -115,20 +126,30 @@ def test_detect_continuous_columns(spark, dirty_dir, ask):
 
 def test_classify_columns_sampled(spark, dirty_dir, ask):
     flags = "n_dates > 0, n_text > 0, has_fraction, n_distinct > 100"
-    possible = ask(f"SELECT field_name, {flags} FROM ({classification_sql.column_facts('outpatient_extract')}) ORDER BY 1")
+    possible = ask(
+        f"SELECT field_name, {flags} FROM ({classification_sql.column_facts('outpatient_extract')}) ORDER BY 1"
+    )
     result = sorted(classification.classify_columns_sampled(spark, dirty_dir).collect())
     for row, (name, *allowed) in zip(result, possible, strict=True):
         assert row.field_name == name and all(may or not shown for shown, may in zip(row[2:6], allowed))
     [size] = {row.sample_rows for row in result}
     assert_plausible(size, ask("SELECT count(*) / 100 FROM outpatient_extract")[0][0])
-    assert {row.field_name: row.value_type for row in result}.items() >= {("apptdate", "DATE"), ("tariff", "CONTINUOUS")}
+    assert {row.field_name: row.value_type for row in result}.items() >= {
+        ("apptdate", "DATE"),
+        ("tariff", "CONTINUOUS"),
+    }
 
 
 def assert_one_row_per_patient_and_field(ask, condition: str, records: int = 1):
     fields = f"SELECT DISTINCT table_name, field_name FROM released_profile WHERE {condition}"
     assert_rows(
-        ask("SELECT table_name, field_name, count(*), count(DISTINCT patient_no), max(patient_no) FROM result GROUP BY 1, 2"),
-        ask(f"SELECT table_name, field_name, n * {records}, n, n - 1 FROM ({fields}) JOIN {ORDERED} USING (table_name)"),
+        ask(
+            """SELECT table_name, field_name, count(*), count(DISTINCT patient_no), max(patient_no)
+               FROM result GROUP BY 1, 2"""
+        ),
+        ask(
+            f"SELECT table_name, field_name, n * {records}, n, n - 1 FROM ({fields}) JOIN {ORDERED} USING (table_name)"
+        ),
     )
 
 
@@ -161,7 +182,8 @@ def assert_record_counts(ask, family: str = ""):
         FROM (SELECT table_name, unnest(range(n)) AS patient_no FROM {ORDERED}
               WHERE table_name LIKE '{family}%' AND table_name IN (SELECT table_name FROM released_profile))
         FULL JOIN result USING (table_name, patient_no) GROUP BY table_name, patient_no"""
-    histogram = """SELECT table_name, '' AS field_name, least(greatest(value_numeric, 0), 10000)::BIGINT AS value, weight
+    histogram = """
+        SELECT table_name, '' AS field_name, least(greatest(value_numeric, 0), 10000)::BIGINT AS value, weight
         FROM released_profile WHERE value_type = 'RELATIONSHIP'"""
     assert_drawn_by_weight(ask, counted, histogram)
     assert ask(f"SELECT * FROM ({counted}) WHERE value <> numbered") == []
@@ -187,7 +209,8 @@ def test_generate_patient_birth_months(spark, dirty_dir, ask):
     weights = "SELECT *, (value_string, coalesce(value_numeric, 0)) AS value FROM released_profile"
     assert_drawn_by_weight(ask, truths, weights, result=sampling.generate_patient_birth_months(spark, dirty_dir))
     assert_one_row_per_patient_and_field(ask, "value_type = 'DEMOGRAPHIC_DATE' AND weight > 0", records=10)
-    mistakes = """SELECT row_no > 0 AND true_value IS NOT NULL, count(*) FILTER (value_string IS DISTINCT FROM true_value),
+    mistakes = """
+        SELECT row_no > 0 AND true_value IS NOT NULL, count(*) FILTER (value_string IS DISTINCT FROM true_value),
         sum(1 - incidence) FROM result GROUP BY 1 ORDER BY 1"""
     (_, impossible, _), (_, made, expected) = ask(mistakes)
     assert impossible == 0
@@ -217,12 +240,22 @@ def assert_finished_records(ask, result, patient: str, weighted: list[str]):
         result=result,
     )
     assert well_formed and one_id_each
-    drawn = " UNION ALL ".join(f"SELECT table_name, '{c}' AS field_name, {c}::VARCHAR AS value FROM result" for c in weighted)
+    drawn = " UNION ALL ".join(
+        f"SELECT table_name, '{c}' AS field_name, {c}::VARCHAR AS value FROM result" for c in weighted
+    )
     value = "coalesce(value_string, value_numeric::BIGINT::VARCHAR, value_date::VARCHAR) AS value"
     assert_drawn_by_weight(ask, drawn, f"SELECT *, {value} FROM released_profile")
 
 
-EMERGENCY_WEIGHTED = ["aearrivalmode", "arrivalage", "arrivaldate", "suslddate_his", "rank_order", "lsoa11", "treat3_01"]
+EMERGENCY_WEIGHTED = [
+    "aearrivalmode",
+    "arrivalage",
+    "arrivaldate",
+    "suslddate_his",
+    "rank_order",
+    "lsoa11",
+    "treat3_01",
+]
 EMERGENCY_DERIVED = f"""(diag2_01, treat2_01, arrivalage_calc) IS NOT DISTINCT FROM
     (left(diag3_01, 3), left(treat3_01, 3), {derivations_sql.decoded_age("arrivalage")})"""
 CODES_DERIVED = """diag_3_01 IS NOT DISTINCT FROM left(diag_4_01, 3)
@@ -295,14 +328,18 @@ def test_fills_cover_each_key_once_with_values_of_their_shape(spark, dirty_dir,
         assert_rows(zip(columns["attendkey"]), keys)
     weights = jointly({"routine": 3, "soon": 2, "urgent": 1}, {1: 9, 0: 1})
     assert_follows(zip(columns["mock_priority"], columns["mock_attended"]), weights)
-    assert_uniform(zip(columns["mock_mainspef"]), ask("SELECT DISTINCT mainspef FROM outpatient WHERE mainspef NOTNULL"))
+    assert_uniform(
+        zip(columns["mock_mainspef"]), ask("SELECT DISTINCT mainspef FROM outpatient WHERE mainspef NOTNULL")
+    )
     patterns = fills.TEXT_PATTERNS | {"ahead_code": "foobar", "eight_digits": r"\d{8}", "custom_code": "[acgt]{12}"}
     assert all(re.fullmatch(pattern, text) for name, pattern in patterns.items() for text in columns[name])
 
 
 def test_fill_integer(spark, dirty_dir, ask):
     rows = fills.fill_integer(spark, dirty_dir).collect()
-    assert_rows((row[:2] for row in rows), ask("SELECT epikey, max(epidur) FROM admitted WHERE epikey NOTNULL GROUP BY 1"))
+    assert_rows(
+        (row[:2] for row in rows), ask("SELECT epikey, max(epidur) FROM admitted WHERE epikey NOTNULL GROUP BY 1")
+    )
     assert_uniform((row.shift_days for row in rows), range(-3, 4))
     for longest in {row.max_epidur for row in rows}:
         days = [None] if longest is None or longest < 0 else range(longest + 1)

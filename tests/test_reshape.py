@@ -83,7 +83,9 @@ def test_strict_conforming_refuses_only_a_missing_required_column(wide):
 def test_lost_values_are_named(spark):
     text = table(spark, "n string, d string", [("1", "2020-01-02"), ("", "soon"), (None, "x")])
     typed = conform_with_losses(text, StructType.fromDDL("n int, d date, absent int"))
-    assert_rows(typed.select("n", "original.d", "bad_fields"), [(1, "2020-01-02", ""), (None, "soon", "d,n"), (None, "x", "d")])
+    assert_rows(
+        typed.select("n", "original.d", "bad_fields"), [(1, "2020-01-02", ""), (None, "soon", "d,n"), (None, "x", "d")]
+    )
 
 
 @pytest.fixture
@@ -106,7 +108,9 @@ def test_parent_fields_follow_composite_keys_filters_and_a_header(spark, visits,
     assert_rows(result.select("id", *fields), [(*row, "May") for row in expected])
 
 
-@pytest.mark.parametrize(("field", "reason"), [("county", "no declared"), ("people.open", "no declared"), ("town", "several")])
+@pytest.mark.parametrize(
+    ("field", "reason"), [("county", "no declared"), ("people.open", "no declared"), ("town", "several")]
+)
 def test_unreachable_and_ambiguous_fields_are_refused(visits, field, reason):
     with pytest.raises(UnknownName, match=reason):
         add_parent_fields(visits, {"x": field})

@@ -20,7 +20,9 @@ def rare(spark, *values, **columns):
 
 def test_small_and_unrounded_weights_are_found(spark):
     weights = [4, 7, 12.5, 0, -5, math.nan, math.inf, 15, 5, None]
-    profile = profile_of(spark, [*({"weight": weight} for weight in weights), {"value_type": "RELATIONSHIP", "weight": 1}])
+    profile = profile_of(
+        spark, [*({"weight": weight} for weight in weights), {"value_type": "RELATIONSHIP", "weight": 1}]
+    )
     assert_rows(
         review.check_disclosure_controls(profile).select("weight", "below_threshold", "not_rounded"),
         [(4.0, True, True), (0.0, True, False), (-5.0, True, False)]
@@ -36,9 +38,16 @@ def test_banned_fields_are_reported_without_their_values(spark):
 
 def test_keys_belong_only_in_bare_relationship_rows(spark):
     link = {"field_name": "epikey", "value_type": "RELATIONSHIP", "value_string": "pseudo_id"}
-    rows = [link, link | {"value_string": None}, link | {"value_string": "P1", "weight_array": []}, {"field_name": "aekey"}]
+    rows = [
+        link,
+        link | {"value_string": None},
+        link | {"value_string": "P1", "weight_array": []},
+        {"field_name": "aekey"},
+    ]
     found = review.check_key_fields(profile_of(spark, rows))
-    assert_rows(found.select("value_string", "finding"), [("P1", "extra_payload"), ("P1", "unknown_key"), (None, "key_values")])
+    assert_rows(
+        found.select("value_string", "finding"), [("P1", "extra_payload"), ("P1", "unknown_key"), (None, "key_values")]
+    )
 
 
 def test_health_numbers_are_recognised_by_their_check_digit(spark):
@@ -88,16 +97,22 @@ def test_inner_white_space_is_reported_rarest_first(spark):
 
 def test_rare_values_of_every_type_are_rendered_as_text(spark):
     values = [{"value_numeric": number} for number in (1234.0, 1e7, 0.0001, 1.5)]
-    values += [{"value_date": date(2020, 1, 2), "value_string_array": array} for array in ([], ["😀" * 6, None, "😀" * 5])]
+    values += [
+        {"value_date": date(2020, 1, 2), "value_string_array": array} for array in ([], ["😀" * 6, None, "😀" * 5])
+    ]
     found = review.rare_values(profile_of(spark, [value | {"weight": 5} for value in [*values, {}]]))
     texts = ["1234.0", "1.0E-4", "2020-01-02", "2020-01-02", "😀" * 6]
     assert_rows(found.select("value", "value_length"), [(text, len(text)) for text in texts])
 
 
 def test_length_outliers_come_first(spark, any_size):
-    report = review.length_outliers(rare(spark, "a" * 6, "b" * 7, "c" * 30).union(rare(spark, "d" * 8, weight=1))).collect()
+    report = review.length_outliers(
+        rare(spark, "a" * 6, "b" * 7, "c" * 30).union(rare(spark, "d" * 8, weight=1))
+    ).collect()
     assert [(row.value[0], row.distance) for row in report] == [("c", 23), ("d", 1), ("a", 1), ("b", 0)]
-    assert {(row.min_length, row.median_length, row.mean_length, row.max_length) for row in report} == {(6, 7, 12.75, 30)}
+    assert {(row.min_length, row.median_length, row.mean_length, row.max_length) for row in report} == {
+        (6, 7, 12.75, 30)
+    }
 
 
 def test_fields_that_behave_like_identifiers_rank_first(spark, any_size):
@@ -140,7 +155,10 @@ def test_the_whole_checklist_runs_and_judges_each_table_alone(spark, new_area):
         ("risky", "scan_health_numbers", True, 1, False),
     ]
     assert rows_of(result.reports.read("scan_health_numbers"), "value") == [(HEALTH_NUMBER,)]
-    assert result.reports.count_rows(["length_outliers", "cardinality_report"]) == {"length_outliers": 2, "cardinality_report": 2}
+    assert result.reports.count_rows(["length_outliers", "cardinality_report"]) == {
+        "length_outliers": 2,
+        "cardinality_report": 2,
+    }
 
 
 def test_only_a_profile_can_be_reviewed(spark, new_area):

@@ -77,7 +77,8 @@ def test_an_empty_store_has_the_profiles_schema(new_area):
 
 
 def test_table_names_come_back_exactly_and_select_only_their_own_files(spark, new_area):
-    store, profile = ProfileStore(new_area()), weights(spark, **{"0102": [5], "": [10], "a/b=c": [15], "T": [1], "t": [2]})
+    store = ProfileStore(new_area())
+    profile = weights(spark, **{"0102": [5], "": [10], "a/b=c": [15], "T": [1], "t": [2]})
     store.replace(profile)
     assert_rows(store.read(), profile)
     assert rows_of(store.read("", "f"), "weight") == [(10,)]

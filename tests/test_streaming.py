@@ -77,14 +77,24 @@ def test_each_profile_row_lands_in_exactly_one_table(spark, inbox, new_area):
 def test_records_that_would_lose_a_value_are_quarantined_with_their_text(spark, inbox, new_area):
     area, layout = new_area(), StructType.fromDDL("n int")
     for texts in (["1.5", None], ["1,204", "2"]):
-        wait_for(screening.type_text_records(inbox.deliver(table(spark, "n string", texts)), layout, area, "t", inbox.schedule))
+        wait_for(
+            screening.type_text_records(
+                inbox.deliver(table(spark, "n string", texts)), layout, area, "t", inbox.schedule
+            )
+        )
         inbox.crash_before_last_commit()
     assert rows_of(area.read("t")) == [(1,), (2,), (None,)]
     assert rows_of(area.read("t_quarantine"), "original.n", "bad_fields") == [("1,204", "n")]
 
 
 def test_each_order_is_served_once_however_it_arrives(spark, dataset, clinic_profile, tmp_path, new_area):
-    orders = [(1, "visits_1819", 4), (2, "visits_1819", 3), (3, "visits_1819", 0), (4, "visits_0001", 2), (5, "other", 2)]
+    orders = [
+        (1, "visits_1819", 4),
+        (2, "visits_1819", 3),
+        (3, "visits_1819", 0),
+        (4, "visits_0001", 2),
+        (5, "other", 2),
+    ]
 
     def serve(label, *batches):
         inbox, target = Inbox(tmp_path / label), new_area(f"{label}_mock")
