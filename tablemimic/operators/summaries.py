@@ -10,12 +10,17 @@ from tablemimic.functions.sql import aggregates
 from tablemimic.operators.disclosure import apply_policy
 from tablemimic.operators.percentiles import approximate_percentiles, exact_percentiles
 from tablemimic.operators.reshape import SLOTS
+from tablemimic.operators.skew import join_lookup
 from tablemimic.schema import CONTINUOUS, COUNTED_SLOTS, DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE, FIELD_KEYS
+from tablemimic.sources.scratch import materialize
 from tablemimic.specs import DisclosurePolicy
 
 Summary = Callable[[DataFrame, DisclosurePolicy], DataFrame]
 """Turns the cells of one value type, as ``cells_of`` gives them, into rows with some of the profile's columns."""
 
+# A mix of more values than this is gathered only if it may be common enough to be published.
+LONG_MIX = 10_000
+
 
 def summarise_counts(cells: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Records per value; null is a value like any other."""
@@ -42,7 +47,10 @@ def summarise_entity_mixes(cells: DataFrame, policy: DisclosurePolicy) -> DataFr
 
     Rows are counted per value first, so an entity with millions of records contributes only its distinct codes.
     """
-    mixes = _rows_per_entity_value(cells).groupBy(*FIELD_KEYS, "entity")
+    counts = _rows_per_entity_value(cells)
+    if cells.selectExpr("approx_count_distinct(value_string)").first()[0] > LONG_MIX:
+        counts = _without_long_rare_mixes(counts, policy)
+    mixes = counts.groupBy(*FIELD_KEYS, "entity")
     mixes = mixes.agg(*aggregates(mix="sort_array(collect_list(struct(value_string, n)))", total="sum(n)"))
     shares = mixes.selectExpr(
         *FIELD_KEYS,
@@ -52,6 +60,19 @@ def summarise_entity_mixes(cells: DataFrame, policy: DisclosurePolicy) -> DataFr
     return apply_policy(shares.groupBy(*shares.columns).agg(*aggregates(n="count(*)")), policy)
 
 
+def _without_long_rare_mixes(counts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Leave out the entities with very many values whose mix the policy is certain to suppress.
+
+    In a column of free text, a catch-all entity can have more distinct values than one task could gather. Equal
+    mixes have equal fingerprints, so an entity whose fingerprint is too rare can go without changing the result.
+    """
+    owned = counts.selectExpr("*", f"struct({', '.join(FIELD_KEYS)}, entity) AS owner")
+    figures = aggregates(n_values="count(*)", fingerprint="bit_xor(xxhash64(table_name, field_name, value_string))")
+    long = materialize(owned.groupBy("owner").agg(*figures).where(f"n_values > {LONG_MIX}"), "mixes")
+    rare = long.groupBy("fingerprint").count().where(f"NOT {policy.keeps('count')}")
+    return join_lookup(owned, long.join(rare, "fingerprint", "left_semi").select("owner"), ["owner"], "left_anti")
+
+
 def summarise_entity_modes(cells: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Entities per commonest value, with the mean share of their records that show it in ``value_numeric``.
 

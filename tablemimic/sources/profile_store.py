@@ -40,8 +40,9 @@ class ProfileStore:
 
     def read(self, table_name: str | None = None, field_name: str | None = None) -> DataFrame:
         profile = require_profile(self.area.read(self.name), f"the store {self.name}")
-        # Spark reads an empty partition value back as null, and profiles have no null table names.
-        profile = profile.fillna({"table_name": ""})
+        if self.area.current(self.name):
+            # Spark reads an empty partition value back as null, and profiles have no null table names.
+            profile = profile.fillna({"table_name": ""})
         for column, wanted in (("table_name", table_name), ("field_name", field_name)):
             if wanted is not None:
                 profile = profile.where(F.col(column) == wanted)
@@ -58,18 +59,20 @@ class ProfileStore:
         figures = aggregates(n_rows="sum(count)", n_distinct="count(*)", total_weight="sum(weight * count)")
         return distinct.groupBy("table_name", "field_name").agg(*figures)
 
-    def replace(self, profile: DataFrame) -> None:
+    def made_from(self) -> str | None:
+        """The note that was given when the content was last replaced."""
+        version = self.area.current(self.name)
+        return version.made_from if version else None
+
+    def replace(self, profile: DataFrame, made_from: str = "") -> None:
         """Replace the whole content, in compact files."""
-        self.area.replace(self.name, _in_compact_files(profile), ["table_name"])
+        self.area.replace(self.name, _in_compact_files(profile), ["table_name"], made_from)
 
     def copy_from(self, source: ProfileStore) -> None:
-        """Replace the whole content by that of another store."""
-        fingerprint = source.fingerprint()
-        self.area.replace(self.name, _in_compact_files(source.read()), ["table_name"], made_from=fingerprint)
+        self.replace(source.read(), made_from=source.fingerprint())
 
     def is_copy_of(self, source: ProfileStore) -> bool:
-        version = self.area.current(self.name)
-        return version is not None and version.made_from == source.fingerprint()
+        return self.made_from() == source.fingerprint()
 
     def clear(self) -> None:
         self.area.replace(self.name, small_table(self.area.spark, [], PROFILE_SCHEMA), ["table_name"])

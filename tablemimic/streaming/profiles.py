@@ -7,16 +7,15 @@ watermark; on a large deployment, set ``spark.sql.streaming.stateStore.providerC
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tablemimic.errors import Refused
 from tablemimic.functions.sql import aggregates, aliased, ident
 from tablemimic.operators.cells import cells_of
 from tablemimic.operators.conform import as_profile
 from tablemimic.operators.disclosure import apply_policy
-from tablemimic.operators.relationships import as_relationship, histogram_of
+from tablemimic.operators.relationships import as_relationship
 from tablemimic.operators.reshape import SLOTS, union_all
 from tablemimic.schema import COUNTED_SLOTS, FIELD_KEYS
 from tablemimic.sources.profile_store import ProfileStore
@@ -27,36 +26,63 @@ from tablemimic.streaming.runner import Schedule
 def stream_value_counts(
     records: Records, store: ProfileStore, schedule: Schedule, policy: DisclosurePolicy = DisclosurePolicy()
 ) -> list[StreamingQuery]:
-    """Profile the categorical, discrete and date columns. The policy applies to the totals, never to one batch."""
+    """Profile the categorical, discrete and date columns. The policy applies to the totals, never to one batch.
+
+    The state is one count per value, about the size of the profile itself. The store is replaced from it after
+    every batch, so repeating a batch does no harm.
+    """
     cells = [cells_of(records, value_type) for value_type in COUNTED_SLOTS if records.fields(value_type)]
     if not cells:
         raise ValueError("the table has no categorical, discrete or date column to count")
     totals = union_all(cells).groupBy(*FIELD_KEYS, *SLOTS).agg(*aggregates(n="count(*)"))
-    return [_keep_stored(totals, lambda counts: as_profile(apply_policy(counts, policy)), store, schedule, "counts")]
+
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        store.replace(as_profile(apply_policy(counts, policy)), made_from=schedule.batch_label(batch_id))
+        store.area.prune(store.name)
+
+    return [schedule.start(totals.writeStream.outputMode("complete").foreachBatch(publish), "counts")]
 
 
 def stream_relationships(records: Records, store: ProfileStore, schedule: Schedule) -> list[StreamingQuery]:
-    """Keep the histogram of distinct records per entity. A record that is sent again counts once."""
+    """Keep the histogram of distinct records per entity. A record that is sent again counts once.
+
+    A batch moves only its own entities within the stored histogram, so its cost does not grow with the history.
+    The store notes the last batch that it has taken in, which keeps a repeated batch from counting twice.
+    """
     spec = records.spec
     if not (spec.entity_key and spec.record_key):
         raise ValueError("the spec must name an entity key and a record key")
     columns = {"table_name": records.table_name, "parent": ident(spec.entity_key), "record": ident(spec.record_key)}
-    links = records.rows.selectExpr(*aliased(columns)).where("parent IS NOT NULL").dropDuplicates()
-    totals = links.groupBy("table_name", "parent").agg(*aggregates(n_records="count(record)"))
-
-    def summarise(per_parent: DataFrame) -> DataFrame:
-        return as_relationship(histogram_of(per_parent), spec.record_key, spec.entity_key)
-
-    return [_keep_stored(totals, summarise, store, schedule, "relationships")]
+    new_links = records.rows.selectExpr(*aliased(columns)).where("parent IS NOT NULL").dropDuplicates()
+    # Each link is counted for all time and for its batch, whose timestamp stays the same when it is repeated.
+    twice = new_links.selectExpr("*", "explode(array(NULL, current_timestamp())) AS batch")
+    counts = twice.groupBy("table_name", "parent", "batch").agg(*aggregates(links="count(*)", records="count(record)"))
 
+    def take_in(updated: DataFrame, batch_id: int) -> None:
+        last = store.made_from()
+        if last == schedule.batch_label(batch_id):
+            # Spark saves its state only for batches whose rows were read.
+            updated.write.format("noop").mode("overwrite").save()
+            return
+        changes = _histogram_changes(updated)
+        if batch_id:
+            if last != schedule.batch_label(batch_id - 1):
+                raise Refused(f"the store {store.name} was changed by something other than this job")
+            changes = changes.union(store.read().selectExpr("table_name", "bigint(value_numeric)", "weight"))
+        histogram = changes.groupBy("table_name", "n_records").agg(*aggregates(weight="sum(change)"))
+        rows = as_relationship(histogram.where("weight > 0"), spec.record_key, spec.entity_key)
+        store.replace(rows, made_from=schedule.batch_label(batch_id))
+        store.area.prune(store.name)
 
-def _keep_stored(
-    totals: DataFrame, summarise: Callable[[DataFrame], DataFrame], store: ProfileStore, schedule: Schedule, name: str
-) -> StreamingQuery:
-    """Replace the store from the complete totals after every batch, so that repeating a batch does no harm."""
+    return [schedule.start(counts.writeStream.outputMode("update").foreachBatch(take_in), "relationships")]
 
-    def publish(current: DataFrame, batch_id: int) -> None:
-        store.replace(summarise(current))
-        store.area.prune(store.name)
 
-    return schedule.start(totals.writeStream.outputMode("complete").foreachBatch(publish), name)
+def _histogram_changes(updated: DataFrame) -> DataFrame:
+    """Each entity of the batch enters its new count, and leaves its earlier one if it was known before."""
+    figures = aggregates(
+        now="max(records)",
+        before="sum(if(batch IS NULL, records, -records))",
+        known="sum(if(batch IS NULL, links, -links)) > 0",
+    )
+    moves = "stack(2, now, 1D, before, if(known, -1D, 0D)) AS (n_records, change)"
+    return updated.groupBy("table_name", "parent").agg(*figures).selectExpr("table_name", moves)

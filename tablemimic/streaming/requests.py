@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from functools import cache
 
@@ -39,7 +38,6 @@ def serve_requests(
     is a partition of its own, so a batch that is repeated after a stop replaces itself instead of doubling.
     """
     profile = store.read()
-    job = hashlib.sha256(schedule.checkpoint.rstrip("/").encode()).hexdigest()[:8]
 
     @cache
     def mock_table(name: str) -> MockTable:
@@ -50,7 +48,7 @@ def serve_requests(
             table = mock_table(name)
             own = orders.where(F.col("table_name") == name).select("request_id", "n_patients")
             rows = table.records_of(number_entities(own, "n_patients", table.values_per_entity))
-            rows = rows.withColumn(DELIVERY, F.lit(f"{job}-{batch_id}"))
+            rows = rows.withColumn(DELIVERY, F.lit(schedule.batch_label(batch_id)))
             target.create(MOCK_PREFIX + name, rows.schema, [DELIVERY])
             target.replace_partitions(MOCK_PREFIX + name, rows)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -34,6 +35,10 @@ class Schedule:
     checkpoint: str
     every: str | None = None
 
+    def batch_label(self, batch_id: int) -> str:
+        """Names one batch of this job among the batches of all jobs."""
+        return f"{hashlib.sha256(self.checkpoint.rstrip('/').encode()).hexdigest()[:12]}-{batch_id}"
+
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
         return timed.option("checkpointLocation", f"{self.checkpoint.rstrip('/')}/{name}").start()

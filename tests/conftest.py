@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tablemimic.operators import sampler, skew
+from tablemimic.operators import sampler, skew, summaries
 from tablemimic.plans.profiling import profile_dataset
 from tablemimic.session import build_session
 from tablemimic.sources.area import Area
@@ -55,6 +55,7 @@ def any_size(request, monkeypatch):
         monkeypatch.setattr(skew, "TASK_ROWS", 3)
         monkeypatch.setattr(skew, "BROADCAST_BYTES", 1)
         monkeypatch.setattr(sampler, "CONSTANT_BYTES", 0)
+        monkeypatch.setattr(summaries, "LONG_MIX", 1)
     return request.param
 
 

@@ -108,7 +108,7 @@ def entity_profile(spark, rows, value_type, policy):
     return result.where("field_name = 'x'")
 
 
-def test_entities_are_counted_by_their_mix_of_values(spark):
+def test_entities_are_counted_by_their_mix_of_values(spark, any_size):
     rows = entities(
         (12, {"x": 3, "y": 3}),
         (6, {"x": 15}),
@@ -123,7 +123,7 @@ def test_entities_are_counted_by_their_mix_of_values(spark):
     )
 
 
-def test_rows_without_an_entity_form_one(spark):
+def test_rows_without_an_entity_form_one(spark, any_size):
     mixes = entity_profile(spark, [(None, "a"), (None, "b")], "DEMOGRAPHIC_CATEGORICAL", RAW)
     assert rows_of(mixes, "value_string_array", "weight") == [(["a", "b"], 1)]
 

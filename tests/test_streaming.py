@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from tablemimic import Records, TableSpec
@@ -63,6 +64,12 @@ def test_resent_records_count_once_and_patients_move_up_the_histogram(spark, inb
     assert catch_up(("a", 1), ("b", None), (None, 9)) == [(0, 1), (1, 1)]
     inbox.crash_before_last_commit()
     assert catch_up(("a", 1), ("a", 2), ("b", 1), ("b", 3)) == [(2, 2)]
+    inbox.crash_before_last_commit()
+    assert catch_up(("a", 2)) == [(2, 2)]
+    assert catch_up(("a", None), ("b", 4), ("c", 1)) == [(1, 1), (2, 1), (3, 1)]
+    store.clear()
+    with pytest.raises(StreamingQueryException, match="other than this job"):
+        catch_up(("d", 1))
 
 
 def test_each_profile_row_lands_in_exactly_one_table(spark, inbox, new_area):
