@@ -57,12 +57,15 @@ def stack(
     ``fields`` must be non-empty and of one type. ``summarise`` may aggregate the cells while a small integer,
     ``field_no``, still stands in for the name, which makes grouping much cheaper; it must keep that column.
     """
-    parts = []
+    packed, first = [], 0
     for group in _scan_groups(fields):
-        packed = rows.selectExpr(*aliased(keep), f"{array_of(fields[name] for name in group)} AS _values")
-        cells = summarise(packed.selectExpr(*map(ident, keep), "posexplode(_values) AS (field_no, value)"))
-        parts.append(cells.selectExpr("* EXCEPT (field_no)", f"{array_literal(group, 'string')}[field_no] field_name"))
-    return union_all(parts)
+        values = array_of(fields[name] for name in group)
+        packed.append(rows.selectExpr(*aliased(keep), f"{first} AS _first", f"{values} AS _values"))
+        first += len(group)
+    # The groups meet before they are unpacked, so that the loop over cells is generated and compiled only once.
+    unpacked = union_all(packed).selectExpr(*map(ident, keep), "_first", "posexplode(_values) AS (_place, value)")
+    cells = summarise(unpacked.selectExpr(*map(ident, keep), "_first + _place AS field_no", "value"))
+    return cells.selectExpr("* EXCEPT (field_no)", f"{array_literal(list(fields), 'string')}[field_no] AS field_name")
 
 
 def _scan_groups(fields: Mapping[str, Sql]) -> Iterator[list[str]]:
