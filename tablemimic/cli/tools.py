@@ -68,9 +68,8 @@ def classify(args: Arguments) -> Outcome:
 @command(*_TABLE_SPEC, STORE, *POLICY)
 def profile_table(args: Arguments) -> None:
     """Profile any table into a store, leaving the store's other tables as they are."""
-    profile = profile_records(_records(args), args.policy)
-    maintenance.init_profile_store(args.store)
-    args.store.merge(profile)
+    records = _records(args)
+    args.store.put(records.name, profile_records(records, args.policy))
 
 
 @command(

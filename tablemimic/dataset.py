@@ -30,6 +30,10 @@ class Family:
     years: range
     derivations: Sequence[Mapping[str, Sql]] = ()
 
+    def __post_init__(self) -> None:
+        if not self.name.isalnum():
+            raise ValueError("a family's name may have only letters and digits, as table names are split after it")
+
     @property
     def yearly_tables(self) -> dict[str, str]:
         """The name of each expected table, by its year code."""

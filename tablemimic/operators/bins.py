@@ -39,11 +39,15 @@ class Size:
     def lookup_bytes(self) -> int:
         return (_CELLS_PER_BIN + 1) * self.bytes
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.lookup_bytes <= skew.BROADCAST_BYTES
+
 
-def group_sizes(weights: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The drawable rows (``n``) of each group and roughly how many ``bytes`` they take."""
+def group_sizes(weights: DataFrame, keys: Sequence[str], values: Sequence[str], **others: Sql) -> DataFrame:
+    """The drawable rows (``n``) of each group, roughly how many ``bytes`` they take, and any other aggregates."""
     text = f"to_json(struct({', '.join(map(ident, values))}))"
-    figures = aggregates(n="count(*)", bytes=f"sum({_BYTES_PER_BIN} + octet_length({text}))")
+    figures = aggregates(n="count(*)", bytes=f"sum({_BYTES_PER_BIN} + octet_length({text}))", **others)
     return weights.where(DRAWABLE).groupBy(*keys).agg(*figures)
 
 
@@ -103,33 +107,39 @@ class BinLookup:
 
         ``per_group`` are further columns that depend only on the keys, and so need not be computed per row.
         """
-        columns = {**unchanged([*self.keys, "n_bins"]), "_group": self._group, **(per_group or {})}
+        columns = {**unchanged(self.keys), **self._group, **(per_group or {})}
         groups = self.bins.where("bin_no = 0").selectExpr(*aliased(columns))
         return join_lookup(rows, groups, on, how, self.size.groups * _BYTES_PER_BIN)
 
     def look_up(self, rows: DataFrame, draw: Sql, outputs: Mapping[str, Sql]) -> DataFrame:
         """Add ``outputs``, computed from the bin that holds each row's ``draw``; nulls if there is no such bin."""
-        return _join_cells(rows, self.bins.selectExpr("*", f"{self._group} AS _group"), draw, outputs, self.size)
+        bins = self.bins.selectExpr("*", *aliased(self._group))
+        return _join_cells(rows, bins, draw, outputs, self.size.fits_broadcast)
 
     @property
-    def _group(self) -> Sql:
-        """A number that stands for the keys, as it is much cheaper to join on than several names."""
-        return f"xxhash64(to_json(struct({', '.join(map(ident, self.keys))})))"
+    def _group(self) -> dict[str, Sql]:
+        """A 64-bit hash stands for the keys, as it is much cheaper to join on than several names."""
+        return {"_group": f"xxhash64(to_json(struct({', '.join(map(ident, self.keys))})))", "_bins": "n_bins"}
 
 
-def look_up_in_one_group(
-    rows: DataFrame, bins: DataFrame, draw: Sql, outputs: Mapping[str, Sql], size: Size
-) -> DataFrame:
-    """As ``BinLookup.look_up``, where all ``bins`` belong to the one group that all rows draw from."""
-    group = as_columns({"_group": "0L", "n_bins": f"{size.largest_group}L"})
-    return _join_cells(rows.withColumns(group), bins.withColumns(group), draw, outputs, size)
+@dataclass(frozen=True)
+class OneGroup:
+    """As ``BinLookup``, for the at most ``n_bins`` bins of a single group from which all rows draw."""
+
+    bins: DataFrame
+    n_bins: int
+    broadcast: bool
+
+    def look_up(self, rows: DataFrame, draw: Sql, outputs: Mapping[str, Sql]) -> DataFrame:
+        group = as_columns({"_group": "0L", "_bins": f"{self.n_bins}L"})
+        return _join_cells(rows.withColumns(group), self.bins.withColumns(group), draw, outputs, self.broadcast)
 
 
-def _join_cells(rows: DataFrame, bins: DataFrame, draw: Sql, outputs: Mapping[str, Sql], size: Size) -> DataFrame:
-    strategy, fewest = ("broadcast", 1) if size.lookup_bytes <= skew.BROADCAST_BYTES else ("merge", _MIN_SHUFFLED_CELLS)
+def _join_cells(rows: DataFrame, bins: DataFrame, draw: Sql, outputs: Mapping[str, Sql], broadcast: bool) -> DataFrame:
+    strategy, fewest = ("broadcast", 1) if broadcast else ("merge", _MIN_SHUFFLED_CELLS)
 
     def cell(point: Sql) -> Sql:
-        return f"bigint(sqrt({point}) * greatest({_CELLS_PER_BIN} * n_bins, {fewest}))"
+        return f"bigint(sqrt({point}) * greatest({_CELLS_PER_BIN} * _bins, {fewest}))"
 
     cells = bins.selectExpr(
         "_group",
@@ -139,4 +149,4 @@ def _join_cells(rows: DataFrame, bins: DataFrame, draw: Sql, outputs: Mapping[st
     placed = rows.selectExpr("*", f"{draw} AS _draw", f"if(_draw >= 0 AND _draw < 1, {cell('_draw')}, NULL) AS _cell")
     candidates = placed.join(cells.hint(strategy), ["_group", "_cell"], "left")
     chosen = candidates.where("_lower IS NULL OR (_lower <= _draw AND _draw < _upper)")
-    return chosen.drop("_group", "_cell", "_draw", "_lower", "_upper", "n_bins")
+    return chosen.drop("_group", "_bins", "_cell", "_draw", "_lower", "_upper")

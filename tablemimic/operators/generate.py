@@ -33,8 +33,6 @@ from tablemimic.specs import MockSpec
 
 log = logging.getLogger(__name__)
 
-_TYPICAL_RECORDS_PER_ENTITY = 3
-
 
 @dataclass
 class _Draws:
@@ -69,9 +67,9 @@ class MockTable:
             log.warning("the profile has nothing to draw for table %s, so it gets no rows", table_name)
 
     @property
-    def values_per_entity(self) -> int:
-        """A rough measure of the work per entity, for sizing tasks."""
-        return len(self.spec.layout) * _TYPICAL_RECORDS_PER_ENTITY
+    def values_per_entity(self) -> float:
+        """The expected work per entity, for sizing tasks."""
+        return len(self.spec.layout) * (1 if self.spec.one_record_each else self._sampler.mean_records)
 
     def generate(self, n_entities: int) -> DataFrame:
         """The records of ``n_entities`` new entities: ``entity_no``, ``row_no`` and then the layout's columns."""

@@ -5,17 +5,22 @@ Nulls are ignored. A group that has only nulls still gets all its percentiles, a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tablemimic.functions.sql import Sql, aggregates, array_of
-from tablemimic.operators.skew import join_lookup, running_totals
+from tablemimic.operators.skew import input_bytes, join_lookup, running_totals
 from tablemimic.schema import PERCENTILES
 from tablemimic.sources.scratch import materialize
 
 # The sketch is off by at most one rank in this many.
 SKETCH_ACCURACY = 10_000
+# Every input task sends one sketch per group. No task merges those of more input than this.
+BYTES_PER_MERGE = 64 << 30
+_MAX_MERGES = 2_000
+_POINTS_PER_MERGE = 2_500
 
 # Bands rise with the value and are 0.2% wide, whatever its magnitude. NaN gets the last one.
 _BAND: Sql = (
@@ -26,13 +31,33 @@ _BYTES_PER_BAND = 200
 
 
 def approximate_percentiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group with the array ``percentiles``, from one mergeable sketch and a single pass."""
-    fractions = array_of(f"{percentile / 100}D" for percentile in PERCENTILES)
-    sketch = f"percentile_approx(value, {fractions}, {SKETCH_ACCURACY})"
+    """One row per group with the array ``percentiles``, from a single pass, to within a thousandth of the ranks."""
+    merges = math.ceil(input_bytes(values) / BYTES_PER_MERGE)
+    if merges > 1:
+        return _merged_in_two_steps(values, keys, min(merges, _MAX_MERGES))
+    sketch = _sketch([percentile / 100 for percentile in PERCENTILES])
     nulls = f"array_repeat(double(NULL), {len(PERCENTILES)})"
     return values.groupBy(*keys).agg(*aggregates(percentiles=f"coalesce({sketch}, {nulls})", n_values="count(value)"))
 
 
+def _sketch(fractions: Sequence[float]) -> Sql:
+    return f"percentile_approx(value, {array_of(f'{fraction}D' for fraction in fractions)}, {SKETCH_ACCURACY})"
+
+
+def _merged_in_two_steps(values: DataFrame, keys: Sequence[str], merges: int) -> DataFrame:
+    """Reduce each part of the input to evenly spaced points, and rank those by the values that they stand for."""
+    points = _sketch([(place + 1) / _POINTS_PER_MERGE for place in range(_POINTS_PER_MERGE)])
+    parts = values.selectExpr(*keys, "value", f"spark_partition_id() % {merges} AS part").groupBy(*keys, "part")
+    sketched = parts.agg(*aggregates(points=points, n="count(value)"))
+    rank, previous = (
+        f"({place} * n + {_POINTS_PER_MERGE - 1}) div {_POINTS_PER_MERGE}" for place in ("(at + 1)", "at")
+    )
+    spread = sketched.selectExpr(*keys, "n", "posexplode_outer(points) AS (at, value)")
+    weighted = spread.groupBy(*keys, "value").agg(*aggregates(n=f"coalesce(sum({rank} - {previous}), 0)"))
+    ranked = running_totals(weighted, keys, ["value"], {"n": "n"}, largest_group=merges * _POINTS_PER_MERGE)
+    return _gathered(_held_by(ranked, keys, "before_n", "running_n"), keys)
+
+
 def exact_percentiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As ``approximate_percentiles``, but percentile p is exactly the value at rank ``ceil(p * n / 100)``.
 
@@ -43,9 +68,8 @@ def exact_percentiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     bands = banded.groupBy(*keys, "band").agg(*aggregates(n="count(value)", low="min(value)", high="max(value)"))
     # The number of bands is fixed by the range of a double, so there is no need to measure it.
     ranked_bands = running_totals(bands, keys, ["band"], {"n": "n"}, largest_group=0)
-    held = _percentiles_between("before_n", "running_n")
-    wanted = materialize(ranked_bands.where(f"{held} IS NOT NULL"), "bands")
-    found = wanted.where("low <=> high").selectExpr(*keys, f"explode({held}) AS percentile", "low AS value", "total_n")
+    wanted = materialize(ranked_bands.where(f"{_percentiles_between('before_n', 'running_n')} IS NOT NULL"), "bands")
+    found = _held_by(wanted.where("low <=> high").withColumnRenamed("low", "value"), keys, "before_n", "running_n")
 
     mixed = wanted.where("low <> high")
     n_mixed, largest = mixed.selectExpr("count(*)", "max(n)").first()
@@ -54,9 +78,17 @@ def exact_percentiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         inside = join_lookup(banded, mixed.select(*group), [*keys, "band"], "inner", n_mixed * _BYTES_PER_BAND)
         counts = inside.groupBy(*group, "value").count()
         ranked = running_totals(counts, group, ["value"], {"inside": "count"}, largest_group=largest)
-        held = _percentiles_between("before_n + before_inside", "before_n + running_inside")
-        found = found.unionByName(ranked.selectExpr(*keys, f"explode({held}) AS percentile", "value", "total_n"))
+        found = found.union(_held_by(ranked, keys, "before_n + before_inside", "before_n + running_inside"))
+    return _gathered(found, keys)
+
+
+def _held_by(ranked: DataFrame, keys: Sequence[str], after_rank: Sql, up_to_rank: Sql) -> DataFrame:
+    """One row for each percentile that falls on a ``value`` whose copies occupy the given ranks."""
+    percentile = f"explode({_percentiles_between(after_rank, up_to_rank)}) AS percentile"
+    return ranked.selectExpr(*keys, percentile, "value", "total_n")
+
 
+def _gathered(found: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = "sort_array(collect_list(struct(percentile, value))).value"
     return found.groupBy(*keys).agg(*aggregates(percentiles=in_order, n_values="max(total_n)"))
 

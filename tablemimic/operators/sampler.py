@@ -10,29 +10,26 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate, groupby
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
 from tablemimic.functions.parsing import convert
-from tablemimic.functions.sql import Sql, aliased, array_literal, is_in, literal
-from tablemimic.operators import skew
-from tablemimic.operators.bins import Size, group_sizes, look_up_in_one_group
-from tablemimic.operators.distributions import OUTCOME_COLUMNS, alternatives, bins_of
+from tablemimic.functions.sql import Sql, aliased, is_in, literal
+from tablemimic.operators.bins import OneGroup, Size, group_sizes
+from tablemimic.operators.constant_bins import ConstantBins
+from tablemimic.operators.distributions import OUTCOME_COLUMNS, alternatives, bins_of, record_count
 from tablemimic.schema import COUNTED_SLOTS, DEMOGRAPHIC_DATE, FIELD_KEYS, PROFILE_SCHEMA, RELATIONSHIP
 from tablemimic.sources.scratch import materialize
 from tablemimic.sources.small import collect_list_of
+from tablemimic.specs import DEFAULT_MAX_RECORDS
 
 # How much of one table's profile may become constants, and how much more may be broadcast.
-CONSTANT_BYTES = 16 << 20
+CONSTANT_BYTES = 64 << 20
 TOTAL_BROADCAST_BYTES = 512 << 20
 
-_MAX_CELLS_PER_BIN = 64
-
 Distribution = tuple[str, str]
 """A field's name and value type."""
 
@@ -54,8 +51,11 @@ class Sampler:
         self._fields = fields
         options = alternatives(profile.where(f"table_name = {literal(table_name)}"))
         self._options = options.where(f"{is_in('field_name', fields)} OR value_type = {literal(RELATIONSHIP)}")
-        sizes = group_sizes(self._options, ["field_name", "value_type"], list(OUTCOME_COLUMNS))
-        self._sizes = {(name, kind): Size(1, n, size) for name, kind, n, size in collect_list_of("fields", sizes)}
+        mean = f"sum(weight * {record_count('value_numeric', DEFAULT_MAX_RECORDS)}) / sum(weight)"
+        sizes = group_sizes(self._options, ["field_name", "value_type"], list(OUTCOME_COLUMNS), mean=mean)
+        measured = collect_list_of("fields", sizes)
+        self.mean_records = next((row.mean for row in measured if row.value_type == RELATIONSHIP), 1.0)
+        self._sizes = {(row.field_name, row.value_type): Size(1, row.n, row.bytes) for row in measured}
         self._constants = self._load_constants(self._smallest_fields(CONSTANT_BYTES))
         self._joins = self._prepare_joins([each for each in self._sizes if each not in self._constants])
 
@@ -77,8 +77,7 @@ class Sampler:
                 constants = self._constants[pick.distribution]
                 columns |= {name: constants.look_up(pick.draw, source) for name, source in pick.outputs.items()}
             else:
-                bins, size = self._joins[pick.distribution]
-                rows = look_up_in_one_group(rows, bins, pick.draw, pick.outputs, size)
+                rows = self._joins[pick.distribution].look_up(rows, pick.draw, pick.outputs)
         return rows.selectExpr("*", *aliased(columns)) if columns else rows
 
     def _smallest_fields(self, budget: int) -> set[str]:
@@ -111,11 +110,11 @@ class Sampler:
         for distribution, run in groupby(zip(table["field_name"].to_pylist(), table["value_type"].to_pylist())):
             rows = table.slice(start, len(list(run)))
             start += len(rows)
-            if grid := _Grid.separating(rows["bin_upper"].to_numpy()):
-                loaded[distribution] = ConstantBins(rows, dict(bins.dtypes), grid)
+            if constants := ConstantBins.of(rows, dict(bins.dtypes)):
+                loaded[distribution] = constants
         return loaded
 
-    def _prepare_joins(self, distributions: Sequence[Distribution]) -> dict[Distribution, tuple[DataFrame, Size]]:
+    def _prepare_joins(self, distributions: Sequence[Distribution]) -> dict[Distribution, OneGroup]:
         if not distributions:
             return {}
         stored = materialize(self._bins({name for name, _ in distributions}), "bins")
@@ -123,67 +122,6 @@ class Sampler:
         for name, kind in sorted(distributions, key=lambda each: (self._sizes[each].bytes, each)):
             size = self._sizes[name, kind]
             used += size.lookup_bytes
-            if used > TOTAL_BROADCAST_BYTES:
-                size = replace(size, bytes=max(size.bytes, skew.BROADCAST_BYTES))
-            joins[name, kind] = stored.where(f"field_name = {literal(name)} AND value_type = {literal(kind)}"), size
+            own = stored.where(f"field_name = {literal(name)} AND value_type = {literal(kind)}")
+            joins[name, kind] = OneGroup(own, size.largest_group, size.fits_broadcast and used <= TOTAL_BROADCAST_BYTES)
         return joins
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """Cells that are even after taking ``roots`` square roots, and so fine that none holds two bin edges.
-
-    The ``last_cell`` takes everything from the last edge on, as the widest bin often has nearly all the weight.
-    """
-
-    roots: int
-    scale: float
-    last_cell: int
-
-    @classmethod
-    def separating(cls, uppers: np.ndarray) -> _Grid | None:
-        """The smallest such grid for bins with these upper edges, or ``None`` if it would be unreasonably large."""
-        grids = []
-        for roots in range(4):
-            edges = cls(roots, 1.0, 0).positions(uppers[:-1])
-            narrowest, last_edge = float(np.diff(edges).min(initial=1.0)), float(edges.max(initial=0.0))
-            if last_edge < narrowest * _MAX_CELLS_PER_BIN * len(uppers) and narrowest > 1e-300:
-                scale = 1.001 / narrowest
-                grids.append(cls(roots, scale, int(last_edge * scale)))
-        return min(grids, key=lambda grid: grid.last_cell, default=None)
-
-    def positions(self, points: np.ndarray) -> np.ndarray:
-        for _ in range(self.roots):
-            points = np.sqrt(points)
-        return points * self.scale
-
-    def cell(self, point: Sql) -> Sql:
-        return f"int(least({'sqrt(' * self.roots}{point}{')' * self.roots} * {self.scale!r}D, {self.last_cell}D))"
-
-
-@dataclass(frozen=True)
-class ConstantBins:
-    """One distribution's bins, in order, as expressions over constant arrays."""
-
-    rows: pa.Table
-    types: Mapping[str, str]
-    grid: _Grid
-
-    def look_up(self, draw: Sql, column: str) -> Sql:
-        values, kind = self.rows[column], self.types[column]
-        if kind == "date":
-            days = array_literal(values.cast(pa.int32()).to_pylist(), "int")
-            return f"date_from_unix_date({days}[{self._bin_no(draw)}])"
-        if kind.startswith(("decimal", "timestamp", "binary")):
-            texts = array_literal(values.cast(pa.string()).to_pylist(), "string")
-            return f"CAST({texts} AS array<{kind}>)[{self._bin_no(draw)}]"
-        return f"{array_literal(values.to_pylist(), kind)}[{self._bin_no(draw)}]"
-
-    def _bin_no(self, draw: Sql) -> Sql:
-        """The draw lies in the first bin of its cell or in the next one."""
-        uppers = self.rows["bin_upper"].to_numpy()
-        if len(uppers) == 1:
-            return "0"
-        first_bins = np.searchsorted(self.grid.positions(uppers[:-1]), np.arange(self.grid.last_cell + 1))
-        first = f"{array_literal(first_bins.tolist(), 'int')}[{self.grid.cell(draw)}]"
-        return f"{first} + int({draw} >= {array_literal(uppers.tolist(), 'double')}[{first}])"

@@ -49,20 +49,22 @@ def join_lookup(
     table = f"map_from_arrays({array_literal(list(hot), 'bigint')}, {array_literal(list(hot.values()), 'bigint')})"
     splits = f"if({is_in(key_hash, hot)}, {table}[{key_hash}], 1L)"
     # The salt is the same when a task is retried, and the partition number spreads exact copies of a row.
-    salted = rows.selectExpr("*", f"pmod(xxhash64(*, spark_partition_id()), {splits}) AS _salt")
+    hashable = ", ".join(ident(name) for name, kind in types.items() if "map<" not in kind and "variant" not in kind)
+    salted = rows.selectExpr("*", f"pmod(xxhash64({hashable}, spark_partition_id()), {splits}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0L, {splits} - 1)) AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """Spark's estimate, which for a join is the product of its sides, capped at the size of all inputs together."""
+def input_bytes(df: DataFrame) -> int:
+    """The stored size of everything that ``df`` reads, from file listings rather than from a job."""
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
 
-    def size(node) -> int:
-        return int(str(node.stats().sizeInBytes()))
 
-    plan = df._jdf.queryExecution().optimizedPlan()
-    inputs = plan.collectLeaves()
-    return _BYTES_PER_STORED_BYTE * min(size(plan), sum(size(inputs.apply(at)) for at in range(inputs.size())))
+def _estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate, which for a join is the product of its sides, capped at the size of all inputs together."""
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _BYTES_PER_STORED_BYTE * min(estimate, input_bytes(df))
 
 
 def _splits_per_hot_key(rows: DataFrame, key_hash: Sql) -> dict[int, int]:

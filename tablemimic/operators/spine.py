@@ -12,8 +12,8 @@ ENTITY_NO = "entity_no"
 ROW_NO = "row_no"
 
 # Generated data has no input files to size its tasks by, so they are sized by the values that they will draw.
-_MAX_VALUES_PER_TASK = 50_000_000
-_MIN_VALUES_PER_TASK = 1_000_000
+_MAX_VALUES_PER_TASK = 200_000_000
+_MIN_VALUES_PER_TASK = 750_000
 _MAX_ENTITIES_PER_TASK = 1_000_000
 
 

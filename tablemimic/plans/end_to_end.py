@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tablemimic.dataset import MOCK_PREFIX, Dataset
 from tablemimic.errors import Refused, UnknownName
@@ -13,7 +14,7 @@ from tablemimic.functions.draws import DEFAULT_SEED
 from tablemimic.functions.sql import aggregates, ident, literal
 from tablemimic.operators.reshape import union_all
 from tablemimic.operators.summaries import REPEATABLE_SUMMARIES
-from tablemimic.plans.generation import count_patients, generate_tables, of_families
+from tablemimic.plans.generation import count_patients, generate_tables, of_families, patients_of
 from tablemimic.plans.maintenance import init_profile_store
 from tablemimic.plans.profiling import find_records, profile_dataset
 from tablemimic.plans.publishing import Selection, check_tables, publish_tables
@@ -107,35 +108,43 @@ class FamilyRun:
 
     def report(self) -> DataFrame:
         """What became of each yearly table, read back from storage after the review or any later stage."""
-        key = ident(self.dataset.entity_key)
+        patient = f"{ident(self.dataset.entity_key)} AS patient"
         found = find_records(self.source, self.dataset, self.family)
-        real = union_all(each.rows.selectExpr(f"{each.table_name} AS name", f"{key} AS patient") for each in found)
+        real = union_all(each.rows.selectExpr(f"{each.table_name} AS name", patient) for each in found)
         profiles = self._profile_sizes(self.draft)
-        passed = dict(collect_list_of("tables", Review(self.secure).summary.select("table_name", "table_passed")))
+        passed = _by_table(Review(self.secure).summary.select("table_name", "table_passed"))
         released = self.released.is_copy_of(self.draft)
-
-        published = [MOCK_PREFIX + name for name in profiles if released and self.users.exists(MOCK_PREFIX + name)]
-        sizes, shared, checked = count_patients(self.users, published, self.dataset.entity_key), {}, {}
-        if published:
-            tagged = (self.users.read(n).selectExpr(f"{literal(n)} AS name", f"{key} AS patient") for n in published)
-            in_both = union_all(tagged).distinct().join(real.select("patient").distinct(), "patient", "left_semi")
-            shared = dict(collect_list_of("tables", in_both.groupBy("name").count()))
-        if published and self.open_area.exists(_TABLE_CHECKS):
-            checked = dict(collect_list_of("tables", self.open_area.read(_TABLE_CHECKS).select("table_name", "passed")))
+        published = self._published_figures(profiles if released else [], real.select("patient"))
 
         lines = []
-        for name, source_rows in sorted(collect_list_of("tables", real.groupBy("name").count())):
-            profile, mock = profiles[name], MOCK_PREFIX + name
-            outcome = (*sizes.get(mock, (0, 0)), shared.get(mock, 0), checked.get(mock, False))
-            lines.append((name, source_rows, profile.n_rows, passed[name], released, profile.n_patients, *outcome))
+        for name, source_rows in sorted(_by_table(real.groupBy("name").count()).items()):
+            profile, figures = profiles[name], published.get(MOCK_PREFIX + name, (0, 0, 0, False))
+            lines.append((name, source_rows, profile.n_rows, passed[name], released, profile.n_patients, *figures))
         return small_table(self.secure.spark, lines, _REPORT)
 
+    def _published_figures(self, yearly_tables: Iterable[str], real_patients: DataFrame) -> dict[str, tuple]:
+        """Per published table: its patients, its rows, how many of its patients are real, and whether it passed."""
+        names = [MOCK_PREFIX + name for name in yearly_tables if self.users.exists(MOCK_PREFIX + name)]
+        if not names:
+            return {}
+        mock = patients_of(self.users, names, self.dataset.entity_key).distinct()
+        shared = _by_table(mock.join(real_patients.distinct(), "patient", "left_semi").groupBy("name").count())
+        checked = {}
+        if self.open_area.exists(_TABLE_CHECKS):
+            checked = _by_table(self.open_area.read(_TABLE_CHECKS).select("table_name", "passed"))
+        sizes = count_patients(self.users, names, self.dataset.entity_key)
+        return {name: (*sizes[name], shared.get(name, 0), checked.get(name, False)) for name in names}
+
     @property
     def _own_tables(self) -> str:
         return f"^{MOCK_PREFIX}{self.dataset.family(self.family).name}_"
 
-    def _profile_sizes(self, store: ProfileStore) -> dict:
+    def _profile_sizes(self, store: ProfileStore) -> dict[str, Row]:
         patients = f"bigint(sum(if(value_type = {literal(RELATIONSHIP)}, weight, 0)))"
         tables = of_families(store.read(), self.dataset, [self.family]).groupBy("table_name")
         sizes = tables.agg(*aggregates(n_rows="count(*)", n_patients=patients))
         return {row.table_name: row for row in collect_list_of("tables", sizes)}
+
+
+def _by_table(pairs: DataFrame) -> dict:
+    return dict(collect_list_of("tables", pairs))

@@ -53,12 +53,18 @@ def generate_tables(
     return for_each(target.spark, patients, generate)
 
 
+def patients_of(tables: Tables, names: Sequence[str], patient_key: str) -> DataFrame:
+    """The table's ``name`` and the ``patient`` of every row of some stored tables."""
+    patient = f"{ident(patient_key)} AS patient"
+    return union_all(tables.read(name).selectExpr(f"{literal(name)} AS name", patient) for name in names)
+
+
 def count_patients(tables: Tables, names: Sequence[str], patient_key: str) -> dict[str, tuple[int, int]]:
     """The distinct patients and the rows of each stored table."""
     if not names:
         return {}
-    keys = union_all(tables.read(n).selectExpr(f"{literal(n)} AS name", f"{ident(patient_key)} AS key") for n in names)
-    counts = keys.groupBy("name").agg(*aggregates(n_patients="count(DISTINCT key)", n_rows="count(*)"))
+    figures = aggregates(n_patients="count(DISTINCT patient)", n_rows="count(*)")
+    counts = patients_of(tables, names, patient_key).groupBy("name").agg(*figures)
     return dict.fromkeys(names, (0, 0)) | {row.name: row[1:] for row in collect_list_of("tables", counts)}
 
 

@@ -33,11 +33,7 @@ def look_alike(
         raise ValueError("a look-alike is made of one table at a time")
     if n_entities is None and not records.spec.entity_key:
         raise ValueError("say how many rows to draw for a table without an entity key")
-    profile = profile_records(records, policy, REPEATABLE_SUMMARIES)
-    if store.exists():
-        store.merge(profile)
-    else:
-        store.replace(profile)
+    store.put(records.name, profile_records(records, policy, REPEATABLE_SUMMARIES))
 
     stored = store.read(records.name)
     if not check_disclosure_controls(stored, ReviewRules(policy.as_published())).isEmpty():

@@ -12,6 +12,7 @@ from tablemimic.functions.sql import aggregates
 from tablemimic.layouts import compare_layouts
 from tablemimic.schema import PROFILE_COLUMNS, PROFILE_SCHEMA
 from tablemimic.sources.area import Area
+from tablemimic.sources.scratch import materialize
 from tablemimic.sources.small import small_table
 
 DEFAULT_PROFILE_TABLE = "profile"
@@ -87,6 +88,15 @@ class ProfileStore:
         """
         self.area.replace_partitions(self.name, _in_compact_files(profile))
 
+    def put(self, table_name: str, profile: DataFrame) -> None:
+        """Store one table's profile, creating the store if need be. Even an empty one replaces the earlier rows."""
+        if not self.exists():
+            self.replace(profile)
+        elif (computed := materialize(profile, "profile")).isEmpty():
+            self.replace(self.read().where(F.col("table_name") != table_name))
+        else:
+            self.merge(computed)
+
     def compact(self) -> None:
         """Merge the small files that appends leave behind."""
         self.replace(self.read())

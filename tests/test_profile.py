@@ -10,6 +10,7 @@ import pytest
 
 from tablemimic import PROFILE_SCHEMA, DisclosurePolicy, Records, TableSpec
 from tablemimic.errors import SchemaMismatch, UnknownName
+from tablemimic.operators import percentiles
 from tablemimic.operators.cells import cells_of, count_values
 from tablemimic.operators.coarsen import coarsen_rare_codes
 from tablemimic.operators.disclosure import compare_policies, exposed_percentiles
@@ -201,11 +202,18 @@ def test_exact_percentiles_match_sorting(spark, any_size):
     assert_rows(exact_percentiles(table(spark, "g string, value double", rows), ["g"]), expected)
 
 
-def test_sketched_percentiles_are_within_a_thousandth_of_the_ranks(spark):
+@pytest.mark.parametrize("bytes_per_merge", [percentiles.BYTES_PER_MERGE, 400_000], ids=["one_merge", "several"])
+def test_sketched_percentiles_are_within_a_thousandth_of_the_ranks(spark, monkeypatch, bytes_per_merge):
+    monkeypatch.setattr(percentiles, "BYTES_PER_MERGE", bytes_per_merge)
     n = 200_003
-    shuffled = spark.range(0, n, 1, 7).selectExpr("'g' AS g", f"double(id * 7919 % {n} + 1) AS value")
-    points = approximate_percentiles(shuffled, ["g"]).first().percentiles
-    assert all(abs(rank - p * n / 100) <= n / 1000 + 1 for p, rank in zip(range(2, 100), points, strict=True))
+    groups = f"'shuffled', id * 7919 % {n} + 1D, 'sorted', id + 1D, 'few', if(id < 7, id + 1D, NULL), 'none', NULL"
+    ranks = spark.range(0, n, 1, 7).selectExpr(f"stack(4, {groups}) AS (g, value)")
+    found = {row.g: row for row in approximate_percentiles(ranks, ["g"]).collect()}
+    assert {name: row.n_values for name, row in found.items()} == {"shuffled": n, "sorted": n, "few": 7, "none": 0}
+    assert found.pop("none").percentiles == [None] * 98
+    for _, points, size in found.values():
+        wanted = (percentile * size / 100 for percentile in range(2, 100))
+        assert all(abs(rank - exact) <= size / 1000 + 1 for rank, exact in zip(points, wanted, strict=True))
 
 
 def coarsened_step_by_step(counts: dict[str, int]) -> list[tuple]:

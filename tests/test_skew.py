@@ -12,6 +12,7 @@ from tests.support import assert_rows, plan_of, table
 def test_lookup_join_equals_a_plain_join(spark, any_size):
     rows = table(spark, "k int, v int", [(1, 0)] * 40 + [(None, i) for i in range(20)] + [(i, i) for i in range(30)])
     lookup = table(spark, "k bigint, name string", [(1, "hot"), (2, "a"), (2, "b"), (None, "null"), (99, "unused")])
+    rows = rows.selectExpr("*", "map('v', v) AS unhashable")
     for how in ("left", "inner", "left_anti"):
         assert_rows(join_lookup(rows, lookup, ["k"], how), rows.join(lookup, ["k"], how))
 

@@ -96,6 +96,13 @@ def test_merging_replaces_whole_tables_and_leaves_other_files_alone(spark, new_a
     assert kept_files and set(kept_files) < set(store.read().inputFiles())
 
 
+def test_a_profile_that_has_become_empty_still_replaces_the_earlier_one(spark, new_area):
+    store = ProfileStore(new_area())
+    for name, values in (("a", [5]), ("b", [10]), ("a", [])):
+        store.put(name, weights(spark, **{name: values}))
+    assert_rows(store.read(), weights(spark, b=[10]))
+
+
 def test_a_store_must_exist_and_match_before_rows_are_added(spark, new_area):
     store = ProfileStore(new_area())
     for add in (store.merge, store.append):
