@@ -218,7 +218,7 @@ CHECKLIST = (
 
 
 def with_outcome(profile: DataFrame, rules: ReviewRules = ReviewRules()) -> DataFrame:
-    """Judge each row alone: ``outcome`` is the first blocking check that objects to it, or ``passed``."""
+    """Screen each row alone: ``outcome`` is the first blocking check that objects to it, or ``passed``."""
 
     def any_rare_text(condition: Sql) -> Sql:
         return f"{rules.is_rare} AND exists({_TEXTS}, value -> {rules.is_long} AND {condition})"

@@ -34,7 +34,8 @@ def join_lookup(
 
     A small lookup is broadcast. Its size is ``lookup_bytes`` if the caller has measured it, and otherwise comes
     from the files behind it, so store a lookup first if its rows were multiplied on the way. A large lookup is
-    joined by shuffle, with the rows of each hot key spread over as many tasks as they need.
+    joined by shuffle, with the rows of each hot key spread over as many tasks as they need. Finding those keys
+    takes one more pass over the key columns of ``rows``.
     """
     size = _estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= BROADCAST_BYTES:
@@ -48,9 +49,8 @@ def join_lookup(
 
     table = f"map_from_arrays({array_literal(list(hot), 'bigint')}, {array_literal(list(hot.values()), 'bigint')})"
     splits = f"if({is_in(key_hash, hot)}, {table}[{key_hash}], 1L)"
-    # The salt is the same when a task is retried, and the partition number spreads exact copies of a row.
-    hashable = ", ".join(ident(name) for name, kind in types.items() if "map<" not in kind and "variant" not in kind)
-    salted = rows.selectExpr("*", f"pmod(xxhash64({hashable}, spark_partition_id()), {splits}) AS _salt")
+    # Salting by input partition spreads even exact copies of a row, and gives the same salt when a task is retried.
+    salted = rows.selectExpr("*", f"spark_partition_id() % {splits} AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0L, {splits} - 1)) AS _salt")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

@@ -135,7 +135,9 @@ class Area(Tables):
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an existing table with the same columns and types."""
         writer, path = self._writer_into(name, rows)
-        writer.mode("append").parquet(path)
+        # Under the default attempt number, the commit would also take in what a killed append has left behind.
+        attempt = str(uuid.uuid4().int % 2**31)
+        writer.mode("append").option("mapreduce.job.application.attempt.id", attempt).parquet(path)
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace just those partitions of an existing table that ``rows`` has. Repeating this changes nothing."""

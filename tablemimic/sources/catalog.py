@@ -35,10 +35,14 @@ class Database(Tables):
             raise MissingTable(f"there is no table {name} in the database {self.name}")
         return self.spark.table(self._qualified(name))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = rows.write.format(self._format).options(**self._options).mode("overwrite")
+    def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), mode: str = "append") -> None:
+        """Store rows as a table, creating it if need be. ``mode`` is one of Spark's save modes."""
+        writer = rows.write.format(self._format).options(**self._options).mode(mode)
         writer.saveAsTable(self._qualified(name), partitionBy=list(partition_by) or None)
 
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        self.save(name, rows, partition_by, mode="overwrite")
+
     def insert(self, name: str, rows: DataFrame, overwrite: bool = False) -> None:
         """Add rows to an existing table, or replace its rows, keeping its definition and its grants."""
         layout = self.read(name).schema

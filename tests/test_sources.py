@@ -34,6 +34,14 @@ def test_a_write_that_stops_midway_leaves_things_as_they_were(spark, new_area):
     assert area.read("t").count() == 5
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, new_area):
+    area = new_area()
+    area.replace("t", spark.range(3))
+    spark.range(50).write.parquet((area.current("t").folder / "_temporary/0/task_202101010000_0001_m_000000").path)
+    area.append("t", spark.range(1))
+    assert area.read("t").count() == 4
+
+
 def test_names_from_data_cannot_leave_the_area(spark, new_area, tmp_path):
     names = ["../outside", "_hidden", "a b/é~41*", "x.parquet"]
     area = new_area()
@@ -129,7 +137,7 @@ def test_catalog_tables_are_written_read_and_inserted_into_by_name(spark):
     database, rows = Database(spark, "sources_test", compression="gzip"), table(spark, "part string, n int", [("a", 1)])
     with pytest.raises(MissingTable):
         database.insert("t", rows)
-    database.replace("t", rows, partition_by=["part"])
+    database.save("t", rows, partition_by=["part"])
     database.insert("t", rows)
     assert database.tables() == ["t"] and rows_of(database.read("t"), "part", "n") == [("a", 1)] * 2
     database.insert("t", rows.selectExpr("part", "2 AS n"), overwrite=True)
