@@ -48,10 +48,12 @@ def flatten_legacy_profile(nested: DataFrame) -> DataFrame:
     """
     rows = nested.select("table_name", "field_name", "metadata.*")
     is_continuous = f"summary.value_type <=> {literal(CONTINUOUS)}"
-    points = aggregates(
-        value_type=literal(CONTINUOUS), value_numeric_array="sort_array(collect_list(summary.continuous.value))"
-    )
-    continuous = rows.where(is_continuous).groupBy("table_name", "field_name").agg(*points)
+    # Copies are counted before the shuffle and written out again only in the field's own array.
+    points = rows.where(is_continuous).groupBy("table_name", "field_name", "summary.continuous.value").count()
+    counted = "sort_array(collect_list(if(value IS NULL, NULL, struct(value, count))))"
+    in_order = f"flatten(transform({counted}, point -> array_repeat(point.value, int(point.count))))"
+    arrays = aggregates(value_type=literal(CONTINUOUS), value_numeric_array=in_order)
+    continuous = points.groupBy("table_name", "field_name").agg(*arrays)
     columns = {name: f"coalesce({', '.join(paths)})" for name, paths in _SOURCES.items()}
     others = rows.where(f"NOT {is_continuous}").selectExpr("table_name", "field_name", *aliased(columns))
     return as_profile(others.distinct()).unionByName(as_profile(continuous))

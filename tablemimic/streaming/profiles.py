@@ -7,6 +7,9 @@ watermark; on a large deployment, set ``spark.sql.streaming.stateStore.providerC
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,7 +56,7 @@ def stream_relationships(records: Records, store: ProfileStore, schedule: Schedu
     if not (spec.entity_key and spec.record_key):
         raise ValueError("the spec must name an entity key and a record key")
     columns = {"table_name": records.table_name, "parent": ident(spec.entity_key), "record": ident(spec.record_key)}
-    new_links = records.rows.selectExpr(*aliased(columns)).where("parent IS NOT NULL").dropDuplicates()
+    new_links = _first_sightings(records.rows.selectExpr(*aliased(columns)).where("parent IS NOT NULL"))
     # Each link is counted for all time and for its batch, whose timestamp stays the same when it is repeated.
     twice = new_links.selectExpr("*", "explode(array(NULL, current_timestamp())) AS batch")
     counts = twice.groupBy("table_name", "parent", "batch").agg(*aggregates(links="count(*)", records="count(record)"))
@@ -77,6 +80,21 @@ def stream_relationships(records: Records, store: ProfileStore, schedule: Schedu
     return [schedule.start(counts.writeStream.outputMode("update").foreachBatch(take_in), "relationships")]
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, over the whole stream.
+
+    On a stream, ``dropDuplicates`` shuffles every row, which would send all copies of one to a single task.
+    Copies that lie close together are therefore removed where they are read.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
+
+
 def _histogram_changes(updated: DataFrame) -> DataFrame:
     """Each entity of the batch enters its new count, and leaves its earlier one if it was known before."""
     figures = aggregates(
