@@ -67,19 +67,21 @@ def weight_bins(
 
     Weights of repeated rows add up, and rows without a positive finite weight get no bin. Bins are ordered by
     weight and then by value, and cover 0 to 1 without gaps: ``bin_lower`` is included, ``bin_upper`` is not.
+    ``with_ties`` adds ``tied_weight``, the sum of all weights that are at most as large as the row's.
     """
     if largest_group is None:
         largest_group = measure(weights, keys, values).largest_group
     summed = weights.where(DRAWABLE).groupBy(*keys, *values).agg(*aggregates(weight="sum(weight)"))
     amounts = {"weight": "weight", "bins": "1"}
-    totals = running_totals(summed, keys, ["weight", *values], amounts, ["weight"] * with_ties, largest_group)
+    tied_on = ["weight"] if with_ties else []
+    totals = running_totals(summed, keys, ["weight", *values], amounts, tied_on, largest_group)
     return totals.selectExpr(
         *keys,
         *values,
         "weight",
         "total_weight",
         "running_weight",
-        *["tied_weight"] * with_ties,
+        *(["tied_weight"] if with_ties else []),
         "before_weight / total_weight AS bin_lower",
         "running_weight / total_weight AS bin_upper",
         "before_bins AS bin_no",

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField
 
+from tablemimic.errors import UnknownName
 from tablemimic.functions.parsing import TEMPORAL_TYPES, convert, to_date
 from tablemimic.functions.sql import Sql, aggregates, aliased, ident, literal, unchanged
 from tablemimic.operators.reshape import SLOTS, in_slot, stack, union_all
-from tablemimic.schema import CONTINUOUS, COUNTED_SLOTS, FIELD_KEYS
+from tablemimic.schema import CONTINUOUS, COUNTED_SLOTS, DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE, FIELD_KEYS
 from tablemimic.sources.small import small_table
 from tablemimic.specs import Records
 
@@ -25,6 +26,8 @@ def cells_of(records: Records, value_type: str) -> DataFrame:
 
     The row holds the table, field and value type, the record's ``entity``, and the value in that type's slot.
     """
+    if value_type in (DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE) and not records.spec.entity_key:
+        raise UnknownName(f"a table with {value_type} columns must name its entity key")
     entity = ident(records.spec.entity_key) if records.spec.entity_key else "string(NULL)"
     keep = {"table_name": records.table_name, "entity": entity}
     return _labelled(stack(records.rows, keep, _slot_values(records, value_type)), value_type, "entity")

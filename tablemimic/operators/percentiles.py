@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablemimic.functions.sql import Sql, aggregates, array_of
-from tablemimic.operators.skew import input_bytes, join_lookup, running_totals
+from tablemimic.operators.skew import input_bytes, join_lookup, running_totals, running_totals_of_small_groups
 from tablemimic.schema import PERCENTILES
 from tablemimic.sources.scratch import materialize
 
@@ -49,15 +49,17 @@ def _merged_in_two_steps(values: DataFrame, keys: Sequence[str], merges: int) ->
     points = _sketch([(place + 1) / _POINTS_PER_MERGE for place in range(_POINTS_PER_MERGE)])
     parts = values.selectExpr(*keys, "value", f"spark_partition_id() % {merges} AS part").groupBy(*keys, "part")
     sketched = parts.agg(*aggregates(points=points, n="count(value)"))
-    rank, previous = (
-        f"({place} * n + {_POINTS_PER_MERGE - 1}) div {_POINTS_PER_MERGE}" for place in ("(at + 1)", "at")
-    )
+    stands_for = f"{_rank_of_point('at + 1')} - {_rank_of_point('at')}"
     spread = sketched.selectExpr(*keys, "n", "posexplode_outer(points) AS (at, value)")
-    weighted = spread.groupBy(*keys, "value").agg(*aggregates(n=f"coalesce(sum({rank} - {previous}), 0)"))
+    weighted = spread.groupBy(*keys, "value").agg(*aggregates(n=f"coalesce(sum({stands_for}), 0)"))
     ranked = running_totals(weighted, keys, ["value"], {"n": "n"}, largest_group=merges * _POINTS_PER_MERGE)
     return _gathered(_held_by(ranked, keys, "before_n", "running_n"), keys)
 
 
+def _rank_of_point(number: Sql) -> Sql:
+    return f"((({number}) * n + {_POINTS_PER_MERGE - 1}) div {_POINTS_PER_MERGE})"
+
+
 def exact_percentiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As ``approximate_percentiles``, but percentile p is exactly the value at rank ``ceil(p * n / 100)``.
 
@@ -66,8 +68,8 @@ def exact_percentiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     banded = values.selectExpr(*keys, "value", f"{_BAND} AS band")
     bands = banded.groupBy(*keys, "band").agg(*aggregates(n="count(value)", low="min(value)", high="max(value)"))
-    # The number of bands is fixed by the range of a double, so there is no need to measure it.
-    ranked_bands = running_totals(bands, keys, ["band"], {"n": "n"}, largest_group=0)
+    # The range of a double bounds the number of bands, however many values there are.
+    ranked_bands = running_totals_of_small_groups(bands, keys, ["band"], {"n": "n"})
     wanted = materialize(ranked_bands.where(f"{_percentiles_between('before_n', 'running_n')} IS NOT NULL"), "bands")
     found = _held_by(wanted.where("low <=> high").withColumnRenamed("low", "value"), keys, "before_n", "running_n")
 

@@ -52,6 +52,7 @@ def profile_fields(
         if not records.fields(value_type):
             continue
         if summary is summarise_counts:
+            # The same result, but counted before the cells get their names, which is most of a profile's cost.
             parts.append(apply_policy(count_values(records, [value_type]), policy))
         elif summary in (summarise_percentiles, summarise_exact_percentiles):
             parts.append(summary(continuous_cells(records), policy))

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +21,9 @@ TASK_ROWS = 200_000
 # A lookup is broadcast only up to this size in memory.
 BROADCAST_BYTES = 64 << 20
 
-_BYTES_PER_STORED_BYTE = 8
+# Rows with distinct keys do not compress by more than this.
+_MAX_COMPRESSION = 128
+_BYTES_PER_ROW = 48
 _SAMPLED_ROWS_PER_TASK = 100
 _MAX_HOT_KEYS = 1_000
 _MAX_SPLITS = 10_000
@@ -32,13 +35,11 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` with few rows per key.
 
-    A small lookup is broadcast. Its size is ``lookup_bytes`` if the caller has measured it, and otherwise comes
-    from the files behind it, so store a lookup first if its rows were multiplied on the way. A large lookup is
-    joined by shuffle, with the rows of each hot key spread over as many tasks as they need. Finding those keys
-    takes one more pass over the key columns of ``rows``.
+    A lookup is broadcast only if it is measured to be small; ``lookup_bytes`` is the caller's own measurement.
+    Otherwise it is joined by shuffle, with the rows of each hot key spread over as many tasks as they need. Finding
+    those keys takes one more pass over the key columns of ``rows``.
     """
-    size = _estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes
-    if size <= BROADCAST_BYTES:
+    if _fits_broadcast(lookup) if lookup_bytes is None else lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     types = dict(rows.dtypes)
@@ -58,13 +59,24 @@ def join_lookup(
 def input_bytes(df: DataFrame) -> int:
     """The stored size of everything that ``df`` reads, from file listings rather than from a job."""
     inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
+    return sum(_size_of(inputs.apply(at)) for at in range(inputs.size()))
 
 
-def _estimated_bytes(df: DataFrame) -> int:
-    """Spark's estimate, which for a join is the product of its sides, capped at the size of all inputs together."""
-    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return _BYTES_PER_STORED_BYTE * min(estimate, input_bytes(df))
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a lookup, unless the size of its inputs already settles the question either way."""
+    stored = input_bytes(lookup)
+    if stored * _MAX_COMPRESSION <= BROADCAST_BYTES:
+        return True
+    # Spark's estimate allows for unread columns, but is the product of the sides for a join.
+    if min(stored, _size_of(lookup._jdf.queryExecution().optimizedPlan())) > BROADCAST_BYTES:
+        return False
+    cells = (f"16 + coalesce(octet_length(string({ident(name)})), 0)" for name in lookup.columns)
+    measured = lookup.selectExpr(f"sum({_BYTES_PER_ROW} + {' + '.join(cells)})").first()[0]
+    return (measured or 0) <= BROADCAST_BYTES
+
+
+def _size_of(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def _splits_per_hot_key(rows: DataFrame, key_hash: Sql) -> dict[int, int]:
@@ -93,7 +105,7 @@ def running_totals(
     if largest_group is None:
         largest_group = df.groupBy(*map(ident, keys)).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()[0]
     if (largest_group or 0) <= TASK_ROWS:
-        return df.selectExpr("*", *aliased(_window_totals(keys, order, amounts, tied_on)))
+        return running_totals_of_small_groups(df, keys, order, amounts, tied_on)
     totals = _totals_across_slices(df, keys, order, amounts)
     if not tied_on:
         return totals
@@ -102,6 +114,13 @@ def running_totals(
     return join_lookup(peers, materialize(tied, "ties"), ["_peers"]).drop("_peers")
 
 
+def running_totals_of_small_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Sql], tied_on: Sequence[str] = ()
+) -> DataFrame:
+    """``running_totals`` by a plain window, for groups that are known to fit one task."""
+    return df.selectExpr("*", *aliased(_window_totals(keys, order, amounts, tied_on)))
+
+
 def _window_totals(
     keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, Sql], tied_on: Sequence[str] = ()
 ) -> dict[str, Sql]:
@@ -124,7 +143,7 @@ def _totals_across_slices(
     n_slices = _SLICES_PER_SHUFFLE_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = df.repartitionByRange(n_slices, *map(ident, [*keys, *order])).withColumn("_slice", F.spark_partition_id())
     # Slice boundaries come from a sample, so they are stored before two branches rely on them.
-    stored = materialize(sliced.selectExpr("*", *aliased(_window_totals(["_slice", *keys], order, amounts))), "slices")
+    stored = materialize(running_totals_of_small_groups(sliced, ["_slice", *keys], order, amounts), "slices")
     local = stored.selectExpr("*", f"struct({', '.join(['0', *map(ident, keys)])}) AS _group")
 
     slice_totals = local.groupBy("_group", "_slice").agg(*aggregates(**{n: f"max(total_{n})" for n in amounts}))

@@ -9,7 +9,8 @@ Replacing a table writes a new numbered folder beside the old one and then marks
 
 Readers take the highest complete number. A job that stops midway therefore leaves the table as it was, and a table
 can be rewritten from itself. One job at a time may write to a given table. A plain ``<area>/<table>.parquet``
-that was delivered from elsewhere can be read too, and counts as the table until it is first replaced.
+that was delivered from elsewhere can be read too, and counts as the table until it is first replaced. Another
+tool's Parquet files directly in ``<area>/<table>`` can only be read.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablemimic.errors import MissingTable, SchemaMismatch
+from tablemimic.errors import MissingTable, Refused, SchemaMismatch
 from tablemimic.functions.sql import Sql, ident
 from tablemimic.layouts import compare_layouts
 from tablemimic.sources.files import Location, own_folders
@@ -78,7 +79,8 @@ class Area(Tables):
 
     def delivered(self, name: str) -> Location:
         """Where other tools, or a stream's file sink, put a table for this area to read."""
-        return self.root / (_folder_name(name) + _DELIVERED)
+        folder = self.root / _folder_name(name)
+        return folder if _holds_data(folder) else self.root / (_folder_name(name) + _DELIVERED)
 
     def read(self, name: str) -> DataFrame:
         version = self.current(name)
@@ -177,9 +179,15 @@ class Area(Tables):
         return next((folder for folder in self._folders(name) if (folder / _MARKER).exists()), None)
 
     def _next_folder(self, name: str) -> Location:
+        if _holds_data(self.root / _folder_name(name)):
+            raise Refused(f"the folder of table {name} holds another tool's files, so nothing is written into it")
         return own_folders.claim(self._folder(name, max(self._numbers(name), default=0) + 1))
 
 
+def _holds_data(folder: Location) -> bool:
+    return any(entry.endswith(_DELIVERED) or "=" in entry for entry in folder.children())
+
+
 def _mark_complete(folder: Location, schema: StructType, partition_by: Sequence[str], made_from: str = "") -> None:
     marker = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "made_from": made_from}
     (folder / _MARKER).create_text(json.dumps(marker))

@@ -83,6 +83,8 @@ def test_mistakes_in_a_spec_are_refused(spark):
         profiled(spark, "secrets string", [], exclude=["secret"])
     with pytest.raises(UnknownName, match="DATES"):
         TableSpec(value_types={"x": "DATES"})
+    with pytest.raises(UnknownName, match="entity key"):
+        profiled(spark, "sex string", [], value_types={"sex": "DEMOGRAPHIC_CATEGORICAL"})
     with pytest.raises(SchemaMismatch, match="nested"):
         profiled(spark, "x array<int>", [])
 

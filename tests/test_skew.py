@@ -23,6 +23,13 @@ def test_only_a_small_lookup_is_broadcast(spark):
     assert "Broadcast" not in plan_of(join_lookup(rows, lookup, ["id"], lookup_bytes=skew.BROADCAST_BYTES + 1))
 
 
+def test_a_lookup_that_is_much_larger_than_its_input_suggests_is_not_broadcast(spark):
+    keys = spark.range(200_000)
+    assert "BroadcastHashJoin" in plan_of(join_lookup(spark.range(10), keys, ["id"]))
+    bulky = keys.selectExpr("id", "repeat(string(id), 100) AS text")
+    assert "Broadcast" not in plan_of(join_lookup(spark.range(10), bulky, ["id"]))
+
+
 def test_exact_copies_of_a_hot_row_are_spread_over_tasks(spark, monkeypatch, without_coalescing):
     monkeypatch.setattr(skew, "TASK_ROWS", 1_000)
     rows = spark.range(0, 60_000, 1, 32).selectExpr("if(id % 3 > 0, -1, id) AS k")

@@ -61,6 +61,14 @@ def test_delivered_tables_are_read_but_never_written_into(spark, new_area, tmp_p
     assert spark.read.parquet(area.delivered("given").path).count() == 2
 
 
+def test_another_tools_folder_can_only_be_read(spark, new_area, tmp_path):
+    area = new_area()
+    spark.range(2).selectExpr("id", "1 AS part").write.partitionBy("part").parquet(str(tmp_path / "area" / "theirs"))
+    assert area.count_rows(area.tables()) == {"theirs": 2}
+    with pytest.raises(Refused, match="another tool"):
+        area.replace("theirs", spark.range(1))
+
+
 def test_only_folders_of_this_run_are_ever_removed(spark, new_area, monkeypatch, tmp_path):
     area = new_area()
     area.replace("t", spark.range(1))
