@@ -113,6 +113,7 @@ def release(args: Arguments) -> None:
     optional("--patients", "this many patients for every table of the profile", type=int),
     optional("--requests", "or a table of orders, with table_name and n_patients", metavar="AREA/TABLE"),
     SEED,
+    optional("--afresh", "also rewrite tables that are already complete for these inputs", action="store_true"),
 )
 def generate(args: Arguments) -> Outcome:
     """Generate mock tables from a released profile."""
@@ -124,7 +125,7 @@ def generate(args: Arguments) -> Outcome:
     else:
         orders = args.store.read().selectExpr("table_name", f"{given.patients} AS n_patients").distinct()
     patients = generation.patients_per_table(generation.of_families(orders, args.dataset, given.families))
-    generation.generate_tables(patients, args.store, target, args.dataset, given.seed)
+    generation.generate_tables(patients, args.store, target, args.dataset, given.seed, resume=not given.afresh)
     return Outcome(report=generation.generation_report(patients, args.store, target, args.dataset))
 
 

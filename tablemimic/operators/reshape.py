@@ -104,7 +104,10 @@ def _common_type(types: Sequence[DataType]) -> str:
 
 
 def to_long(records: Records, keep: Sequence[str] = ()) -> DataFrame:
-    """Every cell of every column outside ``keep``, in the slot for its stored type and with its declared type."""
+    """Every cell of every column outside ``keep``, in the slot for its stored type and with its declared type.
+
+    Numbers become doubles, timestamps their day, and other types text.
+    """
     require_columns(records.rows, keep)
     groups: dict[str, dict[str, Sql]] = {}
     for column in records.rows.schema:

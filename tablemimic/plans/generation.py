@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,6 +19,8 @@ from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.sources.small import collect_list_of, small_table
 from tablemimic.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 _REPORT = (
     "table_name string, output_table string, n_requested bigint, has_profile boolean,"
     " n_columns int, n_patients bigint, n_rows bigint"
@@ -35,19 +39,29 @@ def patients_per_table(requests: DataFrame) -> dict[str, int]:
 
 
 def generate_tables(
-    patients: Mapping[str, int], store: ProfileStore, target: Tables, dataset: Dataset, seed: int = DEFAULT_SEED
+    patients: Mapping[str, int],
+    store: ProfileStore,
+    target: Tables,
+    dataset: Dataset,
+    seed: int = DEFAULT_SEED,
+    resume: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace ``mock_<table>`` by the records of so many new patients, for each yearly table in ``patients``.
 
-    A table without a profile is stored empty, with a warning. The result gives each table's rows once more,
-    together with the patient and record numbers that are not stored.
+    A table without a profile is stored empty, with a warning. A run with ``resume`` keeps the tables that an
+    earlier such run has finished from the same profile, layout, size and seed. The result gives each table's rows
+    once more, together with the patient and record numbers that are not stored.
     """
     specs = {name: dataset.mock_spec(dataset.family_of(name).name) for name in patients}
-    profile = store.read()
+    profile, state = store.read(), store.fingerprint() if resume else None
 
     def generate(name: str) -> DataFrame:
         rows = MockTable(profile, name, specs[name], seed).generate(patients[name])
-        target.replace(MOCK_PREFIX + name, rows.drop(ENTITY_NO, ROW_NO))
+        inputs = hashlib.sha256(repr((state, specs[name], patients[name], seed)).encode()).hexdigest()
+        if resume and target.made_from(MOCK_PREFIX + name) == inputs:
+            log.info("keeping %s, which is already complete", MOCK_PREFIX + name)
+        else:
+            target.replace(MOCK_PREFIX + name, rows.drop(ENTITY_NO, ROW_NO), made_from=inputs)
         return rows
 
     return for_each(target.spark, patients, generate)

@@ -33,8 +33,7 @@ class Review:
 
     def require_clears(self, store: ProfileStore) -> None:
         """Refuse unless this is a passed review of the store exactly as it is now."""
-        version = self.reports.current(SUMMARY_TABLE)
-        if version is None or version.made_from != store.fingerprint():
+        if self.reports.made_from(SUMMARY_TABLE) != store.fingerprint():
             raise DisclosureRisk(f"the store {store.name} has not been reviewed in its present state")
         if not self.passed():
             raise DisclosureRisk(f"the profile has blocking findings; see {self.reports.root.path}")

@@ -77,6 +77,10 @@ class Area(Tables):
         marker = json.loads((folder / _MARKER).read_text())
         return Version(folder, StructType.fromJson(marker["schema"]), marker["partition_by"], marker["made_from"])
 
+    def made_from(self, name: str) -> str | None:
+        version = self.current(name)
+        return version.made_from if version else None
+
     def delivered(self, name: str) -> Location:
         """Where other tools, or a stream's file sink, put a table for this area to read."""
         folder = self.root / _folder_name(name)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +49,12 @@ class ProfileStore:
         return profile
 
     def fingerprint(self) -> str:
-        """Names the store's present state: every write adds files with new names, and so changes it."""
-        files = sorted("/".join(path.split("/")[-2:]) for path in self.area.read(self.name).inputFiles())
-        return hashlib.sha256("\n".join(files).encode()).hexdigest()
+        """Names the store's present state, also if another tool has overwritten a file under the same name."""
+        details = self.area.read(self.name).select("_metadata.*").select(
+            "file_name", "file_size", "file_modification_time"
+        )
+        digest = details.distinct().selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
+        return "/".join(map(str, digest))
 
     def contents(self) -> DataFrame:
         """Rows, distinct rows and total weight per table and field. Repeats show that something was appended twice."""
@@ -62,8 +64,7 @@ class ProfileStore:
 
     def made_from(self) -> str | None:
         """The note that was given when the content was last replaced."""
-        version = self.area.current(self.name)
-        return version.made_from if version else None
+        return self.area.made_from(self.name)
 
     def replace(self, profile: DataFrame, made_from: str = "") -> None:
         """Replace the whole content, in compact files."""

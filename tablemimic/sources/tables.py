@@ -26,8 +26,12 @@ class Tables(ABC):
         """The table's rows. A missing table is refused."""
 
     @abstractmethod
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows``, with their schema, the table's whole content."""
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), made_from: str = "") -> None:
+        """Make ``rows``, with their schema, the table's whole content. ``made_from`` is a note on their inputs."""
+
+    def made_from(self, name: str) -> str | None:
+        """The note that was given when the table was last replaced, if this place keeps such notes."""
+        return None
 
     def count_rows(self, names: Sequence[str]) -> dict[str, int]:
         """The rows of each of these tables, counted in one job."""

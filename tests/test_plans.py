@@ -107,6 +107,20 @@ def test_generation_stores_each_table_in_its_layout_and_repeats_itself(dataset,
     assert {name: rows_of(target.read(name)) for name in target.tables()} == first
 
 
+def test_resuming_redoes_only_the_tables_whose_inputs_have_changed(dataset, clinic_profile, new_area):
+    target, store = new_area(), ProfileStore(new_area("open"))
+
+    def versions_after(patients):
+        generation.generate_tables(patients, store, target, dataset, resume=True)
+        return [int(target.current(name).folder.path[-1]) for name in target.tables()]
+
+    store.copy_from(clinic_profile)
+    assert versions_after({"visits_1819": 5, "visits_1920": 5}) == [1, 1]
+    assert versions_after({"visits_1819": 5, "visits_1920": 6}) == [1, 2]
+    store.merge(clinic_profile.read().where("field_name <> 'sex'"))
+    assert versions_after({"visits_1819": 5}) == [2, 2]
+
+
 def test_generation_refuses_an_unknown_family_before_it_writes(dataset, clinic_profile, new_area):
     with pytest.raises(UnknownName, match="letters"):
         generation.generate_tables({"visits_1819": 1, "letters_1819": 1}, clinic_profile, new_area(), dataset)

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import parquet
 
 from tablemimic import PROFILE_SCHEMA
 from tablemimic.errors import MissingTable, Refused, SchemaMismatch, TooLarge
@@ -119,6 +120,14 @@ def test_a_profile_that_has_become_empty_still_replaces_the_earlier_one(spark, n
     assert_rows(store.read(), weights(spark, b=[10]))
 
 
+def test_a_delivered_profile_that_is_overwritten_in_place_gets_a_new_fingerprint(spark, new_area, tmp_path):
+    store, seen = ProfileStore(new_area("")), set()
+    for values in ([5], [5, 10]):
+        parquet.write_table(weights(spark, t=values).toArrow(), tmp_path / "profile.parquet")
+        seen |= {store.fingerprint(), store.fingerprint()}
+    assert len(seen) == 2
+
+
 def test_a_store_must_exist_and_match_before_rows_are_added(spark, new_area):
     store = ProfileStore(new_area())
     for add in (store.merge, store.append):

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from tablemimic.functions import parsing
 from tablemimic.functions.sql import array_literal, ident, is_in, literal
 from tests.support import evaluate
 
+NUMBER_TEXT = r" ?[+-]?([0-9]{1,20}\.?|[0-9]{0,9}\.[0-9]{1,9})([eE][+-]?[0-9]{1,2})? ?"
 AWKWARD_TEXTS = ["it's", "back\\slash", "\\%", "${env:HOME}", "line\nbreak", "\\u0041", "é😀", "`", "", "\x00"]
 
 
@@ -51,6 +53,17 @@ def test_whole_numbers_lose_their_fraction_toward_zero(spark):
     check(spark, parsing.to_whole_number("x", "int"), cases | {"": None, None: None, "2.1474836479e9": 2**31 - 1})
 
 
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(texts=st.lists(st.from_regex(NUMBER_TEXT, fullmatch=True), min_size=30, max_size=60))
+def test_whole_numbers_agree_with_decimal_arithmetic(spark, texts):
+    exact = {text: int(Decimal(text.strip())) for text in texts}
+    check(
+        spark, parsing.to_whole_number("x", "bigint"), {
+            t: n if -(2**63) <= n < 2**63 else None for t, n in exact.items()
+        }
+    )
+
+
 def test_large_whole_numbers_stay_exact(spark):
     cases = {"9007199254740993": 2**53 + 1, "9.223372036854775807e18": 2**63 - 1, "9223372036854775808": None}
     check(spark, parsing.to_whole_number("x", "bigint"), cases | {"0." + "9" * 50: 0, "0" * 60 + "1": 1})
