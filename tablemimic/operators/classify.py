@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ from tablemimic.sources.small import collect_list_of, small_table
 # A numeric column with more distinct values than this is a measurement rather than a code.
 MAX_CODES = 100
 
+_LONGER_THAN_ANY_DATE = 40
+_ESTIMATE_ERROR = 0.03
+
 _FIGURES = {
     "n_rows": "sum(count)",
     "n_values": "sum(if(known, count, 0))",
@@ -33,7 +36,6 @@ _FIGURES = {
     "n_distinct": "count_if(known)",
     "has_fraction": "bool_or(fraction)",
 }
-_NO_EVIDENCE = dict.fromkeys(_FIGURES, 0) | {"has_fraction": False}
 
 
 def inspect_columns(
@@ -50,22 +52,15 @@ def inspect_columns(
     Values are counted first, so that each distinct one is tested once and ``n_distinct`` is exact. Spark computes
     only the figures that the caller selects.
     """
-    groups: dict[str, dict[str, Sql]] = {}
-    for column in df.schema:
-        kind = _read_as(column)
-        groups.setdefault(kind, {})[column.name] = f"CAST({ident(column.name)} AS {kind})"
+    groups = _by_common_type(df.schema)
 
     def distinct_values(kind: str) -> DataFrame:
-        counts = stack(df, {}, groups[kind], lambda cells: cells.groupBy("field_no", "value").count())
+        counts = stack(df, {}, groups[kind], _count_texts if kind == "string" else _count)
         tests = {"known": "value IS NOT NULL", **_tests(kind, date_formats)}
         return counts.selectExpr("field_name", "count", *aliased(tests))
 
     figures = union_all(map(distinct_values, groups)).groupBy("field_name").agg(*aggregates(**_FIGURES))
-    declared = [(column.name, isinstance(column.dataType, TEMPORAL_TYPES)) for column in df.schema]
-    columns = small_table(df.sparkSession, declared, "field_name string, stored_as_date boolean")
-    # The figures are one row per column, and none at all for a table without rows.
-    evidence = columns.join(F.broadcast(figures), "field_name", "left").fillna(_NO_EVIDENCE)
-    return evidence.selectExpr(
+    return _for_each_column(df.schema, figures).selectExpr(
         "* EXCEPT (stored_as_date)",
         "stored_as_date OR n_dates > 0 AS is_date",
         "n_text > 0 AS is_text",
@@ -76,6 +71,32 @@ def inspect_columns(
     )
 
 
+def _count(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("field_no", "value").count()
+
+
+def _count_texts(cells: DataFrame) -> DataFrame:
+    """Free text is shuffled as its digest, which is just as distinct and just as little a number or a date."""
+    is_free_text = f"octet_length(value) > {_LONGER_THAN_ANY_DATE} AND NOT {is_number('value')}"
+    return _count(cells.selectExpr("field_no", f"if({is_free_text}, concat('#', md5(value)), value) AS value"))
+
+
+def inspect_numbers(df: DataFrame, max_codes: int = MAX_CODES) -> DataFrame:
+    """Whether each numeric column ``is_continuous``, from an estimate of ``n_distinct`` that shuffles no values."""
+    numeric = [column for column in df.schema if isinstance(column.dataType, NumericType)]
+    if not numeric:
+        raise ValueError("the table has no numeric column")
+    figures = aggregates(
+        n_distinct=f"approx_count_distinct(value, {_ESTIMATE_ERROR})", has_fraction=f"bool_or({has_fraction('value')})"
+    )
+    measured = union_all(
+        stack(df, {}, fields, lambda cells: cells.groupBy("field_no").agg(*figures))
+        for fields in _by_common_type(numeric).values()
+    )
+    is_continuous = f"has_fraction OR n_distinct > {max_codes} AS is_continuous"
+    return _for_each_column(numeric, measured).selectExpr("* EXCEPT (stored_as_date)", is_continuous)
+
+
 def inspect_sample(df: DataFrame, fraction: float = 0.01, seed: int = DEFAULT_SEED, **options) -> DataFrame:
     """``inspect_columns`` on a random sample, whose size is ``n_rows``. Rare dates, text or fractions can be missed."""
     return inspect_columns(df.sample(fraction=float(fraction), seed=seed), **options)
@@ -86,6 +107,21 @@ def value_types_of(inspected: DataFrame) -> dict[str, str]:
     return dict(collect_list_of("columns", inspected.select("field_name", "value_type")))
 
 
+def _for_each_column(columns: Iterable[StructField], figures: DataFrame) -> DataFrame:
+    """The figures, which are one row per column, with zeros for a table that has no rows to give any."""
+    declared = [(column.name, isinstance(column.dataType, TEMPORAL_TYPES)) for column in columns]
+    listed = small_table(figures.sparkSession, declared, "field_name string, stored_as_date boolean")
+    return listed.join(F.broadcast(figures), "field_name", "left").fillna(0).fillna(False)
+
+
+def _by_common_type(columns: Iterable[StructField]) -> dict[str, dict[str, Sql]]:
+    groups: dict[str, dict[str, Sql]] = {}
+    for column in columns:
+        kind = _read_as(column)
+        groups.setdefault(kind, {})[column.name] = f"CAST({ident(column.name)} AS {kind})"
+    return groups
+
+
 def _read_as(column: StructField) -> str:
     """A type that many columns can share without any two of a column's values becoming equal."""
     if isinstance(column.dataType, (DecimalType, *TEMPORAL_TYPES)):

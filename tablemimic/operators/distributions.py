@@ -92,7 +92,8 @@ def bins_of(options: DataFrame, has_dates: bool = False, size: Size | None = Non
     """
     size = size or measure(options, FIELD_KEYS, list(OUTCOME_COLUMNS))
     bins = weight_bins(options, FIELD_KEYS, list(OUTCOME_COLUMNS), largest_group=size.largest_group)
-    bins = bins.withColumn("share_totals", F.expr(running_shares("weight_array")))
+    shares = "slice(weight_array, 1, array_size(value_string_array))"
+    bins = bins.withColumn("share_totals", F.expr(running_shares(shares)))
     if has_dates:
         own = _of_type(bins, MISTAKEN_DATE).selectExpr(
             "table_name",

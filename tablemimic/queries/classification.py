@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from tablemimic.functions.parsing import COMMON_DATE_FORMATS
-from tablemimic.operators.classify import inspect_columns, inspect_sample, value_types_of
+from tablemimic.operators.classify import inspect_columns, inspect_numbers, inspect_sample, value_types_of
 from tablemimic.operators.percentiles import one_row_per_percentile
 from tablemimic.operators.profile import profile_fields
 from tablemimic.operators.reshape import union_all
@@ -20,20 +17,17 @@ from tablemimic.specs import Records, TableSpec
 EXTRACT_IDENTIFIERS = ("pseudo_id", "attendkey", "token_person_id")
 
 
-def _inspected(tables: Mapping[str, DataFrame], *figures: str) -> DataFrame:
+def _inspected_appointments(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
     return union_all(
-        inspect_columns(rows).select(F.lit(name).alias("source_table"), "field_name", *figures)
-        for name, rows in tables.items()
+        inspect_columns(inputs.read(name)).select(F.lit(name).alias("source_table"), "field_name", *figures)
+        for name in ("outpatient_extract", "outpatient")
     )
 
 
-def _appointments(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: Inputs(spark, data_dir).read(name) for name in ("outpatient_extract", "outpatient")}
-
-
 def detect_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the typed and the untyped appointments that hold dates."""
-    return _inspected(_appointments(spark, data_dir), "n_dates", "is_date")
+    return _inspected_appointments(spark, data_dir, "n_dates", "is_date")
 
 
 def detect_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,18 +38,16 @@ def detect_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_continuous_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns of stays and emergency visits that are measurements rather than codes."""
-
-    def numeric(name: str) -> DataFrame:
-        rows = Inputs(spark, data_dir).read(name)
-        return rows.select(*(column.name for column in rows.schema if isinstance(column.dataType, NumericType)))
-
-    tables = {name: numeric(name) for name in ("admitted", "emergency")}
-    return _inspected(tables, "n_distinct", "has_fraction", "is_continuous")
+    inputs = Inputs(spark, data_dir)
+    return union_all(
+        inspect_numbers(inputs.read(name)).select(F.lit(name).alias("source_table"), "*")
+        for name in ("admitted", "emergency")
+    )
 
 
 def classify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile type for every column of the typed and the untyped appointments, from all rows."""
-    return _inspected(_appointments(spark, data_dir), "value_type")
+    return _inspected_appointments(spark, data_dir, "value_type")
 
 
 def classify_columns_sampled(spark: SparkSession, data_dir: str) -> DataFrame:

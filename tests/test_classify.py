@@ -1,6 +1,6 @@
 """Inferring value types."""
 
-from tablemimic.operators.classify import inspect_columns, inspect_sample, value_types_of
+from tablemimic.operators.classify import inspect_columns, inspect_numbers, inspect_sample, value_types_of
 from tests.support import assert_plausible, rows_of
 
 DAY = "date_add(DATE'2020-01-01', int(id))"
@@ -21,6 +21,8 @@ COLUMNS = {
     "hundred_and_one_codes": ("id % 101", "CONTINUOUS"),
     "spelling_counts": ("concat(id % 60, if(id < 500, '', '.0'))", "CONTINUOUS"),
     "one_word_is_enough": ("if(id = 7, 'x', string(id / 3))", "CATEGORICAL"),
+    "long_notes": ("concat(repeat('word ', 50), id)", "CATEGORICAL"),
+    "long_numbers": ("concat(repeat('1', 60), id)", "CONTINUOUS"),
     "not_finite": ("double(if(id % 2 = 0, 'NaN', 'inf'))", "CATEGORICAL"),
     "flags": ("id % 2 = 0", "CATEGORICAL"),
     "nulls": ("string(NULL)", "CATEGORICAL"),
@@ -48,6 +50,20 @@ def test_formats_and_threshold_are_the_callers(spark):
     assert value_types_of(inspected) == {"iso": "CATEGORICAL", "at_limit": "CATEGORICAL", "above": "CONTINUOUS"}
 
 
+def test_numbers_alone_are_inspected_by_estimate(spark):
+    found = {
+        row.field_name: row for row in inspect_numbers(
+            columns(spark, 5000).selectExpr("*", "xxhash64(*) key")
+        ).collect()
+    }
+    assert "iso_text" not in found and 4500 < found["key"].n_distinct < 5500
+    assert [found[name][2:] for name in ("key", "fractions", "not_finite")] == [
+        (False, True),
+        (True, True),
+        (False, False),
+    ]
+
+
 def test_all_columns_are_judged_on_the_same_repeatable_sample(spark):
     rows = columns(spark, 50_000)
     first = inspect_sample(rows, 0.01)

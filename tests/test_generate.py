@@ -49,7 +49,7 @@ def profile(spark):
             ),
             *rows("no_gap", "CONTINUOUS", "value_numeric_array", [([None, 1, None], None)]),
             *rows("key", "RELATIONSHIP", "value_numeric", counts),
-            mix(["a", "never", "b"], [0.2, 0.0, 0.3], 1),
+            mix(["a", "never", "b"], [0.2, 0.0, 0.3, 0.5], 1),
             mix(["c", None], [0.5, 0.5], 2),
             mix(["e", "unshared"], [1.0], 3),
             mix(["nothing"], None, 1),
