@@ -36,12 +36,18 @@ def join_lookup(
     """Join ``rows``, in which any key may be hot, to a ``lookup`` with few rows per key.
 
     A lookup is broadcast only if it is measured to be small; ``lookup_bytes`` is the caller's own measurement.
-    Otherwise it is joined by shuffle, with the rows of each hot key spread over as many tasks as they need. Finding
-    those keys takes one more pass over the key columns of ``rows``.
+    Otherwise it goes through ``join_salted``.
     """
     if _fits_broadcast(lookup) if lookup_bytes is None else lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
 
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join by shuffle, with the rows of each hot key spread over as many tasks as they need.
+
+    Finding those keys takes one more pass over the key columns of ``rows``.
+    """
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({ident(key)} AS {types[key]})' for key in keys)})"
     hot = _splits_per_hot_key(rows, key_hash)

@@ -20,6 +20,11 @@ class Location:
     def __truediv__(self, child: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{child}")
 
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that do not know the session's default file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)
@@ -44,12 +49,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears complete or not at all."""
         draft = Location(self.spark, self.path + ".draft")
         system, path = draft._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

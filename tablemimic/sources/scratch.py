@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import atexit
-import os
 import shutil
 import tempfile
 import threading
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ _run_folders: dict[str, str] = {}
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new folder under the session's ``spark.checkpoint.dir``."""
     with _lock:
-        shared = _shared_folder(spark)
+        shared = shared_folder(spark).path
         if shared not in _run_folders:
             _run_folders[shared] = own_folders.claim(Location(spark, shared) / _unique("tablemimic")).path
         return Location(spark, _run_folders[shared]) / _unique(label)
@@ -41,17 +42,20 @@ def clear_scratch(spark: SparkSession) -> None:
             own_folders.remove(Location(spark, _run_folders.popitem()[1]))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> Location:
+    """The session's checkpoint folder. Only a session that runs in a single process may go without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    if not configured and context.master.partition("[")[0] != "local":
         raise Refused("set spark.checkpoint.dir to a folder that all executors share")
+    return Location(spark, configured or _single_process_folder())
+
+
+@cache
+def _single_process_folder() -> str:
     folder = tempfile.mkdtemp(prefix="tablemimic-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(f"file://{os.path.abspath(folder)}")
-    return context.getCheckpointDir()
+    return f"file://{Path(folder).resolve()}"
 
 
 def _unique(label: str) -> str:
