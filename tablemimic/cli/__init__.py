@@ -1,7 +1,8 @@
 """The command line: ``python -m tablemimic <command> ...``, or the same through ``spark-submit``.
 
 Every command prints one JSON object with its ``status`` (success, skipped or failed), a ``message`` and, where it
-has one, a ``report`` with a line per table. It exits with 1 if it failed, so that a scheduler can act on it.
+has a report, the number of ``report_lines`` and the first of them; ``--report-table`` stores them all. It exits with 1
+if it failed, so that a scheduler can act on it.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from tablemimic.cli import stages, streams, tools
 from tablemimic.cli.command import FAILED, Arguments, Command, Outcome
 from tablemimic.errors import Refused
 from tablemimic.session import build_session
-from tablemimic.sources.scratch import clear_scratch
-from tablemimic.sources.small import collect_list_of
+from tablemimic.sources.scratch import clear_scratch, materialize
 
 log = logging.getLogger(__name__)
 
+PRINTED_LINES = 500
+
 COMMANDS = [item for module in (stages, tools, streams) for item in vars(module).values() if isinstance(item, Command)]
 
 
@@ -33,6 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         for option in command.options:
             subparser.add_argument(option.flag, **option.settings)
+        subparser.add_argument("--report-table", metavar="AREA/TABLE", help="where to store the whole report")
     return parser
 
 
@@ -42,11 +45,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tablemimic").setLevel(logging.INFO)
     session = spark or build_session()
-    lines = []
+    n_lines, lines = 0, []
     try:
-        outcome = parsed.command.run(Arguments(session, parsed)) or Outcome()
+        arguments = Arguments(session, parsed)
+        outcome = parsed.command.run(arguments) or Outcome()
         if outcome.report is not None:
-            lines = [row.asDict() for row in collect_list_of("report lines", outcome.report)]
+            report = materialize(outcome.report, "report")
+            if parsed.report_table:
+                arguments.write(parsed.report_table, report)
+            n_lines = report.count()
+            lines = [row.asDict() for row in report.orderBy(*report.columns).take(PRINTED_LINES)]
     except Refused as refusal:
         outcome = Outcome(FAILED, str(refusal))
     except Exception as error:
@@ -55,6 +63,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     finally:
         if spark is None:
             clear_scratch(session)
-    result = {"command": parsed.command.name, "status": outcome.status, "message": outcome.message, "report": lines}
-    print(json.dumps(result, default=str))
+    result = {"command": parsed.command.name, "status": outcome.status, "message": outcome.message}
+    print(json.dumps(result | {"report_lines": n_lines, "report": lines}, default=str))
     return int(outcome.status == FAILED)

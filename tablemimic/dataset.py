@@ -23,7 +23,7 @@ MOCK_PREFIX = "mock_"
 
 @dataclass(frozen=True)
 class Family:
-    """Tables with one layout, one per financial year in ``years``, each named for the two years that it spans."""
+    """Tables with one layout, each named for the two years that its financial year spans. ``years`` are expected."""
 
     name: str
     record_key: str
@@ -40,6 +40,11 @@ class Family:
         codes = (f"{year % 100:02d}{(year + 1) % 100:02d}" for year in self.years)
         return {code: f"{self.name}_{code}" for code in codes}
 
+    def year_of(self, table_name: str) -> str | None:
+        """The year code of one of this family's yearly tables, whether or not that year is expected."""
+        match = re.fullmatch(f"{self.name}_([0-9]{{4}})", table_name)
+        return match[1] if match else None
+
 
 class Dataset:
     """``field_specs`` has one row per column name.

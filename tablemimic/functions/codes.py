@@ -6,7 +6,6 @@ from tablemimic.functions.sql import Sql, array_of, is_in
 
 # Entries that mean "not known" or "not applicable" rather than a code.
 PLACEHOLDER_CODES = ("&", "-")
-MAX_CODE_COUNT = 24
 
 
 def slot_names(stem: str, slots: int) -> list[str]:
@@ -22,4 +21,4 @@ def joined_codes(codes: Sequence[Sql]) -> Sql:
 def code_count(codes: Sequence[Sql]) -> Sql:
     """How many slots hold a real code, or null if none does."""
     real = f"filter({array_of(codes)}, code -> NOT {is_in('code', PLACEHOLDER_CODES)})"
-    return f"get(sequence(1, {MAX_CODE_COUNT}), least(size({real}), {MAX_CODE_COUNT}) - 1)"
+    return f"get(sequence(1, {len(codes)}), size({real}) - 1)"

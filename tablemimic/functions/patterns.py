@@ -35,8 +35,17 @@ def text_matching(dice: Dice, pattern: str | re.Pattern) -> Sql:
     Constructs that could not be honoured are refused rather than ignored: negative lookarounds, conditionals and
     back-references to a group that may not have taken part.
     """
-    source = pattern.pattern if isinstance(pattern, re.Pattern) else pattern
-    return _sequence(regex_parser.parse(source), dice, {})
+    return _sequence(_parsed(pattern), dice, {})
+
+
+def shortest_match(pattern: str | re.Pattern) -> int:
+    """The fewest characters that a match of ``pattern`` has."""
+    return _parsed(pattern).getwidth()[0]
+
+
+def _parsed(pattern: str | re.Pattern) -> regex_parser.SubPattern:
+    compiled = re.compile(pattern)
+    return regex_parser.parse(compiled.pattern, compiled.flags)
 
 
 def _sequence(parts: regex_parser.SubPattern, dice: Dice, groups: Groups) -> Sql:

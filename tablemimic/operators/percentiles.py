@@ -5,22 +5,17 @@ Nulls are ignored. A group that has only nulls still gets all its percentiles, a
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tablemimic.functions.sql import Sql, aggregates, array_of
-from tablemimic.operators.skew import input_bytes, join_lookup, running_totals, running_totals_of_small_groups
+from tablemimic.operators.skew import join_lookup, running_totals, running_totals_of_small_groups
 from tablemimic.schema import PERCENTILES
 from tablemimic.sources.scratch import materialize
 
 # The sketch is off by at most one rank in this many.
 SKETCH_ACCURACY = 10_000
-# Every input task sends one sketch per group. No task merges those of more input than this.
-BYTES_PER_MERGE = 64 << 30
-_MAX_MERGES = 2_000
-_POINTS_PER_MERGE = 2_500
 
 # Bands rise with the value and are 0.2% wide, whatever its magnitude. NaN gets the last one.
 _BAND: Sql = (
@@ -32,34 +27,12 @@ _BYTES_PER_BAND = 200
 
 def approximate_percentiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group with the array ``percentiles``, from a single pass, to within a thousandth of the ranks."""
-    merges = math.ceil(input_bytes(values) / BYTES_PER_MERGE)
-    if merges > 1:
-        return _merged_in_two_steps(values, keys, min(merges, _MAX_MERGES))
-    sketch = _sketch([percentile / 100 for percentile in PERCENTILES])
+    fractions = array_of(f"{percentile / 100}D" for percentile in PERCENTILES)
+    sketch = f"percentile_approx(value, {fractions}, {SKETCH_ACCURACY})"
     nulls = f"array_repeat(double(NULL), {len(PERCENTILES)})"
     return values.groupBy(*keys).agg(*aggregates(percentiles=f"coalesce({sketch}, {nulls})", n_values="count(value)"))
 
 
-def _sketch(fractions: Sequence[float]) -> Sql:
-    return f"percentile_approx(value, {array_of(f'{fraction}D' for fraction in fractions)}, {SKETCH_ACCURACY})"
-
-
-def _merged_in_two_steps(values: DataFrame, keys: Sequence[str], merges: int) -> DataFrame:
-    """Reduce each part of the input to evenly spaced points, and rank those by the values that they stand for."""
-    points = _sketch([(place + 1) / _POINTS_PER_MERGE for place in range(_POINTS_PER_MERGE)])
-    parts = values.selectExpr(*keys, "value", f"spark_partition_id() % {merges} AS part").groupBy(*keys, "part")
-    sketched = parts.agg(*aggregates(points=points, n="count(value)"))
-    stands_for = f"{_rank_of_point('at + 1')} - {_rank_of_point('at')}"
-    spread = sketched.selectExpr(*keys, "n", "posexplode_outer(points) AS (at, value)")
-    weighted = spread.groupBy(*keys, "value").agg(*aggregates(n=f"coalesce(sum({stands_for}), 0)"))
-    ranked = running_totals(weighted, keys, ["value"], {"n": "n"}, largest_group=merges * _POINTS_PER_MERGE)
-    return _gathered(_held_by(ranked, keys, "before_n", "running_n"), keys)
-
-
-def _rank_of_point(number: Sql) -> Sql:
-    return f"((({number}) * n + {_POINTS_PER_MERGE - 1}) div {_POINTS_PER_MERGE})"
-
-
 def exact_percentiles(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """As ``approximate_percentiles``, but percentile p is exactly the value at rank ``ceil(p * n / 100)``.
 

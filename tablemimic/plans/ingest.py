@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemimic.dataset import Dataset
-from tablemimic.functions.sql import aggregates, ident, is_in, literal
+from tablemimic.functions.sql import aggregates, ident, literal
 from tablemimic.operators.reshape import union_all
 from tablemimic.plans.parallel import for_each
 from tablemimic.sources.area import Area
@@ -25,12 +25,11 @@ _REPORT = (
 
 
 def store_yearly_tables(source: Tables, target: Area, dataset: Dataset) -> list[str]:
-    """Store each expected year of each delivered family as a table of its own, reading every delivery once."""
+    """Store each year of each delivered family as a table of its own, reading every delivery once."""
 
     def split(family: str) -> list[str]:
         records = dataset.records(family, source.read(family))
-        expected = is_in(ident(dataset.year_column), dataset.family(family).yearly_tables)
-        return target.replace_each(records.rows.where(expected), records.table_name)
+        return target.replace_each(records.rows.dropna(subset=[dataset.year_column]), records.table_name)
 
     delivered = [family.name for family in dataset.families if source.exists(family.name)]
     return [name for names in for_each(target.spark, delivered, split).values() for name in names]
@@ -49,6 +48,8 @@ def audit_yearly_tables(tables: Tables, dataset: Dataset) -> DataFrame:
     expected, n_fields, keys = [], {}, []
     for family in dataset.families:
         spec = dataset.table_spec(family.name)
+        for name in sorted(set(filter(family.year_of, stored)) - set(family.yearly_tables.values())):
+            log.warning("%s is not among the expected tables; it is profiled, but not audited", name)
         for name in family.yearly_tables.values():
             expected.append(name)
             if name in stored:

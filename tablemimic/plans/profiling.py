@@ -55,17 +55,20 @@ def profile_dataset(
 
 
 def find_records(source: Tables, dataset: Dataset, family: str) -> list[Records]:
-    """A family's rows, with yearly tables that share a schema combined so that they share their aggregations."""
-    yearly_tables, stored = dataset.family(family).yearly_tables, set(source.tables())
+    """A family's rows: its one table for all years, or else every yearly table that the source lists.
+
+    Yearly tables that share a schema are combined, so that they share their aggregations.
+    """
+    stored = source.tables()
+    years = {name: year for name in stored if (year := dataset.family(family).year_of(name))}
     if family in stored:
+        if years:
+            log.warning("reading %s, and not its yearly tables %s as well", family, ", ".join(years))
         return [dataset.records(family, source.read(family))]
     by_schema: dict[str, list[DataFrame]] = {}
-    for year, name in yearly_tables.items():
-        if name in stored:
-            rows = source.read(name)
-            by_schema.setdefault(rows.schema.simpleString(), []).append(rows.withColumn(_YEAR_TAG, F.lit(year)))
-        else:
-            log.info("skipping %s, which is absent", name)
+    for name, year in years.items():
+        rows = source.read(name)
+        by_schema.setdefault(rows.schema.simpleString(), []).append(rows.withColumn(_YEAR_TAG, F.lit(year)))
     return [dataset.records(family, union_all(tables), _YEAR_TAG) for tables in by_schema.values()]
 
 

@@ -10,7 +10,7 @@ from tablemimic import cli
 from tablemimic.cli.command import DATASETS
 from tablemimic.sources.profile_store import ProfileStore
 from tests import clinic
-from tests.support import rows_of, table
+from tests.support import profile_of, rows_of, table
 
 
 @pytest.fixture
@@ -95,3 +95,10 @@ def test_unknown_names_and_missing_options_are_refused(run):
     assert "unknown family" in run(generate + " --families letters", expect="failed")["message"]
     with pytest.raises(SystemExit):
         run("profile {dataset} --source {records}")
+
+
+def test_a_long_report_is_stored_whole_and_printed_in_part(spark, run, new_area):
+    new_area().replace("profile", profile_of(spark, [{"table_name": f"visits_{n}"} for n in range(800)]))
+    result = run("coverage {dataset} --store {work}/area/profile --report-table {work}/area/gaps")
+    assert result["report_lines"] == new_area().read("gaps").count() == 4_000
+    assert len(result["report"]) == cli.PRINTED_LINES

@@ -5,7 +5,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from tablemimic.functions import ages
+from tablemimic.functions import ages, codes
 from tablemimic.operators import derive
 from tests.support import assert_rows, evaluate, rows_of, table
 
@@ -70,3 +70,7 @@ def test_the_first_records_value_is_carried_even_when_null(spark, any_size):
     records = table(spark, "e string, n int, v string", [*rows, (None, 1, "own"), (None, 2, "other")]).repartition(3)
     carried = derive.carry_first_values(records, ["e"], ["n"], {"v": "v"})
     assert_rows(carried.select("e", "v"), [("hot", "1")] * 40 + [("p", None)] * 2 + [(None, "own"), (None, "other")])
+
+
+def test_any_number_of_codes_is_counted(spark):
+    assert evaluate(spark, codes.code_count(["x"] * 30), ["A01", "&", None]) == [30, None, None]

@@ -132,3 +132,9 @@ def test_pattern_choices_are_uniform(spark):
 def test_patterns_that_could_not_be_honoured_are_refused(spark, pattern):
     with pytest.raises(ValueError, match="cannot generate"):
         filled(spark, {"x": fill.matching(pattern)}, 1)
+
+
+def test_a_compiled_pattern_keeps_its_flags(spark):
+    pattern = re.compile(r"[A-C]{2} \d  # two letters and a digit", re.VERBOSE)
+    filled = fill.fill_columns(spark.range(20), ["id"], {"code": fill.matching(pattern)})
+    assert all(pattern.fullmatch(row.code) for row in filled.collect())

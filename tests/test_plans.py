@@ -21,11 +21,11 @@ from tests import clinic
 from tests.support import assert_rows, failing, profile_of, rows_of, table
 
 
-def test_deliveries_are_split_into_expected_years_and_audited(spark, dataset, new_area):
+def test_deliveries_are_split_into_years_and_the_expected_ones_audited(spark, dataset, new_area):
     source, yearly = new_area("source"), new_area("yearly")
     rows = [("9900", "a", 1), ("9900", "a", 1), ("9900", None, None), ("9900", "A", None), ("5051", "b", 2)]
     source.replace("calls", table(spark, "year string, patient string, visit bigint", rows))
-    assert ingest.store_yearly_tables(source, yearly, dataset) == ["calls_9900"] == yearly.tables()
+    assert ingest.store_yearly_tables(source, yearly, dataset) == ["calls_5051", "calls_9900"] == yearly.tables()
     report = ingest.audit_yearly_tables(yearly, dataset)
     assert rows_of(report.where("present")) == [("calls_9900", True, 4, 1, 2, 1, 2, 1)]
     assert report.where("NOT present AND n_rows IS NULL").count() == 4
@@ -42,6 +42,14 @@ def test_yearly_tables_give_the_same_profile_as_one_delivery(dataset, clinic_rec
     assert rows_of(store.read("visits_1819", "code_01"), "value_string", "weight") == [("A1", 150), ("B1", 150)]
 
 
+def test_a_year_that_nobody_expected_is_profiled_too(spark, dataset, new_area):
+    source, store = new_area("source"), ProfileStore(new_area())
+    for name in ("calls_5051", "calls_extract"):
+        source.replace(name, table(spark, "year string, patient string, visit bigint", [("5051", "a", 1)] * 5))
+    profile_dataset(source, store, dataset)
+    assert rows_of(store.read(), "table_name", "field_name") == [("calls_5051", "visit"), ("calls_5051", "year")]
+
+
 def test_a_failed_profile_leaves_the_store_as_it_was(spark, dataset, clinic_records, new_area):
     def leaky(cells, policy):
         renamed = cells.selectExpr("* EXCEPT (field_name, value_string)", "'patient' field_name", "entity value_string")
