@@ -75,6 +75,7 @@ POLICY = (
     optional("--rounding", "make counts multiples of this", type=int, default=DisclosurePolicy.rounding),
 )
 SEED = optional("--seed", "the same seed gives the same mock rows", type=int, default=DEFAULT_SEED)
+MAX_RECORDS = optional("--max-records", "the most records per entity; by default whatever the profile says", type=int)
 STORE = required("--store", "AREA/TABLE", "the profile store")
 
 

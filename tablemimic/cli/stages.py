@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tablemimic.cli.command import (
     DATASET,
     FAILED,
+    MAX_RECORDS,
     POLICY,
     SEED,
     STORE,
@@ -113,11 +114,12 @@ def release(args: Arguments) -> None:
     optional("--patients", "this many patients for every table of the profile", type=int),
     optional("--requests", "or a table of orders, with table_name and n_patients", metavar="AREA/TABLE"),
     SEED,
+    MAX_RECORDS,
     optional("--afresh", "also rewrite tables that are already complete for these inputs", action="store_true"),
 )
 def generate(args: Arguments) -> Outcome:
     """Generate mock tables from a released profile."""
-    given, target = args.given, args.tables(args.given.target)
+    given, target, resume = args.given, args.tables(args.given.target), not args.given.afresh
     if (given.patients is None) == (given.requests is None):
         raise Refused("give either --patients or --requests")
     if given.requests:
@@ -125,7 +127,7 @@ def generate(args: Arguments) -> Outcome:
     else:
         orders = args.store.read().selectExpr("table_name", f"{given.patients} AS n_patients").distinct()
     patients = generation.patients_per_table(generation.of_families(orders, args.dataset, given.families))
-    generation.generate_tables(patients, args.store, target, args.dataset, given.seed, resume=not given.afresh)
+    generation.generate_tables(patients, args.store, target, args.dataset, given.seed, resume, given.max_records)
     return Outcome(report=generation.generation_report(patients, args.store, target, args.dataset))
 
 
@@ -170,13 +172,14 @@ def check(args: Arguments) -> Outcome:
     optional("--last", "the stage to end with", choices=STAGES, default=STAGES[-1]),
     *POLICY,
     SEED,
+    MAX_RECORDS,
     *(optional(_flag(entry), meaning, metavar="TEXT") for entry, meaning in _SIGN_OFF.items()),
 )
 def run(args: Arguments) -> Outcome:
     """Run several or all stages for one family. The release stage needs the sign-off options."""
     given = args.given
     areas = (args.tables(given.source), args.area(given.secure), args.area(given.open), args.tables(given.users))
-    family_run = FamilyRun(args.dataset, given.family, *areas, args.policy, given.seed)
+    family_run = FamilyRun(args.dataset, given.family, *areas, args.policy, given.seed, given.max_records)
     request = _request(args, given.secure, given.open, family_run.released.name)
     passed = family_run.run(request, given.first, given.last)
     report = family_run.report() if (given.first, given.last) == (STAGES[0], STAGES[-1]) else None

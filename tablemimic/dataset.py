@@ -87,7 +87,7 @@ class Dataset:
         value_types = {row.field_name: row.value_type for row in self._fields}
         return TableSpec(self.family(family).record_key, self.entity_key, value_types=value_types)
 
-    def mock_spec(self, family: str) -> MockSpec:
+    def mock_spec(self, family: str, max_records: int | None = None) -> MockSpec:
         ids = {row.field_name: row.id_pattern for row in self._columns(family) if row.value_type == ID}
         return MockSpec(
             layout=self.layout(family),
@@ -95,10 +95,11 @@ class Dataset:
             record_ids={name: pattern for name, pattern in ids.items() if name != self.entity_key},
             derivations=self.family(family).derivations,
             derived=[row.field_name for row in self._columns(family) if row.value_type == DERIVED],
+            max_records=max_records,
         )
 
-    def mock_specs(self) -> dict[str, MockSpec]:
-        return {family.name: self.mock_spec(family.name) for family in self.families}
+    def mock_specs(self, max_records: int | None = None) -> dict[str, MockSpec]:
+        return {family.name: self.mock_spec(family.name, max_records) for family in self.families}
 
     def review_rules(self, policy: DisclosurePolicy = DisclosurePolicy()) -> ReviewRules:
         """The checklist for this dataset's keys, with all its other identifier columns banned as well."""

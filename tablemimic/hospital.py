@@ -8,6 +8,9 @@ from tablemimic.operators.derive import age_in_years, ages_on, code_summaries, i
 PATIENT_KEY = "pseudo_id"
 YEAR_COLUMN = "fyear"
 
+# The ready-made queries give no mock patient more records, so that none stands in for the catch-all patient.
+MAX_RECORDS = 10_000
+
 # The dates of an episode in the order in which they happen, from the decision to admit to the discharge.
 EPISODE_DATES = ("elecdate", "admidate", "epistart", "epiend", "disdate")
 

@@ -37,7 +37,7 @@ from tablemimic.schema import (
     FIELD_KEYS,
     RELATIONSHIP,
 )
-from tablemimic.specs import DEFAULT_MAX_RECORDS, MockSpec
+from tablemimic.specs import MockSpec
 
 _DICE = Dice((ENTITY_NO,), salt="_field_salt")
 
@@ -87,12 +87,13 @@ def draw_continuous_values(entities: DataFrame, profile: DataFrame, seed: int =
 
 
 def draw_records(
-    entities: DataFrame, profile: DataFrame, max_records: int = DEFAULT_MAX_RECORDS, seed: int = DEFAULT_SEED
+    entities: DataFrame, profile: DataFrame, max_records: int | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Give each entity the number of records that it draws from its table's histogram, up to ``max_records``."""
-    lookup = bins_of(alternatives(profile, [RELATIONSHIP]))
-    counted = _draw_per_field(entities, lookup, {"_records": record_count("value_numeric", max_records)}, seed)
-    return with_records(counted, "_records").drop("field_name", "value_type", "_records", _DICE.salt)
+    options, count = alternatives(profile, [RELATIONSHIP]), record_count("value_numeric", max_records)
+    counted = _draw_per_field(entities, bins_of(options), {"_records": count}, seed)
+    largest = max_records or options.where("weight > 0").selectExpr(f"max({count})").first()[0] or 0
+    return with_records(counted, "_records", largest).drop("field_name", "value_type", "_records", _DICE.salt)
 
 
 def draw_entity_categories(

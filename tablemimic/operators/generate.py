@@ -51,7 +51,9 @@ class _Draws:
 class MockTable:
     """The look-alike of one profiled table. The same profile, spec and seed always give the same rows."""
 
-    def __init__(self, profile: DataFrame, table_name: str, spec: MockSpec, seed: int = DEFAULT_SEED) -> None:
+    def __init__(
+        self, profile: DataFrame, table_name: str, spec: MockSpec, seed: int = DEFAULT_SEED, budget_share: float = 1.0
+    ) -> None:
         if reserved := {ENTITY_NO, ROW_NO} & set(spec.layout.names):
             raise SchemaMismatch(f"these column names are reserved for numbering: {', '.join(sorted(reserved))}")
         if spec.entity_key:
@@ -62,7 +64,7 @@ class MockTable:
         self._spark = profile.sparkSession
         not_drawn = {*spec.entity_ids, *spec.record_ids, *spec.derived}
         drawn = {column.name: column.dataType for column in spec.layout if column.name not in not_drawn}
-        self._sampler = Sampler(profile, table_name, drawn)
+        self._sampler = Sampler(profile, table_name, drawn, spec.max_records, budget_share)
         if not self._sampler.distributions:
             log.warning("the profile has nothing to draw for table %s, so it gets no rows", table_name)
 
@@ -83,7 +85,8 @@ class MockTable:
         record_ids = id_expressions(self.spec.record_ids, [*keys, ROW_NO], table_name, self.seed)
 
         drawn = self._sampler.draw(entities, draws.per_entity, entity_ids)
-        records = self._sampler.draw(with_records(drawn, self._record_count()), draws.per_record)
+        largest = 1 if self.spec.one_record_each else self._sampler.most_records
+        records = self._sampler.draw(with_records(drawn, self._record_count(), largest), draws.per_record)
         values = self._sampler.draw(records, draws.direct, draws.columns | record_ids)
         return finish(values, self.spec, keep=[*keys, ROW_NO], warn=bool(self._sampler.distributions))
 

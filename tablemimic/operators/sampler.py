@@ -24,9 +24,8 @@ from tablemimic.operators.distributions import OUTCOME_COLUMNS, alternatives, bi
 from tablemimic.schema import COUNTED_SLOTS, DEMOGRAPHIC_DATE, FIELD_KEYS, PROFILE_SCHEMA, RELATIONSHIP
 from tablemimic.sources.scratch import materialize
 from tablemimic.sources.small import collect_list_of
-from tablemimic.specs import DEFAULT_MAX_RECORDS
 
-# How much of one table's profile may become constants, and how much more may be broadcast.
+# How much of a profile may be constants at one time, and how much more may be broadcast.
 CONSTANT_BYTES = 64 << 20
 TOTAL_BROADCAST_BYTES = 512 << 20
 
@@ -44,20 +43,33 @@ class Pick:
 
 
 class Sampler:
-    """The distributions of one table's ``fields``, ready to be drawn from any number of times."""
-
-    def __init__(self, profile: DataFrame, table_name: str, fields: Mapping[str, DataType]) -> None:
+    """The distributions of one table's ``fields``, ready to be drawn from any number of times.
+
+    ``budget_share`` is this table's part of the budgets, where several are drawn at once.
+    """
+
+    def __init__(
+        self,
+        profile: DataFrame,
+        table_name: str,
+        fields: Mapping[str, DataType],
+        max_records: int | None = None,
+        budget_share: float = 1.0,
+    ) -> None:
         self.table_name = table_name
         self._fields = fields
         options = alternatives(profile.where(f"table_name = {literal(table_name)}"))
         self._options = options.where(f"{is_in('field_name', fields)} OR value_type = {literal(RELATIONSHIP)}")
-        mean = f"sum(weight * {record_count('value_numeric', DEFAULT_MAX_RECORDS)}) / sum(weight)"
-        sizes = group_sizes(self._options, ["field_name", "value_type"], list(OUTCOME_COLUMNS), mean=mean)
+        count = record_count(f"if(value_type = {literal(RELATIONSHIP)}, value_numeric, 0D)", max_records)
+        figures = {"mean": f"sum(weight * {count}) / sum(weight)", "most": f"max({count})"}
+        sizes = group_sizes(self._options, ["field_name", "value_type"], list(OUTCOME_COLUMNS), **figures)
         measured = collect_list_of("fields", sizes)
         self.mean_records = next((row.mean for row in measured if row.value_type == RELATIONSHIP), 1.0)
+        self.most_records = max((row.most for row in measured), default=0)
         self._sizes = {(row.field_name, row.value_type): Size(1, row.n, row.bytes) for row in measured}
-        self._constants = self._load_constants(self._smallest_fields(CONSTANT_BYTES))
-        self._joins = self._prepare_joins([each for each in self._sizes if each not in self._constants])
+        self._constants = self._load_constants(self._smallest_fields(budget_share * CONSTANT_BYTES))
+        joined = [each for each in self._sizes if each not in self._constants]
+        self._joins = self._prepare_joins(joined, budget_share * TOTAL_BROADCAST_BYTES)
 
     @property
     def distributions(self) -> list[Distribution]:
@@ -80,7 +92,7 @@ class Sampler:
                 rows = self._joins[pick.distribution].look_up(rows, pick.draw, pick.outputs)
         return rows.selectExpr("*", *aliased(columns)) if columns else rows
 
-    def _smallest_fields(self, budget: int) -> set[str]:
+    def _smallest_fields(self, budget: float) -> set[str]:
         """As many fields as fit the budget together."""
         totals: dict[str, int] = {}
         for (name, _), size in self._sizes.items():
@@ -114,7 +126,7 @@ class Sampler:
                 loaded[distribution] = constants
         return loaded
 
-    def _prepare_joins(self, distributions: Sequence[Distribution]) -> dict[Distribution, OneGroup]:
+    def _prepare_joins(self, distributions: Sequence[Distribution], budget: float) -> dict[Distribution, OneGroup]:
         if not distributions:
             return {}
         stored = materialize(self._bins({name for name, _ in distributions}), "bins")
@@ -123,5 +135,5 @@ class Sampler:
             size = self._sizes[name, kind]
             used += size.lookup_bytes
             own = stored.where(f"field_name = {literal(name)} AND value_type = {literal(kind)}")
-            joins[name, kind] = OneGroup(own, size.largest_group, size.fits_broadcast and used <= TOTAL_BROADCAST_BYTES)
+            joins[name, kind] = OneGroup(own, size.largest_group, size.fits_broadcast and used <= budget)
         return joins

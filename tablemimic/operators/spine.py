@@ -16,11 +16,14 @@ _MAX_VALUES_PER_TASK = 200_000_000
 _MIN_VALUES_PER_TASK = 750_000
 _MAX_ENTITIES_PER_TASK = 1_000_000
 
+# An entity with more records than this is cut into blocks.
+BLOCK_RECORDS = 100_000
+
 
 def entity_range(spark: SparkSession, n_entities: int, values_each: float = 1) -> DataFrame:
     """Entities 0 to ``n_entities - 1``, in enough partitions for drawing ``values_each`` values per entity."""
     n_entities = max(n_entities, 0)
-    return spark.range(0, n_entities, 1, _tasks_for(spark, n_entities, values_each)).toDF(ENTITY_NO)
+    return spark.range(0, n_entities, 1, tasks_for(spark, n_entities, values_each)).toDF(ENTITY_NO)
 
 
 def requested_sizes(requests: DataFrame) -> DataFrame:
@@ -36,19 +39,28 @@ def number_entities(sizes: DataFrame, count: str, values_each: float = 1) -> Dat
     """
     wanted = sizes.where(f"{ident(count)} > 0")
     total = wanted.selectExpr(f"sum({ident(count)})").first()[0] or 0
-    tasks = _tasks_for(sizes.sparkSession, total, values_each)
+    tasks = tasks_for(sizes.sparkSession, total, values_each)
     block = max(1, math.ceil(total / (4 * tasks)))
     blocks = wanted.selectExpr("*", f"explode(sequence(0L, {ident(count)} - 1L, {block}L)) AS _first")
     numbers = f"sequence(_first, least(_first + {block}L, {ident(count)}) - 1L)"
     return blocks.repartition(tasks).selectExpr("*", f"explode({numbers}) AS {ENTITY_NO}").drop("_first", count)
 
 
-def with_records(entities: DataFrame, count: int | Sql) -> DataFrame:
-    """Replace each entity by ``count`` records, numbered from 0 in ``row_no``."""
-    return entities.selectExpr("*", f"explode(if({count} > 0, sequence(0, {count} - 1), NULL)) AS {ROW_NO}")
+def with_records(entities: DataFrame, count: int | Sql, largest: int = 0) -> DataFrame:
+    """Replace each entity by ``count`` records, numbered from 0 in ``row_no``.
+
+    If the ``largest`` count can be huge, blocks of records are dealt out over the tasks before they are expanded.
+    """
+    if largest <= BLOCK_RECORDS:
+        return entities.selectExpr("*", f"explode(if({count} > 0, sequence(0, {count} - 1), NULL)) AS {ROW_NO}")
+    starts = f"explode(if({count} > 0, sequence(0, {count} - 1, {BLOCK_RECORDS}), NULL)) AS _first"
+    tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = f"explode(sequence(_first, _first + least({BLOCK_RECORDS}, {count} - _first) - 1)) AS {ROW_NO}"
+    return entities.selectExpr("*", starts).repartition(tasks).selectExpr("*", numbers).drop("_first")
 
 
-def _tasks_for(spark: SparkSession, n_entities: int, values_each: float) -> int:
+def tasks_for(spark: SparkSession, n_entities: int, values_each: float) -> int:
+    """How many tasks should share the drawing of ``values_each`` values for so many entities."""
     values = n_entities * values_each
     needed = max(math.ceil(values / _MAX_VALUES_PER_TASK), math.ceil(n_entities / _MAX_ENTITIES_PER_TASK))
     useful = min(spark.sparkContext.defaultParallelism, math.ceil(values / _MIN_VALUES_PER_TASK))

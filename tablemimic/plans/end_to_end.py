@@ -54,6 +54,7 @@ class FamilyRun:
     users: Tables
     policy: DisclosurePolicy = DisclosurePolicy()
     seed: int = DEFAULT_SEED
+    max_records: int | None = None
 
     @property
     def draft(self) -> ProfileStore:
@@ -96,7 +97,9 @@ class FamilyRun:
     def generate(self) -> None:
         """Draw as many patients for each yearly table as its released profile describes."""
         patients = {name: row.n_patients for name, row in self._profile_sizes(self.released).items()}
-        generate_tables(patients, self.released, self.open_area, self.dataset, self.seed, resume=True)
+        generate_tables(
+            patients, self.released, self.open_area, self.dataset, self.seed, resume=True, max_records=self.max_records
+        )
 
     def publish(self) -> None:
         publish_tables(self.open_area, self.users, Selection(self._own_tables))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,7 @@ from tablemimic.functions.sql import aggregates, ident, is_in, literal
 from tablemimic.operators.generate import MockTable
 from tablemimic.operators.reshape import union_all
 from tablemimic.operators.spine import ENTITY_NO, ROW_NO, requested_sizes
-from tablemimic.plans.parallel import for_each
+from tablemimic.plans.parallel import CONCURRENT_JOBS, for_each
 from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.sources.small import collect_list_of, small_table
 from tablemimic.sources.tables import Tables
@@ -45,26 +45,32 @@ def generate_tables(
     dataset: Dataset,
     seed: int = DEFAULT_SEED,
     resume: bool = False,
-) -> dict[str, DataFrame]:
+    max_records: int | None = None,
+    on_stored: Callable[[str, DataFrame], None] | None = None,
+) -> None:
     """Replace ``mock_<table>`` by the records of so many new patients, for each yearly table in ``patients``.
 
     A table without a profile is stored empty, with a warning. A run with ``resume`` keeps the tables that an
-    earlier such run has finished from the same profile, layout, size and seed. The result gives each table's rows
-    once more, together with the patient and record numbers that are not stored.
+    earlier such run has finished from the same profile, layout, size and seed. ``on_stored`` is given each new
+    table's name and rows, with the patient and record numbers that are not stored.
+
+    The tables in progress share one memory budget, and nothing of a table is held once it is stored.
     """
-    specs = {name: dataset.mock_spec(dataset.family_of(name).name) for name in patients}
+    specs = {name: dataset.mock_spec(dataset.family_of(name).name, max_records) for name in patients}
     profile, state = store.read(), store.fingerprint() if resume else None
 
-    def generate(name: str) -> DataFrame:
-        rows = MockTable(profile, name, specs[name], seed).generate(patients[name])
+    def generate(name: str) -> None:
         inputs = hashlib.sha256(repr((state, specs[name], patients[name], seed)).encode()).hexdigest()
         if resume and target.made_from(MOCK_PREFIX + name) == inputs:
             log.info("keeping %s, which is already complete", MOCK_PREFIX + name)
-        else:
-            target.replace(MOCK_PREFIX + name, rows.drop(ENTITY_NO, ROW_NO), made_from=inputs)
-        return rows
-
-    return for_each(target.spark, patients, generate)
+            return
+        budget_share = 1 / min(CONCURRENT_JOBS, len(patients))
+        rows = MockTable(profile, name, specs[name], seed, budget_share).generate(patients[name])
+        target.replace(MOCK_PREFIX + name, rows.drop(ENTITY_NO, ROW_NO), made_from=inputs)
+        if on_stored:
+            on_stored(name, rows)
+
+    for_each(target.spark, patients, generate)
 
 
 def patients_of(tables: Tables, names: Sequence[str], patient_key: str) -> DataFrame:

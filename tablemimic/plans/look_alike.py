@@ -23,6 +23,7 @@ def look_alike(
     n_entities: int | None = None,
     policy: DisclosurePolicy = DisclosurePolicy(),
     seed: int = DEFAULT_SEED,
+    max_records: int | None = None,
 ) -> DataFrame:
     """Mock rows with the profiled columns of ``records``, numbered by ``entity_no`` and ``row_no`` instead of keys.
 
@@ -38,18 +39,18 @@ def look_alike(
     stored = store.read(records.name)
     if not check_disclosure_controls(stored, ReviewRules(policy.as_published())).isEmpty():
         raise DisclosureRisk(f"the profile of {records.name} has weights that are too small or not rounded")
-    spec = _same_columns(records)
+    spec = _same_columns(records, max_records)
     if n_entities is None:
         histogram = stored.where((F.col("value_type") == RELATIONSHIP) & (F.col("value_string") == spec.entity_key))
         n_entities = int(histogram.agg(F.sum("weight")).first()[0] or 0)
     return MockTable(stored, records.name, spec, seed).generate(n_entities)
 
 
-def _same_columns(records: Records) -> MockSpec:
+def _same_columns(records: Records, max_records: int | None) -> MockSpec:
     """The profiled columns with their own types, except that dates are only ever profiled by day."""
     columns = [
         StructField(column.name, DateType() if records.spec.value_type(column.name) == DATE else column.dataType)
         for column in records.fields()
     ]
     entity_key = records.spec.entity_key
-    return MockSpec(StructType(columns), entity_key=entity_key, one_record_each=not entity_key)
+    return MockSpec(StructType(columns), max_records=max_records, entity_key=entity_key, one_record_each=not entity_key)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tablemimic.functions.sql import literal
+from tablemimic.hospital import MAX_RECORDS
 from tablemimic.operators.reshape import union_all
 from tablemimic.operators.spine import ENTITY_NO, ROW_NO
 from tablemimic.plans.generation import generate_tables, generation_report, of_families, patients_per_table
@@ -39,7 +40,7 @@ def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, target = Inputs(spark, data_dir), Area.scratch(spark, "mock")
     store = ProfileStore(inputs, "released_profile")
     patients = patients_per_table(of_families(inputs.read("mock_requests"), inputs.dataset))
-    generate_tables(patients, store, target, inputs.dataset)
+    generate_tables(patients, store, target, inputs.dataset, max_records=MAX_RECORDS)
     return generation_report(patients, store, target, inputs.dataset)
 
 
@@ -53,7 +54,8 @@ def _generate_family(spark: SparkSession, data_dir: str, family: str, view: Sequ
     inputs = Inputs(spark, data_dir)
     patients = patients_per_table(of_families(inputs.read("mock_requests"), inputs.dataset, [family]))
     store, target = ProfileStore(inputs, "released_profile"), Area.scratch(spark, "mock")
-    tables = generate_tables(patients, store, target, inputs.dataset)
+    tables: dict[str, DataFrame] = {}
+    generate_tables(patients, store, target, inputs.dataset, max_records=MAX_RECORDS, on_stored=tables.setdefault)
     if not tables:
         return no_mock_rows(inputs, family, "table_name string, patient_no bigint, row_no int", view)
     return union_all(
@@ -80,4 +82,5 @@ def generate_emergency(spark: SparkSession, data_dir: str) -> DataFrame:
 def mock_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A look-alike of ``orders`` with as many customers, none of its keys and no rare value."""
     orders = Records(Inputs(spark, data_dir).read("orders"), "orders", ORDERS_SPEC)
-    return look_alike(orders, ProfileStore.scratch(spark, "orders")).withColumnRenamed(ENTITY_NO, "customer_no")
+    mock = look_alike(orders, ProfileStore.scratch(spark, "orders"), max_records=MAX_RECORDS)
+    return mock.withColumnRenamed(ENTITY_NO, "customer_no")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemimic.hospital import MAX_RECORDS
 from tablemimic.operators import bins, draw_long
 from tablemimic.operators.reshape import SLOTS, union_all
 from tablemimic.operators.spine import ENTITY_NO, ROW_NO
@@ -44,7 +45,8 @@ def generate_continuous(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_patient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A realistic number of numbered records for each ordered patient."""
     inputs = Inputs(spark, data_dir)
-    records = draw_long.draw_records(inputs.requested_patients(values_each=10), inputs.read("released_profile"))
+    patients = inputs.requested_patients(values_each=10)
+    records = draw_long.draw_records(patients, inputs.read("released_profile"), MAX_RECORDS)
     return records.selectExpr(*_PATIENT, ROW_NO)
 
 

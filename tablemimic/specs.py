@@ -13,8 +13,6 @@ from tablemimic.functions.parsing import ISO_DATE
 from tablemimic.functions.sql import Sql, ident, literal
 from tablemimic.schema import CATEGORICAL, COLUMN_TYPES, UNPROFILED_TYPES
 
-DEFAULT_MAX_RECORDS = 10_000
-
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
@@ -135,9 +133,9 @@ class MockSpec:
     at once and sees the results of the mappings before it. It may rearrange drawn columns, or fill the ``derived``
     ones, which are not drawn at all. The result is converted to ``layout``.
 
-    An entity gets as many records as the profile's histogram draws for it, up to ``max_records``. If the profile
-    has a histogram for each of several foreign keys, ``entity_key`` chooses one. A table without entities sets
-    ``one_record_each`` instead.
+    An entity gets as many records as the profile's histogram draws for it, up to ``max_records`` if that is set.
+    If the profile has a histogram for each of several foreign keys, ``entity_key`` chooses one. A table without
+    entities sets ``one_record_each`` instead.
     """
 
     layout: StructType
@@ -145,6 +143,6 @@ class MockSpec:
     record_ids: Mapping[str, str] = field(default_factory=dict)
     derivations: Sequence[Mapping[str, Sql]] = ()
     derived: Collection[str] = ()
-    max_records: int = DEFAULT_MAX_RECORDS
+    max_records: int | None = None
     entity_key: str | None = None
     one_record_each: bool = False

@@ -1,5 +1,7 @@
 """Whole jobs on a tiny dataset: what they store, what they refuse, and what a second run does."""
 
+import gc
+import weakref
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
@@ -129,6 +131,25 @@ def test_resuming_redoes_only_the_tables_whose_inputs_have_changed(dataset, clin
     assert versions_after({"visits_1819": 5}) == [2, 2]
 
 
+def test_a_resumed_table_builds_no_plan_and_a_stored_one_is_let_go(dataset, clinic_profile, new_area, monkeypatch):
+    target, patients, plans = new_area(), {"visits_1819": 5}, weakref.WeakValueDictionary()
+    generation.generate_tables(patients, clinic_profile, target, dataset, resume=True, on_stored=plans.setdefault)
+    gc.collect()
+    assert target.count_rows(target.tables()) == {"mock_visits_1819": 15} and not plans
+    monkeypatch.setattr(generation, "MockTable", None)
+    generation.generate_tables(patients, clinic_profile, target, dataset, resume=True)
+
+
+@pytest.mark.parametrize(("max_records", "expected"), [(None, 260_000), (10_000, 10_000)])
+def test_records_per_patient_are_capped_only_on_request(spark, dataset, new_area, max_records, expected):
+    store, target = ProfileStore(new_area("open")), new_area()
+    histogram = {"table_name": "calls_0001", "value_type": "RELATIONSHIP", "value_numeric": 260_000, "weight": 1}
+    store.replace(profile_of(spark, [histogram]))
+    generation.generate_tables({"calls_0001": 1}, store, target, dataset, max_records=max_records)
+    sizes = target.read("mock_calls_0001").selectExpr("count(*)", "count(DISTINCT visit)").first()
+    assert sizes[0] == expected and sizes[1] > 0.999 * expected
+
+
 def test_generation_refuses_an_unknown_family_before_it_writes(dataset, clinic_profile, new_area):
     with pytest.raises(UnknownName, match="letters"):
         generation.generate_tables({"visits_1819": 1, "letters_1819": 1}, clinic_profile, new_area(), dataset)
