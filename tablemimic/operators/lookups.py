@@ -41,18 +41,18 @@ def add_parent_fields(table: KeyedTable, fields: Mapping[str, str], header: Data
 
     A column may be prefixed with tables that its route must pass, as in ``supplier.n_name``. ``header`` is a table
     of one row that describes the whole delivery; it supplies the fields that no ancestor has. No row is lost: a
-    null key or a missing parent makes everything beyond it null.
+    null key or a missing parent makes everything beyond it null. Names match regardless of case.
     """
     routed, constants = {}, {}
     for alias, wanted in fields.items():
-        *via, column = wanted.split(".")
-        routes = [route for route in _routes_to(table, column) if set(via) <= {key.parent.name for key in route}]
+        *via, column = wanted.lower().split(".")
+        routes = [r for r in _routes_to(table, column) if set(via) <= {key.parent.name.lower() for key in r}]
         shortest = [route for route in routes if len(route) == min(map(len, routes))]
         if len(shortest) > 1:
             raise UnknownName(f"several key paths reach {wanted}; prefix it with a table on the one you mean")
         if shortest:
             routed[alias] = (shortest[0], column)
-        elif header is not None and wanted in header.columns:
+        elif header is not None and _has(header, wanted):
             constants[alias] = header.select(ident(wanted)).scalar()
         else:
             raise UnknownName(f"no declared key path from {table.name} reaches {wanted}")
@@ -60,20 +60,24 @@ def add_parent_fields(table: KeyedTable, fields: Mapping[str, str], header: Data
     return joined.select(*map(ident, [*table.rows.columns, *fields]))
 
 
+def _has(rows: DataFrame, column: str) -> bool:
+    return column.lower() in map(str.lower, rows.columns)
+
+
 def _routes_to(table: KeyedTable, column: str) -> Iterator[Route]:
-    if column in table.rows.columns:
+    if _has(table.rows, column):
         yield ()
     for key in table.foreign_keys:
         yield from ((key, *onward) for onward in _routes_to(key.parent, column))
 
 
-def _follow(rows: DataFrame, wanted: Mapping[str, tuple[Route, str]]) -> DataFrame:
+def _follow(base: DataFrame, wanted: Mapping[str, tuple[Route, str]]) -> DataFrame:
     """Join from the far end inward, so that the largest table is joined once per parent rather than once per hop."""
-    rows = rows.selectExpr("*", *aliased({alias: ident(name) for alias, (route, name) in wanted.items() if not route}))
+    rows = base.selectExpr("*", *aliased({alias: ident(name) for alias, (route, name) in wanted.items() if not route}))
     for key in dict.fromkeys(route[0] for route, _ in wanted.values() if route):
         onward = {alias: (route[1:], name) for alias, (route, name) in wanted.items() if route[:1] == (key,)}
         parent = _follow(key.parent.rows.where(key.where), {f"_{alias}": rest for alias, rest in onward.items()})
         columns = {child: ident(own) for child, own in key.columns.items()}
         lookup = parent.selectExpr(*aliased(columns | {alias: ident(f"_{alias}") for alias in onward}))
-        rows = join_lookup(rows, lookup, list(key.columns))
+        rows = join_lookup(rows, lookup, list(key.columns), same_keys=base)
     return rows

@@ -7,6 +7,7 @@ hold most of a profile. Each operator measures its input and pays for splitting
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from py4j.java_gateway import JavaObject
@@ -23,6 +24,7 @@ BROADCAST_BYTES = 64 << 20
 
 # Rows with distinct keys do not compress by more than this.
 _MAX_COMPRESSION = 128
+_MULTIPLIES_ROWS = re.compile(r"\b(Generate|Join|Expand|MapIn\w+)\b")
 _BYTES_PER_ROW = 48
 _SAMPLED_ROWS_PER_TASK = 100
 _MAX_HOT_KEYS = 1_000
@@ -31,7 +33,12 @@ _SLICES_PER_SHUFFLE_PARTITION = 4
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", lookup_bytes: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    lookup_bytes: int | None = None,
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``lookup`` with few rows per key.
 
@@ -40,17 +47,20 @@ def join_lookup(
     """
     if _fits_broadcast(lookup) if lookup_bytes is None else lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return join_salted(rows, lookup, keys, how)
+    return join_salted(rows, lookup, keys, how, same_keys)
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", same_keys: DataFrame | None = None
+) -> DataFrame:
     """Join by shuffle, with the rows of each hot key spread over as many tasks as they need.
 
-    Finding those keys takes one more pass over the key columns of ``rows``.
+    Finding those keys takes one more pass over the key columns of ``rows``, or of ``same_keys``: a table that has
+    them too and is cheaper to read, such as ``rows`` before earlier joins.
     """
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({ident(key)} AS {types[key]})' for key in keys)})"
-    hot = _splits_per_hot_key(rows, key_hash)
+    hot = _splits_per_hot_key(rows if same_keys is None else same_keys, key_hash)
     if not hot:
         return rows.join(lookup.hint("merge"), list(keys), how)
 
@@ -70,11 +80,11 @@ def input_bytes(df: DataFrame) -> int:
 
 def _fits_broadcast(lookup: DataFrame) -> bool:
     """Measure a lookup, unless the size of its inputs already settles the question either way."""
-    stored = input_bytes(lookup)
-    if stored * _MAX_COMPRESSION <= BROADCAST_BYTES:
+    stored, plan = input_bytes(lookup), lookup._jdf.queryExecution().optimizedPlan()
+    if stored * _MAX_COMPRESSION <= BROADCAST_BYTES and not _MULTIPLIES_ROWS.search(plan.treeString()):
         return True
     # Spark's estimate allows for unread columns, but is the product of the sides for a join.
-    if min(stored, _size_of(lookup._jdf.queryExecution().optimizedPlan())) > BROADCAST_BYTES:
+    if min(stored, _size_of(plan)) > BROADCAST_BYTES:
         return False
     cells = (f"16 + coalesce(octet_length(string({ident(name)})), 0)" for name in lookup.columns)
     measured = lookup.selectExpr(f"sum({_BYTES_PER_ROW} + {' + '.join(cells)})").first()[0]

@@ -47,8 +47,8 @@ def summarise_entity_mixes(cells: DataFrame, policy: DisclosurePolicy) -> DataFr
 
     Rows are counted per value first, so an entity with millions of records contributes only its distinct codes.
     """
-    counts = _rows_per_entity_value(cells)
-    if cells.selectExpr("approx_count_distinct(value_string)").first()[0] > LONG_MIX:
+    counts = materialize(_rows_per_entity_value(cells), "entity_values")
+    if counts.selectExpr("approx_count_distinct(value_string)").first()[0] > LONG_MIX:
         counts = _without_long_rare_mixes(counts, policy)
     mixes = counts.groupBy(*FIELD_KEYS, "entity")
     mixes = mixes.agg(*aggregates(mix="sort_array(collect_list(struct(value_string, n)))", total="sum(n)"))

@@ -101,7 +101,7 @@ def visits(spark):
 
 
 def test_parent_fields_follow_composite_keys_filters_and_a_header(spark, visits, any_size):
-    fields = {"treated_in": "wards.town", "lives_in": "people.town", "period": "period"}
+    fields = {"treated_in": "wards.town", "lives_in": "People.TOWN", "period": "Period"}
     result = add_parent_fields(visits, fields, header=table(spark, "period string", ["May"]))
     assert result.columns == [*visits.rows.columns, *fields]
     expected = [(1, "North", "South")] * 9 + [(2, None, None), (3, None, None), (4, "North", None)]

@@ -6,7 +6,7 @@ from itertools import groupby
 
 from tablemimic.operators import skew
 from tablemimic.operators.skew import join_lookup, number_rows, running_totals
-from tests.support import assert_rows, plan_of, table
+from tests.support import assert_rows, failing, plan_of, table
 
 
 def test_lookup_join_equals_a_plain_join(spark, any_size):
@@ -57,3 +57,13 @@ def test_rows_are_numbered_without_any_group(spark, any_size):
     numbered = number_rows(spark.range(50).selectExpr("49 - id AS v").repartition(4), [], ["v"], "n")
     assert_rows(numbered, [(v, v + 1) for v in range(50)])
     assert number_rows(spark.range(0), [], ["id"], "n").count() == 0
+
+
+def test_a_tiny_lookup_that_explodes_its_rows_is_measured(spark):
+    exploded = spark.range(2).selectExpr("explode(sequence(1L, 100000L)) AS id", "repeat('x', 500) AS text")
+    assert "Broadcast" not in plan_of(join_lookup(spark.range(10), exploded, ["id"]))
+
+
+def test_hot_keys_can_be_found_without_computing_the_rows(spark):
+    keys = spark.range(100)
+    join_lookup(failing(keys), keys, ["id"], lookup_bytes=skew.BROADCAST_BYTES + 1, same_keys=keys)
