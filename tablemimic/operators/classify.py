@@ -17,7 +17,7 @@ from tablemimic.functions.parsing import (
     to_date,
     to_number,
 )
-from tablemimic.functions.sql import Sql, aggregates, aliased, ident, literal
+from tablemimic.functions.sql import Sql, aggregates, ident, is_in, literal
 from tablemimic.operators.reshape import stack, union_all
 from tablemimic.schema import CATEGORICAL, CONTINUOUS, DATE
 from tablemimic.sources.small import collect_list_of, small_table
@@ -25,17 +25,23 @@ from tablemimic.sources.small import collect_list_of, small_table
 # A numeric column with more distinct values than this is a measurement rather than a code.
 MAX_CODES = 100
 
-_LONGER_THAN_ANY_DATE = 40
 _ESTIMATE_ERROR = 0.03
+_BUCKETS_PER_CODE = 40
+_IS_DATE: Sql = "stored_as_date OR n_dates > 0 AS is_date"
+_IS_TEXT: Sql = "n_text > 0 AS is_text"
 
-_FIGURES = {
-    "n_rows": "sum(count)",
-    "n_values": "sum(if(known, count, 0))",
-    "n_dates": "sum(if(date, count, 0))",
-    "n_text": "sum(if(text, count, 0))",
-    "n_distinct": "count_if(known)",
-    "has_fraction": "bool_or(fraction)",
-}
+
+def inspect_dates(df: DataFrame, date_formats: Sequence[str] = COMMON_DATE_FORMATS) -> DataFrame:
+    """``n_dates`` and ``is_date`` for each column, as ``inspect_columns`` gives them. Numbers are not even read."""
+    readable = [column for column in df.schema if not isinstance(column.dataType, NumericType)]
+    figures = _tally(df, readable, date_formats, "n_dates")
+    return _for_each_column(df.schema, figures).selectExpr("field_name", "n_dates", _IS_DATE)
+
+
+def inspect_text(df: DataFrame) -> DataFrame:
+    """``n_values``, ``n_text`` and ``is_text`` for each column, as ``inspect_columns`` gives them."""
+    figures = _tally(df, df.schema, (), "n_values", "n_text")
+    return _for_each_column(df.schema, figures).selectExpr("field_name", "n_values", "n_text", _IS_TEXT)
 
 
 def inspect_columns(
@@ -49,36 +55,59 @@ def inspect_columns(
 
     The first of these that holds makes the column a date, categorical or continuous; otherwise it is categorical.
 
-    Values are counted first, so that each distinct one is tested once and ``n_distinct`` is exact. Spark computes
-    only the figures that the caller selects.
+    Values are tallied in a fixed number of hash buckets, so the shuffle does not grow with them. The buckets prove
+    ``many_values`` either way, except where a few values share one; only such columns are read again and counted.
     """
-    groups = _by_common_type(df.schema)
-
-    def distinct_values(kind: str) -> DataFrame:
-        counts = stack(df, {}, groups[kind], _count_texts if kind == "string" else _count)
-        tests = {"known": "value IS NOT NULL", **_tests(kind, date_formats)}
-        return counts.selectExpr("field_name", "count", *aliased(tests))
-
-    figures = union_all(map(distinct_values, groups)).groupBy("field_name").agg(*aggregates(**_FIGURES))
-    return _for_each_column(df.schema, figures).selectExpr(
-        "* EXCEPT (stored_as_date)",
-        "stored_as_date OR n_dates > 0 AS is_date",
-        "n_text > 0 AS is_text",
-        f"n_distinct > {max_codes} AS many_values",
+
+    def tally(kind: str, fields: dict[str, Sql]) -> DataFrame:
+        tests = _tests(kind, date_formats)
+        bucket = F.expr(f"pmod(xxhash64(value), {_BUCKETS_PER_CODE * (max_codes + 1)})")
+        hashed = "nvl2(value, xxhash64(value), NULL)"
+        per_bucket = aggregates(**_counts_of(tests), shared=f"min({hashed}) < max({hashed})")
+        at_least = "count_if(n_values > 0) + count_if(shared)"
+        totals = aggregates(**{n: f"sum({n})" for n in tests}, at_least=at_least, shared="bool_or(shared)")
+        return stack(
+            df, {}, fields, lambda c: c.groupBy("field_no", bucket).agg(*per_bucket).groupBy("field_no").agg(*totals)
+        )
+
+    tallies = union_all(tally(kind, fields) for kind, fields in _by_common_type(df.schema).items())
+    found = collect_list_of("columns", tallies)
+    many = [row.field_name for row in found if row.at_least > max_codes]
+    unsure = [df.schema[row.field_name] for row in found if row.shared and row.at_least <= max_codes]
+    many += [name for name, n_distinct in _count_distinct(df, unsure) if n_distinct > max_codes]
+    return _for_each_column(df.schema, small_table(df.sparkSession, found, tallies.schema)).selectExpr(
+        "* EXCEPT (stored_as_date, n_fractions, at_least, shared)",
+        "n_fractions > 0 AS has_fraction",
+        _IS_DATE,
+        _IS_TEXT,
+        f"{is_in('field_name', many)} AS many_values",
         "has_fraction OR many_values AS is_continuous",
         f"CASE WHEN is_date THEN {literal(DATE)} WHEN is_continuous AND NOT is_text THEN {literal(CONTINUOUS)}"
         f" ELSE {literal(CATEGORICAL)} END AS value_type",
     )
 
 
-def _count(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("field_no", "value").count()
+def _tally(df: DataFrame, columns: Iterable[StructField], date_formats: Sequence[str], *figures: str) -> DataFrame:
+    """Some of the ``_tests`` counted per column. Each task sends one row per column."""
+
+    def tally(kind: str, fields: dict[str, Sql]) -> DataFrame:
+        counts = aggregates(**_counts_of(_tests(kind, date_formats)))
+        return stack(df, {}, fields, lambda cells: cells.groupBy("field_no").agg(*counts)).select("field_name", *figures)
+
+    nothing = small_table(df.sparkSession, [], ", ".join(["field_name string", *(f"{n} bigint" for n in figures)]))
+    return union_all([nothing, *(tally(kind, fields) for kind, fields in _by_common_type(columns).items())])
+
+
+def _counts_of(tests: dict[str, Sql]) -> dict[str, Sql]:
+    return {name: f"count_if({test})" for name, test in tests.items()}
+
 
+def _count_distinct(df: DataFrame, columns: Sequence[StructField]) -> list[tuple[str, int]]:
+    def count(cells: DataFrame) -> DataFrame:
+        return cells.distinct().groupBy("field_no").agg(*aggregates(n="count(value)"))
 
-def _count_texts(cells: DataFrame) -> DataFrame:
-    """Free text is shuffled as its digest, which is just as distinct and just as little a number or a date."""
-    is_free_text = f"octet_length(value) > {_LONGER_THAN_ANY_DATE} AND NOT {is_number('value')}"
-    return _count(cells.selectExpr("field_no", f"if({is_free_text}, concat('#', md5(value)), value) AS value"))
+    counts = [stack(df, {}, fields, count) for fields in _by_common_type(columns).values()]
+    return collect_list_of("columns", union_all(counts).select("field_name", "n")) if counts else []
 
 
 def inspect_numbers(df: DataFrame, max_codes: int = MAX_CODES) -> DataFrame:
@@ -132,13 +161,17 @@ def _read_as(column: StructField) -> str:
 
 
 def _tests(kind: str, date_formats: Sequence[str]) -> dict[str, Sql]:
-    """Whether a ``value`` of this type is a date, is text, or has a fraction."""
+    """For each figure, whether a ``value`` of this type counts toward it."""
+    tests = {"n_rows": "true", "n_values": "value IS NOT NULL"}
+    tests |= dict.fromkeys(["n_dates", "n_text", "n_fractions"], "false")
     if kind == "string":
-        return {
-            "date": f"{to_date('value', date_formats)} IS NOT NULL",
-            "text": f"NOT {is_number('value')}",
-            "fraction": has_fraction(to_number("value")),
+        # Looking for a point or a negative exponent is far cheaper than reading the number.
+        may_have_fraction = "(contains(value, '.') OR contains(value, '-'))"
+        return tests | {
+            "n_dates": f"{to_date('value', date_formats)} IS NOT NULL",
+            "n_text": f"NOT {is_number('value')}",
+            "n_fractions": f"{may_have_fraction} AND {has_fraction(to_number('value'))}",
         }
     if kind.startswith(("date", "timestamp")):
-        return {"date": "value IS NOT NULL", "text": "false", "fraction": "false"}
-    return {"date": "false", "text": "false", "fraction": has_fraction("value")}
+        return tests | {"n_dates": "value IS NOT NULL"}
+    return tests | {"n_fractions": has_fraction("value")}

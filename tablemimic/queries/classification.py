@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemimic.functions.parsing import COMMON_DATE_FORMATS
-from tablemimic.operators.classify import inspect_columns, inspect_numbers, inspect_sample, value_types_of
+from tablemimic.operators.classify import (
+    inspect_columns,
+    inspect_dates,
+    inspect_numbers,
+    inspect_sample,
+    inspect_text,
+    value_types_of,
+)
 from tablemimic.operators.percentiles import one_row_per_percentile
 from tablemimic.operators.profile import profile_fields
 from tablemimic.operators.reshape import union_all
@@ -17,23 +26,22 @@ from tablemimic.specs import Records, TableSpec
 EXTRACT_IDENTIFIERS = ("pseudo_id", "attendkey", "token_person_id")
 
 
-def _inspected_appointments(spark: SparkSession, data_dir: str, *figures: str) -> DataFrame:
+def _inspected_appointments(spark: SparkSession, data_dir: str, inspect: Callable[[DataFrame], DataFrame]) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return union_all(
-        inspect_columns(inputs.read(name)).select(F.lit(name).alias("source_table"), "field_name", *figures)
+        inspect(inputs.read(name)).select(F.lit(name).alias("source_table"), "*")
         for name in ("outpatient_extract", "outpatient")
     )
 
 
 def detect_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the typed and the untyped appointments that hold dates."""
-    return _inspected_appointments(spark, data_dir, "n_dates", "is_date")
+    return _inspected_appointments(spark, data_dir, inspect_dates)
 
 
 def detect_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the untyped appointments that hold anything other than numbers."""
-    extract = Inputs(spark, data_dir).read("outpatient_extract")
-    return inspect_columns(extract).select("field_name", "n_values", "n_text", "is_text")
+    return inspect_text(Inputs(spark, data_dir).read("outpatient_extract"))
 
 
 def detect_continuous_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +55,7 @@ def detect_continuous_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile type for every column of the typed and the untyped appointments, from all rows."""
-    return _inspected_appointments(spark, data_dir, "value_type")
+    return _inspected_appointments(spark, data_dir, inspect_columns).select("source_table", "field_name", "value_type")
 
 
 def classify_columns_sampled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 from pathlib import Path
 
@@ -112,3 +113,15 @@ def plan_of(df: DataFrame) -> str:
 def failing(df: DataFrame, condition: str = "true") -> DataFrame:
     """The same rows, from a job that fails when it reaches one that meets the condition."""
     return df.where(f"assert_true(NOT ({condition}), 'stopped') IS NULL")
+
+
+def shuffled_records(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many records the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)

@@ -1,7 +1,10 @@
 """Inferring value types."""
 
+import pytest
+
+from tablemimic.operators import classify
 from tablemimic.operators.classify import inspect_columns, inspect_numbers, inspect_sample, value_types_of
-from tests.support import assert_plausible, rows_of
+from tests.support import assert_plausible, rows_of, shuffled_records
 
 DAY = "date_add(DATE'2020-01-01', int(id))"
 COLUMNS = {
@@ -70,3 +73,12 @@ def test_all_columns_are_judged_on_the_same_repeatable_sample(spark):
     [(size,)] = rows_of(first.select("n_rows").distinct())
     assert_plausible(size, 500)
     assert rows_of(first) == rows_of(inspect_sample(rows, 0.01))
+
+
+@pytest.mark.parametrize("inspect", [classify.inspect_text, classify.inspect_dates, inspect_columns])
+def test_the_shuffle_does_not_grow_with_the_number_of_distinct_keys(spark, inspect):
+    def shuffled(n_keys):
+        keys = spark.range(0, n_keys, 1, 2).selectExpr("id", "concat('K', id) AS key")
+        return shuffled_records(spark, lambda: inspect(keys).collect())
+
+    assert 0 < shuffled(150_000) == shuffled(450_000)
