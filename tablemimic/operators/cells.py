@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField
 
 from tablemimic.errors import UnknownName
-from tablemimic.functions.parsing import TEMPORAL_TYPES, convert, to_date
-from tablemimic.functions.sql import Sql, aggregates, aliased, ident, literal, unchanged
+from tablemimic.functions.parsing import ISO_DATE, TEMPORAL_TYPES, convert, to_date, to_number
+from tablemimic.functions.sql import Sql, aggregates, aliased, ident, is_in, literal, unchanged
 from tablemimic.operators.reshape import SLOTS, in_slot, stack, union_all
-from tablemimic.schema import CONTINUOUS, COUNTED_SLOTS, DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE, FIELD_KEYS
+from tablemimic.schema import COLUMN_TYPES, CONTINUOUS, COUNTED_SLOTS, ENTITY_TYPES, FIELD_KEYS
 from tablemimic.sources.small import small_table
 from tablemimic.specs import Records
 
@@ -26,13 +26,32 @@ def cells_of(records: Records, value_type: str) -> DataFrame:
 
     The row holds the table, field and value type, the record's ``entity``, and the value in that type's slot.
     """
-    if value_type in (DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE) and not records.spec.entity_key:
+    if value_type in ENTITY_TYPES and not records.spec.entity_key:
         raise UnknownName(f"a table with {value_type} columns must name its entity key")
     entity = ident(records.spec.entity_key) if records.spec.entity_key else "string(NULL)"
     keep = {"table_name": records.table_name, "entity": entity}
     return _labelled(stack(records.rows, keep, _slot_values(records, value_type)), value_type, "entity")
 
 
+def in_declared_slots(long: DataFrame, entity_key: str | None, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
+    """A long table as ``cells_of`` would give it: each value moved to the slot of its ``value_type``.
+
+    A long table does not say whether a number was an integer, so a whole number becomes text without a fraction.
+    """
+    whole = "if(value_numeric % 1 = 0, string(try_cast(value_numeric AS bigint)), NULL)"
+    converted = {
+        "value_string": f"coalesce(value_string, {whole}, string(value_numeric), string(value_date))",
+        "value_numeric": f"coalesce(value_numeric, {to_number('value_string')})",
+        "value_date": f"coalesce(value_date, {to_date(f'coalesce(value_string, {whole})', date_formats)})",
+    }
+    slots = {
+        slot: f"if({is_in('value_type', (kind for kind in COLUMN_TYPES if _slot_of(kind) == slot))}, {value}, NULL)"
+        for slot, value in converted.items()
+    }
+    entity = ident(entity_key) if entity_key else "string(NULL)"
+    return long.selectExpr(*FIELD_KEYS, *aliased(slots | {"entity": entity}))
+
+
 def continuous_cells(records: Records) -> DataFrame:
     """The continuous cells. A single table gets one more null per field, so that it is profiled even if empty."""
     cells = cells_of(records, CONTINUOUS).select(*FIELD_KEYS, "value_numeric")

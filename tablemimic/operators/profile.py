@@ -6,12 +6,14 @@ main reason why nobody can be recognised in the tables that are drawn from it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tablemimic.errors import UnknownName
+from tablemimic.functions.parsing import ISO_DATE
 from tablemimic.functions.sql import is_in
-from tablemimic.operators.cells import cells_of, continuous_cells, count_values
+from tablemimic.operators.cells import cells_of, continuous_cells, count_values, in_declared_slots
 from tablemimic.operators.conform import as_profile
 from tablemimic.operators.disclosure import apply_policy
 from tablemimic.operators.relationships import as_relationship, histogram_of, records_per_parent
@@ -23,7 +25,7 @@ from tablemimic.operators.summaries import (
     summarise_exact_percentiles,
     summarise_percentiles,
 )
-from tablemimic.schema import PROFILE_SCHEMA
+from tablemimic.schema import ENTITY_TYPES, PROFILE_SCHEMA
 from tablemimic.sources.small import small_table
 from tablemimic.specs import DisclosurePolicy, Records
 
@@ -62,11 +64,21 @@ def profile_fields(
 
 
 def profile_cells(
-    cells: DataFrame,
+    long: DataFrame,
     policy: DisclosurePolicy = DisclosurePolicy(),
     summaries: Mapping[str, Summary] = STANDARD_SUMMARIES,
+    entity_key: str | None = None,
+    date_formats: Sequence[str] = (ISO_DATE,),
 ) -> DataFrame:
-    """As ``profile_fields``, for data that is already long and has the columns that ``cells_of`` gives."""
+    """As ``profile_fields``, for data that is one row per cell, with a ``value_type`` and its value in any slot.
+
+    ``entity_key`` is the column that says whose cell it is, by default ``entity``. Only demographic fields need one.
+    """
+    entity_key = entity_key or ("entity" if "entity" in long.columns else None)
+    per_entity = is_in("value_type", set(ENTITY_TYPES) & set(summaries))
+    if not entity_key and not long.where(per_entity).isEmpty():
+        raise UnknownName("a long table with demographic fields must keep its entity key")
+    cells = in_declared_slots(long, entity_key, date_formats)
     types_of: dict[Summary, list[str]] = {}
     for value_type, summary in summaries.items():
         types_of.setdefault(summary, []).append(value_type)

@@ -22,6 +22,8 @@ SLOTS = {"value_string": "string", "value_numeric": "double", "value_date": "dat
 
 MAX_PIVOT_COLUMNS = 10_000
 
+_LOCAL_TIME = "timestamp_ntz"
+
 # Spark gives up vectorised, compiled scans beyond 100 columns, so wide tables are read in groups of columns.
 # Parquet is columnar: each column is still read once, and the groups run side by side.
 _COLUMNS_PER_SCAN = 32
@@ -103,28 +105,30 @@ def _common_type(types: Sequence[DataType]) -> str:
     return "string"
 
 
-def to_long(records: Records, keep: Sequence[str] = ()) -> DataFrame:
+def to_long(records: Records, keep: Sequence[str] = (), timestamps: bool = False) -> DataFrame:
     """Every cell of every column outside ``keep``, in the slot for its stored type and with its declared type.
 
-    Numbers become doubles, timestamps their day, and other types text.
+    Numbers become doubles, timestamps their day, and other types text. With ``timestamps``, a further column,
+    ``value_timestamp``, keeps their local time in full.
     """
     require_columns(records.rows, keep)
-    groups: dict[str, dict[str, Sql]] = {}
+    groups: dict[tuple[str, str, str], dict[str, Sql]] = {}
     for column in records.rows.schema:
         if column.name not in keep:
             slot = _slot_for(column)
-            groups.setdefault(slot, {})[column.name] = f"CAST({ident(column.name)} AS {SLOTS[slot]})"
+            kind = _LOCAL_TIME if timestamps and column.dataType.typeName().startswith("timestamp") else SLOTS[slot]
+            group = groups.setdefault((slot, kind, records.spec.value_type(column.name)), {})
+            group[column.name] = f"CAST({ident(column.name)} AS {kind})"
 
-    def cells(slot: str, value_type: str, fields: Mapping[str, Sql]) -> DataFrame:
+    def cells(slot: str, kind: str, value_type: str, fields: Mapping[str, Sql]) -> DataFrame:
         stacked = stack(records.rows, {"table_name": records.table_name, **unchanged(keep)}, fields)
-        labels = {**unchanged(["table_name", *keep, "field_name"]), "value_type": literal(value_type)}
-        return stacked.selectExpr(*aliased(labels | in_slot(slot, "value")))
-
-    return union_all(
-        cells(slot, value_type, {n: v for n, v in fields.items() if records.spec.value_type(n) == value_type})
-        for slot, fields in groups.items()
-        for value_type in dict.fromkeys(map(records.spec.value_type, fields))
-    )
+        columns = {**unchanged(["table_name", *keep, "field_name"]), "value_type": literal(value_type)}
+        columns |= in_slot(slot, f"CAST(value AS {SLOTS[slot]})")
+        if timestamps:
+            columns["value_timestamp"] = "value" if kind == _LOCAL_TIME else f"CAST(NULL AS {_LOCAL_TIME})"
+        return stacked.selectExpr(*aliased(columns))
+
+    return union_all(cells(*key, fields) for key, fields in groups.items())
 
 
 def _slot_for(column: StructField) -> str:

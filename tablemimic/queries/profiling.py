@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemimic.functions.sql import aggregates
+from tablemimic.hospital import PATIENT_KEY, YEAR_COLUMN
 from tablemimic.operators import coarsen
 from tablemimic.operators.cells import cells_of, continuous_cells, count_values
 from tablemimic.operators.disclosure import apply_policy, compare_policies
@@ -12,7 +13,7 @@ from tablemimic.operators.percentiles import exact_percentiles, one_row_per_perc
 from tablemimic.operators.profile import profile_cells, profile_fields, profile_records
 from tablemimic.operators.relationships import as_relationship, histogram_of, records_per_parent
 from tablemimic.operators.reshape import attach_value_types, to_long, union_all
-from tablemimic.operators.summaries import STANDARD_SUMMARIES, summarise_counts, summarise_entity_modes
+from tablemimic.operators.summaries import REPEATABLE_SUMMARIES, STANDARD_SUMMARIES, summarise_entity_modes
 from tablemimic.plans import ingest, profiling
 from tablemimic.queries.inputs import Inputs
 from tablemimic.schema import (
@@ -137,11 +138,11 @@ def profile_custom_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_long_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the discrete and date fields of ``admitted`` from a long table, typed by a join to the field specs."""
+    """Profile all fields of ``admitted`` from a long table, typed by a join to the field specs."""
     inputs = Inputs(spark, data_dir)
-    untyped = Records(inputs.read("admitted"), "admitted", split_by="fyear")
-    cells = attach_value_types(to_long(untyped).drop("value_type"), inputs.read("field_specs"))
-    return profile_cells(cells, summaries=dict.fromkeys([DISCRETE, DATE], summarise_counts))
+    long = to_long(Records(inputs.read("admitted"), "admitted", split_by=YEAR_COLUMN), keep=[PATIENT_KEY])
+    typed = attach_value_types(long.drop("value_type"), inputs.read("field_specs"))
+    return profile_cells(typed, summaries=REPEATABLE_SUMMARIES, entity_key=PATIENT_KEY)
 
 
 def compare_disclosure_policies(spark: SparkSession, data_dir: str) -> DataFrame:

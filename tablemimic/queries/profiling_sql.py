@@ -27,10 +27,6 @@ CATEGORY_WEIGHTS = f"SELECT * EXCLUDE (value_type) FROM ({value_weights('CATEGOR
 DISCRETE_WEIGHTS = f"SELECT * EXCLUDE (value_type) FROM ({value_weights('DISCRETE')})"
 DATE_WEIGHTS = f"SELECT * EXCLUDE (value_type) FROM ({value_weights('DATE')})"
 
-ADMITTED_NUMBER_AND_DATE_PROFILE = union_of(
-    [NO_PROFILE_ROWS, value_weights("DISCRETE", ["admitted"]), value_weights("DATE", ["admitted"])]
-)
-
 SORTED_CONTINUOUS_VALUES = f"""
     SELECT table_name, field_name, list(value::DOUBLE ORDER BY value::DOUBLE) FILTER (value IS NOT NULL) AS sorted
     FROM {typed_cells("CONTINUOUS")} GROUP BY ALL"""
@@ -81,6 +77,14 @@ COUNTED_DATASET_PROFILE = union_of(
     ]
 )
 
+ADMITTED_FIELD_PROFILE = union_of(
+    [
+        f"FROM ({COUNTED_DATASET_PROFILE}) WHERE table_name LIKE 'admitted%' AND value_type <> 'RELATIONSHIP'",
+        f"""SELECT table_name, field_name, value_type, {percentiles("value::DOUBLE")} AS value_numeric_array
+            FROM {typed_cells("CONTINUOUS", ["admitted"])} GROUP BY 1, 2, 3""",
+    ]
+)
+
 COUNTED_ORDERS_PROFILE = union_of(
     [
         NO_PROFILE_ROWS,

@@ -31,6 +31,9 @@ COLUMN_TYPES = (CATEGORICAL, DISCRETE, DATE, CONTINUOUS, DEMOGRAPHIC_CATEGORICAL
 # Identifiers are invented and derived columns are recomputed, so their values never enter a profile.
 UNPROFILED_TYPES = (ID, DERIVED)
 
+# The value types that describe an entity rather than one of its records.
+ENTITY_TYPES = (DEMOGRAPHIC_CATEGORICAL, DEMOGRAPHIC_DATE)
+
 # The value types that are profiled by counting, and the column that holds the value of each.
 COUNTED_SLOTS = {CATEGORICAL: "value_string", DISCRETE: "value_numeric", DATE: "value_date"}
 

@@ -10,13 +10,13 @@ import pytest
 
 from tablemimic import PROFILE_SCHEMA, DisclosurePolicy, Records, TableSpec
 from tablemimic.errors import SchemaMismatch, UnknownName
-from tablemimic.operators.cells import cells_of, count_values
+from tablemimic.operators.cells import count_values
 from tablemimic.operators.coarsen import coarsen_rare_codes
 from tablemimic.operators.disclosure import compare_policies, exposed_percentiles
 from tablemimic.operators.percentiles import approximate_percentiles, exact_percentiles
 from tablemimic.operators.profile import profile_cells, profile_fields, profile_records
 from tablemimic.operators.relationships import histogram_of, records_per_parent
-from tablemimic.operators.reshape import union_all
+from tablemimic.operators.reshape import attach_value_types, to_long
 from tablemimic.operators.summaries import REPEATABLE_SUMMARIES
 from tests.support import assert_rows, rows_of, table
 
@@ -168,12 +168,25 @@ def test_percentiles_that_few_records_hold_are_exposed(spark):
 
 
 def test_long_and_wide_input_give_the_same_profile(spark):
-    types = {"c": "CATEGORICAL", "n": "DISCRETE", "x": "CONTINUOUS", "m": "DEMOGRAPHIC_CATEGORICAL"}
-    wide = spark.range(300).selectExpr("id % 40 AS e", "id % 3 AS c", "id % 7 AS n", "id * 1.5D AS x", "id % 2 AS m")
-    records = Records(wide, "t", TableSpec(entity_key="e", value_types=types))
-    cells = union_all(cells_of(records, value_type) for value_type in types.values())
-    summaries = REPEATABLE_SUMMARIES
-    assert_rows(profile_cells(cells, RAW, summaries), profile_fields(records, RAW, summaries))
+    fields = {
+        "integer_category": ("id % 3 * 201804", "CATEGORICAL"),
+        "fraction_category": ("id % 2 + 0.5D", ""),
+        "date_category": ("DATE'2020-01-02'", "CATEGORICAL"),
+        "text_date": ("concat('2020-02-', 28 + id % 3)", "DATE"),
+        "text_number": ("if(id < 9, 'none', string(id % 7))", "DISCRETE"),
+        "text_measure": ("string(id * 1.5D)", "CONTINUOUS"),
+        "mix": ("id % 3", "DEMOGRAPHIC_CATEGORICAL"),
+        "birth": ("string(id % 5)", "DEMOGRAPHIC_DATE"),
+        "key": ("id", "ID"),
+    }
+    types = {name: kind for name, (_, kind) in fields.items()}
+    wide = spark.range(300).selectExpr("id % 40 AS e", *(f"{value} AS {name}" for name, (value, _) in fields.items()))
+    declared = table(spark, "field_name string, value_type string", types.items())
+    long = attach_value_types(to_long(Records(wide, "t"), keep=["e"]).drop("value_type"), declared)
+    records, summaries = Records(wide, "t", TableSpec(entity_key="e", value_types=types)), REPEATABLE_SUMMARIES
+    assert_rows(profile_cells(long, RAW, summaries, entity_key="e"), profile_fields(records, RAW, summaries))
+    with pytest.raises(UnknownName, match="entity key"):
+        profile_cells(long)
 
 
 def test_policies_are_compared_even_where_nothing_is_kept(spark):

@@ -34,7 +34,7 @@ EXPECTED = {
     profiling.profile_patient_birth_months: profiling_sql.PATIENT_BIRTH_MONTHS,
     profiling.profile_relationships: profiling_sql.RECORDS_PER_PATIENT,
     profiling.profile_custom_summary: profiling_sql.PATIENTS_PER_MONTH,
-    profiling.profile_long_cells: profiling_sql.ADMITTED_NUMBER_AND_DATE_PROFILE,
+    profiling.profile_long_cells: profiling_sql.ADMITTED_FIELD_PROFILE,
     profiling.compare_disclosure_policies: profiling_sql.POLICY_COSTS,
     profiling.coarsen_rare_codes: profiling_sql.COARSENED_CODES,
     classification.detect_date_columns: classification_sql.DATE_COLUMNS,

@@ -1,6 +1,6 @@
 """Melting, pivoting, conforming and looking up parents."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql.types import StructType
@@ -114,3 +114,9 @@ def test_parent_fields_follow_composite_keys_filters_and_a_header(spark, visits,
 def test_unreachable_and_ambiguous_fields_are_refused(visits, field, reason):
     with pytest.raises(UnknownName, match=reason):
         add_parent_fields(visits, {"x": field})
+
+
+def test_a_long_table_keeps_the_time_of_day_on_request(spark):
+    moment = datetime(2020, 1, 2, 3, 4, 5)
+    long = to_long(Records(table(spark, "at timestamp_ntz, day date", [(moment, DAY)]), "t"), timestamps=True)
+    assert rows_of(long, "field_name", "value_date", "value_timestamp") == [("at", DAY, moment), ("day", DAY, None)]
