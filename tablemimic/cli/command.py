@@ -14,8 +14,10 @@ from tablemimic.dataset import Dataset
 from tablemimic.errors import Refused, UnknownName
 from tablemimic.functions.draws import DEFAULT_SEED
 from tablemimic.hospital import hospital_dataset
+from tablemimic.operators.review import KEY_FIELDS, ReviewRules
 from tablemimic.sources.area import Area
 from tablemimic.sources.catalog import Database
+from tablemimic.sources.plain import PlainFolder
 from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.sources.tables import Tables
 from tablemimic.specs import DisclosurePolicy
@@ -74,6 +76,11 @@ POLICY = (
     optional("--min-frequency", "drop counts below this", type=int, default=DisclosurePolicy.min_frequency),
     optional("--rounding", "make counts multiples of this", type=int, default=DisclosurePolicy.rounding),
 )
+RULES = (
+    *POLICY,
+    names("--key-fields", "key columns besides those of the hospital records"),
+    names("--banned-fields", "identifier columns besides those of the hospital records"),
+)
 SEED = optional("--seed", "the same seed gives the same mock rows", type=int, default=DEFAULT_SEED)
 MAX_RECORDS = optional("--max-records", "the most records per entity; by default whatever the profile says", type=int)
 STORE = required("--store", "AREA/TABLE", "the profile store")
@@ -103,30 +110,38 @@ class Arguments:
     def tables(self, place: str) -> Tables:
         return Database(self.spark, place.removeprefix(_CATALOG)) if place.startswith(_CATALOG) else self.area(place)
 
+    def outlet(self, place: str) -> Tables:
+        """A place for tables that other tools will read."""
+        return self.tables(place) if place.startswith(_CATALOG) else PlainFolder(self.spark, place)
+
     def area(self, place: str) -> Area:
         if place.startswith(_CATALOG):
             raise Refused(f"this needs a folder, not {place}")
         return Area(self.spark, place)
 
     def table(self, path: str) -> tuple[Tables, str]:
-        place, _, name = path.rstrip("/").rpartition("/")
-        return self.tables(place or "."), name.removesuffix(".parquet")
+        place, name = _split(path)
+        return self.tables(place), name
 
     def area_table(self, path: str) -> tuple[Area, str]:
-        place, _, name = path.rstrip("/").rpartition("/")
-        return self.area(place or "."), name.removesuffix(".parquet")
+        place, name = _split(path)
+        return self.area(place), name
 
     def read(self, path: str) -> DataFrame:
         tables, name = self.table(path)
         return tables.read(name)
 
     def write(self, path: str, rows: DataFrame) -> None:
-        tables, name = self.table(path)
-        tables.replace(name, rows)
+        place, name = _split(path)
+        self.outlet(place).replace(name, rows)
 
     @property
     def store(self) -> ProfileStore:
-        return ProfileStore(*self.area_table(self.given.store))
+        return ProfileStore(*self.table(self.given.store))
+
+    @property
+    def rules(self) -> ReviewRules:
+        return ReviewRules.for_profile(self.policy, [*KEY_FIELDS, *self.given.key_fields], self.given.banned_fields)
 
     @property
     def policy(self) -> DisclosurePolicy:
@@ -137,3 +152,8 @@ class Arguments:
         if self.given.dataset not in DATASETS:
             raise UnknownName(f"unknown dataset {self.given.dataset!r}; choose from {', '.join(DATASETS)}")
         return DATASETS[self.given.dataset](self.read(self.given.field_specs))
+
+
+def _split(path: str) -> tuple[str, str]:
+    place, _, name = path.rstrip("/").rpartition("/")
+    return place or ".", name.removesuffix(".parquet")

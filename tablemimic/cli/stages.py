@@ -9,6 +9,7 @@ from tablemimic.cli.command import (
     FAILED,
     MAX_RECORDS,
     POLICY,
+    RULES,
     SEED,
     STORE,
     Arguments,
@@ -19,9 +20,8 @@ from tablemimic.cli.command import (
     required,
 )
 from tablemimic.errors import Refused
-from tablemimic.operators.review import BANNED_FIELDS, KEY_FIELDS, ReviewRules
 from tablemimic.operators.summaries import REPEATABLE_SUMMARIES, STANDARD_SUMMARIES
-from tablemimic.plans import generation, publishing
+from tablemimic.plans import deployment, generation, publishing
 from tablemimic.plans.end_to_end import STAGES, FamilyRun
 from tablemimic.plans.ingest import audit_yearly_tables, store_yearly_tables
 from tablemimic.plans.profiling import profile_dataset
@@ -75,18 +75,10 @@ def profile(args: Arguments) -> None:
     profile_dataset(source, args.store, args.dataset, args.given.families, args.policy, summaries)
 
 
-@command(
-    STORE,
-    required("--reports", "AREA", "where the findings go; as sensitive as the draft"),
-    *POLICY,
-    names("--key-fields", "key columns besides those of the hospital records"),
-    names("--banned-fields", "identifier columns besides those of the hospital records"),
-)
+@command(STORE, required("--reports", "AREA", "where the findings go; as sensitive as the draft"), *RULES)
 def review(args: Arguments) -> Outcome:
     """Run the disclosure checklist over a draft profile; fails on any blocking finding."""
-    given = args.given
-    rules = ReviewRules(args.policy, [*BANNED_FIELDS, *given.banned_fields], [*KEY_FIELDS, *given.key_fields])
-    result = review_store(args.store, args.area(given.reports), rules)
+    result = review_store(args.store, args.tables(args.given.reports), args.rules)
     return Outcome.verdict(result.passed(), "the profile has blocking findings", result.summary)
 
 
@@ -94,16 +86,15 @@ def review(args: Arguments) -> Outcome:
     STORE,
     required("--target", "AREA", "the open area, whose store of the same name must exist"),
     required("--audit", "AREA", "where the audit log is kept"),
-    optional("--reports", "refuse unless this area holds a passed review of the store as it is now", metavar="AREA"),
+    required("--reports", "AREA", "where a passed review of the store, as it is now, has left its findings"),
     *(required(_flag(entry), "TEXT", meaning) for entry, meaning in _SIGN_OFF.items()),
 )
 def release(args: Arguments) -> None:
     """Copy a signed-off profile to the open store, and log who allowed it."""
     source, given = args.store, args.given
-    request = _request(args, source.area.root.path, given.target, source.name)
-    if given.reports:
-        Review(args.area(given.reports)).require_clears(source)
-    release_profile(request, source, ProfileStore(args.area(given.target), source.name), args.area(given.audit))
+    request = _request(args, str(source.area), given.target, source.name)
+    target = ProfileStore(args.tables(given.target), source.name)
+    release_profile(request, source, target, args.tables(given.audit), Review(args.tables(given.reports)))
 
 
 @command(
@@ -142,7 +133,7 @@ def publish(args: Arguments) -> Outcome:
     """Copy mock tables to the users' area."""
     given = args.given
     selection = publishing.Selection(args.dataset.mock_table_pattern, given.include, given.exclude)
-    return Outcome(report=publishing.publish_tables(args.tables(given.source), args.tables(given.users), selection))
+    return Outcome(report=publishing.publish_tables(args.tables(given.source), args.outlet(given.users), selection))
 
 
 @command(
@@ -178,9 +169,28 @@ def check(args: Arguments) -> Outcome:
 def run(args: Arguments) -> Outcome:
     """Run several or all stages for one family. The release stage needs the sign-off options."""
     given = args.given
-    areas = (args.tables(given.source), args.area(given.secure), args.area(given.open), args.tables(given.users))
+    areas = (*map(args.tables, (given.source, given.secure, given.open)), args.outlet(given.users))
     family_run = FamilyRun(args.dataset, given.family, *areas, args.policy, given.seed, given.max_records)
     request = _request(args, given.secure, given.open, family_run.released.name)
     passed = family_run.run(request, given.first, given.last)
     report = family_run.report() if (given.first, given.last) == (STAGES[0], STAGES[-1]) else None
     return Outcome.verdict(passed, "the review or the final check did not pass", report)
+
+
+@command(
+    *DATASET,
+    required("--secure", "AREA", "holds the signed-off table 'profile'"),
+    required("--open", "AREA", "holds the released table 'profile' and the mock tables"),
+    required("--admin", "AREA", "for the audit log"),
+    required("--users", "AREA", "the users' area"),
+    optional("--requests", "the release forms", metavar="AREA/TABLE"),
+    names("--stages", f"only some of: {', '.join(deployment.STAGES)}"),
+    *POLICY,
+)
+def deploy(args: Arguments) -> Outcome:
+    """Upgrade the open profile, release to it, migrate the mock tables and publish them."""
+    given = args.given
+    places = (*map(args.tables, (given.secure, given.open, given.admin)), args.outlet(given.users))
+    rollout = deployment.Deployment(args.dataset, *places, args.policy)
+    rollout.run(args.read(given.requests) if given.requests else None, given.stages or deployment.STAGES)
+    return Outcome(report=rollout.inventory())

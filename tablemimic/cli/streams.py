@@ -5,8 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablemimic.cli.command import DATASET, POLICY, SEED, STORE, Arguments, command, names, optional, required
-from tablemimic.operators.review import ReviewRules
+from tablemimic.cli.command import (
+    DATASET,
+    MAX_RECORDS,
+    POLICY,
+    RULES,
+    SEED,
+    STORE,
+    Arguments,
+    command,
+    names,
+    optional,
+    required,
+)
 from tablemimic.schema import PROFILE_SCHEMA
 from tablemimic.specs import Records
 from tablemimic.streaming import profiles, screening
@@ -49,11 +60,11 @@ def stream_relationships(args: Arguments) -> None:
     wait_for(profiles.stream_relationships(_arriving_records(args), args.store, _schedule(args)))
 
 
-@command(*_STREAM, _OUTPUT, *POLICY)
+@command(*_STREAM, _OUTPUT, *RULES)
 def stream_review(args: Arguments) -> None:
     """Screen arriving profile rows, and quarantine those that break a blocking rule."""
     rows, output = _arriving(args, PROFILE_SCHEMA), args.area_table(args.given.output)
-    wait_for(screening.screen_profile_rows(rows, *output, _schedule(args), ReviewRules(args.policy)))
+    wait_for(screening.screen_profile_rows(rows, *output, _schedule(args), args.rules))
 
 
 @command(*DATASET, _FAMILY, *_STREAM, _OUTPUT)

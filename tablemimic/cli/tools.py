@@ -29,6 +29,7 @@ from tablemimic.plans.look_alike import look_alike
 from tablemimic.sources.small import small_table
 from tablemimic.specs import Records, TableSpec
 
+_MIGRATION_REPORT = "table_name string, action string, leftovers array<string>"
 _TABLE = required("--table", "AREA/TABLE", "the table to read")
 _TABLE_SPEC = (
     _TABLE,
@@ -144,7 +145,9 @@ def coverage(args: Arguments) -> Outcome:
 
 @command(*DATASET, required("--area", "AREA", "where the mock tables are"))
 def migrate(args: Arguments) -> Outcome:
-    """Rewrite mock tables whose layout is out of date."""
-    actions = maintenance.migrate_mock_tables(args.area(args.given.area), args.dataset)
+    """Rewrite mock tables whose layout is out of date, and list the old copies that are no longer needed."""
+    tables = args.tables(args.given.area)
+    actions = maintenance.migrate_mock_tables(tables, args.dataset)
     status = SUCCESS if maintenance.MIGRATED in actions.values() else SKIPPED
-    return Outcome(status, report=small_table(args.spark, actions.items(), "table_name string, action string"))
+    lines = [(name, action, tables.prune(name)) for name, action in actions.items()]
+    return Outcome(status, report=small_table(args.spark, lines, _MIGRATION_REPORT))

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from tablemimic.errors import UnknownName
 from tablemimic.functions.sql import Sql
 from tablemimic.operators.reshape import require_columns
-from tablemimic.operators.review import BANNED_FIELDS, ReviewRules
+from tablemimic.operators.review import ReviewRules
 from tablemimic.schema import DERIVED, ID, UNPROFILED_TYPES
 from tablemimic.sources.small import collect_list_of
 from tablemimic.specs import DisclosurePolicy, MockSpec, Records, TableSpec
@@ -104,8 +104,7 @@ class Dataset:
     def review_rules(self, policy: DisclosurePolicy = DisclosurePolicy()) -> ReviewRules:
         """The checklist for this dataset's keys, with all its other identifier columns banned as well."""
         keys = [self.entity_key, *(family.record_key for family in self.families)]
-        identifiers = [row.field_name for row in self._fields if row.value_type == ID and row.field_name not in keys]
-        return ReviewRules(policy.as_published(), sorted({*BANNED_FIELDS, *identifiers} - set(keys)), keys)
+        return ReviewRules.for_profile(policy, keys, [row.field_name for row in self._fields if row.value_type == ID])
 
     def records(self, family: str, rows: DataFrame, year_tag: str | None = None) -> Records:
         """A family's rows, split into yearly tables by their year column or by an added ``year_tag`` column."""

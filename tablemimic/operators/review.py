@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemimic.errors import DisclosureRisk
 from tablemimic.functions import identifiers
 from tablemimic.functions.sql import Sql, aggregates, aliased, ident, is_in, labels_where, literal
 from tablemimic.operators.reshape import require_columns
@@ -56,6 +57,13 @@ class ReviewRules:
     rare_below: float = 100
     long_above: int = 5
 
+    @classmethod
+    def for_profile(
+        cls, made_under: DisclosurePolicy, keys: Sequence[str] = KEY_FIELDS, other_identifiers: Sequence[str] = ()
+    ) -> ReviewRules:
+        """The rules for a profile that was made under a policy, from tables with these keys and identifiers."""
+        return cls(made_under.as_published(), sorted({*BANNED_FIELDS, *other_identifiers} - set(keys)), list(keys))
+
     @property
     def is_rare(self) -> Sql:
         return f"(weight < {self.rare_below} AND NOT {_IS_RELATIONSHIP})"
@@ -234,6 +242,15 @@ def with_outcome(profile: DataFrame, rules: ReviewRules = ReviewRules()) -> Data
     return profile.selectExpr("*", f"CASE {cases} ELSE {literal(PASSED)} END AS outcome")
 
 
+def require_no_blocking_findings(profile: DataFrame, rules: ReviewRules = ReviewRules()) -> None:
+    """Run all blocking checks in one scan, and refuse the profile if any objects. The refusal quotes no value."""
+    objections = with_outcome(profile, rules).where(F.col("outcome") != PASSED).groupBy("outcome")
+    found = sorted(objections.agg(F.count("*"), F.min("field_name")).collect())
+    if found:
+        listed = "; ".join(f"{check} objects to {n} rows, such as in {field}" for check, n, field in found)
+        raise DisclosureRisk(f"the profile has blocking findings: {listed}")
+
+
 def filter_matches(df: DataFrame, column: str, pattern: str) -> DataFrame:
     """The rows of any table whose text contains a non-empty match of ``pattern``, with the ``first_match``."""
     require_columns(df, [column])

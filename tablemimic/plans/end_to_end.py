@@ -21,7 +21,6 @@ from tablemimic.plans.publishing import Selection, check_tables, publish_tables
 from tablemimic.plans.release import release_profile, require_acceptable
 from tablemimic.plans.review import Review, review_store
 from tablemimic.schema import RELATIONSHIP
-from tablemimic.sources.area import Area
 from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.sources.small import collect_list_of, small_table
 from tablemimic.sources.tables import Tables
@@ -49,8 +48,8 @@ class FamilyRun:
     dataset: Dataset
     family: str
     source: Tables
-    secure: Area
-    open_area: Area
+    secure: Tables
+    open_area: Tables
     users: Tables
     policy: DisclosurePolicy = DisclosurePolicy()
     seed: int = DEFAULT_SEED
@@ -90,9 +89,10 @@ class FamilyRun:
         return review_store(self.draft, self.secure, self.dataset.review_rules(self.policy)).passed()
 
     def release(self, request: DataFrame) -> None:
-        Review(self.secure).require_clears(self.draft)
+        review = Review(self.secure)
+        review.require_clears(self.draft)
         init_profile_store(self.released)
-        release_profile(request, self.draft, self.released, audit=self.secure)
+        release_profile(request, self.draft, self.released, self.secure, review)
 
     def generate(self) -> None:
         """Draw as many patients for each yearly table as its released profile describes."""

@@ -15,8 +15,8 @@ from tablemimic.operators.conform import conform
 from tablemimic.operators.legacy import ENTITY_DATE_FIELD, flatten_legacy_profile, is_legacy
 from tablemimic.plans.parallel import for_each
 from tablemimic.schema import DEMOGRAPHIC_DATE
-from tablemimic.sources.area import Area
 from tablemimic.sources.profile_store import ProfileStore, require_profile
+from tablemimic.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def backup_name(store: ProfileStore) -> str:
     return f"{store.name}_nested_backup"
 
 
-def upgrade_profile_store(store: ProfileStore) -> str:
+def upgrade_profile_store(store: ProfileStore, backup: str | None = None) -> str:
     """Convert a store from the former nested layout, after backing it up. A missing or flat store is skipped."""
     if not store.exists():
         return SKIPPED
@@ -40,8 +40,8 @@ def upgrade_profile_store(store: ProfileStore) -> str:
     if not is_legacy(stored.schema):
         require_profile(stored, f"the store {store.name}")
         return SKIPPED
-    store.area.replace(backup_name(store), stored)
-    store.replace(flatten_legacy_profile(stored))
+    store.area.replace(backup or backup_name(store), stored)
+    store.rewrite(flatten_legacy_profile)
     if not store.read().where(F.col("value_type") == DEMOGRAPHIC_DATE).isEmpty():
         log.warning("the former layout kept no values for %s; profile that field afresh", ENTITY_DATE_FIELD)
     return UPGRADED
@@ -49,39 +49,47 @@ def upgrade_profile_store(store: ProfileStore) -> str:
 
 def init_profile_store(store: ProfileStore, replace: bool = False) -> str:
     """Make sure that a store exists in the current layout. Its rows are kept unless ``replace`` is set."""
-    action = upgrade_profile_store(store)
     if store.exists() and not replace:
-        return action
+        return upgrade_profile_store(store)
+    if store.exists() and is_legacy(store.area.read(store.name).schema):
+        upgrade_profile_store(store)
     action = REPLACED if store.exists() else CREATED
     store.clear()
     return action
 
 
-def migrate_table(area: Area, name: str, layout: StructType) -> str:
+def migrate_table(area: Tables, name: str, layout: StructType) -> str:
     """Rewrite a table into ``layout`` unless it is absent or already has it.
 
-    The old version is the backup. It stays the table until the new files have been read back and found to have the
-    layout and every row, and is given up only then.
+    The old rows are kept until the new files have been read back and found to have the layout and every row. They
+    are then removed if this run stored them; ``prune`` lists them otherwise.
     """
     if not area.exists(name):
         return SKIPPED
-    stored, version = area.read(name), area.current(name)
-    if stored.schema.simpleString() == layout.simpleString():
+    stored = area.read(name)
+    if _has_layout(stored.schema, layout, area.partition_columns(name)):
         return SKIPPED
+    n_rows = stored.count()
 
     def verify(written: DataFrame) -> None:
         compare_layouts(written.schema, layout).require_same(f"the migrated table {name}")
-        if written.count() != stored.count():
+        if written.count() != n_rows:
             raise Refused(f"migrating {name} would change its number of rows")
 
-    partition_by = [column for column in version.partition_by if column in layout.names] if version else []
-    area.replace(name, conform(stored, layout, strict=True), partition_by, verify=verify)
+    partition_by = [column for column in area.partition_columns(name) if column in layout.names]
+    area.rewrite(name, lambda rows: conform(rows, layout, strict=True), partition_by, verify)
     for path in area.prune(name):
         log.info("the backup of %s at %s is no longer needed", name, path)
     return MIGRATED
 
 
-def migrate_mock_tables(area: Area, dataset: Dataset) -> dict[str, str]:
+def _has_layout(schema: StructType, layout: StructType, partition_by: list[str]) -> bool:
+    """A catalog lists partition columns last, so their position does not count."""
+    have, want = ([name for name in each.names if name not in partition_by] for each in (schema, layout))
+    return have == want and compare_layouts(schema, layout).same
+
+
+def migrate_mock_tables(area: Tables, dataset: Dataset) -> dict[str, str]:
     """Migrate every stored mock table of the dataset to its family's layout, and say what was done to each."""
     prefixes = tuple(f"{MOCK_PREFIX}{family.name}_" for family in dataset.families)
     layouts = {n: dataset.layout(dataset.family_of(n).name) for n in area.tables() if n.startswith(prefixes)}

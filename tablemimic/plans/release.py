@@ -2,7 +2,7 @@
 
 This is the only step at which anything crosses from the real data's side to the open side. It is therefore
 requested on a form that names who reviewed and approved the profile, and on which the current time is typed by
-hand, so that an old form cannot be run again by accident.
+hand, so that an old form cannot be run again by accident. No form releases a profile that has a blocking finding.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from tablemimic.functions.parsing import to_date, to_minute
 from tablemimic.functions.sql import literal
 from tablemimic.operators.conform import conform
 from tablemimic.operators.reshape import require_columns
-from tablemimic.sources.area import Area
+from tablemimic.operators.review import ReviewRules, require_no_blocking_findings
+from tablemimic.plans.review import Review
 from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.sources.small import collect_list_of, small_table
+from tablemimic.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -81,24 +83,36 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     return requests.selectExpr("*", f"CASE {cases} ELSE {literal(RELEASED)} END AS status")
 
 
-def process_requests(requests: DataFrame, source: ProfileStore, target: ProfileStore, audit: Area) -> DataFrame:
+def process_requests(
+    requests: DataFrame,
+    source: ProfileStore,
+    target: ProfileStore,
+    audit: Tables,
+    clearance: Review | ReviewRules = ReviewRules(),
+    audit_table: str = AUDIT_TABLE,
+) -> DataFrame:
     """Carry out the acceptable requests in the order in which they were made; a refusal changes nothing.
 
-    The result has each request's ``status``, and the rows of the target and of the audit log after it.
+    The source must be cleared first: by a passed review of its present state, or by passing the blocking checks of
+    the given rules now. The result has each request's ``status``, and the rows of the target and of the log after it.
     """
+    if isinstance(clearance, Review):
+        clearance.require_clears(source)
+    else:
+        require_no_blocking_findings(source.read(), clearance)
     if not target.exists():
         raise MissingTable(f"the open store {target.name} must be set up before anything is released to it")
-    audit.create(AUDIT_TABLE, StructType.fromDDL(_AUDIT_SCHEMA))
+    audit.create(audit_table, StructType.fromDDL(_AUDIT_SCHEMA))
     judged = collect_list_of("release requests", judge_requests(requests))
     report, sizes = [], None
     for request in sorted(judged, key=lambda request: (request.requested_at, request.release_id)):
         if request.status == RELEASED:
             target.copy_from(source)
-            _log_release(request, audit)
+            audit.append(audit_table, _log_entry(audit.spark, request))
         else:
             log.warning("refusing release request %s: %s", request.release_id, request.status)
         if request.status == RELEASED or sizes is None:
-            sizes = (target.read().count(), audit.read(AUDIT_TABLE).count())
+            sizes = (target.read().count(), audit.read(audit_table).count())
         report.append((request.release_id, request.status, *sizes))
     return small_table(audit.spark, report, "release_id bigint, status string, target_rows bigint, audit_rows bigint")
 
@@ -110,13 +124,15 @@ def require_acceptable(request: DataFrame) -> None:
         raise Refused(f"the release request is refused: {status}")
 
 
-def release_profile(request: DataFrame, source: ProfileStore, target: ProfileStore, audit: Area) -> None:
-    """Carry out the request of one ``ReleaseForm``, or fail."""
+def release_profile(
+    request: DataFrame, source: ProfileStore, target: ProfileStore, audit: Tables, review: Review
+) -> None:
+    """Carry out the request of one ``ReleaseForm`` for a source that has passed ``review``, or fail."""
     require_acceptable(request)
-    process_requests(request, source, target, audit)
+    process_requests(request, source, target, audit, review)
 
 
-def _log_release(request: Row, audit: Area) -> None:
+def _log_entry(spark: SparkSession, request: Row) -> DataFrame:
     entries = [request[name] for name in ("release_id", "requested_at", *FORM_ENTRIES)]
-    entry = small_table(audit.spark, [entries], _REQUEST_SCHEMA).withColumnRenamed("requested_at", "released_at")
-    audit.append(AUDIT_TABLE, conform(entry, StructType.fromDDL(_AUDIT_SCHEMA)))
+    entry = small_table(spark, [entries], _REQUEST_SCHEMA).withColumnRenamed("requested_at", "released_at")
+    return conform(entry, StructType.fromDDL(_AUDIT_SCHEMA))

@@ -11,8 +11,8 @@ from tablemimic.functions.sql import aggregates, array_of, literal
 from tablemimic.operators.reshape import union_all
 from tablemimic.operators.review import CHECKLIST, ReviewRules, cardinality_report, length_outliers
 from tablemimic.plans.parallel import for_each
-from tablemimic.sources.area import Area
 from tablemimic.sources.profile_store import ProfileStore, require_profile
+from tablemimic.sources.tables import Tables
 
 SUMMARY_TABLE = "review_summary"
 
@@ -21,7 +21,7 @@ SUMMARY_TABLE = "review_summary"
 class Review:
     """A finished review. ``reports`` holds each check's findings under its name, two reports, and the summary."""
 
-    reports: Area
+    reports: Tables
 
     @property
     def summary(self) -> DataFrame:
@@ -36,11 +36,11 @@ class Review:
         if self.reports.made_from(SUMMARY_TABLE) != store.fingerprint():
             raise DisclosureRisk(f"the store {store.name} has not been reviewed in its present state")
         if not self.passed():
-            raise DisclosureRisk(f"the profile has blocking findings; see {self.reports.root.path}")
+            raise DisclosureRisk(f"the profile has blocking findings; see {self.reports}")
 
 
 def review_profile(
-    profile: DataFrame, reports: Area, rules: ReviewRules = ReviewRules(), fingerprint: str = ""
+    profile: DataFrame, reports: Tables, rules: ReviewRules = ReviewRules(), fingerprint: str = ""
 ) -> Review:
     """Run every check on the whole profile, whatever the others find. The findings are as sensitive as the draft."""
     profile = require_profile(profile)
@@ -50,13 +50,13 @@ def review_profile(
     return Review(reports)
 
 
-def review_store(store: ProfileStore, reports: Area, rules: ReviewRules = ReviewRules()) -> Review:
+def review_store(store: ProfileStore, reports: Tables, rules: ReviewRules = ReviewRules()) -> Review:
     """Review a stored profile and note its state, so that a later draft cannot pass on the strength of this one."""
     fingerprint = store.fingerprint()
     return review_profile(store.read(), reports, rules, fingerprint)
 
 
-def _summary(profile: DataFrame, reports: Area) -> DataFrame:
+def _summary(profile: DataFrame, reports: Tables) -> DataFrame:
     findings = (reports.read(each.name).selectExpr("table_name", f"{literal(each.name)} AS name") for each in CHECKLIST)
     # The profile's own rows are in the union so that a table without any finding is reported too.
     tagged = union_all([profile.selectExpr("table_name", "'' AS name"), *findings])

@@ -31,7 +31,7 @@ from tablemimic.functions.sql import Sql, ident
 from tablemimic.layouts import compare_layouts
 from tablemimic.sources.files import Location, own_folders
 from tablemimic.sources.scratch import scratch_folder
-from tablemimic.sources.tables import Tables
+from tablemimic.sources.tables import Tables, Verifier
 
 _MARKER = "_table.json"
 _DELIVERED = ".parquet"
@@ -56,6 +56,9 @@ class Area(Tables):
         self.spark = spark
         self.root = Location(spark, str(path))
 
+    def __str__(self) -> str:
+        return self.root.path
+
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Area:
         """A new, empty area in this run's working space."""
@@ -83,8 +86,8 @@ class Area(Tables):
 
     def delivered(self, name: str) -> Location:
         """Where other tools, or a stream's file sink, put a table for this area to read."""
-        folder = self.root / _folder_name(name)
-        return folder if _holds_data(folder) else self.root / (_folder_name(name) + _DELIVERED)
+        folder = self.root / folder_name(name)
+        return folder if _holds_data(folder) else self.root / (folder_name(name) + _DELIVERED)
 
     def read(self, name: str) -> DataFrame:
         version = self.current(name)
@@ -96,7 +99,6 @@ class Area(Tables):
         return self.spark.read.parquet(self.delivered(name).path)
 
     def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> bool:
-        """Create an empty table unless it exists, and say whether it was created."""
         if self.exists(name):
             return False
         _mark_complete(self._next_folder(name), schema, partition_by)
@@ -108,7 +110,7 @@ class Area(Tables):
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         made_from: str = "",
-        verify: Callable[[DataFrame], None] | None = None,
+        verify: Verifier | None = None,
     ) -> None:
         """Make ``rows``, with their schema, the table's whole content; all at once or not at all.
 
@@ -122,6 +124,19 @@ class Area(Tables):
             verify(self.spark.read.parquet(folder.path).withColumns(declared) if has_files else rows.limit(0))
         _mark_complete(folder, rows.schema, partition_by, made_from)
 
+    def rewrite(
+        self,
+        name: str,
+        change: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+        verify: Verifier | None = None,
+    ) -> None:
+        self.replace(name, change(self.read(name)), partition_by, verify=verify)
+
+    def partition_columns(self, name: str) -> list[str]:
+        version = self.current(name)
+        return list(version.partition_by) if version else []
+
     def replace_each(self, rows: DataFrame, table_name: Sql) -> list[str]:
         """Replace one table per value of ``table_name`` in a single pass over ``rows``, and return their names."""
         staging = own_folders.claim(self.root / f"_split-{uuid.uuid4().hex}")
@@ -139,24 +154,18 @@ class Area(Tables):
         return sorted(names)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to an existing table with the same columns and types."""
         writer, path = self._writer_into(name, rows)
         # Under the default attempt number, the commit would also take in what a killed append has left behind.
         attempt = str(uuid.uuid4().int % 2**31)
         writer.mode("append").option("mapreduce.job.application.attempt.id", attempt).parquet(path)
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
-        """Replace just those partitions of an existing table that ``rows`` has. Repeating this changes nothing."""
         writer, path = self._writer_into(name, rows)
         if not self.current(name).partition_by:
             raise SchemaMismatch(f"table {name} has no partitions to replace")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
     def prune(self, name: str) -> list[str]:
-        """Remove the superseded versions that this run wrote.
-
-        Those of earlier runs are left to the area's own retention rules; their paths are returned.
-        """
         current = self._current_folder(name)
         superseded = [folder for folder in self._folders(name) if folder != current]
         return [folder.path for folder in superseded if not own_folders.remove(folder)]
@@ -170,11 +179,11 @@ class Area(Tables):
         return ordered.write.partitionBy(*version.partition_by), version.folder.path
 
     def _numbers(self, name: str) -> list[int]:
-        entries = (self.root / _folder_name(name)).children()
+        entries = (self.root / folder_name(name)).children()
         return sorted((int(entry[1:]) for entry in entries if _VERSION.fullmatch(entry)), reverse=True)
 
     def _folder(self, name: str, number: int) -> Location:
-        return self.root / _folder_name(name) / f"v{number:06d}"
+        return self.root / folder_name(name) / f"v{number:06d}"
 
     def _folders(self, name: str) -> list[Location]:
         return [self._folder(name, number) for number in self._numbers(name)]
@@ -183,7 +192,7 @@ class Area(Tables):
         return next((folder for folder in self._folders(name) if (folder / _MARKER).exists()), None)
 
     def _next_folder(self, name: str) -> Location:
-        if _holds_data(self.root / _folder_name(name)):
+        if _holds_data(self.root / folder_name(name)):
             raise Refused(f"the folder of table {name} holds another tool's files, so nothing is written into it")
         return own_folders.claim(self._folder(name, max(self._numbers(name), default=0) + 1))
 
@@ -197,7 +206,7 @@ def _mark_complete(folder: Location, schema: StructType, partition_by: Sequence[
     (folder / _MARKER).create_text(json.dumps(marker))
 
 
-def _folder_name(table: str) -> str:
+def folder_name(table: str) -> str:
     """Table names can come from data, so anything that could leave the area or hide a folder is escaped."""
     if not table:
         raise ValueError("a table needs a name")

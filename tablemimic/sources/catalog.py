@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablemimic.errors import MissingTable
-from tablemimic.functions.sql import ident
+from tablemimic.functions.sql import ident, literal
 from tablemimic.layouts import compare_layouts
-from tablemimic.sources.tables import Tables
+from tablemimic.sources.small import collect_list_of, small_table
+from tablemimic.sources.tables import Tables, Verifier
+
+_BACKUP = "_rewrite_backup"
+_MADE_FROM = "tablemimic.made_from"
 
 
 class Database(Tables):
-    """A catalog database. It can stand in for an ``Area`` as the source of records or the target of publishing.
+    """A catalog database, which can stand in for an ``Area``.
 
-    Whether a replacement is atomic depends on ``table_format``: it is for transactional formats, not for Parquet.
+    Whether ``replace`` is atomic depends on ``table_format``: it is for transactional formats, not for Parquet. A
+    table is therefore rewritten from a backup, which stands in for it if a stop has left it missing.
     """
 
     def __init__(self, spark: SparkSession, name: str, table_format: str = "parquet", **writer_options: str) -> None:
@@ -24,30 +31,101 @@ class Database(Tables):
         self._format = table_format
         self._options = writer_options
 
+    def __str__(self) -> str:
+        return self.name
+
     def tables(self) -> list[str]:
-        return sorted(table.name for table in self.spark.catalog.listTables(self.name) if not table.isTemporary)
+        listed = collect_list_of("tables", self.spark.sql(f"SHOW TABLES IN {self.name}").where("NOT isTemporary"))
+        return sorted({row.tableName.removesuffix(_BACKUP) for row in listed})
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self._qualified(name))
+        return self._has(name) or self._has(name + _BACKUP)
 
     def read(self, name: str) -> DataFrame:
         if not self.exists(name):
             raise MissingTable(f"there is no table {name} in the database {self.name}")
-        return self.spark.table(self._qualified(name))
+        return self.spark.table(self._qualified(name if self._has(name) else name + _BACKUP))
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), mode: str = "append") -> None:
         """Store rows as a table, creating it if need be. ``mode`` is one of Spark's save modes."""
         writer = rows.write.format(self._format).options(**self._options).mode(mode)
         writer.saveAsTable(self._qualified(name), partitionBy=list(partition_by) or None)
 
+    def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> bool:
+        if self.exists(name):
+            return False
+        self.save(name, small_table(self.spark, [], schema), partition_by, mode="errorifexists")
+        return True
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), made_from: str = "") -> None:
         self.save(name, rows, partition_by, mode="overwrite")
+        if made_from:
+            note = f"{literal(_MADE_FROM)} = {literal(made_from)}"
+            self.spark.sql(f"ALTER TABLE {self._qualified(name)} SET TBLPROPERTIES ({note})")
+
+    def made_from(self, name: str) -> str | None:
+        if not self._has(name):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._qualified(name)}").collect()).get(_MADE_FROM)
+
+    def rewrite(
+        self,
+        name: str,
+        change: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+        verify: Verifier | None = None,
+    ) -> None:
+        backup = name + _BACKUP
+        # A change that does not fit the table is refused before anything is written.
+        change(self.read(name))
+        makes_backup = self._has(name)
+        if makes_backup:
+            self.replace(backup, self.read(name), self.partition_columns(name))
+        before, former_partitions = self.read(backup), self.partition_columns(backup)
+        try:
+            self.replace(name, change(before), partition_by)
+            if verify:
+                verify(self.read(name))
+        except Exception:
+            self.replace(name, before, former_partitions)
+            raise
+        if makes_backup:
+            self.spark.sql(f"DROP TABLE {self._qualified(backup)}")
+
+    def prune(self, name: str) -> list[str]:
+        return [f"{self.name}.{name}{_BACKUP}"] if self._has(name) and self._has(name + _BACKUP) else []
+
+    def partition_columns(self, name: str) -> list[str]:
+        columns = self.spark.catalog.listColumns(self._qualified(name)) if self._is_partitioned(name) else []
+        return [column.name for column in columns if column.isPartition]
 
     def insert(self, name: str, rows: DataFrame, overwrite: bool = False) -> None:
         """Add rows to an existing table, or replace its rows, keeping its definition and its grants."""
+        self._in_order_of(name, rows).write.insertInto(self._qualified(name), overwrite)
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        self.insert(name, rows)
+
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+        rows, columns = self._in_order_of(name, rows), self.partition_columns(name)
+        partition = F.struct(*map(ident, columns))
+        replaced = rows.select(partition.alias("_replaced")).distinct()
+        untouched = (replaced, partition == F.col("_replaced"), "left_anti")
+        self.rewrite(name, lambda stored: stored.join(*untouched).unionByName(rows), columns)
+
+    def _is_partitioned(self, name: str) -> bool:
+        if not self._has(name):
+            return False
+        described = self.spark.sql(f"DESCRIBE TABLE {self._qualified(name)}").collect()
+        return any(row.col_name.startswith("# Partition") for row in described)
+
+    def _in_order_of(self, name: str, rows: DataFrame) -> DataFrame:
         layout = self.read(name).schema
         compare_layouts(rows.schema, layout).require_same(f"the rows for {name}")
-        rows.select(*map(ident, layout.names)).write.insertInto(self._qualified(name), overwrite)
+        return rows.select(*map(ident, layout.names))
+
+    def _has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self._qualified(name))
 
     def _qualified(self, name: str) -> str:
         return f"{self.name}.{ident(name)}"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tablemimic.schema import PROFILE_COLUMNS, PROFILE_SCHEMA
 from tablemimic.sources.area import Area
 from tablemimic.sources.scratch import materialize
 from tablemimic.sources.small import small_table
+from tablemimic.sources.tables import Tables
 
 DEFAULT_PROFILE_TABLE = "profile"
 
@@ -27,7 +29,7 @@ def require_profile(profile: DataFrame, what: str = "the profile") -> DataFrame:
 class ProfileStore:
     """Partitioned by table and sorted by field; partitioning by field too would make thousands of tiny files."""
 
-    area: Area
+    area: Tables
     name: str = DEFAULT_PROFILE_TABLE
 
     @classmethod
@@ -40,7 +42,7 @@ class ProfileStore:
 
     def read(self, table_name: str | None = None, field_name: str | None = None) -> DataFrame:
         profile = require_profile(self.area.read(self.name), f"the store {self.name}")
-        if self.area.current(self.name):
+        if self.area.partition_columns(self.name):
             # Spark reads an empty partition value back as null, and profiles have no null table names.
             profile = profile.fillna({"table_name": ""})
         for column, wanted in (("table_name", table_name), ("field_name", field_name)):
@@ -70,6 +72,10 @@ class ProfileStore:
         """Replace the whole content, in compact files."""
         self.area.replace(self.name, _in_compact_files(profile), ["table_name"], made_from)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the content, in whatever layout it is, by the profile that ``change`` makes of it."""
+        self.area.rewrite(self.name, lambda rows: _in_compact_files(change(rows)), ["table_name"])
+
     def copy_from(self, source: ProfileStore) -> None:
         self.replace(source.read(), made_from=source.fingerprint())
 
@@ -94,13 +100,13 @@ class ProfileStore:
         if not self.exists():
             self.replace(profile)
         elif (computed := materialize(profile, "profile")).isEmpty():
-            self.replace(self.read().where(F.col("table_name") != table_name))
+            self.rewrite(lambda rows: rows.where(F.coalesce("table_name", F.lit("")) != table_name))
         else:
             self.merge(computed)
 
     def compact(self) -> None:
         """Merge the small files that appends leave behind."""
-        self.replace(self.read())
+        self.rewrite(lambda rows: rows)
 
 
 def _in_compact_files(profile: DataFrame) -> DataFrame:

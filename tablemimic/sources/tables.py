@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+Verifier = Callable[[DataFrame], None]
+"""Is given a table's new rows as they were read back, and raises to reject them."""
 
 
 class Tables(ABC):
@@ -29,6 +33,36 @@ class Tables(ABC):
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), made_from: str = "") -> None:
         """Make ``rows``, with their schema, the table's whole content. ``made_from`` is a note on their inputs."""
 
+    @abstractmethod
+    def create(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> bool:
+        """Create an empty table unless it exists, and say whether it was created."""
+
+    @abstractmethod
+    def rewrite(
+        self,
+        name: str,
+        change: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = (),
+        verify: Verifier | None = None,
+    ) -> None:
+        """Replace a table by a ``change`` of its own rows. A stop midway or a rejected result loses none of them."""
+
+    @abstractmethod
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to an existing table with the same columns and types."""
+
+    @abstractmethod
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+        """Replace just those partitions of an existing table that ``rows`` has. Repeating this changes nothing."""
+
+    @abstractmethod
+    def partition_columns(self, name: str) -> list[str]:
+        """The columns by which a table's files are divided."""
+
+    @abstractmethod
+    def prune(self, name: str) -> list[str]:
+        """Remove a table's former states if this run wrote them, and list those left to the place's retention rules."""
+
     def made_from(self, name: str) -> str | None:
         """The note that was given when the table was last replaced, if this place keeps such notes."""
         return None

@@ -102,3 +102,10 @@ def test_a_long_report_is_stored_whole_and_printed_in_part(spark, run, new_area)
     result = run("coverage {dataset} --store {work}/area/profile --report-table {work}/area/gaps")
     assert result["report_lines"] == new_area().read("gaps").count() == 4_000
     assert len(result["report"]) == cli.PRINTED_LINES
+
+
+def test_a_profile_passes_the_review_under_the_policy_that_made_it(spark, run, new_area):
+    new_area().replace("letters", table(spark, "letter string", ["a"] * 7))
+    policy = " --store {work}/area/profile --min-frequency 7 --rounding 5"
+    run("profile-table --table {work}/area/letters" + policy)
+    run("review --reports {work}/reports" + policy)

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql.types import StructType
 
 from tablemimic import DisclosurePolicy, Records, TableSpec
@@ -17,7 +18,9 @@ from tablemimic.plans import generation, ingest, maintenance, publishing, releas
 from tablemimic.plans.end_to_end import STAGES, FamilyRun
 from tablemimic.plans.look_alike import look_alike
 from tablemimic.plans.profiling import profile_dataset
+from tablemimic.plans.review import Review, review_store
 from tablemimic.sources.catalog import Database
+from tablemimic.sources.plain import PlainFolder
 from tablemimic.sources.profile_store import ProfileStore
 from tests import clinic
 from tests.support import assert_rows, failing, profile_of, rows_of, table
@@ -82,23 +85,44 @@ def test_requests_get_the_first_status_that_applies(spark):
     assert [row.status for row in release.judge_requests(requests).collect()] == [status for *_, status in cases]
 
 
-def test_a_release_overwrites_and_is_logged_and_a_refusal_changes_nothing(spark, clinic_profile, new_area):
+def test_a_release_overwrites_and_is_logged_and_a_refusal_changes_nothing(spark, dataset, clinic_profile, new_area):
     target, audit = ProfileStore(new_area("open")), new_area("audit")
     request = clinic.FORM.as_request(spark, clinic.NOW)
+    review = review_store(clinic_profile, new_area("reports"), dataset.review_rules())
     with pytest.raises(MissingTable):
-        release.release_profile(request, clinic_profile, target, audit)
+        release.release_profile(request, clinic_profile, target, audit, review)
     target.replace(profile_of(spark, [{}]))
     with pytest.raises(Refused, match="unconfirmed"):
-        release.release_profile(clinic.FORM.as_request(spark), clinic_profile, target, audit)
+        release.release_profile(clinic.FORM.as_request(spark), clinic_profile, target, audit, review)
     assert target.read().count() == 1 and audit.tables() == []
 
-    release.release_profile(request, clinic_profile, target, audit)
+    release.release_profile(request, clinic_profile, target, audit, review)
     assert_rows(target.read(), clinic_profile.read())
     checked = ("A. Checker", "checker@clinic.example", date(2021, 4, 28))
     approved = ("B. Manager", "manager@clinic.example", date(2021, 5, 2))
     assert rows_of(audit.read(release.AUDIT_TABLE)) == [(clinic.NOW, "secure", "open", "profile", *checked, *approved)]
 
 
+def test_no_form_releases_an_unreviewed_or_unsafe_draft(spark, data_dir, new_area):
+    draft, target = ProfileStore(PlainFolder(spark, data_dir), "draft_profile"), ProfileStore(new_area("open"))
+    request, audit = clinic.FORM.as_request(spark, clinic.NOW), new_area("audit")
+    target.clear()
+    with pytest.raises(DisclosureRisk, match="not been reviewed"):
+        release.release_profile(request, draft, target, audit, Review(new_area("reports")))
+    with pytest.raises(DisclosureRisk, match="scan_health_numbers"):
+        release.process_requests(request, draft, target, audit)
+    assert target.read().isEmpty() and audit.tables() == []
+
+
+def test_a_twice_published_table_gives_its_rows_once_to_any_reader(spark, new_area, tmp_path):
+    source, users = new_area(), tmp_path / "users"
+    for n_rows in (9, 4):
+        source.replace("mock_1", spark.range(n_rows))
+        publishing.publish_tables(source, PlainFolder(spark, str(users)), publishing.Selection("mock"))
+    assert spark.read.parquet(str(users / "mock_1")).count() == parquet.read_table(users / "mock_1").num_rows == 4
+    assert spark.read.parquet(str(users), recursiveFileLookup=True).count() == 4
+
+
 def test_generation_stores_each_table_in_its_layout_and_repeats_itself(dataset, clinic_profile, new_area, caplog):
     target, patients = new_area(), {"visits_1819": 40, "visits_1920": 40, "calls_9900": 5}
     generation.generate_tables(patients, clinic_profile, target, dataset)
@@ -224,7 +248,8 @@ def test_a_store_is_created_kept_and_replaced_only_on_request(spark, new_area):
     assert maintenance.init_profile_store(store, replace=True) == "replaced" and store.read().count() == 0
     store.area.replace(store.name, spark.range(1))
     with pytest.raises(SchemaMismatch):
-        maintenance.init_profile_store(store, replace=True)
+        maintenance.init_profile_store(store)
+    assert maintenance.init_profile_store(store, replace=True) == "replaced" and store.read().count() == 0
 
 
 def test_a_nested_store_is_backed_up_and_upgraded_once(spark, data_dir, new_area):
