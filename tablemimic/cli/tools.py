@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 from tablemimic.cli.command import (
     DATASET,
+    MAX_RECORDS,
     POLICY,
     SEED,
     SKIPPED,
@@ -19,13 +21,15 @@ from tablemimic.cli.command import (
     optional,
     required,
 )
+from tablemimic.errors import Refused
 from tablemimic.functions.parsing import COMMON_DATE_FORMATS
 from tablemimic.operators import compare
 from tablemimic.operators.classify import inspect_columns, inspect_sample, value_types_of
 from tablemimic.operators.coverage import NOTHING_TO_DRAW, profile_coverage
 from tablemimic.operators.profile import profile_records
-from tablemimic.plans import maintenance
-from tablemimic.plans.look_alike import look_alike
+from tablemimic.plans import linked, maintenance
+from tablemimic.plans.look_alike import look_alike, with_invented_keys
+from tablemimic.sources.files import Location
 from tablemimic.sources.small import small_table
 from tablemimic.specs import Records, TableSpec
 
@@ -80,11 +84,33 @@ def profile_table(args: Arguments) -> None:
     optional("--entities", "how many entities to draw; by default as many as the table has", type=int),
     *POLICY,
     SEED,
+    MAX_RECORDS,
 )
 def mock_table(args: Arguments) -> None:
-    """Profile any table and store an anonymous look-alike of it."""
+    """Profile any table and store an anonymous look-alike of it, in its full layout and with invented keys."""
+    given, records = args.given, _records(args)
+    mock = look_alike(records, args.store, given.entities, args.policy, given.seed, given.max_records)
+    args.write(given.output, with_invented_keys(mock, records, given.seed))
+
+
+@command(
+    required("--tables", "FILE", "a JSON list of tables: name, primary_key, parent, foreign_key and identifiers"),
+    optional("--source", "where the real tables are; without it, the stored profile is used", metavar="AREA"),
+    STORE,
+    required("--target", "AREA", "where the look-alikes go"),
+    optional("--scale", "how many times the real number of rows to draw", type=float, default=1.0),
+    *POLICY,
+    SEED,
+)
+def mock_linked(args: Arguments) -> None:
+    """Profile related tables and store look-alikes of them whose invented keys join."""
     given = args.given
-    args.write(given.output, look_alike(_records(args), args.store, given.entities, args.policy, given.seed))
+    if given.source and str(args.tables(given.source)).rstrip("/") == str(args.tables(given.target)).rstrip("/"):
+        raise Refused("the look-alikes would replace the real tables; choose another target")
+    tables = [linked.LinkedTable(**entry) for entry in json.loads(Location(args.spark, given.tables).read_text())]
+    if given.source:
+        linked.profile_linked_tables(args.tables(given.source), tables, args.store, args.policy)
+    linked.mock_linked_tables(args.store, tables, args.outlet(given.target), given.scale, args.policy, given.seed)
 
 
 @command(

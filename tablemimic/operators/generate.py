@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tablemimic.errors import SchemaMismatch
 from tablemimic.functions.draws import DEFAULT_SEED, Dice, pick_by_share, point_between
-from tablemimic.functions.sql import Sql, literal
+from tablemimic.functions.sql import Sql, ident, literal
 from tablemimic.operators.derive import finish
 from tablemimic.operators.distributions import (
     MISTAKEN_DATE,
@@ -90,6 +90,11 @@ class MockTable:
         values = self._sampler.draw(records, draws.direct, draws.columns | record_ids)
         return finish(values, self.spec, keep=[*keys, ROW_NO], warn=bool(self._sampler.distributions))
 
+    def record_counts(self, entities: DataFrame) -> DataFrame:
+        """``entities`` with the ``n_records`` that ``records_of`` would give each."""
+        drawn = self._sampler.draw(entities, self._draws(entities.columns).per_entity)
+        return drawn.selectExpr(*map(ident, entities.columns), f"{self._record_count()} AS n_records")
+
     def _record_count(self) -> Sql:
         if self.spec.one_record_each:
             return "1" if self._sampler.distributions else "0"

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from tablemimic.errors import DisclosureRisk
-from tablemimic.functions.draws import DEFAULT_SEED
+from tablemimic.functions.draws import DEFAULT_SEED, Dice
+from tablemimic.functions.sql import as_columns
+from tablemimic.operators.conform import conform
 from tablemimic.operators.generate import MockTable
+from tablemimic.operators.keys import unused_keys
 from tablemimic.operators.profile import profile_records
-from tablemimic.operators.review import ReviewRules, check_disclosure_controls
+from tablemimic.operators.review import ReviewRules, require_no_blocking_findings
+from tablemimic.operators.skew import number_rows
+from tablemimic.operators.spine import ENTITY_NO, ROW_NO
 from tablemimic.operators.summaries import REPEATABLE_SUMMARIES
-from tablemimic.schema import DATE, RELATIONSHIP
+from tablemimic.schema import DATE, ID, RELATIONSHIP
 from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.specs import DisclosurePolicy, MockSpec, Records
 
@@ -29,6 +33,7 @@ def look_alike(
 
     The table's profile is merged into ``store``, and the result reads nothing else. By default there are as many
     entities as in the source. A table without an entity key gets ``n_entities`` rows, which must then be given.
+    A profile with any blocking finding, such as an email address among its values, is refused.
     """
     if records.split_by:
         raise ValueError("a look-alike is made of one table at a time")
@@ -37,8 +42,7 @@ def look_alike(
     store.put(records.name, profile_records(records, policy, REPEATABLE_SUMMARIES))
 
     stored = store.read(records.name)
-    if not check_disclosure_controls(stored, ReviewRules(policy.as_published())).isEmpty():
-        raise DisclosureRisk(f"the profile of {records.name} has weights that are too small or not rounded")
+    require_no_blocking_findings(stored, ReviewRules.for_profile(policy, records.spec.keys))
     spec = _same_columns(records, max_records)
     if n_entities is None:
         histogram = stored.where((F.col("value_type") == RELATIONSHIP) & (F.col("value_string") == spec.entity_key))
@@ -46,6 +50,25 @@ def look_alike(
     return MockTable(stored, records.name, spec, seed).generate(n_entities)
 
 
+def with_invented_keys(mock: DataFrame, records: Records, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A ``look_alike`` in the full layout of ``records``, so that code written on it runs on the real table.
+
+    The record key is unique, the entity key constant per entity, and other keys and identifiers are random. None of
+    them is a value of the real column. Excluded and derived columns are null.
+    """
+    spec, layout = records.spec, records.rows.schema
+    invented = [name for name in layout.names if name in spec.keys or spec.value_type(name) == ID]
+    dice = Dice.keyed_on([ENTITY_NO, ROW_NO], seed).named(records.name)
+    numbers = {spec.record_key: ENTITY_NO, spec.entity_key: ENTITY_NO}
+    if spec.record_key and spec.entity_key:
+        mock, numbers[spec.record_key] = number_rows(mock, [], [ENTITY_NO, ROW_NO], "_number"), "(_number - 1)"
+    keys = {}
+    for name, space in unused_keys(records.rows, invented).items():
+        kind = layout[name].dataType
+        keys[name] = space.key(numbers[name], kind) if name in numbers else space.random_key(dice.named(name), kind)
+    return conform(mock.withColumns(as_columns(keys)), layout, expect_missing=layout.names)
+
+
 def _same_columns(records: Records, max_records: int | None) -> MockSpec:
     """The profiled columns with their own types, except that dates are only ever profiled by day."""
     columns = [

@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablemimic.functions.sql import literal
 from tablemimic.hospital import MAX_RECORDS
 from tablemimic.operators.reshape import union_all
 from tablemimic.operators.spine import ENTITY_NO, ROW_NO
+from tablemimic.plans import linked
 from tablemimic.plans.generation import generate_tables, generation_report, of_families, patients_per_table
 from tablemimic.plans.look_alike import look_alike
 from tablemimic.queries.inputs import Inputs
 from tablemimic.queries.profiling import ORDERS_SPEC
 from tablemimic.sources.area import Area
+from tablemimic.sources.plain import PlainFolder
 from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.sources.small import small_table
 from tablemimic.specs import Records
@@ -34,6 +37,16 @@ EMERGENCY_VIEW = """
     rank_order lsoa11 diag2_01 diag3_01 treat2_01 treat3_01
 """.split()
 
+SALES_TABLES = (
+    linked.LinkedTable("customer", "c_custkey", identifiers=["c_name"]),
+    linked.LinkedTable("orders", "o_orderkey", "customer", "o_custkey"),
+    linked.LinkedTable("lineitem", None, "orders", "l_orderkey", identifiers=["l_partkey", "l_suppkey"]),
+)
+SALES_VIEW = """
+    c_custkey c_name c_nationkey c_acctbal c_mktsegment o_orderkey o_orderstatus o_totalprice o_orderdate
+    l_orderkey l_partkey l_suppkey l_linenumber l_extendedprice l_returnflag l_shipdate
+""".split()
+
 
 def generate_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generate and store every ordered yearly table, and report what was stored."""
@@ -84,3 +97,12 @@ def mock_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = Records(Inputs(spark, data_dir).read("orders"), "orders", ORDERS_SPEC)
     mock = look_alike(orders, ProfileStore.scratch(spark, "orders"), max_records=MAX_RECORDS)
     return mock.withColumnRenamed(ENTITY_NO, "customer_no")
+
+
+def mock_linked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store look-alikes of customers, their orders and the orders' lines, and show them joined on their new keys."""
+    store, target = ProfileStore.scratch(spark, "sales"), PlainFolder.scratch(spark, "mock")
+    linked.profile_linked_tables(Inputs(spark, data_dir), SALES_TABLES, store)
+    linked.mock_linked_tables(store, SALES_TABLES, target)
+    ordered = target.read("customer").join(target.read("orders"), F.expr("c_custkey = o_custkey"), "left")
+    return ordered.join(target.read("lineitem"), F.expr("o_orderkey = l_orderkey"), "left").select(*SALES_VIEW)
