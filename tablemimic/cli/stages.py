@@ -20,13 +20,16 @@ from tablemimic.cli.command import (
     required,
 )
 from tablemimic.errors import Refused
+from tablemimic.operators.disclosure import exposed_percentiles, exposed_values
+from tablemimic.operators.reshape import union_all
 from tablemimic.operators.summaries import REPEATABLE_SUMMARIES, STANDARD_SUMMARIES
 from tablemimic.plans import deployment, generation, publishing
 from tablemimic.plans.end_to_end import STAGES, FamilyRun
 from tablemimic.plans.ingest import audit_yearly_tables, store_yearly_tables
-from tablemimic.plans.profiling import profile_dataset
+from tablemimic.plans.profiling import find_records, profile_dataset
 from tablemimic.plans.release import ReleaseForm, release_profile
 from tablemimic.plans.review import Review, review_store
+from tablemimic.schema import CONTINUOUS, COUNTED_SLOTS
 from tablemimic.sources.profile_store import ProfileStore
 
 _SIGN_OFF = {
@@ -82,6 +85,21 @@ def review(args: Arguments) -> Outcome:
     return Outcome.verdict(result.passed(), "the profile has blocking findings", result.summary)
 
 
+@command(*DATASET, _SOURCE, STORE, required("--reports", "AREA", "where the findings go; they are real values"), *POLICY)
+def exposure(args: Arguments) -> Outcome:
+    """List the values that a draft would publish although few records or few patients hold them."""
+    source, reports, profile = args.tables(args.given.source), args.tables(args.given.reports), args.store.read()
+    found = [each for family in args.dataset.families for each in find_records(source, args.dataset, family.name)]
+    findings = {
+        "exposed_percentiles": [exposed_percentiles(r, profile, args.policy) for r in found if r.fields(CONTINUOUS)],
+        "exposed_values": [exposed_values(r, args.policy) for r in found if r.fields(*COUNTED_SLOTS)],
+    }
+    listed = [name for name, parts in findings.items() if parts]
+    for name in listed:
+        reports.replace(name, union_all(findings[name]))
+    return Outcome(message=", ".join(f"{n_rows} {name}" for name, n_rows in reports.count_rows(listed).items()))
+
+
 @command(
     STORE,
     required("--target", "AREA", "the open area, whose store of the same name must exist"),
@@ -140,16 +158,22 @@ def publish(args: Arguments) -> Outcome:
     *DATASET,
     required("--area", "AREA", "where the mock tables are"),
     optional("--store", "also check that their values follow this profile", metavar="AREA/TABLE"),
+    MAX_RECORDS,
 )
 def check(args: Arguments) -> Outcome:
-    """Check that every mock table has enough rows and its family's layout."""
-    tables = args.tables(args.given.area)
-    checks = publishing.check_tables(tables, args.dataset)
-    if checks.passed and args.given.store:
-        deviating = publishing.check_against_profile(tables, args.store, args.dataset).where("NOT passed")
-        if not deviating.isEmpty():
-            return Outcome(FAILED, "some fields do not follow the profile", deviating)
-    return Outcome.verdict(checks.passed, "a mock table has failed, or there is none", checks.report)
+    """Check the size and layout of every mock table, and then the identifiers and derived columns of every row."""
+    given, tables = args.given, args.tables(args.given.area)
+    layouts = publishing.check_tables(tables, args.dataset)
+    if not layouts.passed:
+        return Outcome(FAILED, "a mock table has failed, or there is none", layouts.report)
+    mocks = publishing.stored_mocks(tables, args.dataset)
+    if not (rows := publishing.check_rows(mocks, args.dataset)).passed:
+        return Outcome(FAILED, "some rows break a rule", rows.report.where("NOT passed"))
+    if given.store:
+        fields = publishing.check_against_profile(mocks, args.store, args.dataset, given.max_records)
+        if not fields.passed:
+            return Outcome(FAILED, "some fields do not follow the profile", fields.report.where("NOT passed"))
+    return Outcome(report=layouts.report)
 
 
 @command(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cache
 
 from pyspark.sql import DataFrame, Row
@@ -29,6 +29,7 @@ class Family:
     record_key: str
     years: range
     derivations: Sequence[Mapping[str, Sql]] = ()
+    ascending: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not self.name.isalnum():
@@ -96,6 +97,7 @@ class Dataset:
             derivations=self.family(family).derivations,
             derived=[row.field_name for row in self._columns(family) if row.value_type == DERIVED],
             max_records=max_records,
+            ascending=self.family(family).ascending,
         )
 
     def mock_specs(self, max_records: int | None = None) -> dict[str, MockSpec]:

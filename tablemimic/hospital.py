@@ -26,6 +26,7 @@ ADMITTED = Family(
         | code_summaries("diag", slots=20)
         | code_summaries("opertn", slots=24)
     ],
+    ascending={"episode_dates": EPISODE_DATES},
 )
 OUTPATIENT = Family(
     name="outpatient",

@@ -62,15 +62,24 @@ def continuous_cells(records: Records) -> DataFrame:
     return cells.unionByName(small_table(cells.sparkSession, nulls, schema))
 
 
-def count_values(records: Records, value_types: Sequence[str] = tuple(COUNTED_SLOTS)) -> DataFrame:
-    """The raw count ``n`` of each value of each column of the given types. These counts are not safe to release."""
+def count_values(
+    records: Records, value_types: Sequence[str] = tuple(COUNTED_SLOTS), with_entity_bits: bool = False
+) -> DataFrame:
+    """The raw count ``n`` of each value of each column of the given types. These counts are not safe to release.
+
+    ``entity_bits``, if wanted, has a bit set for each of 64 hash buckets in which an entity has that value.
+    """
+    keep, figures = {"table_key": records.table_key}, {"n": "count(*)"}
+    if with_entity_bits:
+        keep["bit"] = f"shiftleft(1L, hash({ident(records.spec.entity_key)}))"
+        figures["entity_bits"] = "bit_or(bit)"
 
     def count_cells(cells: DataFrame) -> DataFrame:
-        figures = aggregates(n="count(*)", table_name=records.name_from("table_key"))
-        return cells.groupBy("table_key", "field_no", "value").agg(*figures)
+        totals = aggregates(**figures, table_name=records.name_from("table_key"))
+        return cells.groupBy("table_key", "field_no", "value").agg(*totals)
 
     parts = [
-        _labelled(stack(records.rows, {"table_key": records.table_key}, values, count_cells), value_type, "n")
+        _labelled(stack(records.rows, keep, values, count_cells), value_type, *figures)
         for value_type in value_types
         if (values := _slot_values(records, value_type))
     ]
@@ -99,6 +108,6 @@ def _slot_values(records: Records, value_type: str) -> dict[str, Sql]:
     return {column.name: converted(column) for column in records.fields(value_type)}
 
 
-def _labelled(stacked: DataFrame, value_type: str, extra: str) -> DataFrame:
+def _labelled(stacked: DataFrame, value_type: str, *extra: str) -> DataFrame:
     labels = {**unchanged(["table_name", "field_name"]), "value_type": literal(value_type)}
-    return stacked.selectExpr(*aliased(labels | in_slot(_slot_of(value_type), "value")), extra)
+    return stacked.selectExpr(*aliased(labels | in_slot(_slot_of(value_type), "value")), *extra)

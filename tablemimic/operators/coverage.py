@@ -5,62 +5,29 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from tablemimic.functions.parsing import convert
-from tablemimic.functions.sql import Sql, aggregates, literal
-from tablemimic.operators.bins import DRAWABLE
-from tablemimic.operators.distributions import alternatives
-from tablemimic.schema import COUNTED_SLOTS, PROFILE_SCHEMA
-from tablemimic.sources.small import small_table
+from tablemimic.functions.sql import aggregates, literal
+from tablemimic.operators.outcomes import FAMILY, drawn_options, gaps_of, layout_columns, listed_outcomes
 from tablemimic.specs import MockSpec
 
-INVENTED = "invented"
-DERIVED = "derived"
 DRAWN = "drawn"
 NOTHING_TO_DRAW = "nothing_to_draw"
 
-_FAMILY: Sql = "substring_index(table_name, '_', 1) AS family"
+_FIELD = ["table_name", "field_name"]
 
 
 def profile_coverage(profile: DataFrame, specs: Mapping[str, MockSpec]) -> DataFrame:
     """One row per profiled table and column of its family's layout; ``specs`` is keyed by family.
 
     ``source`` says how the column would be filled; with ``nothing_to_draw`` it would be all null. For a drawn
-    column, ``lost_share`` is the share of draws that would turn null because the value does not fit its type.
+    column of any value type, ``lost_share`` is the share of draws that would turn null because they do not fit it.
     """
-    described = [
-        (family, column.name, column.dataType.simpleString(), _fixed_source(column.name, spec))
-        for family, spec in specs.items()
-        for column in spec.layout
-    ]
-    schema = "family string, field_name string, data_type string, fixed_source string"
-    # There is one row per column of a layout, however large the profile is.
-    columns = F.broadcast(small_table(profile.sparkSession, described, schema))
+    options = drawn_options(profile, specs)
+    parts = (listed_outcomes(options, specs), gaps_of(options))
+    listed, continuous = (part.selectExpr(*_FIELD, "chance * double(lost) AS lost") for part in parts)
+    drawable = listed.union(continuous).groupBy(*_FIELD).agg(*aggregates(lost_share="round(sum(lost), 12)"))
 
-    types = {column.dataType.simpleString(): column.dataType for spec in specs.values() for column in spec.layout}
-    options = alternatives(profile).where(DRAWABLE).selectExpr("*", _FAMILY).join(columns, ["family", "field_name"])
-    lost_share = aggregates(lost_share=f"sum(if({_is_lost(types)}, weight, 0)) / sum(weight)")
-    drawable = options.where("fixed_source IS NULL").groupBy("table_name", "field_name").agg(*lost_share)
-
-    expected = profile.selectExpr("table_name", _FAMILY).distinct().join(columns, "family")
+    tables = profile.selectExpr("table_name", FAMILY).distinct()
+    report = tables.join(layout_columns(profile.sparkSession, specs), "family").join(drawable, _FIELD, "left")
     source = f"coalesce(fixed_source, if(lost_share IS NULL, {literal(NOTHING_TO_DRAW)}, {literal(DRAWN)})) AS source"
-    report = expected.join(drawable, ["table_name", "field_name"], "left")
-    return report.selectExpr("table_name", "field_name", "data_type", source, "lost_share")
-
-
-def _fixed_source(name: str, spec: MockSpec) -> str | None:
-    if name in spec.entity_ids or name in spec.record_ids:
-        return INVENTED
-    return DERIVED if name in spec.derived else None
-
-
-def _is_lost(types: Mapping[str, DataType]) -> Sql:
-    cases = (
-        f"WHEN value_type = {literal(value_type)} AND data_type = {literal(name)}"
-        f" THEN {slot} IS NOT NULL AND {convert(slot, PROFILE_SCHEMA[slot].dataType, target)} IS NULL"
-        for value_type, slot in COUNTED_SLOTS.items()
-        for name, target in types.items()
-    )
-    return f"CASE {' '.join(cases)} END"
+    return report.selectExpr(*_FIELD, "data_type", source, "lost_share")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemimic.functions.sql import Sql, aggregates, aliased, array_of, literal
-from tablemimic.operators.cells import continuous_cells
+from tablemimic.operators.cells import cells_of, continuous_cells, count_values
+from tablemimic.operators.reshape import SLOTS, union_all
 from tablemimic.operators.skew import join_lookup
-from tablemimic.schema import CONTINUOUS
+from tablemimic.schema import CONTINUOUS, COUNTED_SLOTS, FIELD_KEYS
 from tablemimic.sources.scratch import materialize
 from tablemimic.specs import DisclosurePolicy, Records
 
@@ -54,3 +55,22 @@ def exposed_percentiles(
     holders = join_lookup(continuous_cells(records), published, published.columns, "inner")
     counts = holders.groupBy(*published.columns).agg(*aggregates(n_records="count(*)"))
     return counts.where(f"NOT {policy.keeps('n_records')}")
+
+
+def exposed_values(records: Records, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
+    """The counted values that pass the policy by their records, but would not by their distinct entities.
+
+    Rows without an entity form one. While values are counted, each also marks one of 64 bits per entity; enough bits
+    prove enough entities. Only the few other values have their entities shuffled and counted exactly.
+    """
+    value = [*FIELD_KEYS, *SLOTS]
+    fingerprint = f"xxhash64({', '.join(value)}) AS fingerprint"
+    counts = count_values(records, with_entity_bits=True)
+    unproven = counts.where(f"{policy.keeps('n')} AND NOT {policy.keeps('bit_count(entity_bits)')}")
+    suspects = materialize(unproven.selectExpr(fingerprint), "suspects")
+    cells = union_all(cells_of(records, kind) for kind in COUNTED_SLOTS if records.fields(kind))
+    held = join_lookup(cells.selectExpr("*", fingerprint), suspects, ["fingerprint"], "left_semi")
+    figures = aggregates(n_records="sum(count)", n_entities="count(*)")
+    totals = held.groupBy(*value, "entity").count().groupBy(*value).agg(*figures)
+    exposed = totals.where(f"{policy.keeps('n_records')} AND NOT {policy.keeps('n_entities')}")
+    return exposed.selectExpr(*value, f"double({policy.rounded('n_records')}) AS weight", "n_records", "n_entities")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -15,9 +14,6 @@ from tablemimic.schema import CATEGORICAL
 from tablemimic.sources.scratch import materialize
 from tablemimic.specs import DisclosurePolicy
 
-# The chance that a faithfully drawn field is reported as deviating from its profile.
-FALSE_ALARM_RATE = 1e-9
-
 _FIELD = ["table_name", "field_name"]
 
 
@@ -34,27 +30,7 @@ def profile_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         values_kept="count_if(first > 0 AND second > 0)",
     )
     weights = _category_weights(old, "weight", "0D").union(_category_weights(new, "0D", "weight"))
-    return _compare_distributions(weights, _FIELD, figures)
-
-
-def deviation_from_profile(counts: DataFrame, profile: DataFrame) -> DataFrame:
-    """Whether mock tables, given as ``count_values`` counts them, follow the profile's categorical fields.
-
-    This needs no real records, so it can run in the open area. A field has ``passed`` if it has no ``foreign_rows``,
-    whose value the profile lacks, and if sampling alone explains its ``distance``. The ``allowed_distance`` is a
-    bound on the mean distance of a faithful sample of that size, plus McDiarmid's margin for ``FALSE_ALARM_RATE``.
-    """
-    share = "try_divide(first, first_total)"
-    noise = f"sum(sqrt({share} * (1 - {share}))) / 2 + {math.sqrt(-math.log(FALSE_ALARM_RATE) / 2)}D"
-    figures = aggregates(
-        n_rows="sum(second)",
-        foreign_rows="sum(if(first = 0, second, 0))",
-        allowed_distance=f"try_divide({noise}, sqrt(sum(second)))",
-    )
-    drawn = _category_weights(counts.withColumnRenamed("n", "weight"), "0D", "weight")
-    compared = _compare_distributions(_category_weights(profile, "weight", "0L").union(drawn), _FIELD, figures)
-    passed = "foreign_rows = 0 AND distance <= allowed_distance AS passed"
-    return compared.where("distance IS NOT NULL").selectExpr("*", passed)
+    return compare_distributions(weights, _FIELD, figures)
 
 
 def mock_fidelity(
@@ -77,10 +53,10 @@ def mock_fidelity(
         unsupported_rows=f"sum(if({policy.keeps('first')}, 0, second))",
     )
     both = union_all([counts(real, "count(*)", "0L"), counts(mock, "0L", "count(*)")])
-    return _compare_distributions(both, [by, "field_name"], figures).where("real_values > 0 AND mock_values > 0")
+    return compare_distributions(both, [by, "field_name"], figures).where("real_values > 0 AND mock_values > 0")
 
 
-def _compare_distributions(weights: DataFrame, keys: Sequence[str], figures: Sequence[Column]) -> DataFrame:
+def compare_distributions(weights: DataFrame, keys: Sequence[str], figures: Sequence[Column]) -> DataFrame:
     """Summarise the ``first`` and ``second`` weight of each ``value``, and add their total variation ``distance``.
 
     The distance runs from 0 for equal distributions to 1 for disjoint ones, and is null if one side is empty.

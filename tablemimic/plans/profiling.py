@@ -55,16 +55,18 @@ def profile_dataset(
 
 
 def find_records(source: Tables, dataset: Dataset, family: str) -> list[Records]:
-    """A family's rows: its one table for all years, or else every yearly table that the source lists.
-
-    Yearly tables that share a schema are combined, so that they share their aggregations.
-    """
+    """A family's rows: its one table for all years, or else every yearly table that the source lists."""
     stored = source.tables()
     years = {name: year for name in stored if (year := dataset.family(family).year_of(name))}
     if family in stored:
         if years:
             log.warning("reading %s, and not its yearly tables %s as well", family, ", ".join(years))
         return [dataset.records(family, source.read(family))]
+    return combine_yearly_tables(source, dataset, family, years)
+
+
+def combine_yearly_tables(source: Tables, dataset: Dataset, family: str, years: Mapping[str, str]) -> list[Records]:
+    """The tables named in ``years``. Those that share a schema are combined, so that they share their aggregations."""
     by_schema: dict[str, list[DataFrame]] = {}
     for name, year in years.items():
         rows = source.read(name)

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tablemimic.dataset import MOCK_PREFIX, Dataset
+from tablemimic.errors import MissingTable
 from tablemimic.layouts import compare_layouts
-from tablemimic.operators.cells import count_values, no_counts
-from tablemimic.operators.quality import deviation_from_profile
-from tablemimic.operators.reshape import union_all
+from tablemimic.operators.faithfulness import deviation_from_profile
+from tablemimic.operators.mock_rules import check_mock_rules
 from tablemimic.plans.parallel import for_each
-from tablemimic.schema import CATEGORICAL
+from tablemimic.plans.profiling import combine_yearly_tables
 from tablemimic.sources.profile_store import ProfileStore
+from tablemimic.sources.scratch import materialize
 from tablemimic.sources.small import small_table
 from tablemimic.sources.tables import Tables
 from tablemimic.specs import Records
@@ -63,11 +64,17 @@ def publish_tables(source: Tables, users: Tables, selection: Selection) -> DataF
 
 @dataclass(frozen=True)
 class TableChecks:
-    """One ``report`` row per table, and the overall verdict."""
+    """A ``report`` whose rows each say whether they ``passed``, and the overall verdict."""
 
     report: DataFrame
     passed: bool
 
+    @classmethod
+    def of(cls, report: DataFrame) -> TableChecks:
+        """Run all of a report's tests, whatever the others find. The verdict fails if any does."""
+        stored = materialize(report, "checks")
+        return cls(stored, stored.where("NOT passed").isEmpty())
+
 
 def check_tables(tables: Tables, dataset: Dataset, pattern: str = f"^{MOCK_PREFIX}") -> TableChecks:
     """Check that each table matching ``pattern`` has enough rows and its family's columns, in any order.
@@ -83,12 +90,24 @@ def check_tables(tables: Tables, dataset: Dataset, pattern: str = f"^{MOCK_PREFI
     return TableChecks(small_table(tables.spark, lines, _CHECK_REPORT), bool(lines) and all(line[-1] for line in lines))
 
 
-def check_against_profile(tables: Tables, store: ProfileStore, dataset: Dataset) -> DataFrame:
-    """Count the stored mock tables' categorical values, and say for each field whether they follow its profile."""
+def stored_mocks(tables: Tables, dataset: Dataset) -> list[Records]:
+    """All mock tables of a place, under the names of the tables that they stand for."""
+    years: dict[str, dict[str, str]] = {}
+    for name in tables.tables():
+        if name.startswith(MOCK_PREFIX):
+            years.setdefault(dataset.family_of(name).name, {})[name] = name.removeprefix(MOCK_PREFIX).partition("_")[2]
+    if not years:
+        raise MissingTable(f"there is no mock table in {tables}")
+    return [mock for family, own in years.items() for mock in combine_yearly_tables(tables, dataset, family, own)]
+
+
+def check_rows(mocks: Sequence[Records], dataset: Dataset) -> TableChecks:
+    """Check every row's identifiers, derived columns and date order, and that no two tables share a patient."""
+    return TableChecks.of(check_mock_rules(mocks, dataset.mock_specs()))
 
-    def counts(name: str) -> DataFrame:
-        spec = dataset.table_spec(dataset.family_of(name).name)
-        return count_values(Records(tables.read(name), name.removeprefix(MOCK_PREFIX), spec), [CATEGORICAL])
 
-    names = [name for name in tables.tables() if name.startswith(MOCK_PREFIX)]
-    return deviation_from_profile(union_all([no_counts(tables.spark), *map(counts, names)]), store.read())
+def check_against_profile(
+    mocks: Sequence[Records], store: ProfileStore, dataset: Dataset, max_records: int | None = None
+) -> TableChecks:
+    """Check that every drawn field and the records per patient follow the profile. A table without one fails."""
+    return TableChecks.of(deviation_from_profile(mocks, store.read(), dataset.mock_specs(max_records)))

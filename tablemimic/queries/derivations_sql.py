@@ -1,21 +1,26 @@
 """The derivations stated in DuckDB SQL."""
 
+from tablemimic.queries.shared_sql import FAMILY_KEYS, cells, union_of
+
 _DATES = ("elecdate", "admidate", "epistart", "epiend", "disdate")
 _DATE_LIST = f"[{', '.join(f'a.{name}' for name in _DATES)}]"
 _SORTED_DATES = f"list_sort({_DATE_LIST}, 'ASC', 'NULLS LAST')"
 _ORDERED = ", ".join(f"{_SORTED_DATES}[{place}] AS {name}" for place, name in enumerate(_DATES, 1))
 
 _FRACTIONS = "[0.002, 0.010, 0.048, 0.167, 0.375, 0.625, 0.875]::DOUBLE[]"
-_AGED_EPISODES = """(
-    SELECT *, 1 + len([last FOR last IN [0, 6, 28, 90, 181, 272, 364] IF days > last]) AS band
-    FROM (SELECT *, CASE WHEN regexp_full_match(mydob, '(0[1-9]|1[0-2])[0-9]{4}')
-                    THEN admidate - make_date(mydob[3:6]::INT, mydob[1:2]::INT, 1) END AS days
-          FROM admitted)) a"""
 _AGES = f"""
     CASE WHEN days < 365 THEN 7000 + band WHEN days >= 43800 THEN 120 ELSE round(days / 365) END::INT AS startage,
     CASE WHEN days < 365 THEN ({_FRACTIONS})[band] WHEN days >= 43800 THEN 120 ELSE days / 365 END AS startage_calc"""
 
 
+def _aged(episodes: str) -> str:
+    return f"""(
+        SELECT *, 1 + len([last FOR last IN [0, 6, 28, 90, 181, 272, 364] IF days > last]) AS band
+        FROM (SELECT *, CASE WHEN regexp_full_match(mydob, '(0[1-9]|1[0-2])[0-9]{{4}}')
+                        THEN admidate - make_date(mydob[3:6]::INT, mydob[1:2]::INT, 1) END AS days
+              FROM {episodes})) a"""
+
+
 def _slots(stem: str, slots: int, form: str = "{}") -> str:
     return f"[{', '.join(form.format(f'{stem}_{slot:02d}') for slot in range(1, slots + 1))}]"
 
@@ -33,7 +38,7 @@ def decoded_age(age: str) -> str:
     return f"CASE WHEN {age} BETWEEN 7001 AND 7007 THEN ({_FRACTIONS})[{age} - 7000] ELSE {age} END"
 
 
-AGES_AT_ADMISSION = f"SELECT epikey, admidate, mydob, {_AGES} FROM {_AGED_EPISODES}"
+AGES_AT_ADMISSION = f"SELECT epikey, admidate, mydob, {_AGES} FROM {_aged('admitted')}"
 
 ORDERED_EPISODE_DATES = f"""
     SELECT fyear, epikey, {_ORDERED}, {_SORTED_DATES} IS DISTINCT FROM {_DATE_LIST} AS changed FROM admitted a"""
@@ -41,7 +46,7 @@ ORDERED_EPISODE_DATES = f"""
 FINISHED_EPISODES = f"""
     SELECT fyear, epikey, pseudo_id, mydob, {_ORDERED}, {_AGES},
         {_code_summaries("diag", 20)}, {_code_summaries("opertn", 24)}
-    FROM {_AGED_EPISODES}"""
+    FROM {_aged('admitted')}"""
 
 FINISHED_APPOINTMENTS = f"""
     SELECT fyear, attendkey, pseudo_id, apptdate, reqdate, dnadate, apptage, {decoded_age("apptage")} AS apptage_calc,
@@ -65,3 +70,66 @@ WAITING_TIMES = """
     SELECT fyear, aekey, CASE WHEN wait < 0 THEN 0 ELSE wait END AS wait_minutes, wait / 60 AS wait_hours,
         wait > 240 AS long_wait
     FROM (SELECT fyear, aekey, tretdur::BIGINT - initdur AS wait FROM emergency)"""
+
+
+def _summary_tests(stem: str, slots: int) -> dict[str, str]:
+    tests = {f"{stem}_3_{slot:02d}": f"due.{stem}_3[{slot}]" for slot in range(1, slots + 1)}
+    return tests | {f"{stem}_{name}": f"due.{stem}_{name}" for name in ("3_concat", "4_concat", "count")}
+
+
+def _derived_rules(family: str, due: str, tests: dict[str, str]) -> str:
+    outcomes = ", ".join(f"d.{name} IS NOT DISTINCT FROM {value}" for name, value in tests.items())
+    return f"""
+        SELECT '{family}_' || fyear AS table_name, 'derived' AS rule,
+            unnest({list(tests)}) AS field_name, unnest([{outcomes}]) AS holds
+        FROM (SELECT d, fyear, {due} FROM drawn_{family} d) due"""
+
+
+_PATIENT_ROWS = union_of(f"SELECT '{f}_' || fyear AS table_name, pseudo_id FROM drawn_{f}" for f in FAMILY_KEYS)
+_POSSIBLE_ADMISSIONS = f"""(
+    SELECT * EXCLUDE (dates), unnest(dates) AS admidate
+    FROM (SELECT row_number() OVER () AS row_no, fyear, mydob, startage AS coded, startage_calc AS years,
+              {_DATE_LIST} AS dates
+          FROM drawn_admitted a))"""
+_RULE_OUTCOMES = [
+    *(
+        f"""SELECT table_name, 'id_shape' AS rule, field_name, regexp_full_match(
+                CASE WHEN data_type = 'bigint' THEN repeat('0', id_pattern[7:8]::INT - length(value)) ELSE '' END
+                || value, id_pattern) AS holds
+            FROM ({cells(f"drawn_{family}", f"'{family}_' || fyear AS table_name")}) JOIN field_specs USING (field_name)
+            WHERE value_type = 'ID'"""
+        for family in FAMILY_KEYS
+    ),
+    _derived_rules(
+        "admitted",
+        f"{_code_summaries('diag', 20)}, {_code_summaries('opertn', 24)}",
+        _summary_tests("diag", 20) | _summary_tests("opertn", 24),
+    ),
+    _derived_rules(
+        "outpatient",
+        f"{_code_summaries('diag', 12)}, {_code_summaries('opertn', 24)}, {decoded_age('apptage')} AS age",
+        _summary_tests("diag", 12) | _summary_tests("opertn", 24) | {"apptage_calc": "age"},
+    ),
+    _derived_rules(
+        "emergency",
+        f"{decoded_age('arrivalage')} AS age",
+        {f"{stem}2_{n:02d}": f"left(d.{stem}3_{n:02d}, 3)" for stem in ("diag", "treat") for n in range(1, 13)}
+        | {"arrivalage_calc": "age"},
+    ),
+    f"""SELECT 'admitted_' || fyear AS table_name, 'derived' AS rule,
+            unnest(['startage', 'startage_calc']) AS field_name,
+            unnest([bool_or(coded IS NOT DISTINCT FROM startage),
+                    bool_or(years IS NOT DISTINCT FROM startage_calc OR abs(years - startage_calc) <= 1e-6)]) AS holds
+        FROM (SELECT row_no, fyear, coded, years, {_AGES} FROM {_aged(_POSSIBLE_ADMISSIONS)}) GROUP BY row_no, fyear""",
+    f"""SELECT 'admitted_' || fyear AS table_name, 'date_order' AS rule, 'episode_dates' AS field_name,
+            {_SORTED_DATES} IS NOT DISTINCT FROM {_DATE_LIST} AS holds
+        FROM drawn_admitted a""",
+    f"""SELECT table_name, 'own_patient' AS rule, 'pseudo_id' AS field_name,
+            pseudo_id IS NULL OR count(DISTINCT table_name) OVER (PARTITION BY pseudo_id) = 1 AS holds
+        FROM ({_PATIENT_ROWS})""",
+]
+
+BROKEN_MOCK_RULES = f"""
+    SELECT table_name, rule, field_name, count(*) AS n_rows, count(*) FILTER (holds IS NOT TRUE) AS bad_rows,
+        bad_rows = 0 AS passed
+    FROM ({union_of(_RULE_OUTCOMES)}) GROUP BY 1, 2, 3"""

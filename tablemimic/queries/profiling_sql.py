@@ -10,7 +10,7 @@ from tablemimic.queries.shared_sql import (
     union_of,
 )
 
-_SLOT_VALUES = {
+SLOT_VALUES = {
     "CATEGORICAL": "value AS value_string",
     "DISCRETE": "value::DOUBLE AS value_numeric",
     "DATE": f"{exact_date('value')} AS value_date",
@@ -19,7 +19,7 @@ _SLOT_VALUES = {
 
 def value_weights(value_type: str, families=tuple(FAMILY_KEYS)) -> str:
     return f"""
-        SELECT table_name, field_name, value_type, {_SLOT_VALUES[value_type]}, {WEIGHT}
+        SELECT table_name, field_name, value_type, {SLOT_VALUES[value_type]}, {WEIGHT}
         FROM {typed_cells(value_type, families)} GROUP BY 1, 2, 3, 4 HAVING count(*) >= 5"""
 
 
@@ -67,7 +67,7 @@ RECORDS_PER_PATIENT = union_of(
 COUNTED_DATASET_PROFILE = union_of(
     [
         NO_PROFILE_ROWS,
-        *map(value_weights, _SLOT_VALUES),
+        *map(value_weights, SLOT_VALUES),
         f"SELECT *, 'DEMOGRAPHIC_CATEGORICAL' AS value_type FROM ({PATIENT_MIXES})",
         f"""SELECT * RENAME (incidence AS value_numeric), 'mydob' AS field_name, 'DEMOGRAPHIC_DATE' AS value_type
             FROM ({PATIENT_BIRTH_MONTHS})""",

@@ -1,15 +1,18 @@
-"""How the stored mock emergency tables compare with the real ones."""
+"""How stored mock tables compare with the real ones, and with the profile and rules that they were drawn by."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemimic.hospital import EMERGENCY, PATIENT_KEY, YEAR_COLUMN
+from tablemimic.hospital import EMERGENCY, MAX_RECORDS, PATIENT_KEY, YEAR_COLUMN
 from tablemimic.operators import models, quality
 from tablemimic.operators.reshape import union_all
+from tablemimic.plans import publishing
 from tablemimic.queries.inputs import Inputs
 from tablemimic.schema import CATEGORICAL, DEMOGRAPHIC_CATEGORICAL
+from tablemimic.sources.profile_store import ProfileStore
+from tablemimic.specs import Records
 
 MOCK_PATIENT_PATTERN = "TEST[0-9a-zA-Z]{28}"
 # What an acquaintance might know about someone's visit.
@@ -93,3 +96,20 @@ def real_or_mock_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = models.Classifier.train(visits.where(F.col(YEAR_COLUMN) == "1819"), REALISM_FEATURES, "is_mock")
     scored = visits.where(F.col(YEAR_COLUMN) == "1920")
     return scored.selectExpr("is_mock", "aekey", "resgor", "gortreat", f"{classifier.score} AS score")
+
+
+def _drawn_tables(inputs: Inputs) -> list[Records]:
+    return [inputs.dataset.records(each.name, inputs.read(f"drawn_{each.name}")) for each in inputs.dataset.families]
+
+
+def mock_follows_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test every drawn field and the records per patient of all three families against the profile behind them."""
+    inputs = Inputs(spark, data_dir)
+    store = ProfileStore(inputs, "drawn_profile")
+    return publishing.check_against_profile(_drawn_tables(inputs), store, inputs.dataset, MAX_RECORDS).report
+
+
+def check_mock_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored mock rows with a malformed identifier, a wrong derivation, unordered dates or a shared patient."""
+    inputs = Inputs(spark, data_dir)
+    return publishing.check_rows(_drawn_tables(inputs), inputs.dataset).report

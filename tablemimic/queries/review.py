@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemimic.operators import coverage, disclosure
 from tablemimic.operators import review as checks
-from tablemimic.operators.profile import profile_fields
-from tablemimic.operators.summaries import summarise_exact_percentiles
-from tablemimic.plans import review
+from tablemimic.operators.reshape import union_all
+from tablemimic.plans import profiling, review
 from tablemimic.queries.inputs import Inputs
-from tablemimic.schema import CONTINUOUS
 from tablemimic.sources.area import Area
+from tablemimic.sources.profile_store import ProfileStore
 
 # Long numbers and the domain part of email addresses.
 SUSPICIOUS_NOTE = "[0-9]{6,}|@[a-z]+"
@@ -77,10 +76,16 @@ def scan_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The percentiles of lengths of stay and waiting times that would give away a value of under five episodes."""
-    admitted = Inputs(spark, data_dir).records("admitted")
-    percentiles = profile_fields(admitted, summaries={CONTINUOUS: summarise_exact_percentiles})
-    return disclosure.exposed_percentiles(admitted, percentiles)
+    """Store the profile of all three families, and list its percentiles that fewer than five records hold."""
+    inputs, store = Inputs(spark, data_dir), ProfileStore.scratch(spark, "draft")
+    profiling.profile_dataset(inputs, store, inputs.dataset)
+    return union_all(disclosure.exposed_percentiles(records, store.read()) for records in inputs.all_records())
+
+
+def exposed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of all three families that get published although fewer than five patients hold them."""
+    exposed = union_all(map(disclosure.exposed_values, Inputs(spark, data_dir).all_records()))
+    return exposed.withColumnRenamed("n_entities", "n_patients")
 
 
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The disclosure checks stated in DuckDB SQL."""
 
-from tablemimic.queries.shared_sql import FAMILY_KEYS, percentiles, typed_cells, union_of, whole_number
+from tablemimic.queries.profiling_sql import SLOT_VALUES
+from tablemimic.queries.shared_sql import FAMILY_KEYS, WEIGHT, typed_cells, union_of, whole_number
 
 _KEYS = "('pseudo_id', 'aekey', 'epikey', 'attendkey')"
 _SPACE = r"[\x09-\x0d ]"
@@ -111,13 +112,20 @@ SUSPICIOUS_NOTES = """
     SELECT attendkey, notes, regexp_extract(notes, '[0-9]{6,}|@[a-z]+') AS first_match
     FROM outpatient_extract WHERE first_match <> ''"""
 
-EXPOSED_PERCENTILES = f"""
-    WITH measured AS (
-        SELECT table_name, field_name, value::DOUBLE AS value_numeric FROM {typed_cells("CONTINUOUS", ["admitted"])}),
-    published AS (SELECT table_name, field_name, {percentiles("value_numeric")} AS points FROM measured GROUP BY 1, 2)
-    SELECT table_name, field_name, value_numeric, count(*) AS n_records
-    FROM measured JOIN published USING (table_name, field_name)
-    WHERE list_contains(points, value_numeric) GROUP BY 1, 2, 3 HAVING count(*) < 5"""
+RARELY_HELD_MEASURES = f"""
+    SELECT table_name, field_name, value::DOUBLE AS value_numeric, count(*) AS n_records
+    FROM {typed_cells("CONTINUOUS")} WHERE value IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) < 5"""
+
+_VALUE_HOLDERS = union_of(
+    f"""SELECT table_name, field_name, value_type, {value}, {WEIGHT}, count(*) AS n_records,
+            count(DISTINCT pseudo_id) + max((pseudo_id IS NULL)::INT) AS n_patients
+        FROM {typed_cells(value_type)} GROUP BY 1, 2, 3, 4"""
+    for value_type, value in SLOT_VALUES.items()
+)
+
+EXPOSED_VALUES = f"""
+    SELECT table_name, field_name, value_type, value_string, value_numeric, value_date, weight, n_records, n_patients
+    FROM ({_VALUE_HOLDERS}) WHERE n_records >= 5 AND n_patients < 5"""
 
 _LAYOUT_COLUMNS = union_of(
     f"""SELECT table_name, field_name, data_type, value_type AS declared

@@ -131,7 +131,8 @@ class MockSpec:
     ``entity_ids`` and ``record_ids`` map identifier columns to the regular expressions they must match; the
     former are constant per entity, the latter fresh on every record. Each mapping in ``derivations`` is applied
     at once and sees the results of the mappings before it. It may rearrange drawn columns, or fill the ``derived``
-    ones, which are not drawn at all. The result is converted to ``layout``.
+    ones, which are not drawn at all. ``ascending`` names the groups of columns that they sort within each row, for
+    the checks to know. The result is converted to ``layout``.
 
     An entity gets as many records as the profile's histogram draws for it, up to ``max_records`` if that is set.
     If the profile has a histogram for each of several foreign keys, ``entity_key`` chooses one. A table without
@@ -146,3 +147,4 @@ class MockSpec:
     max_records: int | None = None
     entity_key: str | None = None
     one_record_each: bool = False
+    ascending: Mapping[str, Sequence[str]] = field(default_factory=dict)

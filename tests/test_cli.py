@@ -45,6 +45,8 @@ def test_the_stages_as_separate_commands(run):
     review = "review --store {work}/secure/profile --reports {work}/reports --key-fields patient,visit"
     run(review + " --banned-fields sex", expect="failed")
     run(review)
+    exposure = "exposure {dataset} --source {records} --store {work}/secure/profile --reports {work}/reports"
+    assert run(exposure)["message"] == "196 exposed_percentiles, 0 exposed_values"
     assert "must be set up" in run(release, expect="failed")["message"]
     run("init-store --store {work}/open/profile")
     run(release)

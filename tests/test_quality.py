@@ -23,21 +23,6 @@ def test_drift_is_zero_for_scaled_weights_and_null_for_a_new_field(spark, any_si
     assert drift == [("moved", 1, 1, 1, 0.75), ("new", 1, 0, 0, None), ("same", 0, 0, 2, 0.0)]
 
 
-def test_mock_counts_pass_only_if_sampling_explains_them(spark):
-    drawn = {"fair": {"a": 7_480, None: 2_520}, "skewed": {"a": 7_000, None: 3_000}, "foreign": {"a": 3, "b": 1}}
-    weights = [
-        {"field_name": name, "value_string": v, "weight": w} for name in drawn for v, w in (("a", 15), (None, 5))
-    ]
-    rows = [("t", name, "CATEGORICAL", *count) for name, field in drawn.items() for count in field.items()]
-    schema = "table_name string, field_name string, value_type string, value_string string, n bigint"
-    counts = table(spark, schema, [*rows, ("t", "unprofiled", "CATEGORICAL", None, 9)])
-    report = quality.deviation_from_profile(counts, profile_of(spark, weights))
-    assert_rows(
-        report.select("field_name", "n_rows", "foreign_rows", "distance", "passed"),
-        [("fair", 10_000, 0, 0.002, True), ("skewed", 10_000, 0, 0.05, False), ("foreign", 4, 1, 0.25, False)],
-    )
-
-
 def test_coverage_names_the_columns_that_would_come_out_null(spark):
     layout = StructType.fromDDL("key bigint, age int, unweighted string, absent date, decade int")
     spec = MockSpec(layout, record_ids={"key": "[0-9]{9}"}, derived=["decade"])

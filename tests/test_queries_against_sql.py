@@ -22,7 +22,8 @@ from tablemimic.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql, plan_of
+from tablemimic.sources.profile_store import ProfileStore
+from tests.support import assert_matches_sql, assert_rows, duck, plan_of
 
 EXPECTED = {
     profiling.ingest_yearly_tables: profiling_sql.YEARLY_TABLE_AUDIT,
@@ -66,7 +67,7 @@ EXPECTED = {
     review.scan_contact_details: review_sql.CONTACT_DETAILS,
     review.scan_words: review_sql.WORDS,
     review.scan_whitespace: review_sql.INNER_WHITE_SPACE,
-    review.exposed_percentiles: review_sql.EXPOSED_PERCENTILES,
+    review.exposed_values: review_sql.EXPOSED_VALUES,
     review.profile_coverage: review_sql.PROFILE_COVERAGE,
     review.filter_pattern_matches: review_sql.SUSPICIOUS_NOTES,
     comparison.diff_tables: comparison_sql.UNSHARED_PROFILE_ROWS,
@@ -75,6 +76,7 @@ EXPECTED = {
     comparison.diff_columns: comparison_sql.DIFFERING_WAITS,
     comparison.diff_columns_approx: comparison_sql.DIFFERING_STAYS,
     comparison.profile_drift: comparison_sql.PROFILE_DRIFT,
+    quality.check_mock_rules: derivations_sql.BROKEN_MOCK_RULES,
     quality.mock_fidelity: quality_sql.MOCK_FIDELITY,
     quality.mock_leak_check: quality_sql.MOCK_LEAKS,
     quality.field_association: quality_sql.FIELD_ASSOCIATION,
@@ -91,3 +93,13 @@ def test_query_matches_its_sql_without_slow_operators(spark, dirty_dir, query):
     plan = plan_of(result)
     assert not [slow for slow in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if slow in plan]
     assert_matches_sql(result, dirty_dir, EXPECTED[query])
+
+
+def test_every_rarely_held_percentile_of_the_stored_profile_is_listed(spark, dirty_dir, new_area, monkeypatch):
+    store = ProfileStore(new_area())
+    monkeypatch.setattr(ProfileStore, "scratch", lambda *_: store)
+    exposed = review.exposed_percentiles(spark, dirty_dir).collect()
+    published = set(store.read().selectExpr("table_name", "field_name", "explode(value_numeric_array)").collect())
+    rare = duck(dirty_dir).sql(review_sql.RARELY_HELD_MEASURES).fetchall()
+    assert_rows(exposed, [row for row in rare if row[:3] in published])
+    assert {row.table_name.partition("_")[0] for row in exposed} == {"admitted", "outpatient", "emergency"}
