@@ -19,6 +19,7 @@ from tablemimic.cli.command import (
     required,
 )
 from tablemimic.schema import PROFILE_SCHEMA
+from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.specs import Records
 from tablemimic.streaming import profiles, screening
 from tablemimic.streaming.requests import REQUEST_SCHEMA, serve_requests
@@ -44,6 +45,10 @@ def _arriving_records(args: Arguments) -> Records:
     return args.dataset.records(family, _arriving(args, args.dataset.layout(family)))
 
 
+def _folder_store(args: Arguments) -> ProfileStore:
+    return ProfileStore(*args.area_table(args.given.store))
+
+
 def _schedule(args: Arguments) -> Schedule:
     return Schedule(args.given.checkpoint, args.given.every)
 
@@ -51,13 +56,13 @@ def _schedule(args: Arguments) -> Schedule:
 @command(*DATASET, _FAMILY, *_STREAM, STORE, *POLICY)
 def stream_counts(args: Arguments) -> None:
     """Keep a store of value counts up to date while records arrive."""
-    wait_for(profiles.stream_value_counts(_arriving_records(args), args.store, _schedule(args), args.policy))
+    wait_for(profiles.stream_value_counts(_arriving_records(args), _folder_store(args), _schedule(args), args.policy))
 
 
 @command(*DATASET, _FAMILY, *_STREAM, STORE)
 def stream_relationships(args: Arguments) -> None:
     """Keep a stored histogram of records per patient up to date while records arrive."""
-    wait_for(profiles.stream_relationships(_arriving_records(args), args.store, _schedule(args)))
+    wait_for(profiles.stream_relationships(_arriving_records(args), _folder_store(args), _schedule(args)))
 
 
 @command(*_STREAM, _OUTPUT, *RULES)
@@ -82,9 +87,10 @@ def stream_conform(args: Arguments) -> None:
     required("--target", "AREA", "where the mock tables grow"),
     names("--families", "serve only these families"),
     SEED,
+    MAX_RECORDS,
 )
 def stream_requests(args: Arguments) -> None:
     """Serve orders for mock patients as they arrive."""
     given, orders = args.given, _arriving(args, REQUEST_SCHEMA)
-    target = args.area(given.target)
-    wait_for(serve_requests(orders, args.store, target, args.dataset, _schedule(args), given.families, given.seed))
+    target, options = args.area(given.target), (given.families, given.seed, given.max_records)
+    wait_for(serve_requests(orders, args.store, target, args.dataset, _schedule(args), *options))

@@ -30,7 +30,7 @@ def cells_of(records: Records, value_type: str) -> DataFrame:
         raise UnknownName(f"a table with {value_type} columns must name its entity key")
     entity = ident(records.spec.entity_key) if records.spec.entity_key else "string(NULL)"
     keep = {"table_name": records.table_name, "entity": entity}
-    return _labelled(stack(records.rows, keep, _slot_values(records, value_type)), value_type, "entity")
+    return _labelled(stack(records.rows, keep, slot_values(records, value_type)), value_type, "entity")
 
 
 def in_declared_slots(long: DataFrame, entity_key: str | None, date_formats: Sequence[str] = (ISO_DATE,)) -> DataFrame:
@@ -81,7 +81,7 @@ def count_values(
     parts = [
         _labelled(stack(records.rows, keep, values, count_cells), value_type, *figures)
         for value_type in value_types
-        if (values := _slot_values(records, value_type))
+        if (values := slot_values(records, value_type))
     ]
     return union_all(parts) if parts else no_counts(records.rows.sparkSession)
 
@@ -94,7 +94,7 @@ def _slot_of(value_type: str) -> str:
     return "value_numeric" if value_type == CONTINUOUS else COUNTED_SLOTS.get(value_type, "value_string")
 
 
-def _slot_values(records: Records, value_type: str) -> dict[str, Sql]:
+def slot_values(records: Records, value_type: str) -> dict[str, Sql]:
     """Each column of a value type, converted to that type's slot whatever its stored type."""
 
     def converted(column: StructField) -> Sql:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tablemimic.dataset import MOCK_PREFIX
 from tablemimic.functions.sql import literal
+from tablemimic.hospital import MAX_RECORDS
 from tablemimic.operators.reshape import SLOTS, union_all
 from tablemimic.operators.review import PASSED
 from tablemimic.operators.spine import ENTITY_NO, ROW_NO
@@ -19,7 +20,7 @@ from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.sources.scratch import scratch_folder
 from tablemimic.specs import Records
 from tablemimic.streaming import profiles, screening
-from tablemimic.streaming.requests import REQUEST_SCHEMA, serve_requests
+from tablemimic.streaming.requests import REQUEST_SCHEMA, serve_requests, served_records
 from tablemimic.streaming.runner import Schedule, arriving_files, wait_for
 
 TYPED_APPOINTMENT = (
@@ -76,14 +77,14 @@ def stream_generate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the orders for emergency patients as they arrive, and show the main columns of all stored visits."""
     inputs, target = Inputs(spark, data_dir), Area.scratch(spark, "mock")
     requests, store = _arriving(inputs, "mock_requests", REQUEST_SCHEMA), ProfileStore(inputs, "released_profile")
-    wait_for(serve_requests(requests, store, target, inputs.dataset, _once(spark), families=["emergency"]))
+    options = {"families": ["emergency"], "max_records": MAX_RECORDS}
+    wait_for(serve_requests(requests, store, target, inputs.dataset, _once(spark), **options))
 
     def visits(table: str) -> DataFrame:
-        name = f"{literal(table.removeprefix(MOCK_PREFIX))} AS table_name"
-        numbering = ["request_id", f"int({ENTITY_NO}) AS patient_no", ROW_NO, name]
-        return target.read(table).selectExpr(*numbering, *EMERGENCY_VIEW)
+        numbering = ["request_id", f"int({ENTITY_NO}) AS patient_no", ROW_NO, f"{literal(table)} AS table_name"]
+        return served_records(target, table).selectExpr(*numbering, *EMERGENCY_VIEW)
 
-    if tables := target.tables():
+    if tables := [name.removeprefix(MOCK_PREFIX) for name in target.tables() if name.startswith(MOCK_PREFIX)]:
         return union_all(map(visits, tables))
     numbering = "request_id bigint, patient_no int, row_no int, table_name string"
     return no_mock_rows(inputs, "emergency", numbering, EMERGENCY_VIEW)

@@ -1,12 +1,13 @@
 """Keeping a stored profile up to date while records arrive.
 
 Raw counts and keys live only in Spark's state store. The profile store, which each of these jobs has to itself,
-only ever receives what is safe to keep. Records may come months late or be sent again at any time, so there is no
-watermark; on a large deployment, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+only ever receives what is safe to keep. Records may come months late or be sent again at any time, so none is ever
+dropped as late; on a large deployment, set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,16 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tablemimic.errors import Refused
-from tablemimic.functions.sql import aggregates, aliased, ident
-from tablemimic.operators.cells import cells_of
+from tablemimic.functions.sql import aggregates, aliased, ident, is_in, literal
+from tablemimic.operators.cells import slot_values
 from tablemimic.operators.conform import as_profile
 from tablemimic.operators.disclosure import apply_policy
 from tablemimic.operators.relationships import as_relationship
-from tablemimic.operators.reshape import SLOTS, union_all
-from tablemimic.schema import COUNTED_SLOTS, FIELD_KEYS
+from tablemimic.operators.reshape import SLOTS, stack
+from tablemimic.schema import COUNTED_SLOTS, DISCRETE, FIELD_KEYS, PROFILE_SCHEMA
+from tablemimic.sources.files import Location, own_folders
 from tablemimic.sources.profile_store import ProfileStore
+from tablemimic.sources.small import collect_list_of
 from tablemimic.specs import DisclosurePolicy, Records
-from tablemimic.streaming.runner import Schedule
+from tablemimic.streaming.runner import Schedule, computed_once, write_once
 
 
 def stream_value_counts(
@@ -31,35 +34,61 @@ def stream_value_counts(
 ) -> list[StreamingQuery]:
     """Profile the categorical, discrete and date columns. The policy applies to the totals, never to one batch.
 
-    The state is one count per value, about the size of the profile itself. The store is replaced from it after
-    every batch, so repeating a batch does no harm.
+    The state is one count per value. A batch emits only the publishable totals that it has changed, and only their
+    tables are rewritten. If the columns change, the job counts all files afresh.
     """
-    cells = [cells_of(records, value_type) for value_type in COUNTED_SLOTS if records.fields(value_type)]
-    if not cells:
+    values = {kind: slot_values(records, kind) for kind in COUNTED_SLOTS}
+    # One aggregation must serve all types, so values are counted as text. Adding 0 makes -0.0 and 0.0 one value.
+    texts = {n: f"string({v}{' + 0D' * (kind == DISCRETE)})" for kind, own in values.items() for n, v in own.items()}
+    if not texts:
         raise ValueError("the table has no categorical, discrete or date column to count")
-    totals = union_all(cells).groupBy(*FIELD_KEYS, *SLOTS).agg(*aggregates(n="count(*)"))
-
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        store.replace(as_profile(apply_policy(counts, policy)), made_from=schedule.batch_label(batch_id))
-        store.area.prune(store.name)
-
-    return [schedule.start(totals.writeStream.outputMode("complete").foreachBatch(publish), "counts")]
+    keep = {"table_key": records.table_key}
+    counts = stack(records.rows, keep, texts, lambda cells: cells.groupBy(*cells.columns).count())
+    kinds = " ".join(f"WHEN {is_in('field_name', own)} THEN {literal(kind)}" for kind, own in values.items())
+    columns = {"table_name": records.name_from("table_key"), "value_type": f"CASE {kinds} END", "n": "count"}
+    for kind, slot in COUNTED_SLOTS.items():
+        columns[slot] = f"if(value_type = {literal(kind)}, try_cast(value AS {SLOTS[slot]}), NULL)"
+    totals = as_profile(apply_policy(counts.selectExpr("field_name", *aliased(columns)), policy))
+    job = f"counts-{hashlib.sha256(repr(texts).encode()).hexdigest()[:12]}"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as changed:
+            if batch_id:
+                _merge_totals(changed, store, Location(store.area.spark, schedule.checkpoint) / f"{job}-{batch_id}")
+            else:
+                store.replace(changed)
+                store.area.prune(store.name)
+
+    return [schedule.start(totals.writeStream.outputMode("update").foreachBatch(publish), job)]
+
+
+def _merge_totals(changed: DataFrame, store: ProfileStore, journal: Location) -> None:
+    """Totals only grow, so the larger weight is the newer. The ``journal`` lets a merge that was cut short be redone."""
+    touched = [row.table_name for row in collect_list_of("tables", changed.select("table_name").distinct())]
+    if not touched:
+        return
+    both = changed.unionByName(store.read().where(is_in("table_name", touched)))
+    write_once(as_profile(both.groupBy(*FIELD_KEYS, *SLOTS).agg(*aggregates(weight="max(weight)"))), journal)
+    store.merge(store.area.spark.read.schema(PROFILE_SCHEMA).parquet(journal.path))
+    own_folders.remove(journal)
 
 
 def stream_relationships(records: Records, store: ProfileStore, schedule: Schedule) -> list[StreamingQuery]:
     """Keep the histogram of distinct records per entity. A record that is sent again counts once.
 
-    A batch moves only its own entities within the stored histogram, so its cost does not grow with the history.
-    The store notes the last batch that it has taken in, which keeps a repeated batch from counting twice.
+    The state is each distinct link and one count per entity. A batch moves only its own entities within the stored
+    histogram, which notes the last batch that it has taken in, so that a repeated batch does not count twice.
     """
     spec = records.spec
     if not (spec.entity_key and spec.record_key):
         raise ValueError("the spec must name an entity key and a record key")
     columns = {"table_name": records.table_name, "parent": ident(spec.entity_key), "record": ident(spec.record_key)}
     new_links = _first_sightings(records.rows.selectExpr(*aliased(columns)).where("parent IS NOT NULL"))
-    # Each link is counted for all time and for its batch, whose timestamp stays the same when it is repeated.
+    # Each link is counted for all time and for its batch, whose timestamp stays the same when it is repeated. The
+    # watermark evicts a batch's counts right after it, and never those for all time, as they have no timestamp.
     twice = new_links.selectExpr("*", "explode(array(NULL, current_timestamp())) AS batch")
-    counts = twice.groupBy("table_name", "parent", "batch").agg(*aggregates(links="count(*)", records="count(record)"))
+    figures = aggregates(links="count(*)", records="count(record)")
+    counts = twice.withWatermark("batch", "0 seconds").groupBy("table_name", "parent", "batch").agg(*figures)
 
     def take_in(updated: DataFrame, batch_id: int) -> None:
         last = store.made_from()
@@ -98,7 +127,7 @@ def _first_sightings(stream: DataFrame) -> DataFrame:
 def _histogram_changes(updated: DataFrame) -> DataFrame:
     """Each entity of the batch enters its new count, and leaves its earlier one if it was known before."""
     figures = aggregates(
-        now="max(records)",
+        now="if(count(batch) = 1, max(records), raise_error('the clock has gone back behind an earlier batch'))",
         before="sum(if(batch IS NULL, records, -records))",
         known="sum(if(batch IS NULL, links, -links)) > 0",
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tablemimic.dataset import MOCK_PREFIX, Dataset
 from tablemimic.functions.draws import DEFAULT_SEED
 from tablemimic.operators.generate import MockTable
-from tablemimic.operators.spine import number_entities
+from tablemimic.operators.spine import ENTITY_NO, ROW_NO, number_entities
 from tablemimic.plans.generation import of_families, patients_per_table
-from tablemimic.plans.parallel import for_each
+from tablemimic.plans.parallel import CONCURRENT_JOBS, for_each
 from tablemimic.sources.area import Area
 from tablemimic.sources.profile_store import ProfileStore
-from tablemimic.streaming.runner import Schedule
+from tablemimic.streaming.runner import Schedule, append_once, computed_once
 
 REQUEST_SCHEMA = "request_id bigint, table_name string, n_patients int"
-DELIVERY = "delivery"
+SERVED_PREFIX = "served_"
+
+_NUMBERING = ("request_id", ENTITY_NO, ROW_NO)
 
 
 def serve_requests(
@@ -31,28 +33,39 @@ def serve_requests(
     schedule: Schedule,
     families: Sequence[str] = (),
     seed: int = DEFAULT_SEED,
+    max_records: int | None = None,
 ) -> list[StreamingQuery]:
-    """Append each order's patients to ``mock_<table_name>``, with ``request_id``, ``entity_no`` and ``row_no``.
+    """Append each order's records to ``mock_<table_name>``, in its layout, whether or not the table exists already.
 
-    An order's rows depend only on the seed, the order and the profile as it was when the job started. Each batch
-    is a partition of its own, so a batch that is repeated after a stop replaces itself instead of doubling.
+    ``served_<table_name>`` notes each record's identifiers with its ``request_id``, ``entity_no`` and ``row_no``. An
+    order's rows depend only on the seed, the order and the profile as it was when the job started, and a batch that
+    is repeated after a stop adds nothing twice.
     """
     profile = store.read()
 
-    @cache
+    @lru_cache(CONCURRENT_JOBS)
     def mock_table(name: str) -> MockTable:
-        return MockTable(profile, name, dataset.mock_spec(dataset.family_of(name).name), seed)
+        spec = dataset.mock_spec(dataset.family_of(name).name, max_records)
+        return MockTable(profile, name, spec, seed, budget_share=1 / CONCURRENT_JOBS)
 
-    def serve_batch(orders: DataFrame, batch_id: int) -> None:
-        def serve_table(name: str) -> None:
-            table = mock_table(name)
-            own = orders.where(F.col("table_name") == name).select("request_id", "n_patients")
-            rows = table.records_of(number_entities(own, "n_patients", table.values_per_entity))
-            rows = rows.withColumn(DELIVERY, F.lit(schedule.batch_label(batch_id)))
-            target.create(MOCK_PREFIX + name, rows.schema, [DELIVERY])
-            target.replace_partitions(MOCK_PREFIX + name, rows)
+    def serve_table(name: str, orders: DataFrame, label: str) -> None:
+        table = mock_table(name)
+        own = orders.where(F.col("table_name") == name).select("request_id", "n_patients")
+        rows = table.records_of(number_entities(own, "n_patients", table.values_per_entity))
+        append_once(target, MOCK_PREFIX + name, rows.drop(*_NUMBERING), label)
+        identifiers = [*table.spec.entity_ids, *table.spec.record_ids]
+        append_once(target, SERVED_PREFIX + name, rows.select(*_NUMBERING, *identifiers), label)
 
-        for_each(orders.sparkSession, patients_per_table(orders), serve_table)
+    def serve_batch(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as orders:
+            label = schedule.batch_label(batch_id)
+            for_each(orders.sparkSession, patients_per_table(orders), lambda name: serve_table(name, orders, label))
 
     wanted = of_families(requests, dataset, families).where("n_patients > 0")
     return [schedule.start(wanted.writeStream.foreachBatch(serve_batch), "requests")]
+
+
+def served_records(target: Area, table_name: str) -> DataFrame:
+    """The stored records of a mock table that were made to order, each with its order and numbers."""
+    served = target.read(SERVED_PREFIX + table_name)
+    return served.join(target.read(MOCK_PREFIX + table_name), served.drop(*_NUMBERING).columns)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tablemimic.errors import SchemaMismatch
+from tablemimic.layouts import compare_layouts
 from tablemimic.sources.area import Area
-from tablemimic.sources.files import Location
+from tablemimic.sources.files import Location, own_folders
 
 
 def arriving_files(
@@ -44,10 +48,52 @@ class Schedule:
         return timed.option("checkpointLocation", f"{self.checkpoint.rstrip('/')}/{name}").start()
 
 
-def append_to_tables(streams: Mapping[str, DataFrame], area: Area, schedule: Schedule) -> list[StreamingQuery]:
-    """Append each stream to the table of its name. The file sink's own log makes that exactly once."""
-    writers = {name: rows.writeStream.format("parquet") for name, rows in streams.items()}
-    return [schedule.start(writer.option("path", area.delivered(name).path), name) for name, writer in writers.items()]
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch in Spark's cache while several jobs use it."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
+def write_once(rows: DataFrame, folder: Location) -> None:
+    """Store ``rows`` in a folder that appears complete or not at all, unless an earlier attempt has done so."""
+    if not folder.exists():
+        attempt = Location(folder.spark, f"{folder.path}-{uuid.uuid4().hex[:12]}")
+        rows.write.parquet(attempt.path)
+        attempt.move_to(own_folders.claim(folder))
+
+
+def append_once(area: Area, name: str, rows: DataFrame, batch_label: str) -> None:
+    """Add a batch's rows to an unpartitioned table, which is made if need be. Repeating the batch adds nothing.
+
+    The files are written to a hidden folder named after the batch and then moved; the folder stays as its receipt.
+    """
+    if area.exists(name):
+        compare_layouts(rows.schema, area.read(name).schema).require_same(f"the rows for {name}")
+    if area.partition_columns(name):
+        raise SchemaMismatch(f"a stream cannot append to the partitioned table {name}")
+    version = area.current(name)
+    table = version.folder if version else area.delivered(name)
+    receipt = table / "_batches" / batch_label
+    write_once(rows, receipt)
+    for file in receipt.children():
+        if file.startswith("part-"):
+            (receipt / file).move_to(table / file)
+
+
+def append_to_tables(
+    stream: DataFrame, split: Callable[[DataFrame], Mapping[str, DataFrame]], area: Area, schedule: Schedule
+) -> list[StreamingQuery]:
+    """Compute each batch once, and append each of the parts that ``split`` makes of it to the table of its name."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(batch) as rows:
+            for name, part in split(rows).items():
+                append_once(area, name, part, schedule.batch_label(batch_id))
+
+    return [schedule.start(stream.writeStream.foreachBatch(append), "appends")]
 
 
 def wait_for(queries: Sequence[StreamingQuery]) -> None:

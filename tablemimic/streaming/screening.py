@@ -22,9 +22,12 @@ def screen_profile_rows(
     profile: DataFrame, area: Area, table: str, schedule: Schedule, rules: ReviewRules = ReviewRules()
 ) -> list[StreamingQuery]:
     """Append profile rows to ``table``, but quarantine, with its ``outcome``, any that breaks a blocking rule."""
-    judged, passed = with_outcome(require_profile(profile), rules), F.col("outcome") == PASSED
-    streams = {table: judged.where(passed).drop("outcome"), quarantine_of(table): judged.where(~passed)}
-    return append_to_tables(streams, area, schedule)
+    passed = F.col("outcome") == PASSED
+
+    def split(judged: DataFrame) -> dict[str, DataFrame]:
+        return {table: judged.where(passed).drop("outcome"), quarantine_of(table): judged.where(~passed)}
+
+    return append_to_tables(with_outcome(require_profile(profile), rules), split, area, schedule)
 
 
 def type_text_records(
@@ -34,6 +37,9 @@ def type_text_records(
 
     Those are quarantined with their ``bad_fields`` and their ``original`` text, so they can be put right and resent.
     """
-    typed, intact = conform_with_losses(records, layout), F.col("bad_fields") == ""
-    streams = {table: typed.where(intact).drop("original", "bad_fields"), quarantine_of(table): typed.where(~intact)}
-    return append_to_tables(streams, area, schedule)
+    intact = F.col("bad_fields") == ""
+
+    def split(typed: DataFrame) -> dict[str, DataFrame]:
+        return {table: typed.where(intact).drop("original", "bad_fields"), quarantine_of(table): typed.where(~intact)}
+
+    return append_to_tables(conform_with_losses(records, layout), split, area, schedule)

@@ -7,9 +7,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from tablemimic import Records, TableSpec
+from tablemimic.plans import generation, publishing
 from tablemimic.sources.profile_store import ProfileStore
 from tablemimic.streaming import profiles, screening
-from tablemimic.streaming.requests import DELIVERY, REQUEST_SCHEMA, serve_requests
+from tablemimic.streaming.requests import REQUEST_SCHEMA, serve_requests, served_records
 from tablemimic.streaming.runner import Schedule, arriving_files, wait_for
 from tests.support import assert_rows, profile_of, rows_of, table
 
@@ -53,7 +54,52 @@ def test_the_policy_applies_to_totals_over_all_batches(spark, inbox, new_area):
     assert len((store.area.root / store.name).children()) == 1
 
 
-def test_resent_records_count_once_and_patients_move_up_the_histogram(spark, inbox, new_area):
+def test_a_batch_rewrites_only_the_tables_whose_published_counts_it_changes(spark, inbox, new_area):
+    store = ProfileStore(new_area())
+
+    def files_after(*rows):
+        stream = inbox.deliver(table(spark, "year string, x double", rows))
+        records = Records(stream, "t", TableSpec(value_types={"x": "DISCRETE"}, exclude=["year"]), split_by="year")
+        wait_for(profiles.stream_value_counts(records, store, inbox.schedule))
+        return sorted(store.read().inputFiles())
+
+    first = files_after(*[("a", 0.0), ("b", 0.0)] * 5)
+    assert files_after(("a", 7.0)) == first
+    second = files_after(*[("b", -0.0), ("b", 0.1)] * 5)
+    assert second[0] == first[0] and second[1] != first[1]
+    expected = [("t_a", 0, 5), ("t_b", 0, 10), ("t_b", 0.1, 5)]
+    assert rows_of(store.read(), "table_name", "value_numeric", "weight") == expected
+
+
+@pytest.fixture
+def settings(spark):
+    """Change the session's settings for one test."""
+    before = {}
+
+    def change(key, value):
+        before[key] = spark.conf.get(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def test_the_count_state_stays_at_one_row_per_patient(spark, inbox, new_area, settings):
+    settings("spark.sql.shuffle.partitions", "1")
+    for batch in range(10):
+        stream = inbox.deliver(table(spark, "e int, k int", [(patient, batch) for patient in range(30)]))
+    store = ProfileStore(new_area())
+    [query] = profiles.stream_relationships(Records(stream, "t", TableSpec("k", "e")), store, inbox.schedule)
+    wait_for([query])
+    sizes = [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress]
+    assert max(sizes) == 60 and sizes[-1] == 30
+    assert rows_of(store.read(), "value_numeric", "weight") == [(10, 30)]
+
+
+def test_resent_records_count_once_and_patients_move_up_the_histogram(spark, inbox, new_area, settings):
+    # Without a closing batch that only evicts state, the batch that each crash repeats is one with records.
+    settings("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     store = ProfileStore(new_area())
 
     def catch_up(*links):
@@ -109,10 +155,23 @@ def test_each_order_is_served_once_however_it_arrives(spark, dataset, clinic_pro
             stream = inbox.deliver(table(spark, REQUEST_SCHEMA, batch))
             wait_for(serve_requests(stream, clinic_profile, target, dataset, inbox.schedule))
             inbox.crash_before_last_commit()
-        assert target.count_rows(target.tables()) == {"mock_visits_0001": 0, "mock_visits_1819": 21}
-        return target.read("mock_visits_1819").drop(DELIVERY)
+        assert list(target.count_rows(target.tables()).values()) == [0, 21, 0, 21]
+        return served_records(target, "visits_1819")
 
     at_once = serve("a", orders)
-    assert at_once.columns == ["request_id", "entity_no", "row_no", *dataset.layout("visits").names]
+    assert set(at_once.columns) == {"request_id", "entity_no", "row_no", *dataset.layout("visits").names}
     assert at_once.select("patient").distinct().count() == 7
     assert_rows(serve("b", orders[1:], orders[:1]), at_once)
+
+
+def test_orders_extend_a_generated_table_that_still_passes_its_checks(spark, dataset, clinic_profile, inbox, new_area):
+    target = new_area()
+    generation.generate_tables({"visits_1819": 40}, clinic_profile, target, dataset)
+    for order in ((1, "visits_1819", 4), (2, "visits_1819", 6)):
+        orders = inbox.deliver(table(spark, REQUEST_SCHEMA, [order]))
+        wait_for(serve_requests(orders, clinic_profile, target, dataset, inbox.schedule))
+        inbox.crash_before_last_commit()
+    stored = target.read("mock_visits_1819")
+    assert stored.count() == stored.distinct().count() == 150
+    assert publishing.check_tables(target, dataset).passed
+    assert publishing.check_rows(publishing.stored_mocks(target, dataset), dataset).passed
