@@ -45,7 +45,7 @@ def test_a_deployment_leaves_tables_that_anyone_can_query(spark, dataset, data_r
         ("secure", "profile", 2, 10),
         ("users", "mock_calls_0001", 2, 3),
     ]
-    assert spark.sql(f"SHOW TABLES IN {open_area}").count() == 3
+    assert spark.sql(f"SHOW TABLES IN {open_area}").where("NOT isTemporary").count() == 3
     assert rows_of(spark.table(f"{users}.mock_calls_0001")) == [(None, None, 3), (None, None, None)]
 
 

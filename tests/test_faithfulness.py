@@ -15,14 +15,9 @@ from tablemimic.queries import quality
 from tablemimic.sources.scratch import materialize
 from tests.support import profile_of, rows_of
 
-SPEC = MockSpec(
-    StructType.fromDDL(
-        "person string, code int, level int, day date, minutes int, price decimal(4, 1), weight double, sex int,"
-        " born int, first date, last date, unprofiled string"
-    ),
-    entity_ids={"person": "[A-Z]{16}"},
-    derivations=[in_ascending_order(["first", "last"])],
-    ascending={"stay": ["first", "last"]},
+LAYOUT = (
+    "person string, code int, level int, day date, minutes int, price decimal(4, 1), weight double, sex int,"
+    " born int, first date, last date, unprofiled string"
 )
 DAYS = [date(2020, 1, day) for day in (1, 2, 3)]
 
@@ -69,18 +64,24 @@ FAULTS = {
 
 
 @pytest.fixture(scope="module")
-def mock(spark):
-    return materialize(MockTable(profile_of(spark, PROFILE), "t", SPEC).generate(8_000), "mock")
+def spec(spark):
+    stay, layout = ["first", "last"], StructType.fromDDL(LAYOUT)
+    return MockSpec(layout, {"person": "[A-Z]{16}"}, derivations=[in_ascending_order(stay)], ascending={"stay": stay})
+
+
+@pytest.fixture(scope="module")
+def mock(spark, spec):
+    return materialize(MockTable(profile_of(spark, PROFILE), "t", spec).generate(8_000), "mock")
 
 
-def test_each_planted_fault_fails_its_own_test_and_no_other(spark, mock):
+def test_each_planted_fault_fails_its_own_test_and_no_other(spark, spec, mock):
     mock.createOrReplaceTempView("drawn")
     rows = mock.selectExpr("*", "explode(array('faithful', 'no_profile')) AS kind")
     for name, (column, fault, _) in FAULTS.items():
         rows = rows.union(mock.withColumns(as_columns({column: fault, "kind": f"'{name}'"})))
     profile = profile_of(spark, [row | {"table_name": f"t_{name}"} for name in ("faithful", *FAULTS) for row in PROFILE])
     tables = Records(materialize(rows, "faulty"), "t", TableSpec(entity_key="person"), split_by="kind")
-    report = deviation_from_profile([tables], profile, {"t": SPEC}).collect()
+    report = deviation_from_profile([tables], profile, {"t": spec}).collect()
 
     failed = {tuple(row[:3]) for row in report if not row.passed and row.table_name != "t_no_profile"}
     assert failed == {(f"t_{name}", *test) for name, (*_, test) in FAULTS.items()}
@@ -88,8 +89,8 @@ def test_each_planted_fault_fails_its_own_test_and_no_other(spark, mock):
     assert [row.field_name for row in report if row.table_name == "t_no_profile" and row.passed] == ["unprofiled"]
 
 
-def test_lost_shares_are_the_null_shares_of_generated_rows(spark, mock):
-    coverage = profile_coverage(profile_of(spark, PROFILE), {"t": SPEC}).where("source = 'drawn'")
+def test_lost_shares_are_the_null_shares_of_generated_rows(spark, spec, mock):
+    coverage = profile_coverage(profile_of(spark, PROFILE), {"t": spec}).where("source = 'drawn'")
     lost = dict(rows_of(coverage, "field_name", "lost_share"))
     nulls = mock.selectExpr(*(f"avg(int({name} IS NULL)) AS {name}" for name in lost)).first().asDict()
     assert lost == pytest.approx(nulls, abs=0.025)
