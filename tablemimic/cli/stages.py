@@ -85,7 +85,7 @@ def review(args: Arguments) -> Outcome:
     return Outcome.verdict(result.passed(), "the profile has blocking findings", result.summary)
 
 
-@command(*DATASET, _SOURCE, STORE, required("--reports", "AREA", "where the findings go; they are real values"), *POLICY)
+@command(*DATASET, _SOURCE, STORE, required("--reports", "AREA", "for the findings, which are real values"), *POLICY)
 def exposure(args: Arguments) -> Outcome:
     """List the values that a draft would publish although few records or few patients hold them."""
     source, reports, profile = args.tables(args.given.source), args.tables(args.given.reports), args.store.read()

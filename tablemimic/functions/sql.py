@@ -58,6 +58,12 @@ def is_in(value: Sql, options: Iterable[Scalar]) -> Sql:
     return f"({value} IN ({listed}))" if listed else "false"
 
 
+def count_below(ascending: Sql, value: Sql, most: int) -> Sql:
+    """How many elements of a sorted array of at ``most`` that length are below ``value``, found by bisection."""
+    steps = array_of(str(1 << power) for power in reversed(range(max(1, most.bit_length()))))
+    return f"aggregate({steps}, 0, (_at, _step) -> if(get({ascending}, _at + _step - 1) < {value}, _at + _step, _at))"
+
+
 def matches(text: Sql, pattern: str) -> Sql:
     """Whether the whole text matches. Unlike ``$``, the anchor used here does not accept a final line break."""
     anchored = rf"\A(?:{pattern})\z"

@@ -92,7 +92,8 @@ def _tally(df: DataFrame, columns: Iterable[StructField], date_formats: Sequence
 
     def tally(kind: str, fields: dict[str, Sql]) -> DataFrame:
         counts = aggregates(**_counts_of(_tests(kind, date_formats)))
-        return stack(df, {}, fields, lambda cells: cells.groupBy("field_no").agg(*counts)).select("field_name", *figures)
+        counted = stack(df, {}, fields, lambda cells: cells.groupBy("field_no").agg(*counts))
+        return counted.select("field_name", *figures)
 
     nothing = small_table(df.sparkSession, [], ", ".join(["field_name string", *(f"{n} bigint" for n in figures)]))
     return union_all([nothing, *(tally(kind, fields) for kind, fields in _by_common_type(columns).items())])

@@ -18,7 +18,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemimic.functions.sql import Sql, aggregates, aliased, ident, is_in, literal
+from tablemimic.functions.sql import Sql, aggregates, aliased, count_below, ident, is_in, literal
 from tablemimic.operators.bins import DRAWABLE
 from tablemimic.operators.distributions import record_count
 from tablemimic.operators.outcomes import (
@@ -111,9 +111,11 @@ def _expected(
     inside = share_between("g.low", "g.high", "greatest(get(cuts, at - 1), lowest)", "least(cut, highest)")
     chances = f"transform(cuts, (cut, at) -> aggregate(gaps, 0D, (total, g) -> total + g.chance * {inside}))"
     columns = layout_columns(profile.sparkSession, specs).where("fixed_source IS NULL")
-    unprofiled = tables.selectExpr("*", FAMILY).join(columns, "family").join(options.select(*_FIELD).distinct(), _FIELD, "anti")
+    profiled = options.select(*_FIELD).distinct()
+    unprofiled = tables.selectExpr("*", FAMILY).join(columns, "family").join(profiled, _FIELD, "left_anti")
     histograms = profile.where(f"value_type = {literal(RELATIONSHIP)} AND {DRAWABLE}").selectExpr("*", FAMILY)
-    counts = " ".join(f"WHEN {literal(n)} THEN {record_count('value_numeric', s.max_records)}" for n, s in specs.items())
+    capped = {literal(family): record_count("value_numeric", spec.max_records) for family, spec in specs.items()}
+    counts = " ".join(f"WHEN {family} THEN {count}" for family, count in capped.items())
     records = histograms.selectExpr("*", f"CASE family {counts} END AS value").where("value > 0")
     agreeing = "coalesce(aggregate(shares, 0D, (total, s) -> total + s * s), 1D)"
     return union_all(
@@ -165,11 +167,10 @@ def _drawn(mock: Records, spec: MockSpec, kinds: Mapping[str, str], ranges: Data
 
 
 def _in_ranges(cells: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Replace each number by how many of its field's cuts lie below it, found by bisection."""
-    steps = "transform(sequence(int(log2(size(cuts))), 0), power -> shiftleft(1, power)) AS steps"
-    place = "aggregate(steps, 0, (at, step) -> if(get(cuts, at + step - 1) < number, at + step, at))"
+    """Replace each number by how many of its field's cuts lie below it."""
+    place = count_below("cuts", "number", ranges.selectExpr("max(size(cuts))").first()[0] or 0)
     numbers = cells.selectExpr("*", "try_cast(value AS double) AS number")
-    placed = join_lookup(numbers, ranges.selectExpr(*_FIELD, "cuts", steps), _FIELD)
+    placed = join_lookup(numbers, ranges.select(*_FIELD, "cuts"), _FIELD)
     return placed.selectExpr(*_FIELD, f"if(cuts IS NULL OR number IS NULL, value, string({place})) AS value")
 
 
@@ -183,4 +184,5 @@ def _pooled(weights: DataFrame, specs: Mapping[str, MockSpec]) -> DataFrame:
     ]
     pools = small_table(weights.sparkSession, members, "family string, field_name string, pool string, size int")
     pooled = weights.selectExpr("*", FAMILY).join(F.broadcast(pools), ["family", "field_name"], "left")
-    return pooled.withColumns({"field_name": F.coalesce("pool", "field_name"), "second": F.expr("second / nvl(size, 1)")})
+    second = F.expr("second / coalesce(size, 1)")
+    return pooled.withColumns({"field_name": F.coalesce("pool", "field_name"), "second": second})

@@ -38,9 +38,9 @@ def layout_columns(spark: SparkSession, specs: Mapping[str, MockSpec]) -> DataFr
     ``unit``, and either ``truncates`` or rounds them.
     """
     described = [
-        (family, column.name, column.dataType.simpleString(), _fixed_source(column.name, spec), *_range(column.dataType))
+        (family, each.name, each.dataType.simpleString(), _fixed_source(each.name, spec), *_range(each.dataType))
         for family, spec in specs.items()
-        for column in spec.layout
+        for each in spec.layout
     ]
     return F.broadcast(small_table(spark, described, _COLUMNS))
 

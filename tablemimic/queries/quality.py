@@ -110,6 +110,6 @@ def mock_follows_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_mock_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored mock rows with a malformed identifier, a wrong derivation, unordered dates or a shared patient."""
+    """Count the mock rows with a malformed identifier, a wrong derivation, unordered dates or a shared patient."""
     inputs = Inputs(spark, data_dir)
     return publishing.check_rows(_drawn_tables(inputs), inputs.dataset).report

@@ -63,7 +63,7 @@ def stream_value_counts(
 
 
 def _merge_totals(changed: DataFrame, store: ProfileStore, journal: Location) -> None:
-    """Totals only grow, so the larger weight is the newer. The ``journal`` lets a merge that was cut short be redone."""
+    """Totals only grow, so the larger weight is the newer. The ``journal`` lets a broken merge be redone."""
     touched = [row.table_name for row in collect_list_of("tables", changed.select("table_name").distinct())]
     if not touched:
         return

@@ -78,5 +78,6 @@ def test_a_catalog_store_is_merged_compacted_reviewed_and_released(spark, new_da
         store.put(name, profile_of(spark, [{"table_name": name, "weight": weight}]))
     store.compact()
     target.clear()
-    release.release_profile(clinic.FORM.as_request(spark, clinic.NOW), store, target, secure, review_store(store, secure))
+    request = clinic.FORM.as_request(spark, clinic.NOW)
+    release.release_profile(request, store, target, secure, review_store(store, secure))
     assert rows_of(target.read(), "table_name", "weight") == [("a", 15), ("b", 10)] and target.is_copy_of(store)

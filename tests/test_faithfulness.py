@@ -79,7 +79,7 @@ def test_each_planted_fault_fails_its_own_test_and_no_other(spark, spec, mock):
     rows = mock.selectExpr("*", "explode(array('faithful', 'no_profile')) AS kind")
     for name, (column, fault, _) in FAULTS.items():
         rows = rows.union(mock.withColumns(as_columns({column: fault, "kind": f"'{name}'"})))
-    profile = profile_of(spark, [row | {"table_name": f"t_{name}"} for name in ("faithful", *FAULTS) for row in PROFILE])
+    profile = profile_of(spark, [row | {"table_name": f"t_{n}"} for n in ("faithful", *FAULTS) for row in PROFILE])
     tables = Records(materialize(rows, "faulty"), "t", TableSpec(entity_key="person"), split_by="kind")
     report = deviation_from_profile([tables], profile, {"t": spec}).collect()
 
@@ -94,7 +94,8 @@ def test_lost_shares_are_the_null_shares_of_generated_rows(spark, spec, mock):
     lost = dict(rows_of(coverage, "field_name", "lost_share"))
     nulls = mock.selectExpr(*(f"avg(int({name} IS NULL)) AS {name}" for name in lost)).first().asDict()
     assert lost == pytest.approx(nulls, abs=0.025)
-    assert [round(lost[name], 2) for name in ("code", "level", "minutes", "sex", "born")] == [0.25, 0.1, 0.1, 0.15, 0.33]
+    by_hand = ("code", "level", "minutes", "sex", "born")
+    assert [round(lost[name], 2) for name in by_hand] == [0.25, 0.1, 0.1, 0.15, 0.33]
 
 
 def test_stored_tables_are_told_apart_into_faithful_and_faulty_ones(spark, data_dir):

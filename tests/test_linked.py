@@ -79,7 +79,8 @@ def test_the_sales_schema_joins_like_the_real_one(spark, dirty_dir):
     for name, source in (("c_custkey", "customer"), ("c_name", "customer"), ("l_partkey", "lineitem")):
         assert column(f"SELECT {name} FROM mock SEMI JOIN {source} USING ({name})") == []
     orders_each = "SELECT count(o_orderkey) FROM customer LEFT JOIN orders ON c_custkey = o_custkey GROUP BY c_custkey"
-    assert_follows(column("SELECT count(DISTINCT o_orderkey) FROM mock GROUP BY c_custkey"), Counter(column(orders_each)))
+    mock_orders = column("SELECT count(DISTINCT o_orderkey) FROM mock GROUP BY c_custkey")
+    assert_follows(mock_orders, Counter(column(orders_each)))
     lines_each = "SELECT count(l_orderkey) FROM {} WHERE o_orderkey IS NOT NULL GROUP BY o_orderkey"
     real_lines = column(lines_each.format("orders LEFT JOIN lineitem ON o_orderkey = l_orderkey"))
     assert_follows(column(lines_each.format("mock")), Counter(real_lines))
