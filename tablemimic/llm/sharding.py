@@ -77,23 +77,21 @@ def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
 def schedule(histogram: Iterable[tuple[int, int]], n_shards: int) -> Iterator[tuple[int, Counter[int]]]:
     """For each (size, number of groups), in falling order of size: the size, and how many groups each shard takes."""
     heap = [(0, shard) for shard in range(n_shards)]
-    heaviest = heap[-1]
     for size, count in histogram:
         taken = Counter()
         while count:
-            load, shard = heap[0]
-            if count >= n_shards and (load + size, shard) > heaviest:
-                # From here on the shards take turns, so whole turns are dealt at once.
-                turns, count = divmod(count, n_shards)
-                heap = [(load + turns * size, shard) for load, shard in heap]
-                heaviest = max(heap)
-                taken.update(dict.fromkeys(range(n_shards), turns))
-            else:
-                groups = 1 if size else count
-                heapq.heapreplace(heap, (load + size, shard))
-                heaviest = max(heaviest, (load + size, shard))
-                taken[shard] += groups
-                count -= groups
+            # Shards within one group of the lightest take turns until they catch up with the next one, so those
+            # turns are dealt at once.
+            level = [heapq.heappop(heap)]
+            while heap and len(level) < count and heap[0] < (level[0][0] + size, level[0][1]):
+                level.append(heapq.heappop(heap))
+            turns = count // len(level)
+            if heap and size:
+                turns = max(1, min(turns, (heap[0][0] - level[-1][0]) // size))
+            for load, shard in level:
+                heapq.heappush(heap, (load + turns * size, shard))
+                taken[shard] += turns
+            count -= turns * len(level)
         yield size, taken
 
 
