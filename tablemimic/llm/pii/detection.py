@@ -36,10 +36,11 @@ def learn_spans(annotated: DataFrame, max_examples: int = 10_000) -> SpanModel:
 
     Null texts and incomplete spans are ignored, and null ``spans`` means that the sentence has none.
     """
-    marked = F.transform("spans", lambda span: F.struct(span["kind"], span["start"], span["end"])).alias("spans")
-    sentences = annotated.where("text IS NOT NULL").select("text", marked).distinct()
+    complete = "filter(spans, s -> s.kind IS NOT NULL AND s.start < s.end)"
+    marked = f"transform(coalesce({complete}, array()), s -> struct(s.kind, s.start, s.end)) AS spans"
+    sentences = annotated.where("text IS NOT NULL").selectExpr("text", marked).distinct()
     sample = sentences.orderBy(F.xxhash64("text", "spans")).take(max_examples)
-    return SpanModel.fit([(text, [Span(*span) for span in spans or [] if None not in span]) for text, spans in sample])
+    return SpanModel.fit([(text, [Span(*span) for span in spans]) for text, spans in sample])
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel, output: str = "spans") -> DataFrame:

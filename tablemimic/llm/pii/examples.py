@@ -22,21 +22,30 @@ _LISTS = {
     "ending": "com|org|net|edu|de|fr|es",
     "common": "the|of|and|to|in|is|for|that|with|was|at|on|by|from|number|my|der|die|und|de|la|le|et|el|que|en|y",
     "key": "token|secret|api_key|apikey|access_key|auth_token|client_secret|SECRET_KEY|password|key",
+    "login": "password|Password|passwd|pwd",
+    "at": "[at]|(at)|at",
+    "dot": "[dot]|(dot)|dot",
+    "whose": "my|My|whose",
+    "place": "in|since|Copyright|Copyright (c)|page|chapter|Figure",
+    "goods": "order|invoice|item|ISBN|ref",
+    "unit": "st|th|px|kg",
+    "noun": "key|token|password|name|phone",
     "title": "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra",
 }
 _DATES = ["19##-0#-1#", "1#/0#/19##", "2#.0#.19##", "{#|1#} {month} 19##", "{month} {#|2#}, 19##"]
 _HASHES = ["%" * 31 + "#", "%" * 39 + "#", "%" * 63 + "#"]
+_NUMBER_ROWS = ["## ## ##", "# # # # #", "### ####", "#### #### ####", "##.# ##.#"]
 _PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##", "0#### ######"]
 
 # Kind, the forms of what leads up to the entity, and the forms of the entity. Without a kind, it is harmless.
 _ENTITIES = [
     ("secret", ['{key} = "', "{key}=", "{key}: ", "{key} = '", '"{key}": "', "Bearer "], [*_HASHES, "#" + "~" * 23]),
     ("secret", ["", '{key} = "'], ["{sk|pk}_{live|test}_#" + "~" * 23, "ghp_#" + "~" * 35, "sk-#" + "~" * 39]),
-    ("secret", ["{password|Password|passwd|pwd}{: |=| = }", 'password = "'], ["{word}{#|##|####}", "{Word}##", "{word}"]),
-    ("person", ["{title}{.|} ", "{my|My|whose} name is ", "Name: "], ["{Word} {Word}", "{Word}", "{Word} {Word}-{Word}"]),
+    ("secret", ["{login}{: |=| = }", 'password = "'], ["{word}{#|##|####}", "{Word}##", "{word}"]),
+    ("person", ["{title}{.|} ", "{whose} name is ", "Name: "], ["{Word} {Word}", "{Word}", "{Word} {Word}-{Word}"]),
     ("telephone", ["", "", "{call|phone|Tel|mobile|fax}{:|.|} ", "call me {at|on} "], _PHONES),
     ("telephone", ["{call|phone|Tel|mobile|fax}{:|.|} ", "phone number "], ["###-####", "##########", "### ### ####"]),
-    ("mailbox", ["", "{write to|email|contact} "], ["{word}{.{word}|} {[at]|(at)|at} {word} {[dot]|(dot)|dot} {ending}"]),
+    ("mailbox", ["", "{write to|email|contact} "], ["{word}{.{word}|} {at} {word} {dot} {ending}"]),
     ("address", ["", "{lives at|Address:|ship to} "], ["{#|##|###|####} {Word}{| {Word}} {street}"]),
     ("identity", ["", "{SSN|ssn|social security number}{:|} "], ["###-##-####"]),
     ("identity", ["{passport|Passport|SSN|ID card}{ number| no.|}{:|} "], ["#########", "^########", "^^######^"]),
@@ -46,14 +55,14 @@ _ENTITIES = [
 ]
 _HARMLESS = [
     (None, ["{version|Version|release|{Word} License, Version|^^ ^^-^^|^^^|{Word}} "], ["#", "#.#", "#.#.#", "#.##"]),
-    (None, ["", "{in|since|Copyright|Copyright (c)|page|chapter|Figure} "], ["{19|20}##", "20##-20##", "#", "##", "###"]),
+    (None, ["", "{place} "], ["{19|20}##", "20##-20##", "#", "##", "###"]),
     (None, ["", "{Copyright|(c)|top|about} "], ["{#|##|###|20##} {Word}{| {Word}}", "{#|##|###} {word} {word}"]),
-    (None, ["", "{$|€|total |at }"], ["##.##", "#,###", "#,###,###", "##:##", "##:##:##", "#/#", "#-#", "#{st|th|px|kg}"]),
+    (None, ["", "{$|€|total |at }"], ["##.##", "#,###", "#,###,###", "##:##", "##:##:##", "#/#", "#-#", "#{unit}"]),
     (None, ["", "{on|published|updated|Date:|until} "], _DATES),
     (None, ["{commit|checksum|sha256|md5|hash|revision}{ |: |=}", '{id|hash|digest} = "', ""], [*_HASHES, "%%%%%%#"]),
-    (None, ["", "{order|invoice|item|ISBN|ref}{ number|}{:|} "], ["######", "#########", "##########", "^^-####", "{serial}"]),
-    (None, [""], ["{serial}", "## ## ##", "# # # # #", "### ####", "#### #### ####", "##.# ##.#", "9##.###.#.##", "{word}#"]),
-    (None, ["{the|a|each} {key|token|password|name|phone} {common} ", "{word} = "], ["#", "##", "{word} #", "dot {word}"]),
+    (None, ["", "{goods}{ number|}{:|} "], ["######", "#########", "##########", "^^-####", "{serial}"]),
+    (None, [""], ["{serial}", *_NUMBER_ROWS, "9##.###.#.##", "{word}#"]),
+    (None, ["{the|a|each} {noun} {common} ", "{word} = "], ["#", "##", "{word} #", "dot {word}"]),
 ]
 _FIELD = re.compile(r"\{([^{}]*)\}")
 
