@@ -134,10 +134,10 @@ def _after_white_space(data: np.ndarray) -> np.ndarray:
     return (data[:-1] <= 0x20) & (data[1:] > 0x20)
 
 
-def _hash_words(words: list[bytes]) -> list[bytes]:
-    bare = [word.rstrip(_BLANKS) for word in words]
+def _hash_words(words: pa.Array) -> pa.Array:
+    bare = [word.rstrip(_BLANKS) for word in words.to_pylist()]
     shapes = _CLASS_RUN.sub(b"", b"\n".join(bare).translate(_LETTER_CLASSES)).split(b"\n")
-    return [struct.pack("<II", xxh32_intdigest(w.lower()), xxh32_intdigest(s)) for w, s in zip(bare, shapes)]
+    return pa.array([struct.pack("<II", xxh32_intdigest(w.lower()), xxh32_intdigest(s)) for w, s in zip(bare, shapes)])
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

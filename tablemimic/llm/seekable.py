@@ -10,7 +10,7 @@ Any zstandard decoder turns the file into the plain stream of ids.
 from __future__ import annotations
 
 import struct
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import zstandard
@@ -28,40 +28,53 @@ _SKIPPABLE_HEADER = struct.Struct("<II")
 _FRAME_ENTRY = struct.Struct("<III")
 _FOOTER = struct.Struct("<IBI")
 _DIRECTORY_HEADER = struct.Struct("<IB")
-_DOCUMENT_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_frames", "<u4")])
+_DOCUMENT_ENTRY = struct.Struct("<q?I")
 
 
 class DamagedFile(OSError):
     """A token file is cut short, or does not match its checksums."""
 
 
+class Frames(NamedTuple):
+    """One document's compressed frames, and their entries for the seek table."""
+
+    content: bytes
+    entries: bytes
+
+
+def id_width(largest_id: int) -> int:
+    """The bytes that a file spends on each id."""
+    return 2 if largest_id < 1 << 16 else 4
+
+
+def compress(ids: np.ndarray, width: int, compressor: zstandard.ZstdCompressor) -> Frames:
+    """Frames do not depend on their place in a file, so they can be made wherever the document is."""
+    parts = [ids[at : at + FRAME_TOKENS].astype(f"<u{width}").tobytes() for at in range(0, len(ids), FRAME_TOKENS)]
+    frames = list(map(compressor.compress, parts))
+    return Frames(b"".join(frames), b"".join(map(_entry, frames, parts)))
+
+
 class TokenWriter:
     """Writes documents to ``stream`` one by one. The file is complete after ``finish``."""
 
-    def __init__(self, stream: BinaryIO, largest_id: int, level: int = 3) -> None:
+    def __init__(self, stream: BinaryIO, width: int) -> None:
         self._stream = stream
-        self._id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
-        self._compressor = zstandard.ZstdCompressor(level=level)
+        self._width = width
         self._directory = bytearray()
         self._seek_table = bytearray()
 
-    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        starts = range(0, len(ids), FRAME_TOKENS)
-        for start in starts:
-            content = ids[start : start + FRAME_TOKENS].astype(self._id_type).tobytes()
-            self._add_frame(self._compressor.compress(content), content)
-        self._directory += np.array((doc_id or 0, doc_id is not None, len(starts)), _DOCUMENT_ENTRY).tobytes()
+    def add(self, doc_id: int | None, frames: Frames) -> None:
+        self._stream.write(frames.content)
+        self._seek_table += frames.entries
+        n_frames = len(frames.entries) // _FRAME_ENTRY.size
+        self._directory += _DOCUMENT_ENTRY.pack(doc_id or 0, doc_id is not None, n_frames)
 
     def finish(self) -> None:
-        width = self._id_type.itemsize
-        header = _DIRECTORY_HEADER.pack(_checksum(self._directory, width), width)
-        self._add_frame(_skippable(_DIRECTORY_MAGIC, header + self._directory), b"")
-        footer = _FOOTER.pack(len(self._seek_table) // _FRAME_ENTRY.size, _HAS_CHECKSUMS, _FOOTER_MAGIC)
-        self._stream.write(_skippable(_SEEK_TABLE_MAGIC, self._seek_table + footer))
-
-    def _add_frame(self, frame: bytes, content: bytes) -> None:
-        self._stream.write(frame)
-        self._seek_table += _FRAME_ENTRY.pack(len(frame), len(content), _checksum(content))
+        header = _DIRECTORY_HEADER.pack(_checksum(self._directory, self._width), self._width)
+        directory = _skippable(_DIRECTORY_MAGIC, header + self._directory)
+        table = self._seek_table + _entry(directory, b"")
+        footer = _FOOTER.pack(len(table) // _FRAME_ENTRY.size, _HAS_CHECKSUMS, _FOOTER_MAGIC)
+        self._stream.write(directory + _skippable(_SEEK_TABLE_MAGIC, table + footer))
 
 
 class TokenReader:
@@ -79,10 +92,10 @@ class TokenReader:
         checksum, width = _DIRECTORY_HEADER.unpack_from(directory)
         if checksum != _checksum(directory[_DIRECTORY_HEADER.size :], width):
             raise DamagedFile("the directory does not match its checksum")
-        entries = np.frombuffer(directory, _DOCUMENT_ENTRY, offset=_DIRECTORY_HEADER.size)
+        entries = list(_DOCUMENT_ENTRY.iter_unpack(directory[_DIRECTORY_HEADER.size :]))
         self._id_type = np.dtype(f"<u{width}")
-        self._first_frames = _bounds(entries["n_frames"])
-        self.doc_ids = [doc_id if has_id else None for doc_id, has_id, _ in entries.tolist()]
+        self._first_frames = _bounds([n_frames for *_, n_frames in entries])
+        self.doc_ids = [doc_id if has_id else None for doc_id, has_id, _ in entries]
         self.starts = _bounds(self._sizes)[self._first_frames] // width
 
     def read(self, position: int) -> np.ndarray:
@@ -119,6 +132,10 @@ class TokenReader:
         return self._stream.read(size)
 
 
+def _entry(frame: bytes, content: bytes) -> bytes:
+    return _FRAME_ENTRY.pack(len(frame), len(content), _checksum(content))
+
+
 def _skippable(magic: int, content: bytes) -> bytes:
     return _SKIPPABLE_HEADER.pack(magic, len(content)) + content
 
@@ -127,5 +144,5 @@ def _checksum(content: bytes, seed: int = 0) -> int:
     return xxh64_intdigest(content, seed) & 0xFFFFFFFF
 
 
-def _bounds(sizes: np.ndarray) -> np.ndarray:
+def _bounds(sizes: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

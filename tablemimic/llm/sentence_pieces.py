@@ -99,9 +99,9 @@ class PieceModel:
             texts.append(text[1:] if has_prefix else text)
         return pa.array(texts, pa.string())
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        known, spell = self._ids.get, self._spell
-        return [b"".join([known(piece) or spell(piece) for piece in self._split(_as_text(word))]) for word in words]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        known, spell, splits = self._ids.get, self._spell, map(self._split, map(_as_text, words.to_pylist()))
+        return pa.array([b"".join([known(piece) or spell(piece) for piece in pieces]) for pieces in splits])
 
     def _spell(self, character: str) -> bytes:
         return b"".join(self._byte_ids[byte] for byte in character.encode())

@@ -18,24 +18,30 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablemimic.functions.sql import array_literal, count_below
 from tablemimic.llm.documents import keyed_texts
-from tablemimic.llm.seekable import TokenReader, TokenWriter
-from tablemimic.llm.tasks import map_batches, map_groups, rows_of
+from tablemimic.llm.seekable import Frames, TokenReader, TokenWriter, compress, id_width
+from tablemimic.llm.tasks import map_batches, map_groups, rows_of, spread
 from tablemimic.llm.tokens import DocumentEncoder
+from tablemimic.operators.skew import input_bytes
 from tablemimic.sources.files import Location
 
 # A file is closed once it holds this many ids or this many documents.
 FILE_TOKENS = 1 << 28
 FILE_DOCUMENTS = 1 << 20
 
+_FRAMES = "doc_id long, version long, n_tokens long, content binary, entries binary"
 _INDEX = "doc_id long, file string, position int, n_tokens long"
 _FILES = "file string, start long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 256 << 10, 256 << 20
+_SAMPLED_IDS_PER_TASK = 50
 _STREAM_BUFFER = 4 << 20
 _LOOKUP_BUFFER = 16 << 10
 
@@ -47,9 +53,11 @@ def write_tokens(docs: DataFrame, folder: str, encoder: DocumentEncoder) -> None
     an id follow each other in a fixed order. An empty table gives a corpus without files.
     """
     spark, root = docs.sparkSession, Location(docs.sparkSession, folder)
-    texts = keyed_texts(docs).select("doc_key.*", "text")
-    ordered = texts.repartitionByRange("doc_id", "version").sortWithinPartitions("doc_id", "version")
-    write = partial(_write_files, (root / "tokens").uri(), encoder, FILE_TOKENS)
+    texts, width = keyed_texts(docs).select("doc_key.*", "text"), id_width(encoder.largest_id)
+    # Documents are compressed where they are read, so only their frames are shuffled.
+    frames = map_batches(spread(texts), partial(_compress_documents, encoder, width), _FRAMES)
+    ordered = frames.repartitionById(*_ranges_of_ids(texts)).sortWithinPartitions("doc_id", "version")
+    write = partial(_write_files, (root / "tokens").uri(), width, FILE_TOKENS)
     map_batches(ordered, write, _INDEX).write.parquet((root / "index").path)
 
     files = spark.read.schema(_INDEX).parquet((root / "index").path).groupBy("file").agg(F.sum("n_tokens").alias("n"))
@@ -73,21 +81,37 @@ def read_tokens(spark: SparkSession, folder: str, wanted: DataFrame | None = Non
     return map_groups(found, ["file"], "position", partial(_read_positions, tokens), _DOCUMENTS)
 
 
-def _write_files(
-    folder: str, encoder: DocumentEncoder, file_tokens: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple]:
+def _ranges_of_ids(texts: DataFrame) -> tuple[int, Column]:
+    """A number of tasks, and each id's task. ``repartitionByRange`` would tokenize once more for its sample."""
+    stored, usual = input_bytes(texts), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_rows = texts.count()
+    tasks = max(1, min(n_rows, max(stored // _MOST_TASK_BYTES, min(usual, stored // _LEAST_TASK_BYTES))))
+    sample = texts.select("doc_id").dropna().sample(min(1.0, _SAMPLED_IDS_PER_TASK * tasks / max(1, n_rows)), seed=0)
+    ids = np.sort(sample.toArrow()["doc_id"].to_numpy())
+    bounds = [int(part[-1]) for part in np.array_split(ids, tasks)[:-1] if len(part)]
+    return len(bounds) + 1, F.expr(count_below(array_literal(bounds, "bigint"), "doc_id", len(bounds)))
+
+
+def _compress_documents(encoder: DocumentEncoder, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    compressor = zstandard.ZstdCompressor()
+    for batch in batches:
+        for key, packed in zip(rows_of([batch.drop_columns("text")]), encoder.encode(batch["text"])):
+            ids = np.frombuffer(packed, "<u4")
+            yield *key, len(ids), *compress(ids, width, compressor)
+
+
+def _write_files(folder: str, width: int, file_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     system, path = _file_system(folder)
     system.create_dir(path)
-    documents = chain.from_iterable(zip(each["doc_id"].to_pylist(), encoder.encode(each["text"])) for each in batches)
+    documents = rows_of(batches)
     for file_no, first in enumerate(documents):
         name = f"part-{TaskContext.get().partitionId():07d}-{file_no:05d}-{uuid.uuid4().hex[:12]}.zst"
         with system.open_output_stream(f"{path}/{name}", compression=None, buffer_size=_STREAM_BUFFER) as stream:
-            writer, written = TokenWriter(stream, encoder.largest_id), 0
-            for position, (doc_id, packed) in enumerate(chain([first], documents)):
-                ids = np.frombuffer(packed, "<u4")
-                writer.add(doc_id, ids)
-                written += len(ids)
-                yield doc_id, name, position, len(ids)
+            writer, written = TokenWriter(stream, width), 0
+            for position, row in enumerate(chain([first], documents)):
+                writer.add(row.doc_id, Frames(row.content, row.entries))
+                written += row.n_tokens
+                yield row.doc_id, name, position, row.n_tokens
                 if written >= file_tokens or position + 1 >= FILE_DOCUMENTS:
                     break
             writer.finish()

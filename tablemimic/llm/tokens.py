@@ -14,7 +14,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tablemimic.errors import Refused
-from tablemimic.llm.words import WordCache, look_up_pairs
+from tablemimic.llm.words import Ragged, WordCache, flat_bytes, look_up_pairs
 
 ID_BYTES = 4
 
@@ -43,6 +43,10 @@ class DocumentEncoder:
         added = [token["id"] for token in definition["added_tokens"]]
         self.largest_id = max(end_id, *definition["model"]["vocab"].values(), *added)
 
+    def __getstate__(self) -> dict:
+        """Executors build their own tokenizer and cache."""
+        return {name: value for name, value in vars(self).items() if not hasattr(DocumentEncoder, name)}
+
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each UTF-8 text as little-endian unsigned 32-bit integers."""
         ids, bounds = self._words(texts)
@@ -67,20 +71,16 @@ class DocumentEncoder:
             sizes[token_id] = len(token.content.encode())
         return sizes
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that stay apart when strung together are encoded so, which halves the library's time."""
-        strung, alone = [], []
-        for word in words:
-            (strung if word[0] in b" \n" and 0x20 < word[-1] < 0x7F else alone).append(word)
-        strings = [text.decode() for text in chain(map(b"".join, batched(strung, _WORDS_PER_STRING)), alone)]
+        data, bounds = flat_bytes(words)
+        ends_string = np.concatenate([[True], ~_word_cuts(data)[bounds[1:-1] - 1], [True]])
+        ends_string[::_WORDS_PER_STRING] = True
+        strings = Ragged(data, bounds[ends_string]).as_binary().cast(pa.large_string()).to_pylist()
         encode = self._tokenizer.encode_batch_fast
-        encodings = (e.ids for some in batched(strings, 256) for e in encode(some, add_special_tokens=False))
+        encodings = (each.ids for some in batched(strings, 16) for each in encode(some, add_special_tokens=False))
         ids = np.fromiter(chain.from_iterable(encodings), "<u4")
-        ordered = strung + alone
-        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum([0, *map(len, ordered)]), "right")
-        packed = ids.tobytes()
-        found = {word: packed[a:b] for word, (a, b) in zip(ordered, pairwise((ends * ID_BYTES).tolist()))}
-        return [found[word] for word in words]
+        return Ragged(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, "right")).as_binary()
 
 
 def _encodes_word_by_word(definition: dict) -> bool:

@@ -1,4 +1,4 @@
-"""Turning texts into numbers word by word, where each distinct word is worked out only once."""
+"""Turning texts into numbers word by word, where a word that was seen before costs no Python at all."""
 
 from __future__ import annotations
 
@@ -7,9 +7,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-CACHED_WORDS = 500_000
-_LONGEST_CACHED_WORD = 48
+# A cache starts afresh when its words and their numbers take more than this.
+CACHE_BYTES = 96 << 20
+
+_SLOT_BITS = 23
+_BYTE_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Ragged(NamedTuple):
@@ -18,6 +23,12 @@ class Ragged(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
+    def as_binary(self) -> pa.Array:
+        """The bytes of each row. The values are not copied."""
+        offsets = self.bounds if self.values.itemsize == 1 else self.bounds * self.values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
 
 def flat_bytes(strings: pa.Array) -> Ragged:
     """The bytes of strings without nulls, not copied."""
@@ -36,15 +47,15 @@ class WordCache:
     """Maps a text to the 32-bit numbers of its words, in order.
 
     ``find_cuts`` says for each pair of adjacent bytes whether a word ends between them, and ``compute`` gives the
-    numbers of new words as little-endian bytes. A full cache forgets its newer half, as common words turn up early.
+    numbers of new words as little-endian bytes. A word's hash names one slot, and the word there is compared with it
+    in full; if they differ, the word is computed and takes the slot.
     """
 
-    def __init__(
-        self, find_cuts: Callable[[np.ndarray], np.ndarray], compute: Callable[[list[bytes]], list[bytes]]
-    ) -> None:
+    def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], compute: Callable[[pa.Array], pa.Array]) -> None:
         self._find_cuts = find_cuts
         self._compute = compute
-        self._known: dict[bytes, bytes] = {}
+        self._slots: np.ndarray | None = None
+        self._words, self._numbers = _Shelf(), _Shelf()
 
     def __call__(self, texts: pa.Array) -> Ragged:
         data, text_bounds = flat_bytes(texts)
@@ -52,21 +63,54 @@ class WordCache:
         is_edge[1:-1] = self._find_cuts(data)
         is_edge[text_bounds] = True
         edges = np.flatnonzero(is_edge)
-        buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
-        results = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        numbers, word_bounds = flat_bytes(pa.array(results, pa.large_binary()).take(words.indices))
+        entries = self._entries(Ragged(data, edges))
+        numbers, word_bounds = flat_bytes(self._numbers.take(entries))
         return Ragged(numbers.view("<u4"), word_bounds[np.searchsorted(edges, text_bounds)] // 4)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        results = list(map(known.get, words))
-        missing = [at for at, result in enumerate(results) if result is None]
-        for at, result in zip(missing, self._compute([words[at] for at in missing]), strict=True):
-            results[at] = result
-            if len(words[at]) <= _LONGEST_CACHED_WORD:
-                known[words[at]] = result
-        if len(known) > CACHED_WORDS:
-            for _ in range(len(known) - CACHED_WORDS // 2):
-                known.popitem()
-        return results
+    def _entries(self, words: Ragged) -> np.ndarray:
+        """Each word's place on the shelves, to which new words are added."""
+        if self._slots is None or self._words.n_bytes + self._numbers.n_bytes > CACHE_BYTES:
+            self._slots, self._words, self._numbers = np.zeros(1 << _SLOT_BITS, np.int32), _Shelf(), _Shelf()
+        slots, spelled = _slots_of(words), words.as_binary()
+        entries = self._slots.take(slots)
+        missed = np.flatnonzero(pc.not_equal(self._words.take(entries), spelled))
+        if len(missed):
+            new = spelled.take(missed).dictionary_encode()
+            entries[missed] = self._slots[slots[missed]] = len(self._words) + new.indices.to_numpy()
+            self._numbers.extend(self._compute(new.dictionary))
+            self._words.extend(new.dictionary)
+        return entries
+
+
+class _Shelf:
+    """A growing list of byte strings without a Python object for each. The first is empty, and so equals no word."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds = bytearray(), bytearray(16)
+
+    def __len__(self) -> int:
+        return len(self._bounds) // 8 - 1
+
+    @property
+    def n_bytes(self) -> int:
+        return len(self._data) + len(self._bounds)
+
+    def extend(self, strings: pa.Array) -> None:
+        data, bounds = flat_bytes(strings)
+        self._bounds += (bounds[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        strings = Ragged(np.frombuffer(self._data, np.uint8), np.frombuffer(self._bounds, np.int64))
+        return strings.as_binary().take(places)
+
+
+def _slots_of(words: Ragged) -> np.ndarray:
+    """A hash of each word's first and last eight bytes."""
+    eight_bytes = np.ndarray(len(words.values), "<u8", words.values.tobytes() + bytes(8), strides=1)
+    starts, ends = words.bounds[:-1], words.bounds[1:]
+    used = np.minimum(ends - starts, 8)
+    masks = _BYTE_MASKS.take(used)
+    hashes = (eight_bytes[starts] & masks) * _ODD
+    hashes ^= (hashes >> 32) ^ (eight_bytes[ends - used] & masks)
+    return (hashes * _ODD >> 64 - _SLOT_BITS).view(np.int64)
