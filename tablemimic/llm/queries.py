@@ -5,14 +5,22 @@ Each applies one operator to a whole table and reports digests in place of bulky
 
 from __future__ import annotations
 
+from functools import cache
+from hashlib import sha256
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemimic.llm import exact_dedup, language, near_dedup, neighbours, packing, pii, quality, sharding, token_files
 from tablemimic.llm.documents import text_bytes
 from tablemimic.llm.minhash import MinHash
-from tablemimic.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
-from tablemimic.llm.tokens import DocumentEncoder, vocabulary_file
+from tablemimic.llm.sentence_pieces import PieceModel, round_trip
+from tablemimic.llm.tasks import column_function
+from tablemimic.llm.tokens import ID_BYTES, DocumentEncoder, vocabulary_file
+from tablemimic.llm.words import flat_bytes
 from tablemimic.sources.scratch import scratch_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -55,13 +63,27 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document into SentencePiece ids, and decode those again."""
     model = PieceModel.load(vocabulary_file(PIECE_VOCABULARY))
-    encoded = encode_pieces(_table(spark, folder).select("doc_id", "text"), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    digests = column_function(spark, _round_trip_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    encoded = round_trip(_table(spark, folder).select("doc_id", "text"), model)
+    return encoded.select("doc_id", digests(F.col("pieces")).alias("digests")).select("doc_id", "digests.*")
+
+
+def _round_trip_digests(pieces: pa.StructArray) -> pa.Array:
+    """The number of ids, the SHA-256 of them as decimals joined by commas, and that of the decoded text."""
+    (packed, bounds), decoded = map(flat_bytes, pieces.flatten())
+    ids, bounds = packed.view("<u4"), bounds // ID_BYTES
+    listed, offsets = flat_bytes(_decimals(1 << int(ids.max(initial=0)).bit_length()).take(ids))
+    columns = {
+        "n_tokens": np.diff(bounds),
+        "ids_sha256": [sha256(listed[start:end][:-1]).hexdigest() for start, end in pairwise(offsets[bounds])],
+        "decoded_sha256": [sha256(decoded.values[start:end]).hexdigest() for start, end in pairwise(decoded.bounds)],
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+@cache
+def _decimals(count: int) -> pa.Array:
+    return pa.array([f"{number}," for number in range(count)], pa.large_string())
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

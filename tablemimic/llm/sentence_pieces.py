@@ -4,6 +4,8 @@ A list of pieces is what merging gives exactly if merging the characters of ever
 two. So the encoder walks from left to right, tries the longest piece first, and steps back when no piece is
 compatible with the one before. Only one such list leads to any position, so a position that failed once is never
 tried again, and the time is linear in the length of the text.
+
+Ids travel as one binary value per text, little-endian and 32 bits each, which Spark moves without looking inside.
 """
 
 from __future__ import annotations
@@ -13,13 +15,12 @@ import re
 import struct
 from collections.abc import Callable
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -35,7 +36,7 @@ _UNKNOWN_TEXT = " \u2047 "
 
 _PROBE = "  Unbelievably tokenised\tﬁrst Ｗords,\n 12345 naïve 語 \U00012000  "
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_CACHED_PAIRS = 1 << 17
+_CACHED_PAIRS = 1 << 18
 
 
 class PieceModel:
@@ -70,8 +71,8 @@ class PieceModel:
     def load(cls, path: str | Path) -> PieceModel:
         processor = SentencePieceProcessor(model_file=str(path))
         model = cls(processor)
-        probe = pa.array([_PROBE.encode()])
-        if len(model._byte_ids) < 256 or model.encode(probe).to_pylist() != [processor.encode(_PROBE)]:
+        [ids] = model.encode(pa.array([_PROBE.encode()])).to_pylist() if len(model._byte_ids) == 256 else [b""]
+        if np.frombuffer(ids, "<u4").tolist() != processor.encode(_PROBE):
             raise Refused(f"{path} is not a BPE model with byte fallback that leaves text as it is")
         return model
 
@@ -82,16 +83,16 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.Array:
         mark = _SPACE_MARK.encode()
         spaced = [text and b" " + text.replace(mark, b" ") for text in texts.to_pylist()]
-        ids, bounds = self._words(pa.array(spaced, pa.large_binary()))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32))
+        return self._words(pa.array(spaced, pa.large_binary())).as_binary().cast(pa.binary())
 
-    def decode(self, lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
+    def decode(self, packed: pa.Array) -> pa.Array:
+        whole = [ids[: len(ids) - len(ids) % 4] if ids else b"" for ids in packed.to_pylist()]
+        ids = np.frombuffer(b"".join(whole), "<u4")
+        ids = np.where(ids < len(self._surfaces), ids, self._unknown_id)
         data, offsets = flat_bytes(self._surface_array.take(ids))
         is_control = offsets[1:] == offsets[:-1]
         texts = []
-        for start, end in pairwise([0, *np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist()]):
+        for start, end in pairwise(accumulate((len(each) // 4 for each in whole), initial=0)):
             # A control id shows nothing, but the bytes on its two sides do not join into a character.
             cuts = offsets[[start, *(start + np.flatnonzero(is_control[start:end])), end]]
             text = "".join(_as_text(data[a:b].tobytes()) for a, b in pairwise(cuts))
@@ -99,6 +100,10 @@ class PieceModel:
             texts.append(text[1:] if has_prefix else text)
         return pa.array(texts, pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         known, spell, splits = self._ids.get, self._spell, map(self._split, map(_as_text, words.to_pylist()))
         return pa.array([b"".join([known(piece) or spell(piece) for piece in pieces]) for pieces in splits])
@@ -128,13 +133,16 @@ class PieceModel:
 
     def _merges_back(self, left: str, right: str) -> bool:
         """Whether merging the characters of both, best score first and then leftmost, ends in these pieces."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
-            if (best := max(scores)) == -math.inf:
-                break
+        parts, score, never = list(left + right), self._scores.get, -math.inf
+        scores = [score(a + b, never) for a, b in pairwise(parts)]
+        while (best := max(scores, default=never)) > never:
             at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], never)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], never)
         return parts == ([left, right] if left else [right])
 
     @cached_property
@@ -174,16 +182,22 @@ class PieceModel:
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", output: str = "ids") -> DataFrame:
     """Add each row's ids, without begin or end ids. A null or empty text has none."""
-    encode = column_function(docs.sparkSession, model.encode, "array<int>")
+    encode = column_function(docs.sparkSession, model.encode, "binary")
     return spread(docs).withColumn(output, encode(text_bytes(text)))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "ids", output: str = "text") -> DataFrame:
-    """Add the text of each row's ids. A null list is empty, and an id that is null or out of range is unknown."""
+    """Add the text of each row's ids. Null is empty, an id out of range is unknown, and a partial id is ignored."""
     decode = column_function(rows.sparkSession, model.decode, "string")
     return rows.withColumn(output, decode(F.col(ids)))
 
 
+def round_trip(docs: DataFrame, model: PieceModel, output: str = "pieces") -> DataFrame:
+    """Add a struct of each row's ``ids`` and the text ``decoded`` from them, in one pass, to see what is lost."""
+    both = column_function(docs.sparkSession, model.round_trip, "ids binary, decoded string")
+    return spread(docs).withColumn(output, both(text_bytes()))
+
+
 def _as_text(content: bytes) -> str:
     """Read UTF-8, with one replacement character for each byte that belongs to no character."""
     try:
