@@ -24,10 +24,18 @@ def seniority() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row_no")
 
 
+def narrow_side(keys: DataFrame) -> DataFrame:
+    """Mark the table that texts are joined to.
+
+    It grows with the corpus, so it is never broadcast. It is hashed per partition, which spares sorting the texts.
+    """
+    return keys.hint("shuffle_hash")
+
+
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions``, with a ``doc_key`` and ``kept`` for each, keeps; all columns stay."""
     verdicts = decisions.groupBy("doc_key").agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))
-    affected = materialize(verdicts.where(~F.col("all")), "dropped")
+    affected = narrow_side(materialize(verdicts.where(~F.col("all")), "dropped"))
     untouched = docs.join(affected, _key(docs) == affected["doc_key"], "left_anti")
     repeated = affected.where("one")
     if repeated.isEmpty():
