@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemimic.llm.components import connected_components, merge_labels, relabel
-from tablemimic.llm.documents import keep_rows, keyed_texts, seniority
+from tablemimic.llm.documents import keep_rows, keyed_texts, narrow_side, seniority
 from tablemimic.llm.minhash import SIGNATURE, MinHash
 from tablemimic.llm.tasks import column_function, map_batches, map_groups, rows_of, spread
 from tablemimic.operators.skew import join_salted
@@ -57,7 +57,7 @@ def _decisions(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
     members = _shared_buckets(nodes)
     wanted = materialize(nodes.join(members.select("node").distinct(), "node", "left_semi"), "candidates")
-    pool = materialize(texts.join(wanted, "doc_key").select("node", "n_shingles", "bands", "sketch", "text"), "pool")
+    pool = materialize(texts.join(narrow_side(wanted), "doc_key").drop("doc_key", "digest", "first"), "pool")
     labels = connected_components(_links_to_pivots(members, pool, minhash))
     labels = merge_labels(labels, connected_components(_links_within_tiles(_seats(members, labels), pool, minhash)))
 
@@ -95,7 +95,7 @@ def _links_to_pivots(members: DataFrame, pool: DataFrame, minhash: MinHash) -> D
     differing = (F.col("sketch")[at].bitwiseXOR(F.col("pivot_sketch")[at]) for at in range(minhash.sketch_words))
     sketched = join_salted(pairs, pivots.drop("pivot_text"), ["pivot"]).join(pool.select("node", "sketch"), "node")
     close = sketched.where(sum(map(F.bit_count, differing)) <= minhash.sketch_limit).select("node", "pivot")
-    half = materialize(close.join(pool.select("node", "text"), "node"), "spokes")
+    half = materialize(narrow_side(close).join(pool.select("node", "text"), "node"), "spokes")
     whole = join_salted(half, pivots.drop("pivot_sketch"), ["pivot"])
     return map_batches(whole, partial(_confirm_pairs, minhash), "node long, pivot long")
 
@@ -143,7 +143,7 @@ def _blocks(load: Column, size: Column) -> Column:
 
 def _links_within_tiles(seats: DataFrame, pool: DataFrame, minhash: MinHash) -> DataFrame:
     screened = map_groups(seats.join(pool.drop("text"), "node"), _TILE, "node", partial(_screen_tile, minhash), _SEAT)
-    with_texts = materialize(screened, "screened").join(pool, "node")
+    with_texts = narrow_side(materialize(screened, "screened")).join(pool, "node")
     return map_groups(with_texts, _TILE, "node", partial(_confirm_tile, minhash), "one long, other long")
 
 
