@@ -35,6 +35,7 @@ _LISTS = {
 _DATES = ["19##-0#-1#", "1#/0#/19##", "2#.0#.19##", "{#|1#} {month} 19##", "{month} {#|2#}, 19##"]
 _HASHES = ["%" * 31 + "#", "%" * 39 + "#", "%" * 63 + "#"]
 _NUMBER_ROWS = ["## ## ##", "# # # # #", "### ####", "#### #### ####", "##.# ##.#"]
+_CODE_LEADS = ["{word}{=|: | = }", "{word} {=|==} '", '{word}("', "'", "{`|@|/|[}"]
 _PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##", "0#### ######"]
 
 # Kind, the forms of what leads up to the entity, and the forms of the entity. Without a kind, it is harmless.
@@ -63,6 +64,10 @@ _HARMLESS = [
     (None, ["", "{goods}{ number|}{:|} "], ["######", "#########", "##########", "^^-####", "{serial}"]),
     (None, [""], ["{serial}", *_NUMBER_ROWS, "9##.###.#.##", "{word}#"]),
     (None, ["{the|a|each} {noun} {common} ", "{word} = "], ["#", "##", "{word} #", "dot {word}"]),
+    (None, _CODE_LEADS, ["{word}{#|##}", "{Word}{#|##}{Word}", "{word}_{word}#", "{word}-#{word}", "###{word}"]),
+    (None, _CODE_LEADS, ["%" * 7 + "#", "%" * 15 + "#", "#" * 10, "v#.#.#{word}#", "##:##:##", *_HASHES]),
+    (None, ["", *_CODE_LEADS], ["{jumble}"]),
+    (None, ["", "{Word} ", "("], ["{jumble}", "(at {common} {word})", "{19|20}## {Word} {Word}{| {Word}}"]),
 ]
 _FIELD = re.compile(r"\{([^{}]*)\}")
 
@@ -77,7 +82,7 @@ class _Inventor(Random):
     def example(self) -> tuple[str, list[Span]]:
         text, spans = self._filler(), []
         for _ in range(self.choice([1, 1, 1, 2])):
-            kind, leads, forms = self.choice(_ENTITIES if self.random() < 0.6 else _HARMLESS)
+            kind, leads, forms = self.choice(_ENTITIES if self.random() < 0.5 else _HARMLESS)
             lead, entity = self._fill(self.choice(leads)), self._fill(self.choice(forms))
             text += lead + entity
             if kind:
@@ -103,6 +108,10 @@ class _Inventor(Random):
         check = 98 - int(f"{account}{int(country[0], 36)}{int(country[1], 36)}00") % 97
         return self.choice(["", " "]).join(re.findall(".{1,4}", f"{country}{check:02d}{account}"))
 
+    def jumble(self) -> str:
+        part = "{{word}|{Word}|{word}#|%#|#|##|###|####|######|##:##}{ | | |, |/|-|:|.|'|=| (|) }"
+        return self._fill(part * self.randint(2, 6) + "#")
+
     def _filler(self) -> str:
         words = [self._fill("{{common}|{common}|{word}|{word}|{word}|{Word}|^^^}") for _ in range(self.randint(0, 4))]
         return "".join(word + self._separator() for word in words)
