@@ -1,4 +1,4 @@
-"""Running this package's Python inside Spark tasks, a few megabytes of rows at a time.
+"""Running this package's Python inside Spark tasks, a small slice of rows at a time.
 
 What a task computes is broadcast, so a model is sent to each executor once and its caches last from task to task.
 """
@@ -28,8 +28,9 @@ from pyspark.sql.types import StructType
 from tablemimic.operators.skew import input_bytes
 from tablemimic.sources.scratch import shared_folder
 
-# Python works on this much input at once, or on one row if that is larger.
-SLICE_BYTES = 3 << 20
+# Python works on this much input at once, or on one row if that is larger. Working arrays of this size are reused by
+# the allocator instead of being fetched from the operating system for every slice.
+SLICE_BYTES = 640 << 10
 
 _OUTPUT_ROWS = 4096
 _LEAST_TASK_BYTES = 256 << 10

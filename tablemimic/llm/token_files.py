@@ -83,9 +83,8 @@ def read_tokens(spark: SparkSession, folder: str, wanted: DataFrame | None = Non
 
 def _ranges_of_ids(texts: DataFrame) -> tuple[int, Column]:
     """A number of tasks, and each id's task. ``repartitionByRange`` would tokenize once more for its sample."""
-    stored, usual = input_bytes(texts), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_rows = texts.count()
-    tasks = max(1, min(n_rows, max(stored // _MOST_TASK_BYTES, min(usual, stored // _LEAST_TASK_BYTES))))
+    stored, cores, n_rows = input_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism, texts.count()
+    tasks = max(1, min(n_rows, max(stored // _MOST_TASK_BYTES, min(2 * cores, stored // _LEAST_TASK_BYTES))))
     sample = texts.select("doc_id").dropna().sample(min(1.0, _SAMPLED_IDS_PER_TASK * tasks / max(1, n_rows)), seed=0)
     ids = np.sort(sample.toArrow()["doc_id"].to_numpy())
     bounds = [int(part[-1]) for part in np.array_split(ids, tasks)[:-1] if len(part)]

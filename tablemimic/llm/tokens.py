@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-import string
+from collections.abc import Iterable
 from functools import cache, cached_property
 from itertools import batched, chain, pairwise
 from pathlib import Path
@@ -29,9 +29,9 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 class DocumentEncoder:
     """Gives a text the ids that the library gives it without special tokens added, followed by ``end_id``.
 
-    Byte-level BPE never merges a character with white space that follows it, or a letter with punctuation. Texts
-    are cut there, and only words that an executor has not seen yet go to the library. Vocabularies for which that
-    could change the ids are refused. The file is read here and travels with the encoder.
+    Byte-level BPE never merges a character with white space that follows it, or two bytes that no token has side by
+    side. Texts are cut there, and only words that an executor has not seen yet go to the library. Vocabularies for
+    which that could change the ids are refused. The file is read here and travels with the encoder.
     """
 
     def __init__(self, path: str | Path, end_id: int = 0) -> None:
@@ -40,8 +40,11 @@ class DocumentEncoder:
         definition = json.loads(self._definition)
         if not _encodes_word_by_word(definition):
             raise Refused(f"{path} is not a plain byte-level BPE vocabulary")
-        added = [token["id"] for token in definition["added_tokens"]]
-        self.largest_id = max(end_id, *definition["model"]["vocab"].values(), *added)
+        spellings = _spellings(definition)
+        self.largest_id = max(end_id, *spellings)
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
+        self._token_bytes[list(spellings)] = list(map(len, spellings.values()))
+        self._separable = _separable_pairs(spellings.values())
 
     def __getstate__(self) -> dict:
         """Executors build their own tokenizer and cache."""
@@ -54,7 +57,7 @@ class DocumentEncoder:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(_word_cuts, self._encode_words)
+        return WordCache(self._word_cuts, self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -62,19 +65,16 @@ class DocumentEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        sizes = np.zeros(self.largest_id + 1, np.int64)
-        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
-        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            sizes[token_id] = len(token.content.encode())
-        return sizes
+    def _word_cuts(self, data: np.ndarray) -> np.ndarray:
+        cuts = look_up_pairs(self._separable, data)
+        after_wide = np.flatnonzero(cuts & (data[:-1] >= 0x80))
+        cuts[after_wide] = ~_wide_space_ends()[data[after_wide - 1], data[after_wide]]
+        return cuts
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Words that stay apart when strung together are encoded so, which halves the library's time."""
         data, bounds = flat_bytes(words)
-        ends_string = np.concatenate([[True], ~_word_cuts(data)[bounds[1:-1] - 1], [True]])
+        ends_string = np.concatenate([[True], ~self._word_cuts(data)[bounds[1:-1] - 1], [True]])
         ends_string[::_WORDS_PER_STRING] = True
         strings = Ragged(data, bounds[ends_string]).as_binary().cast(pa.large_string()).to_pylist()
         encode = self._tokenizer.encode_batch_fast
@@ -90,27 +90,32 @@ def _encodes_word_by_word(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not any(definition[step] for step in ("normalizer", "truncation", "padding"))
         and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(
-            token["lstrip"] or token["rstrip"] or _word_cuts(np.frombuffer(token["content"].encode(), np.uint8)).any()
-            for token in definition["added_tokens"]
-        )
+        and not any(token[way] for token in definition["added_tokens"] for way in ("lstrip", "rstrip", "single_word"))
     )
 
 
-def _word_cuts(data: np.ndarray) -> np.ndarray:
-    separable, wide_space_ends = _pair_tables()
-    cuts = look_up_pairs(separable, data)
-    after_wide = np.flatnonzero(cuts & (data[:-1] >= 0x80))
-    cuts[after_wide] = ~wide_space_ends[data[after_wide - 1], data[after_wide]]
-    return cuts
+def _spellings(definition: dict) -> dict[int, bytes]:
+    """The bytes of each id. The vocabulary writes visible bytes as themselves, and the others from U+0100 on."""
+    visible = [byte for byte in range(0x21, 256) if chr(byte).isprintable()]
+    to_byte = dict(enumerate(sorted(set(range(256)) - set(visible)), 0x100))
+    vocabulary = definition["model"]["vocab"]
+    merged = {number: token.translate(to_byte).encode("latin-1", "replace") for token, number in vocabulary.items()}
+    return merged | {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+
+
+def _separable_pairs(spellings: Iterable[bytes]) -> np.ndarray:
+    """Whether a text can be cut between two bytes. How white space and apostrophes split depends on their context."""
+    separable = np.ones((256, 256), bool)
+    separable[:0x21] = separable[:, ord("'")] = separable[:, 0x80:0xC0] = False
+    for pair in {pair for spelling in spellings for pair in pairwise(spelling)}:
+        separable[pair] = False
+    return separable
 
 
 @cache
-def _pair_tables() -> tuple[np.ndarray, np.ndarray]:
-    """The byte pairs between which a word ends, and the last two bytes of all white space beyond ASCII."""
-    separable, wide_space_ends = np.zeros((2, 256, 256), bool)
-    separable[0x21:, list(b" \t\r\n")] = True
-    separable[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?#$%&*"))] = True
+def _wide_space_ends() -> np.ndarray:
+    """Whether two bytes are the end of a white space character beyond ASCII."""
+    ends = np.zeros((256, 256), bool)
     for space in filter(str.isspace, map(chr, range(0x80, 0x3001))):
-        wide_space_ends[tuple(space.encode()[-2:])] = True
-    return separable, wide_space_ends
+        ends[tuple(space.encode()[-2:])] = True
+    return ends

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 # A cache starts afresh when its words and their numbers take more than this.
 CACHE_BYTES = 96 << 20
 
-_SLOT_BITS = 23
+_SLOT_BITS = 22
 _BYTE_MASKS = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
