@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     of the links; nodes then join the smallest node that any task found for them, and only links between the trees
     so formed go on. Their ends at least halve every two rounds.
     """
-    links = materialize(links.toDF("one", "other").where("one != other").distinct(), "links")
+    links = materialize(links.toDF("one", "other").where("one != other"), "links")
     tasks = math.ceil(links.count() / TASK_LINKS)
     shares = links.repartition(max(1, tasks))
     stars = materialize(map_batches(shares, _merge_links, "node long, component long"), "stars")
@@ -32,14 +32,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         return stars
     trees = _flatten(stars.groupBy("node").agg(F.min("component").alias("component")))
     half_moved = materialize(relabel(stars, "node", trees), "links")
-    return merge_labels(trees, connected_components(relabel(half_moved, "component", trees)))
+    return merge_labels(trees, connected_components(relabel(half_moved, "component", trees).distinct()))
 
 
-def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their components."""
+def relabel(rows: DataFrame, column: str, labels: DataFrame, hot: bool = True) -> DataFrame:
+    """Replace the nodes in ``column`` by their components. ``hot`` says whether one node may have very many rows."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = join_salted(rows, lookup, [column], "left").withColumn(column, F.coalesce("_label", column))
-    return labelled.select(*rows.columns)
+    joined = join_salted(rows, lookup, [column], "left") if hot else rows.join(lookup.hint("merge"), column, "left")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def merge_labels(labels: DataFrame, later: DataFrame) -> DataFrame:

@@ -56,13 +56,13 @@ def _decisions(docs: DataFrame, minhash: MinHash) -> DataFrame:
     nodes = _distinct_sets(rows)
 
     members = _shared_buckets(nodes)
-    wanted = materialize(nodes.join(members.select("node").distinct(), "node", "left_semi"), "candidates")
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
     pool = materialize(texts.join(narrow_side(wanted), "doc_key").drop("doc_key", "digest", "first"), "pool")
     labels = connected_components(_links_to_pivots(members, pool, minhash))
     labels = merge_labels(labels, connected_components(_links_within_tiles(_seats(members, labels), pool, minhash)))
 
-    labelled = relabel(nodes.select("digest", "first", F.col("node").alias("component")), "component", labels)
-    labelled = materialize(labelled, "components")
+    sets = nodes.select("digest", "first", F.col("node").alias("component"))
+    labelled = materialize(relabel(sets, "component", labels, hot=False), "components")
     leaders = materialize(labelled.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
     leader_of_set = join_salted(labelled, leaders, ["component"]).select("digest", "leader")
     leader = F.coalesce("leader", seniority())
@@ -90,13 +90,13 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _links_to_pivots(members: DataFrame, pool: DataFrame, minhash: MinHash) -> DataFrame:
-    pairs = materialize(members.where("node != pivot").select("node", "pivot").distinct(), "spokes")
+    pairs = members.where("node != pivot").select("node", "pivot").distinct()
     pivots = pool.selectExpr("node AS pivot", "sketch AS pivot_sketch", "text AS pivot_text")
     differing = (F.col("sketch")[at].bitwiseXOR(F.col("pivot_sketch")[at]) for at in range(minhash.sketch_words))
-    sketched = join_salted(pairs, pivots.drop("pivot_text"), ["pivot"]).join(pool.select("node", "sketch"), "node")
-    close = sketched.where(sum(map(F.bit_count, differing)) <= minhash.sketch_limit).select("node", "pivot")
-    half = materialize(narrow_side(close).join(pool.select("node", "text"), "node"), "spokes")
-    whole = join_salted(half, pivots.drop("pivot_sketch"), ["pivot"])
+    proposed = join_salted(pairs, pivots.drop("pivot_text"), ["pivot"], same_keys=members)
+    close = pool.join(narrow_side(proposed), "node").where(sum(map(F.bit_count, differing)) <= minhash.sketch_limit)
+    half = close.select("node", "pivot", "text")
+    whole = join_salted(half, pivots.drop("pivot_sketch"), ["pivot"], same_keys=members)
     return map_batches(whole, partial(_confirm_pairs, minhash), "node long, pivot long")
 
 
@@ -114,7 +114,7 @@ def _seats(members: DataFrame, labels: DataFrame) -> DataFrame:
     A large bucket's heaviest component has blocks of its own, which need not meet each other.
     """
     loads = members.selectExpr("bucket", "node", "node AS component", f"n_shingles + {NODE_LOAD} AS load")
-    labelled = materialize(relabel(loads, "component", labels), "members")
+    labelled = materialize(relabel(loads, "component", labels, hot=False), "members")
     parts = labelled.groupBy("bucket", "component").agg(F.sum("load").alias("load"), F.count("*").alias("size"))
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("load", "size", "component")).alias("main"),
@@ -143,7 +143,7 @@ def _blocks(load: Column, size: Column) -> Column:
 
 def _links_within_tiles(seats: DataFrame, pool: DataFrame, minhash: MinHash) -> DataFrame:
     screened = map_groups(seats.join(pool.drop("text"), "node"), _TILE, "node", partial(_screen_tile, minhash), _SEAT)
-    with_texts = narrow_side(materialize(screened, "screened")).join(pool, "node")
+    with_texts = narrow_side(screened).join(pool, "node")
     return map_groups(with_texts, _TILE, "node", partial(_confirm_tile, minhash), "one long, other long")
 
 

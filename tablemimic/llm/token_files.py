@@ -40,7 +40,7 @@ _FRAMES = "doc_id long, version long, n_tokens long, content binary, entries bin
 _INDEX = "doc_id long, file string, position int, n_tokens long"
 _FILES = "file string, start long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
-_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 256 << 10, 256 << 20
+_LEAST_TASK_BYTES = 256 << 10
 _SAMPLED_IDS_PER_TASK = 50
 _STREAM_BUFFER = 4 << 20
 _LOOKUP_BUFFER = 16 << 10
@@ -83,8 +83,10 @@ def read_tokens(spark: SparkSession, folder: str, wanted: DataFrame | None = Non
 
 def _ranges_of_ids(texts: DataFrame) -> tuple[int, Column]:
     """A number of tasks, and each id's task. ``repartitionByRange`` would tokenize once more for its sample."""
-    stored, cores, n_rows = input_bytes(texts), texts.sparkSession.sparkContext.defaultParallelism, texts.count()
-    tasks = max(1, min(n_rows, max(stored // _MOST_TASK_BYTES, min(2 * cores, stored // _LEAST_TASK_BYTES))))
+    spark, stored, n_rows = texts.sparkSession, input_bytes(texts), texts.count()
+    needed = stored // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    useful = min(spark.sparkContext.defaultParallelism, stored // _LEAST_TASK_BYTES)
+    tasks = max(1, min(n_rows, max(needed, useful)))
     sample = texts.select("doc_id").dropna().sample(min(1.0, _SAMPLED_IDS_PER_TASK * tasks / max(1, n_rows)), seed=0)
     ids = np.sort(sample.toArrow()["doc_id"].to_numpy())
     bounds = [int(part[-1]) for part in np.array_split(ids, tasks)[:-1] if len(part)]
