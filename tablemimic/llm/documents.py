@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemimic.llm.key_filter import KeyFilter
 from tablemimic.sources.scratch import materialize
 
 
@@ -32,6 +33,12 @@ def narrow_side(keys: DataFrame) -> DataFrame:
     return keys.hint("shuffle_hash")
 
 
+def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Join keyed ``texts`` to a stored table with a ``doc_key``. Few texts but the wanted ones are shuffled."""
+    candidates = KeyFilter(wanted, wanted["doc_key.doc_id"]).possible(texts, texts["doc_key.doc_id"])
+    return candidates.join(narrow_side(wanted), "doc_key")
+
+
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions``, with a ``doc_key`` and ``kept`` for each, keeps; all columns stay."""
     verdicts = decisions.groupBy("doc_key").agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemimic.llm.components import connected_components, merge_labels, relabel
-from tablemimic.llm.documents import keep_rows, keyed_texts, narrow_side, seniority
+from tablemimic.llm.documents import fetch_texts, keep_rows, keyed_texts, narrow_side, seniority
+from tablemimic.llm.key_filter import KeyFilter
 from tablemimic.llm.minhash import SIGNATURE, MinHash
 from tablemimic.llm.tasks import column_function, map_batches, map_groups, rows_of, spread
 from tablemimic.operators.skew import join_salted
@@ -56,8 +57,8 @@ def _decisions(docs: DataFrame, minhash: MinHash) -> DataFrame:
     nodes = _distinct_sets(rows)
 
     members = _shared_buckets(nodes)
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
-    pool = materialize(texts.join(narrow_side(wanted), "doc_key").drop("doc_key", "digest", "first"), "pool")
+    wanted = nodes.drop("digest", "first").join(members.select("node").distinct(), "node", "left_semi")
+    pool = materialize(fetch_texts(texts, materialize(wanted, "candidates")).drop("doc_key"), "pool")
     labels = connected_components(_links_to_pivots(members, pool, minhash))
     labels = merge_labels(labels, connected_components(_links_within_tiles(_seats(members, labels), pool, minhash)))
 
@@ -85,8 +86,10 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     # One random order serves all bands, so that the buckets of a group mostly agree on their pivot.
     pivot = F.min_by("node", F.xxhash64("node")).alias("pivot")
-    buckets = members.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1").drop("size")
-    return materialize(join_salted(members, materialize(buckets, "buckets"), ["bucket"]), "members")
+    sized = members.groupBy("bucket").agg(pivot, F.count("*").alias("size"))
+    buckets = materialize(sized.where("size > 1").drop("size"), "buckets")
+    candidates = KeyFilter(buckets, buckets["bucket"]).possible(members, members["bucket"])
+    return materialize(join_salted(candidates, buckets, ["bucket"], same_keys=members), "members")
 
 
 def _links_to_pivots(members: DataFrame, pool: DataFrame, minhash: MinHash) -> DataFrame:
