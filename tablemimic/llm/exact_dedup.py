@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemimic.llm.documents import keep_rows, keyed_texts, narrow_side, seniority
+from tablemimic.llm.documents import fetch_texts, keep_rows, keyed_texts, seniority
 from tablemimic.llm.tasks import column_function, map_batches, rows_of, spread
 from tablemimic.operators.skew import join_salted
 from tablemimic.sources.scratch import materialize
@@ -100,7 +100,7 @@ def _confirmed_groups(docs: DataFrame, fingerprints: Fingerprints) -> DataFrame:
     proposed = _choose_keepers(rows, ["n_bytes", "hash"])
     suspects = materialize(proposed.where("group_size > 1").select("doc_key", "n_bytes", "hash").distinct(), "suspects")
     layout = f"{_DOC_KEY}, n_bytes long, hash long, chunk_no int, chunk binary"
-    chunks = map_batches(texts.join(narrow_side(suspects), "doc_key"), fingerprints.cut, layout)
+    chunks = map_batches(fetch_texts(texts, suspects), fingerprints.cut, layout)
     # The least and the greatest of a stream of chunks take two chunks of memory, and combine before the shuffle.
     compared = chunks.groupBy("n_bytes", "hash", "chunk_no").agg((F.min("chunk") != F.max("chunk")).alias("differs"))
     disputed = materialize(compared.where("differs").drop("differs"), "collisions")
