@@ -42,12 +42,14 @@ def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``decisions``, with a ``doc_key`` and ``kept`` for each, keeps; all columns stay."""
     verdicts = decisions.groupBy("doc_key").agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))
-    affected = narrow_side(materialize(verdicts.where(~F.col("all")), "dropped"))
-    untouched = docs.join(affected, _key(docs) == affected["doc_key"], "left_anti")
+    affected = materialize(verdicts.where(~F.col("all")), "dropped")
+    sieve, doc_id = KeyFilter(affected, affected["doc_key.doc_id"]), docs["doc_id"].cast("long")
+    doubtful, is_affected = sieve.possible(docs, doc_id), _key(docs) == affected["doc_key"]
+    untouched = sieve.absent(docs, doc_id).union(doubtful.join(narrow_side(affected), is_affected, "left_anti"))
     repeated = affected.where("one")
     if repeated.isEmpty():
         return untouched
-    copies = docs.join(repeated, _key(docs) == repeated["doc_key"], "left_semi")
+    copies = doubtful.join(narrow_side(repeated), is_affected, "left_semi")
     return untouched.union(copies.dropDuplicates(["doc_id", "text"]))
 
 
