@@ -4,7 +4,8 @@
 
 The input folder holds ``documents.parquet``, and ``TOKENIZER_DIR`` names the folder of the vocabulary. Each stage
 works on all that the one before has kept, and is stored before the next begins, so a lost executor costs only its
-running tasks. All stages but the last return the columns that they were given. An empty table stays empty.
+running tasks. With ``--work <folder>`` the stages' tables are kept there, and a stopped run resumes after the last
+one that it finished. All stages but the last return the columns that they were given. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,26 +19,39 @@ from tablemimic.llm import exact_dedup, language, near_dedup, packing, pii
 from tablemimic.llm.queries import BYTE_VOCABULARY
 from tablemimic.llm.tokens import DocumentEncoder, vocabulary_file
 from tablemimic.session import build_session
+from tablemimic.sources.area import Area
 from tablemimic.sources.scratch import clear_scratch, materialize
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the rows that name one, and drop texts without a letter or a clear language."""
+    """Learn the languages from the rows that name one, and drop texts without a letter or a clear language.
+
+    Null and empty texts therefore go. A row whose ``lang`` is null teaches nothing, and is judged like any other.
+    """
     return language.drop_unidentified(docs, language.learn_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of all that differ only in white space: the longest, then the one with the smallest id."""
+    """Keep one row of all that differ only in white space: the longest, then the one with the smallest id.
+
+    A null text counts as empty, null ids come last, and a repeated row stays once at most.
+    """
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of texts that are linked by sharing 80% of their five-word shingles."""
+    """Keep the smallest id of each group of texts that are linked by sharing 80% of their five-word shingles.
+
+    A text without words is linked with nothing and stays. Null ids come last, and another repeated row stays once.
+    """
     return near_dedup.drop_near_copies(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count ``n_chars`` again if there is such a column. All rows stay."""
+    """Replace personal data by placeholders, and count ``n_chars`` again if there is such a column.
+
+    All rows stay, repeated ones too, and a null or empty text is left as it is.
+    """
     masked = pii.redact(docs, pii.default_model())
     if "n_chars" not in docs.columns:
         return masked
@@ -45,7 +59,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens.
+
+    Only longer documents are cut. A null or empty text is just the end id, and a repeated row is packed each time.
+    """
     pieces = packing.cut_pieces(docs, DocumentEncoder(vocabulary_file(BYTE_VOCABULARY)))
     return packing.pack_pieces(pieces).selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset", "ids"
@@ -69,14 +86,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def resume(source: str, work: Area) -> DataFrame:
+    """As ``run``, but each stage keeps its table in ``work`` and is skipped if that was made from the same files."""
+    docs = work.spark.read.parquet(f"{source}/documents.parquet")
+    for name, stage in STAGES:
+        files = _fingerprint_of_files(docs)
+        if work.made_from(name) != files:
+            work.replace(name, stage(work.spark, docs, source), made_from=files)
+        docs = work.read(name)
+    return docs
+
+
+def _fingerprint_of_files(stored: DataFrame) -> str:
+    files = stored.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("source", help="the folder that holds documents.parquet")
     parser.add_argument("target", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--work", help="a shared folder that keeps each stage's table, so that a stopped run resumes")
     arguments = parser.parse_args()
     spark = build_session()
     try:
-        packing.join_sequences(run(spark, arguments.source)).write.parquet(arguments.target)
+        source, work = arguments.source, arguments.work
+        pieces = resume(source, Area(spark, work)) if work else run(spark, source)
+        packing.join_sequences(pieces).write.parquet(arguments.target)
     finally:
         clear_scratch(spark)
 
