@@ -7,12 +7,14 @@ from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablemimic.llm.model_files import load_arrays, save_arrays
 from tablemimic.llm.tasks import column_function, spread
 from tablemimic.sources.small import collect_list_of, small_table
 
@@ -44,6 +46,16 @@ class LanguageModel:
     def __getstate__(self) -> dict:
         return {"dictionaries": self.dictionaries, "min_margin": self.min_margin}
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        contents = {f"dictionary_{n}": np.frombuffer(each, "u1") for n, each in enumerate(self.dictionaries.values())}
+        save_arrays(spark, path, LanguageModel, languages=list(self.dictionaries), margin=self.min_margin, **contents)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        stored = load_arrays(spark, path, cls)
+        dictionaries = {str(lang): stored[f"dictionary_{n}"].tobytes() for n, lang in enumerate(stored["languages"])}
+        return cls(dictionaries, float(stored["margin"]))
+
     def classify(self, texts: pa.Array) -> pa.Array:
         lowered = pc.if_else(pc.match_substring_regex(texts, r"\pL"), pc.utf8_lower(texts), None)
         return pa.array([self._verdict(text) for text in lowered.cast(pa.binary()).to_pylist()], _VERDICT)

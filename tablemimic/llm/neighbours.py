@@ -15,10 +15,11 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemimic.llm.dimension_scan import COLUMN_BLOCK, Block, Quantizer, nearest_rows, scan
+from tablemimic.llm.model_files import load_arrays, save_arrays
 from tablemimic.llm.tasks import column_function, map_batches, map_groups, rows_of
 from tablemimic.sources.scratch import materialize
 from tablemimic.sources.small import small_table
@@ -53,6 +54,22 @@ class VectorIndex:
     layout: Layout | None
     blocks: DataFrame
 
+    def save(self, folder: str) -> None:
+        """Keep the index in a new ``folder``: the blocks as Parquet, and then the layout, which marks it complete."""
+        self.blocks.write.parquet(f"{folder}/blocks")
+        layout = self.layout
+        arrays = {"parts": layout.parts, "dtype": layout.dtype.name, **vars(layout.quantizer)} if layout else {}
+        save_arrays(self.blocks.sparkSession, f"{folder}/layout.npz", VectorIndex, **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        stored = load_arrays(spark, f"{folder}/layout.npz", cls)
+        blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
+        if not stored:
+            return cls(None, blocks)
+        quantizer = Quantizer(stored["rotation"], stored["centroids"], stored["sampled"], int(stored["probes"]))
+        return cls(Layout(quantizer, stored["parts"], np.dtype(str(stored["dtype"]))), blocks)
+
 
 def build_index(vectors: DataFrame, k: int = 10, recall: float = 0.98, sample_rows: int = 32_768) -> VectorIndex:
     """Index every usable row of ``vectors``, which has a ``vec_id`` and an ``embedding``.

@@ -7,6 +7,7 @@ segments scores 0, so both dynamic programmes step from segment to segment.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Sequence
@@ -14,7 +15,9 @@ from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
+from pyspark.sql import SparkSession
 
+from tablemimic.llm.model_files import load_arrays, save_arrays
 from tablemimic.llm.pii.patterns import Span
 from tablemimic.llm.pii.segments import Segment, candidate_segments
 
@@ -50,6 +53,15 @@ class SpanModel:
                 model.weights[rows] += _LEARNING_RATE * gradient / np.sqrt(squares[rows])
         return model
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        names = json.dumps([self.kinds, self.features])
+        save_arrays(spark, path, SpanModel, names=names, weights=self.weights)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SpanModel:
+        stored = load_arrays(spark, path, cls)
+        return cls(*json.loads(str(stored["names"])), stored["weights"])
+
     def spans(self, text: str) -> list[Span]:
         """The likeliest labelling of ``text``."""
         promising = []

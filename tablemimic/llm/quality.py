@@ -13,11 +13,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from tablemimic.llm.documents import text_bytes
+from tablemimic.llm.model_files import load_arrays, save_arrays
 from tablemimic.llm.tasks import column_function, spread
 from tablemimic.llm.words import WordCache
 from tablemimic.sources.small import small_table
@@ -68,6 +69,15 @@ class QualityModel:
     neighbours: int
     terms: TermShares = field(default_factory=TermShares)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        arrays = {"projection": self.projection, "examples": self.examples, "labels": self.labels}
+        save_arrays(spark, path, QualityModel, neighbours=self.neighbours, **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        stored = load_arrays(spark, path, cls)
+        return cls(stored["projection"], stored["examples"], stored["labels"], int(stored["neighbours"]))
+
     def embed(self, texts: pa.Array) -> np.ndarray:
         return _unit_rows(self.terms(texts) @ self.projection)
 

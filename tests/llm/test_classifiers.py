@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tablemimic.llm.language import drop_unidentified, identify_language, learn_languages
-from tablemimic.llm.quality import learn_quality, score_quality
+from tablemimic.errors import SchemaMismatch
+from tablemimic.llm.language import LanguageModel, drop_unidentified, identify_language, learn_languages
+from tablemimic.llm.quality import QualityModel, learn_quality, score_quality
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 from tests.support import rows_of, table
 
@@ -89,3 +90,16 @@ def test_awkward_texts_and_missing_labels_still_give_scores(spark, graded):
     untrained = learn_quality(docs, table(spark, "doc_id long, quality int", []))
     assert rows_of(score_quality(docs, untrained).select("score").distinct()) == [(0.5,)]
     assert score_quality(docs.limit(0), model).collect() == []
+
+
+def test_saved_models_judge_as_before_and_are_neither_replaced_nor_mistaken(spark, labelled, graded, tmp_path):
+    languages, quality = learn_languages(labelled, min_margin=0.05), graded[1]
+    languages.save(spark, f"{tmp_path}/languages.npz")
+    quality.save(spark, f"{tmp_path}/quality.npz")
+    texts = pa.array([prose(1, 50).encode(), spoilt(prose(2, 50), 0).encode()])
+    assert LanguageModel.load(spark, f"{tmp_path}/languages.npz") == languages
+    assert QualityModel.load(spark, f"{tmp_path}/quality.npz").score(texts) == quality.score(texts)
+    with pytest.raises(FileExistsError):
+        quality.save(spark, f"{tmp_path}/languages.npz")
+    with pytest.raises(SchemaMismatch):
+        QualityModel.load(spark, f"{tmp_path}/languages.npz")

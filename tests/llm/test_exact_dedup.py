@@ -13,7 +13,8 @@ from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 from tests.support import assert_rows, rows_of
 
 LONG = prose(0, 40_000)
-TEXTS = [*AWKWARD_TEXTS, "a b", "ab", "a  b", "a\t\nb", "A b", "a\u00a0b", LONG, LONG.replace(" ", "\r\n"), LONG[:-1] + "!"]
+TEXTS = [*AWKWARD_TEXTS, "a b", "ab", "a  b", "a\t\nb", "A b", "a\u00a0b"]
+TEXTS += [LONG, LONG.replace(" ", "\r\n"), LONG[:-1] + "!"]
 ROWS = [*enumerate(TEXTS), (None, "a  b"), (None, "alone"), (50, "twice"), (50, "twice"), (50, "same id")]
 ROWS += [(100 + n, f"{n % 20:03d}") for n in range(30)]
 

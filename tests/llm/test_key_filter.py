@@ -11,7 +11,7 @@ def numbers(df):
     return {number for number, in df.collect()}
 
 
-@pytest.mark.parametrize(("max_blocks", "most_in_vain"), [(key_filter.MAX_BLOCKS, 60), (2, 18_000)], ids=["roomy", "full"])
+@pytest.mark.parametrize(("max_blocks", "most_in_vain"), [(key_filter.MAX_BLOCKS, 60), (2, 18_000)])
 def test_rows_are_split_in_two_and_every_stored_key_is_possible(spark, monkeypatch, max_blocks, most_in_vain):
     monkeypatch.setattr(key_filter, "MAX_BLOCKS", max_blocks)
     rows = spark.range(20_000).select(F.nullif("id", F.lit(0)).alias("words"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tablemimic.llm.dimension_scan import Block, Quantizer, plausible_pairs
-from tablemimic.llm.neighbours import build_index, measure_recall, search
+from tablemimic.llm.neighbours import VectorIndex, build_index, measure_recall, search
 from tests.support import assert_rows, table
 
 
@@ -50,6 +50,13 @@ def test_unusable_rows_take_no_part_and_all_others_are_returned(spark):
         assert search(build_index(few), few).collect() == []
 
 
+def test_a_saved_index_answers_queries_from_another_table(spark, tmp_path):
+    vectors, queries = vectors_of(spark, [(1, [0.0, 3.0]), (2, [4.0, 0.0])]), vectors_of(spark, [(9, [4.0, 3.0])])
+    for name, rows, expected in (("some", vectors, [(9, 1, 2, 3.0), (9, 2, 1, 4.0)]), ("none", vectors.limit(0), [])):
+        build_index(rows).save(f"{tmp_path}/{name}")
+        assert_rows(search(VectorIndex.load(spark, f"{tmp_path}/{name}"), queries), expected)
+
+
 def test_the_test_abandons_a_candidate_only_if_its_first_dimensions_are_implausible():
     axes = Quantizer(np.eye(64), np.zeros((1, 64)), np.ones(1), 1)
     lopsided, even = np.eye(64)[0], np.full(64, 1 / 8)

@@ -108,3 +108,9 @@ def test_a_kind_of_ones_own_is_learned_from_annotated_rows(spark):
     assert pii.learn_spans(annotated).spans("room 7777 badge 4242 seen") == [("badge", 16, 20)]
     untrained = pii.learn_spans(annotated.limit(0))
     assert rows_of(pii.redact(table(spark, "text string", ["badge 42 a@b.c"]), untrained)) == [("badge 42 [EMAIL]",)]
+
+
+def test_a_saved_model_finds_the_same_spans(spark, tmp_path):
+    pii.default_model().save(spark, f"{tmp_path}/spans.npz")
+    loaded = pii.SpanModel.load(spark, f"{tmp_path}/spans.npz")
+    assert all(loaded.spans(text) == pii.default_model().spans(text) for text in SENTENCES)

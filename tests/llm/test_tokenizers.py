@@ -16,7 +16,8 @@ from tablemimic.llm.sentence_pieces import PieceModel, decode_pieces, encode_pie
 from tablemimic.llm.tokens import DocumentEncoder, vocabulary_file
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
 
-FRAGMENTS = [*" \n\t\r.,!'*#aeé1▁\x1c\x85\xa0\u2028\u3000", "  ", " " * 17, "'s", "the", "ing", "ß", "<|endoftext|>", "--"]
+FRAGMENTS = [*" \n\t\r.,!'*#aeé1▁\x1c\x85\xa0\u2028\u3000", "  ", " " * 17]
+FRAGMENTS += ["'s", "the", "ing", "ß", "<|endoftext|>", "--"]
 # The unknown and control ids, bytes that can form characters, and spaces.
 SPECIAL_IDS = [0, 1, 2, 35, 172, 198, 229, 153, 132, 259, 28705]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=30).map("".join), min_size=1)
