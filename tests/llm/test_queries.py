@@ -1,5 +1,7 @@
 """The ready-made queries on the sample tables, and the pipeline on planted cases."""
 
+import math
+import re
 import zlib
 from hashlib import sha256
 
@@ -9,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from tablemimic.llm import exact_dedup, packing, queries, queries_sql
+from tablemimic.llm.pii.patterns import passes_luhn
 from tablemimic.llm.tokens import vocabulary_file
 from tests.llm.corpus import documents, prose
 from tests.support import assert_matches_sql, assert_rows, duck
@@ -61,21 +64,26 @@ def test_held_out_documents_are_classified_well(ask):
     assert ask(queries.quality_scores, held_out.format("quality = predicted", "labels"))[0][0] > 0.95
 
 
-def test_most_true_neighbours_are_found(ask):
-    recall = """
-        SELECT count(rank) / count(*) FROM (
-            SELECT q.vec_id AS query_id, c.vec_id FROM embeddings q JOIN embeddings c ON q.vec_id <> c.vec_id
-            WHERE q.vec_id % 100 = 0 AND q.embedding IS NOT NULL AND c.embedding IS NOT NULL
-            QUALIFY row_number() OVER (PARTITION BY q.vec_id ORDER BY list_distance(q.embedding, c.embedding)) <= 10
-        ) LEFT JOIN result USING (query_id, vec_id)"""
-    assert ask(queries.nearest_embeddings, recall)[0][0] >= 0.9
+def test_most_true_neighbours_are_found(ask, dirty_dir):
+    vectors = dict(duck(dirty_dir).sql("SELECT vec_id, embedding FROM embeddings WHERE embedding NOT NULL").fetchall())
+    nearest = set()
+    for query in (vec_id for vec_id in vectors if vec_id % 100 == 0):
+        others = sorted(vectors.keys() - {query}, key=lambda other: math.dist(vectors[query], vectors[other]))
+        nearest |= {(query, other) for other in others[:10]}
+    found = set(ask(queries.nearest_embeddings, "SELECT query_id, vec_id FROM result"))
+    assert len(found) == len(nearest) and len(found & nearest) >= 0.9 * len(nearest)
 
 
-def test_documents_have_spans_exactly_if_something_was_planted_in_them(ask):
-    planted = r"coalesce(regexp_matches(text, '(?i)@|\d{4}|\d\.\d+\.\d|token = '), false)"
-    emails = "coalesce(length(text) - length(replace(text, '@', '')), 0)"
-    wrong = f"FROM result JOIN documents USING (doc_id) WHERE (spans <> '') <> {planted} OR n_email <> {emails}"
-    assert ask(queries.personal_data, wrong) == []
+def test_documents_have_spans_exactly_if_something_was_planted_in_them(ask, texts):
+    def unless_its_check_digit_fails(number):
+        return number[0] if passes_luhn(number[0]) else ""
+
+    def is_planted(text):
+        without_decoys = re.sub(r"\b\d{16}\b", unless_its_check_digit_fails, text)
+        return bool(re.search(r"(?i)@|\d{4}|\d\.\d+\.\d|token = ", without_decoys))
+
+    expected = [(doc_id, is_planted(text), text.count("@")) for doc_id, text in texts]
+    assert ask(queries.personal_data, "SELECT doc_id, spans <> '', n_email FROM result ORDER BY 1") == expected
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_ids):
@@ -102,6 +110,28 @@ def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_stopped_pipeline_resumes_and_changed_documents_start_it_afresh(spark, tmp_path, new_area, monkeypatch):
+    started = []
+
+    def stage(name):
+        def keep_all(spark, docs, folder):
+            started.append(name)
+            return docs.where("assert_true(doc_id < 0) IS NULL") if len(started) == 2 else docs
+
+        return name, keep_all
+
+    def deliver(n_rows):
+        spark.range(n_rows).toDF("doc_id").write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("one"), stage("two")])
+    deliver(3)
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.resume(str(tmp_path), new_area())
+    assert corpus_pipeline.resume(str(tmp_path), new_area()).count() == 3 and started == ["one", "two", "two"]
+    deliver(1)
+    assert corpus_pipeline.resume(str(tmp_path), new_area()).count() == 4 and started[3:] == ["one", "two"]
+
+
 def test_results_are_the_same_when_tasks_die_midway(spark, encoder):
     docs = documents(spark, [(n, prose(n % 40, 30)) for n in range(120)]).select("doc_id", "text")
     for job in (exact_dedup.find_copies, lambda rows: packing.pack_pieces(packing.cut_pieces(rows, encoder))):
