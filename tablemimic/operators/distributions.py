@@ -111,7 +111,9 @@ def bins_of(options: DataFrame, has_dates: bool = False, size: Size | None = Non
 def record_count(drawn: Sql, max_records: int | None = None) -> Sql:
     """A drawn number of records as an int from 0, up to ``max_records`` if that is given."""
     count = f"greatest(nanvl({drawn}, 0D), 0D)"
-    return f"int({count})" if max_records is None else f"int(least({count}, {max_records}D))"
+    if max_records is None:
+        return f"coalesce(try_cast({count} AS int), raise_error('a record count is beyond an int; set max_records'))"
+    return f"int(least({count}, {max_records}D))"
 
 
 def entity_dice(keys: Sequence[str], seed: int, table_name: Sql, field_name: Sql, value_type: Sql) -> Dice:

@@ -136,10 +136,19 @@ def test_record_counts_follow_the_histogram_up_to_the_cap(spark, profile):
     assert_rows(records, [("t", entity, n) for entity, count in counts.items() for n in range(count)])
 
 
-@pytest.mark.parametrize(("count", "expected"), [(250.0, 250), (1e300, 10_000), (float("nan"), 0)])
-def test_an_entity_gets_exactly_its_count(spark, count, expected):
+@pytest.mark.parametrize(
+    ("count", "cap", "expected"),
+    [(250.0, None, 250), (26_000.0, None, 26_000), (1e300, 10_000, 10_000), (float("nan"), None, 0)],
+)
+def test_an_entity_gets_exactly_its_count(spark, count, cap, expected):
     histogram = profile_of(spark, rows("key", "RELATIONSHIP", "value_numeric", [(count, 1)]))
-    assert draw_long.draw_records(entities(spark, 1), histogram).count() == expected
+    assert draw_long.draw_records(entities(spark, 1), histogram, cap).count() == expected
+
+
+def test_an_absurd_count_without_a_cap_fails_and_names_the_remedy(spark):
+    histogram = profile_of(spark, rows("key", "RELATIONSHIP", "value_numeric", [(1e300, 1)]))
+    with pytest.raises(Exception, match="set max_records"):
+        draw_long.draw_records(entities(spark, 1), histogram).count()
 
 
 def test_each_record_draws_from_its_entitys_mix(spark, profile):
