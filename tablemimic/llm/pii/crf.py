@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_right
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import cached_property
+from itertools import batched, count
 
 import numpy as np
 from pyspark.sql import SparkSession
 
 from tablemimic.llm.model_files import load_arrays, save_arrays
 from tablemimic.llm.pii.patterns import Span
+from tablemimic.llm.pii.search import SegmentSearch
 from tablemimic.llm.pii.segments import Segment, candidate_segments
 
 _SEGMENTS_AT_ONCE = 2048
@@ -38,20 +40,31 @@ class SpanModel:
     @classmethod
     def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 3, seed: int = 0) -> SpanModel:
         """Maximise the likelihood of the marked spans by AdaGrad. Spans that are no candidate segment are ignored."""
-        lattices = [(list(candidate_segments(text)), spans) for text, spans in examples]
-        counts = Counter(name for segments, _ in lattices for name in {n for each in segments for n in each.features})
-        names = sorted({"bias", *(name for name, count in counts.items() if count >= _LEAST_TEXTS)})
         kinds = sorted({span.kind for _, spans in examples for span in spans})
-        model = cls(kinds, {name: row for row, name in enumerate(names)}, np.zeros((len(names), len(kinds))))
-        lessons = [model._lesson(segments, spans) for segments, spans in lattices if segments and kinds]
-        squares, random = np.full_like(model.weights, 1e-2), np.random.default_rng(seed)
+        numbers = defaultdict(count(1).__next__, bias=0)
+        lattices = ((list(candidate_segments(text)), spans) for text, spans in examples)
+        lessons = [_lesson(segments, spans, kinds, numbers) for segments, spans in lattices if segments and kinds]
+        n_texts = np.zeros(len(numbers), int)
+        for rows, *_ in lessons:
+            n_texts[rows] += 1
+        is_kept = n_texts >= _LEAST_TEXTS
+        is_kept[numbers["bias"]] = True
+        names = sorted(name for name, number in numbers.items() if is_kept[number])
+        # All other features share one more row, which stays 0.
+        row_of = np.full(len(numbers), len(names))
+        row_of[[numbers[name] for name in names]] = range(len(names))
+        weights = np.zeros((len(names) + 1, len(kinds)))
+        squares, random = np.full_like(weights, 1e-2), np.random.default_rng(seed)
         for _ in range(epochs):
             for at in random.permutation(len(lessons)):
-                rows, present, previous, marked = lessons[at]
-                gradient = present.T @ (marked - marginals(present @ model.weights[rows], previous))
+                used, columns, counts, previous, marked = lessons[at]
+                rows = row_of[used]
+                scores = np.add.reduceat(weights.take(rows[columns], axis=0), np.cumsum(counts) - counts)
+                errors = np.repeat((marked - marginals(scores, previous)).T, counts, axis=1)
+                gradient = np.transpose([np.bincount(columns, each) for each in errors]) * is_kept[used, None]
                 squares[rows] += gradient**2
-                model.weights[rows] += _LEARNING_RATE * gradient / np.sqrt(squares[rows])
-        return model
+                weights[rows] += _LEARNING_RATE * gradient / np.sqrt(squares[rows])
+        return cls(kinds, {name: row for row, name in enumerate(names)}, weights[:-1])
 
     def save(self, spark: SparkSession, path: str) -> None:
         names = json.dumps([self.kinds, self.features])
@@ -64,14 +77,23 @@ class SpanModel:
 
     def spans(self, text: str) -> list[Span]:
         """The likeliest labelling of ``text``."""
-        promising = []
-        for segments in batched(candidate_segments(text) if self.kinds else (), _SEGMENTS_AT_ONCE):
+        return self.spans_of_each([text])[0]
+
+    def spans_of_each(self, texts: Sequence[str]) -> list[list[Span]]:
+        """The likeliest labelling of each text. Short texts are labelled much faster together than one by one."""
+        scored = [[] for _ in texts]
+        for batch in batched(self._search.promising(texts) if self.kinds else (), _SEGMENTS_AT_ONCE):
+            owners, segments = zip(*batch)
             rows, counts = self._feature_rows(segments)
             scores = np.add.reduceat(self.weights[rows], np.cumsum(counts) - counts)
             for at in np.flatnonzero(scores.max(axis=1) > 0):
                 span = Span(self.kinds[scores[at].argmax()], segments[at].start, segments[at].end)
-                promising.append((span, scores[at].max()))
-        return best_labelling(promising)
+                scored[owners[at]].append((span, scores[at].max()))
+        return [best_labelling(sorted(each, key=lambda pair: (pair[0].end, -pair[0].start))) for each in scored]
+
+    @cached_property
+    def _search(self) -> SegmentSearch:
+        return SegmentSearch(self.features, self.weights)
 
     def _feature_rows(self, segments: Iterable[Segment]) -> tuple[list[int], list[int]]:
         """The rows of the segments' known features, one after another, and how many each segment has."""
@@ -82,17 +104,17 @@ class SpanModel:
             counts.append(len(known))
         return rows, counts
 
-    def _lesson(self, segments: list[Segment], spans: Sequence[Span]) -> tuple:
-        rows, counts = self._feature_rows(segments)
-        used, columns = np.unique(rows, return_inverse=True)
-        present = np.zeros((len(segments), len(used)), bool)
-        present[np.repeat(np.arange(len(segments)), counts), columns] = True
-        marked = np.zeros((len(segments), len(self.kinds)), bool)
-        places = {(segment.start, segment.end): at for at, segment in enumerate(segments)}
-        for kind, start, end in spans:
-            if (start, end) in places:
-                marked[places[start, end], self.kinds.index(kind)] = True
-        return used, present, segments_before(segments), marked
+
+def _lesson(segments: list[Segment], spans: Sequence[Span], kinds: list[str], numbers: defaultdict[str, int]) -> tuple:
+    """A text's segments in compact form, with ``numbers`` in place of the names of their features."""
+    used, columns = np.unique([numbers[name] for each in segments for name in each.features], return_inverse=True)
+    counts = np.array([len(segment.features) for segment in segments])
+    marked = np.zeros((len(segments), len(kinds)), bool)
+    places = {(segment.start, segment.end): at for at, segment in enumerate(segments)}
+    for kind, start, end in spans:
+        if (start, end) in places:
+            marked[places[start, end], kinds.index(kind)] = True
+    return used, columns.astype(np.min_scalar_type(len(used))), counts, segments_before(segments), marked
 
 
 def segments_before(segments: Sequence[Segment | Span]) -> list[int]:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tablemimic.llm.pii.crf import SpanModel
 from tablemimic.llm.pii.examples import invented_examples
 from tablemimic.llm.pii.patterns import Span, pattern_spans
-from tablemimic.llm.pii.segments import ANCHOR
 from tablemimic.llm.tasks import column_function, spread
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "learned": pa.bool_()}))
@@ -77,11 +76,13 @@ def _redact(model: SpanModel, texts: pa.Array) -> pa.Array:
 
 
 def _detect(model: SpanModel, texts: pa.Array) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
-    for at in pc.indices_nonzero(pc.match_substring_regex(texts, f"@|{ANCHOR}")).to_pylist():
-        text = texts[at].as_py()
-        matched = pattern_spans(text)
-        # No segment crosses a line break, so these keep the model off what is already found.
-        yield at, text, matched, model.spans(_replace(text, matched, lambda _, length: "\n" * length))
+    whole = [text or "" for text in texts.to_pylist()]
+    # Each of the patterns needs one of these characters. The model reads every text.
+    can_match = pc.match_substring_regex(texts, "[@0-9]").to_pylist()
+    matched = [pattern_spans(text) if possible else [] for text, possible in zip(whole, can_match)]
+    # No segment crosses a line break, so these keep the model off what is already found.
+    rest = [_replace(text, spans, lambda _, length: "\n" * length) for text, spans in zip(whole, matched)]
+    return zip(range(len(whole)), whole, matched, model.spans_of_each(rest))
 
 
 def _replace(text: str, spans: list[Span], substitute: Callable[[str, int], str]) -> str:

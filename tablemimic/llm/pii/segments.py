@@ -1,14 +1,12 @@
 """The stretches of a text that could be an entity, and the features by which each is judged as a whole.
 
-An entity lies on one line, has a bounded number of tokens, and holds an *anchor*: a digit, a spelled-out part of an
-email address, or the first word after a title or a password label. Text far from any anchor is never tokenized.
+An entity lies on one line and has a bounded number of tokens. It can stand anywhere in a text.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -16,17 +14,15 @@ from tablemimic.llm.pii.patterns import digits_of, passes_luhn
 
 MAX_TOKENS = 16
 MAX_WORDS = 8
+# How many tokens before a segment can hold its cues.
+CUE_TOKENS = 5
+# The piece that stands for what lies beyond either end of a text.
+EDGE = ""
 
-# A match ends on its anchor.
-ANCHOR = (
-    r"[0-9]|[\[(](?:at|AT)\b| (?:dot|DOT) [A-Za-z]|(?i:password|passwd|pwd)\W{0,2}[:=]\W{0,3}[A-Za-z]"
-    r"|\b(?:(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.?|[Nn]ame(?: is|:)) [A-ZÀ-Þ]"
-)
-
-_ANCHOR = re.compile(ANCHOR)
-_TOKEN = re.compile(r"(\s*+)([^\W_]+|\S)|\s+")
+# A piece is a token together with the white space before it.
+_PIECE = re.compile(r"\s*+(?:[^\W_]+|\S)")
 _ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
-_REACH = 200
+_CHARACTERS_AT_ONCE = 1 << 14
 
 
 class Segment(NamedTuple):
@@ -37,52 +33,43 @@ class Segment(NamedTuple):
     features: list[str]
 
 
-class _Token(NamedTuple):
-    start: int
-    end: int
+class Token(NamedTuple):
     gap: str
     word: str
     shape: str
     is_word: bool
 
 
-_EDGE = _Token(0, 0, "\n", "", "", False)
-
-
 def candidate_segments(text: str) -> Iterator[Segment]:
     """All possible entities, in ascending order of their ends."""
-    for start, end, anchors in _neighbourhoods(text):
-        found = [_token(match) for match in _TOKEN.finditer(text, start, end) if match[2]]
-        tokens = [_EDGE, _EDGE, *found, _EDGE, _EDGE]
-        words_before = [0, *accumulate(token.is_word for token in tokens)]
-        for last, closer in enumerate(found, 2):
-            n_anchors = bisect_right(anchors, closer.end - 1)
-            if not n_anchors or not closer.is_word or _continues(*tokens[last : last + 3]):
-                continue
-            for first in range(last, max(1, last - MAX_TOKENS), -1):
-                opener = tokens[first]
-                if words_before[last + 1] - words_before[first] > MAX_WORDS:
-                    break
-                can_open = (opener.is_word or opener.word == "(") and not _continues(*tokens[first - 2 : first + 1])
-                if can_open and opener.start <= anchors[n_anchors - 1]:
-                    yield Segment(opener.start, closer.end, _features(text, tokens, first, last))
-                if opener.gap == "\n":
-                    break
-
-
-def _neighbourhoods(text: str) -> Iterator[tuple[int, int, list[int]]]:
-    anchors: list[int] = []
-    for match in _ANCHOR.finditer(text):
-        if anchors and match.end() - anchors[-1] > 2 * _REACH:
-            yield max(0, anchors[0] - _REACH), anchors[-1] + _REACH, anchors
-            anchors = []
-        anchors.append(match.end() - 1)
-    if anchors:
-        yield max(0, anchors[0] - _REACH), anchors[-1] + _REACH, anchors
-
-
-def _token(match: re.Match) -> _Token:
-    blank, word = match.groups()
+    pieces = [EDGE, EDGE, *_PIECE.findall(text.rstrip()), EDGE, EDGE]
+    tokens, ends = list(map(token_of, pieces)), list(accumulate(map(len, pieces)))
+    words_before = [0, *accumulate(token.is_word for token in tokens)]
+    for last, closer in enumerate(tokens):
+        if not closer.is_word or _continues(*tokens[last : last + 3]):
+            continue
+        for first in range(last, max(1, last - MAX_TOKENS), -1):
+            opener = tokens[first]
+            if words_before[last + 1] - words_before[first] > MAX_WORDS:
+                break
+            if can_open(opener) and not _continues(*tokens[first - 2 : first + 1]):
+                start = ends[first] - len(pieces[first].lstrip())
+                yield Segment(start, ends[last], features_of(pieces, tokens, first, last))
+            if opener.gap == "\n":
+                break
+
+
+def parts_of(text: str) -> Iterator[str]:
+    """``text`` up to its last token, in parts of moderate length that each end with a whole token."""
+    start, size = 0, len(text.rstrip())
+    while start < size:
+        end = _PIECE.match(text, min(start + _CHARACTERS_AT_ONCE, size - 1)).end()
+        yield text[start:end]
+        start = end
+
+
+def token_of(piece: str) -> Token:
+    word = piece.lstrip()
     if word.isdigit():
         shape = f"9{min(len(word), 20)}"
     elif word.isalpha():
@@ -91,22 +78,31 @@ def _token(match: re.Match) -> _Token:
         shape = f"x{min(len(word).bit_length(), 6)}"
     else:
         shape = word
-    gap = "\n" if "\n" in blank else blank and " "
-    return _Token(*match.span(2), gap, word.lower() if word.isalpha() else shape, shape, word.isalnum())
+    gap = "\n" if "\n" in piece or piece == EDGE else "" if word == piece else " "
+    return Token(gap, word.lower() if word.isalpha() else shape, shape, word.isalnum())
+
+
+def can_open(token: Token) -> bool:
+    return token.is_word or token.shape == "("
+
+
+def can_link(token: Token) -> bool:
+    return token.shape in (".", "-", "_", "/") and not token.gap
 
 
-def _continues(left: _Token, link: _Token, right: _Token) -> bool:
+def _continues(left: Token, link: Token, right: Token) -> bool:
     """Whether the three form one compound such as ``3.14`` or ``top-ten``, inside which no entity begins or ends."""
-    return left.is_word and right.is_word and link.word in (".", "-", "_", "/") and not link.gap and not right.gap
+    return left.is_word and right.is_word and can_link(link) and not right.gap
 
 
-def _features(text: str, tokens: list[_Token], first: int, last: int) -> list[str]:
+def features_of(pieces: Sequence[str], tokens: Sequence[Token], first: int, last: int) -> list[str]:
+    """The features of the tokens ``first`` to ``last``. ``SegmentSearch`` must account for each of them."""
     inside, before, after = tokens[first : last + 1], tokens[first - 1], tokens[last + 1]
     opener, closer = inside[0], inside[-1]
-    content = text[opener.start : closer.end]
+    content = "".join(pieces[first : last + 1]).lstrip()
     digits = digits_of(content)
     outline = opener.shape[0] + "".join(token.gap + token.shape[0] for token in inside[1:])
-    cues = [token.word for token in tokens[max(0, first - 5) : first] if token.is_word][::-1] + ["", ""]
+    cues = [token.word for token in tokens[max(0, first - CUE_TOKENS) : first] if token.is_word][::-1] + ["", ""]
     features = [
         "bias",
         "shape=" + opener.shape + "".join(token.gap + token.shape for token in inside[1:]),

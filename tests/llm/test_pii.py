@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablemimic.llm import pii
+from tablemimic.llm.pii import search, segments
 from tablemimic.llm.pii.crf import best_labelling, marginals, segments_before
 from tablemimic.llm.pii.examples import invented_examples
 from tablemimic.llm.pii.patterns import Span, pattern_spans
@@ -110,6 +111,55 @@ def test_a_kind_of_ones_own_is_learned_from_annotated_rows(spark):
     assert rows_of(pii.redact(table(spark, "text string", ["badge 42 a@b.c"]), untrained)) == [("badge 42 [EMAIL]",)]
 
 
+def test_keys_without_digits_and_names_in_any_alphabet_are_masked(spark):
+    # Made-up names and a made-up password.
+    texts = {
+        "Dr. Łukasz Nowak": "Dr. [PERSON]",
+        "Prof. Иван Петров": "Prof. [PERSON]",
+        "Name:\tJohn Smith": "Name:\t[PERSON]",
+        "password = letmein": "password = [SECRET]",
+    }
+    filler = prose(1, 300)
+    texts |= {f"{filler}\n{text}\n{filler}": f"{filler}\n{masked}\n{filler}" for text, masked in texts.items()}
+    masked = pii.redact(documents(spark, list(enumerate(texts))), pii.default_model())
+    assert_rows(masked.select("doc_id", "text"), list(enumerate(texts.values())))
+
+
+def test_a_kind_without_digits_is_learned():
+    names = ["".join(letters).title() for letters in product("bkmt", "aeo", "lnr")]
+    examples = [(f"the ward {name} is full", [Span("ward", 9, 12)]) for name in names]
+    examples += [(f"the river {name} is full", []) for name in names]
+    assert pii.SpanModel.fit(examples).spans("the river Zuv is near the ward Wyx is full") == [("ward", 31, 34)]
+
+
+@pytest.mark.parametrize("at_once", [7, 1 << 16])
+@pytest.mark.parametrize("seed", [None, 0, 1])
+def test_the_search_loses_nothing_against_scoring_each_segment(monkeypatch, seed, at_once):
+    model = pii.default_model()
+    if seed is not None:
+        weights = np.random.default_rng(seed).normal(size=(len(model.features), 2))
+        model = pii.SpanModel(["one", "two"], model.features, weights)
+    texts = [text for text, _ in invented_examples(120, seed=2)]
+    texts += [" ".join(texts[:30]), "", " \n", "(a) b_c\u00a0İ ٣² \t", "(" * 20 + "x", "the the the", *SENTENCES]
+    texts += ["ǅa ßẞ 漢字 e\u0301 \x00 a\x1cb\r\nΣΑΣ Σ tHe The THE ⓐⅧ ªb"]
+
+    def scored(text):
+        for start, end, names in segments.candidate_segments(text):
+            scores = model.weights[[model.features[name] for name in names if name in model.features]].sum(axis=0)
+            if scores.max() > 0:
+                yield Span(model.kinds[scores.argmax()], start, end), scores.max()
+
+    expected = [list(scored(text)) for text in texts]
+    monkeypatch.setattr(segments, "_CHARACTERS_AT_ONCE", at_once)
+    monkeypatch.setattr(search, "_POINTS_AT_ONCE", at_once)
+    monkeypatch.setattr(search, "_OPENERS_AT_ONCE", at_once)
+    promising = search.SegmentSearch(model.features, model.weights).promising(texts)
+    found = [(at, segment.start, segment.end) for at, segment in promising]
+    assert len(found) == len(set(found))
+    assert set(found) >= {(at, span.start, span.end) for at, each in enumerate(expected) for span, _ in each}
+    assert model.spans_of_each(texts) == [best_labelling(each) for each in expected]
+
+
 def test_a_saved_model_finds_the_same_spans(spark, tmp_path):
     pii.default_model().save(spark, f"{tmp_path}/spans.npz")
     loaded = pii.SpanModel.load(spark, f"{tmp_path}/spans.npz")
