@@ -8,6 +8,7 @@ Every test compares the chances of some outcomes with how often they were drawn:
 * ``records``: the number of records per entity.
 
 The records of one entity share its demographic draws, so there each entity counts once, split among its records.
+The chances of a demographic date include its mistakes, for the numbers of records that the table's entities have.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def deviation_from_profile(mocks: Sequence[Records], profile: DataFrame, specs:
     drawn = (part for mock in mocks for part in _drawn(mock, specs[mock.name.partition("_")[0]], kinds, ranges))
     seen = materialize(union_all(drawn), "drawn")
 
-    expected = _expected(profile, options, ranges, seen.select("table_name").distinct(), specs)
+    expected = _expected(profile, options, ranges, _table_shapes(seen), specs)
     weights = expected.selectExpr("*", "n AS first", "0D AS second").union(seen.selectExpr("*", "0D", "n"))
     share = "coalesce(try_divide(first, first_total), 0D)"
     noise = f"sum(sqrt({share} * (1 - {share}))) / 2 + {math.sqrt(-math.log(FALSE_ALARM_RATE) / 2)}D"
@@ -69,12 +70,12 @@ def deviation_from_profile(mocks: Sequence[Records], profile: DataFrame, specs:
         noise=f"try_divide({noise}, sqrt(sum(second)))",
     )
     compared = compare_distributions(_pooled(weights, specs), _TEST, figures).where("n_draws > 0")
-    return compared.join(_mistake_rates(options), _FIELD, "left").selectExpr(
+    return compared.selectExpr(
         *_TEST,
         "n_draws",
         "foreign_draws",
         "coalesce(distance, 1D) AS distance",
-        "noise + coalesce(mistakes, 0D) * if(aspect = 'consistency', 2, 1) AS allowed_distance",
+        "noise AS allowed_distance",
         "foreign_draws = 0 AND distance <= allowed_distance AS passed",
     )
 
@@ -112,29 +113,61 @@ def _expected(
     chances = f"transform(cuts, (cut, at) -> aggregate(gaps, 0D, (total, g) -> total + g.chance * {inside}))"
     columns = layout_columns(profile.sparkSession, specs).where("fixed_source IS NULL")
     profiled = options.select(*_FIELD).distinct()
-    unprofiled = tables.selectExpr("*", FAMILY).join(columns, "family").join(profiled, _FIELD, "left_anti")
+    unprofiled = tables.selectExpr("table_name", FAMILY).join(columns, "family").join(profiled, _FIELD, "left_anti")
     histograms = profile.where(f"value_type = {literal(RELATIONSHIP)} AND {DRAWABLE}").selectExpr("*", FAMILY)
     capped = {literal(family): record_count("value_numeric", spec.max_records) for family, spec in specs.items()}
     counts = " ".join(f"WHEN {family} THEN {count}" for family, count in capped.items())
     records = histograms.selectExpr("*", f"CASE family {counts} END AS value").where("value > 0")
     agreeing = "coalesce(aggregate(shares, 0D, (total, s) -> total + s * s), 1D)"
+    is_date = F.col("value_type") == DEMOGRAPHIC_DATE
+    dates, others = options.where(is_date), options.where(~is_date)
     return union_all(
         [
-            _outcomes(listed_outcomes(options, specs), "values", "chance"),
+            _outcomes(listed_outcomes(others, specs), "values", "chance"),
             _outcomes(ranges.selectExpr(*_FIELD, f"posexplode({chances}) AS (value, chance)"), "values", "chance"),
             _outcomes(ranges, "values", "lost", "NULL"),
             _outcomes(unprofiled, "values", "1", "NULL"),
-            _agreement(options.where(is_in("value_type", ENTITY_TYPES)), "chance", agreeing),
-            _agreement(_mistake_rates(options), "1e-9 * mistakes", "0D"),
+            _agreement(others.where(is_in("value_type", ENTITY_TYPES)), "chance", agreeing),
+            *_expected_dates(dates, tables, specs),
             _outcomes(records, "records", "weight", field_name="''"),
         ]
     )
 
 
-def _mistake_rates(options: DataFrame) -> DataFrame:
-    """How often a record may show another date than its entity's own, which the tests of that field allow for."""
-    dates = options.where(f"value_type = {literal(DEMOGRAPHIC_DATE)}").groupBy(*_FIELD)
-    return dates.agg(*aggregates(mistakes="sum(chance * (1 - least(greatest(value_numeric, 0D), 1D)))"))
+def _table_shapes(seen: DataFrame) -> DataFrame:
+    """Per table: the mean share of an entity's records, and of its pairs of records, that leave out its first one."""
+    sizes = seen.selectExpr("table_name", "n", "if(aspect = 'records', double(value), NULL) AS records")
+    later_records = "sum(n * (records - 1) / records) / sum(n) FILTER (WHERE records > 0)"
+    later_pairs = "sum(n * (records - 2) / records) FILTER (WHERE records > 1) / sum(n) FILTER (WHERE records > 1)"
+    shares = aggregates(later_records=f"coalesce({later_records}, 0D)", later_pairs=f"coalesce({later_pairs}, 0D)")
+    return sizes.groupBy("table_name").agg(*shares)
+
+
+def _expected_dates(dates: DataFrame, tables: DataFrame, specs: Mapping[str, MockSpec]) -> list[DataFrame]:
+    """The chances of a demographic date's values, and that two records of an entity agree on it.
+
+    The first record shows the true date. A later one may ``slip`` to one of the other known dates, drawn by weight.
+    Different dates can be stored as the same value, so not every slip shows.
+    """
+    listed = listed_outcomes(dates, specs, keep=["value_string", "value_numeric"])
+    known = "if(value_string IS NULL, 0D, chance) AS known"
+    listed = listed.selectExpr("*", known, "struct(value_string) AS date", "struct(value) AS stored")
+    listed = materialize(listed, "dates")
+    by_date = listed.groupBy(*_FIELD, "stored", "date").agg(*aggregates(own="sum(known)"))
+    by_value = by_date.groupBy(*_FIELD, "stored").agg(*aggregates(alike="sum(own)"))
+    by_field = by_value.groupBy(*_FIELD).agg(*aggregates(total="sum(alike)", squares="sum(alike * alike)"))
+    rows = listed.join(by_date, [*_FIELD, "stored", "date"]).join(by_value, [*_FIELD, "stored"])
+    slip = "1 - least(greatest(coalesce(value_numeric, 0D), 0D), 1D)"
+    # A later record shows each other date with ``rate`` times the chance of that date.
+    rate = f"if(known > 0 AND total > own, ({slip}) / (total - own), 0D) AS rate"
+    rows = materialize(rows.join(by_field, _FIELD).join(tables, "table_name").selectExpr("*", rate), "slips")
+
+    rates = rows.groupBy(*_FIELD).agg(*aggregates(mean_rate="sum(chance * rate)"))
+    shown = "chance + later_records * (known * mean_rate - chance * rate * total)"
+    with_first = "(1 - rate * (total - alike))"
+    among_later = f"({with_first} * {with_first} + rate * rate * (squares - alike * alike))"
+    agreeing = f"greatest({with_first} + later_pairs * ({among_later} - {with_first}), 0D)"
+    return [_outcomes(rows.join(rates, _FIELD), "values", shown), _agreement(rows, "chance", agreeing)]
 
 
 def _drawn(mock: Records, spec: MockSpec, kinds: Mapping[str, str], ranges: DataFrame) -> Iterator[DataFrame]:

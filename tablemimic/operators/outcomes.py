@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,10 +63,11 @@ def drawn_options(profile: DataFrame, specs: Mapping[str, MockSpec]) -> DataFram
     return materialize(join_lookup(options, used, FIELD_KEYS, "inner").selectExpr("*", *aliased(figures)), "options")
 
 
-def listed_outcomes(options: DataFrame, specs: Mapping[str, MockSpec]) -> DataFrame:
+def listed_outcomes(options: DataFrame, specs: Mapping[str, MockSpec], keep: Sequence[str] = ()) -> DataFrame:
     """For all but continuous fields: each stored ``value`` as text, its ``chance``, and whether it was ``lost``.
 
     A value is lost, and stored as null, if it does not fit its column. The same value can have several rows.
+    ``keep`` names further columns of the options to carry along.
     """
     mixed = "transform(shares, (share, at) -> struct(value_string_array[at] AS text, share AS share))"
     parts = options.where(f"value_type <> {literal(CONTINUOUS)}").selectExpr(
@@ -84,7 +85,7 @@ def listed_outcomes(options: DataFrame, specs: Mapping[str, MockSpec]) -> DataFr
     )
     known = " OR ".join(f"({is_used} AND {slot} IS NOT NULL)" for slot, is_used in uses.items())
     outcome = {"value": f"CASE {stored} END", "lost": f"value IS NULL AND ({known})", "chance": "chance * share"}
-    return parts.selectExpr(*FIELD_KEYS, *aliased(outcome))
+    return parts.selectExpr(*FIELD_KEYS, *keep, *aliased(outcome))
 
 
 def gaps_of(options: DataFrame) -> DataFrame:

@@ -89,6 +89,26 @@ def test_each_planted_fault_fails_its_own_test_and_no_other(spark, spec, mock):
     assert [row.field_name for row in report if row.table_name == "t_no_profile" and row.passed] == ["unprofiled"]
 
 
+def test_mistaken_dates_must_be_drawn_at_their_profiled_rate(spark):
+    spec = MockSpec(StructType.fromDDL("person string, born int, single int"), {"person": "[A-Z]{16}"})
+    dates = {"value_string": ["1", "01", "2", "x", None], "value_numeric": [0.3, 0.8, 1.0, None, 0.5]}
+    rows = [
+        *field("born", "DEMOGRAPHIC_DATE", **dates, weight=[50, 10, 20, 10, 10]),
+        *field("single", "DEMOGRAPHIC_DATE", value_string=["1", None], value_numeric=[0.5, 0.5], weight=[5, 5]),
+        *field("key", "RELATIONSHIP", value_numeric=[1, 2, 5], weight=[1, 1, 2]),
+    ]
+    drawn = materialize(MockTable(profile_of(spark, rows), "t", spec).generate(20_000), "mock")
+    flawless = {"born": "first(born) OVER (PARTITION BY entity_no ORDER BY row_no)", "kind": "'flawless'"}
+    both = drawn.selectExpr("*", "'faithful' AS kind").union(drawn.withColumns(as_columns(flawless)))
+    profile = profile_of(spark, [row | {"table_name": name} for name in ("t_faithful", "t_flawless") for row in rows])
+    tables = Records(materialize(both, "both"), "t", TableSpec(entity_key="person"), split_by="kind")
+    report = deviation_from_profile([tables], profile, {"t": spec}).collect()
+
+    failed = {tuple(row[:3]) for row in report if not row.passed}
+    assert failed == {("t_flawless", "born", "values"), ("t_flawless", "born", "consistency")}
+    assert max(row.allowed_distance for row in report) < 0.035
+
+
 def test_lost_shares_are_the_null_shares_of_generated_rows(spark, spec, mock):
     coverage = profile_coverage(profile_of(spark, PROFILE), {"t": spec}).where("source = 'drawn'")
     lost = dict(rows_of(coverage, "field_name", "lost_share"))
