@@ -35,7 +35,8 @@ def number_entities(sizes: DataFrame, count: str, values_each: float = 1) -> Dat
     """Replace each row by as many as its ``count`` says, numbered from 0 in ``entity_no``.
 
     Rows are cut into blocks that are dealt out evenly before they are expanded, so one huge order does not
-    occupy a single task, and no expanded row is shuffled.
+    occupy a single task, and no expanded row is shuffled. A task holds the numbers of one block, and hands them
+    on one entity at a time.
     """
     wanted = sizes.where(f"{ident(count)} > 0")
     total = wanted.selectExpr(f"sum({ident(count)})").first()[0] or 0
@@ -43,7 +44,10 @@ def number_entities(sizes: DataFrame, count: str, values_each: float = 1) -> Dat
     block = max(1, math.ceil(total / (4 * tasks)))
     blocks = wanted.selectExpr("*", f"explode(sequence(0L, {ident(count)} - 1L, {block}L)) AS _first")
     numbers = f"sequence(_first, least(_first + {block}L, {ident(count)}) - 1L)"
-    return blocks.repartition(tasks).selectExpr("*", f"explode({numbers}) AS {ENTITY_NO}").drop("_first", count)
+    numbered = blocks.repartition(tasks).selectExpr("*", f"explode({numbers}) AS {ENTITY_NO}").drop("_first", count)
+    # Spark compiles an explode and the steps after it into one loop, and buffers all that it makes of one input row:
+    # here, every value of a whole block. Coalescing to the same number of tasks ends that loop and moves no row.
+    return numbered.coalesce(tasks)
 
 
 def with_records(entities: DataFrame, count: int | Sql, largest: int = 0) -> DataFrame:

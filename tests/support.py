@@ -6,10 +6,12 @@ import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import suppress
 from functools import cache
 from pathlib import Path
 
 import duckdb
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemimic.schema import PROFILE_COLUMNS, PROFILE_SCHEMA
@@ -123,5 +125,11 @@ def shuffled_records(spark: SparkSession, action: Callable[[], object]) -> int:
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    jobs, attempts = tracker.getJobIdsForGroup(group), []
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        # A long session forgets skipped stages first, however recent they are. Every stage that ran must be found.
+        with suppress(Py4JJavaError):
+            attempts.append(store.lastStageAttempt(stage))
+    found = sum(attempt.status().name() == "COMPLETE" for attempt in attempts)
+    assert found == sum(store.job(job).numCompletedStages() for job in jobs)
+    return sum(attempt.shuffleWriteRecords() for attempt in attempts)

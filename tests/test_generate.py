@@ -13,7 +13,17 @@ from tablemimic import MockSpec
 from tablemimic.operators import draw_long, sampler, skew
 from tablemimic.operators.generate import MockTable
 from tablemimic.operators.spine import number_entities, requested_sizes
-from tests.support import assert_follows, assert_rows, assert_uniform, jointly, plan_of, profile_of, rows_of, table
+from tests.support import (
+    assert_follows,
+    assert_rows,
+    assert_uniform,
+    failing,
+    jointly,
+    plan_of,
+    profile_of,
+    rows_of,
+    table,
+)
 
 CODES = {"x": 1, "y": 2, None: 3}
 DAYS = {date(1800, 1, 1): 3, date(2022, 1, 2): 1}
@@ -111,6 +121,15 @@ def test_one_huge_order_is_numbered_in_many_even_tasks(spark):
     assert max(Counter(column(numbered.selectExpr("spark_partition_id() AS task"), "task")).values()) < 20_000
 
 
+def test_weighted_values_are_handed_on_before_the_next_entity_is_drawn(spark):
+    fields = [{"field_name": f"f{n}", "value_string": "x", "weight": 1} for n in range(20)]
+    ordered = number_entities(table(spark, "table_name string, n int", [("t", 10_000)]), "n")
+    drawn = draw_long.draw_weighted_values(ordered, profile_of(spark, fields))
+    counted = drawn.selectExpr("*", "monotonically_increasing_id() AS drawn_before")
+    assert failing(counted, f"drawn_before >= {len(fields)}").first().value_string == "x"
+    assert drawn.count() == 10_000 * len(fields)
+
+
 def test_weighted_values_follow_their_weights_independently(spark, profile):
     drawn = draw_long.draw_weighted_values(entities(spark), profile).orderBy("entity_no").collect()
     fields = {name: [row for row in drawn if row.field_name == name] for name in {row.field_name for row in drawn}}
