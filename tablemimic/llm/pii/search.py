personal_data: weigh in full only the segments that can win

Symptom: Finding or masking personal data took 479 CPU seconds a GB, nearly all of them in Python.
Evidence: The one scan stage used 460 Python, 18 JVM and 1 GC seconds a GB. A profile put most of that in the span model's search, which worked out every feature of every segment, though hardly any can score above 0.
Fix: Every segment of every text first gets a cheap ceiling from the model's own weights, and only those with a positive ceiling are weighed in full. The ceiling is never below the score, so the spans stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 383 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2902 -> 1741 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 73 -> 46 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 261 -> 192 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,6 +2,7 @@
 
 Text outside the entities scores 0, so a segment that scores no more than that is in no best labelling. The bound used
 here is a segment's own score, with the weights rounded up and any checksum that it might have taken at its best.
+It is worked out only where a higher and much cheaper ceiling, which every segment gets, is itself above 0.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from tablemimic.llm.pii.segments import (
     Token,
     can_link,
     can_open,
+    count_tokens,
     features_of,
     parts_of,
     token_of,
@@ -35,6 +37,8 @@ _POINTS_AT_ONCE = 1 << 18
 _OPENERS_AT_ONCE = 1 << 15
 # How many tokens after its first one a segment can depend on.
 _AHEAD = MAX_TOKENS + 1
+# For each length, where the segments end that begin at all but the last ``_AHEAD`` tokens of a block.
+_LAST_TOKENS = {length: slice(length - 1, length - 1 - _AHEAD) for length in range(1, MAX_TOKENS + 1)}
 # Stands for any text that no feature mentions. No token holds white space.
 _UNKNOWN = "\t"
 # More than any segment has, so that sums of rounded weights fit 16 bits.
@@ -117,7 +121,7 @@ class SegmentSearch:
     """The search under one model, which has a row of ``weights`` for each of its ``features``."""
 
     def __init__(self, features: Mapping[str, int], weights: np.ndarray) -> None:
-        self._features, self._absent = features, len(weights)
+        self._features, self._absent, self._n_kinds = features, len(weights), weights.shape[1]
         scale = np.iinfo(np.int16).max // _MOST_FEATURES / (np.abs(weights).max() or 1)
         rounded = np.vstack([np.floor(weights * scale) + 1, np.zeros(weights.shape[1])]).astype(np.int16)
         self._weights = np.pad(rounded, [(0, 0), (0, max(0, _LEAST_COLUMNS - weights.shape[1]))], "edge")
@@ -129,6 +133,12 @@ class SegmentSearch:
         luhn, iban = ([name for name in features if name.startswith(prefix)] for prefix in ("luhn=", "iban="))
         self._card_gain = self._most(n for n in luhn if " " in n) + self._most(n for n in luhn if " " not in n)
         self._account_gain = self._most(iban)
+        self._ends_gain = self._most_by("ends=", lambda pair: pair.partition(" ")[0])
+        # By a segment's length: the most that it can score for that length, its size, its shape and its outline.
+        self._length_gain = self._by_number("tokens=", MAX_TOKENS) + self._by_number("size=", 64).max(axis=0)
+        shape_gain, outline_gain = (self._most_by(prefix, count_tokens) for prefix in ("shape=", "outline="))
+        for length in _LAST_TOKENS:
+            self._length_gain[length] += shape_gain.get(length, 0) + outline_gain.get(length, 0)
 
     def promising(self, texts: Sequence[str]) -> Iterator[tuple[int, Segment]]:
         """Every candidate segment that may score above 0 for some kind, with the place of its text; in no order."""
@@ -164,17 +174,14 @@ class SegmentSearch:
         return _Coded(codes, _PLAIN_TOKENS + special.values)
 
     def _search(self, block: _Block) -> Iterator[tuple[int, int]]:
-        """The first and last tokens of a block's promising segments. All segments grow together, token by token."""
+        """The first and last tokens of a block's promising segments. Hopeful ones grow together, token by token."""
         tokens = self._tokens(block)
         words, shapes = tokens.map(lambda t: t.word), tokens.map(lambda t: t.shape)
         steps = tokens.map(lambda t: t.gap + t.shape), tokens.map(lambda t: t.gap + t.shape[:1])
         beginnings = shapes.map(lambda shape: "shape=" + shape), shapes.map(lambda shape: "outline=" + shape[:1])
-        is_word, same_line = tokens.array(lambda t: t.is_word), tokens.array(lambda t: t.gap != "\n")
-        is_attached = tokens.array(lambda t: t.is_word and not t.gap)
-        continues = is_word & np.roll(tokens.array(can_link), -1) & np.roll(is_attached, -2)
-        opens, closes = tokens.array(can_open) & ~np.roll(continues, 2), is_word & ~continues
+        is_word = tokens.array(lambda t: t.is_word)
 
-        starts, ends, words_up_to = block.starts, block.ends, np.cumsum(is_word)
+        starts, ends = block.starts, block.ends
         digits_up_to = np.searchsorted(np.flatnonzero((block.points >= ord("0")) & (block.points <= ord("9"))), ends)
         by_size, by_digits = self._by_number("size=", 64), self._by_number("digits=", 20)
         by_digits[13:20] += self._card_gain
@@ -185,7 +192,10 @@ class SegmentSearch:
         closing = self._closing(words, shapes, steps[0])
         counted_once = {"has=": words, "holds=": shapes}
         contents = [(self._rows(prefix, each), each.previous_equal()) for prefix, each in counted_once.items()]
-        openers = np.flatnonzero(opens[CUE_TOKENS:-_AHEAD]) + CUE_TOKENS
+        hopeful = _candidates(tokens, is_word)
+        hopeful &= self._ceiling_is_positive(tokens, opening, closing, by_digits, digits_up_to)
+        longest = (hopeful * np.arange(MAX_TOKENS + 1, dtype=np.uint8)[:, None]).max(axis=0)
+        openers = np.flatnonzero(longest[CUE_TOKENS:]) + CUE_TOKENS
         for at in range(0, len(openers), _OPENERS_AT_ONCE):
             first = openers[at : at + _OPENERS_AT_ONCE]
             running, forms = opening.take(first, axis=0), [each.at(first) for each in beginnings]
@@ -200,17 +210,40 @@ class SegmentSearch:
                 for form in forms:
                     bound += self._weigh("", form)
                 found = np.unique(np.flatnonzero(bound > 0) // bound.shape[1])
-                found = found[closes[last[found]]]
+                found = found[hopeful[length, first[found]]]
                 yield from zip(first[found].tolist(), last[found].tolist())
 
-                has_room = words_up_to[last + 1] - words_up_to[first - 1] <= MAX_WORDS
-                growing = np.flatnonzero(same_line[last + 1] & has_room)
+                growing = np.flatnonzero(longest[first] > length)
                 if not len(growing):
                     break
                 first, running = first[growing], running.take(growing, axis=0)
                 longer = (form.at(growing).joined(step.at(first + length)) for form, step in zip(forms, steps))
                 forms = [form.map(lambda name: name if name in self._beginnings else _UNKNOWN) for form in longer]
 
+    def _ceiling_is_positive(
+        self, tokens: _Coded, opening: np.ndarray, closing: np.ndarray, by_digits: np.ndarray, digits_up_to: np.ndarray
+    ) -> np.ndarray:
+        """By length and first token: whether a ceiling on the segment's score is above 0 for some kind.
+
+        Features of the segment as a whole are taken at their best, which leaves a running sum over its tokens.
+        """
+        has = self._weights[[self._row("has=" + token.word) for token in tokens.values]]
+        holds = self._weights[[self._row("holds=" + token.shape) for token in tokens.values]]
+        ends = np.array([self._ends_gain.get(token.shape, self._weights[self._absent]) for token in tokens.values])
+        # A repeated word or shape counts once. Any token may bring its gains, but only the first one's losses are sure.
+        gains, as_first = has.clip(min=0) + holds.clip(min=0), has.clip(max=0) + holds.clip(max=0) + ends
+        up_to_digits = np.maximum.accumulate(by_digits)
+        most_digits = (np.roll(digits_up_to, 1 - MAX_TOKENS) - np.roll(digits_up_to, 1)).clip(0, len(by_digits) - 1)
+
+        is_positive = np.zeros((MAX_TOKENS + 1, len(opening) - _AHEAD), bool)
+        for kind in range(self._n_kinds):
+            ceiling = opening[:, kind] + as_first[:, kind].take(tokens.codes) + up_to_digits[:, kind].take(most_digits)
+            running, gain, closed = ceiling[:-_AHEAD], gains[:, kind].take(tokens.codes), closing[:, kind].copy()
+            for length, last in _LAST_TOKENS.items():
+                running += gain[last]
+                is_positive[length] |= running + closed[last] > -self._length_gain[length, kind]
+        return is_positive
+
     def _opening(self, words: _Coded, shapes: _Coded, outlines: _Coded, is_word: np.ndarray) -> np.ndarray:
         """What a segment scores for beginning at each token."""
         places = np.arange(len(is_word))
@@ -259,6 +292,28 @@ class SegmentSearch:
         """The most that one or none of the features adds to each kind."""
         return self._weights[[self._absent, *map(self._row, names)]].max(axis=0)
 
+    def _most_by(self, prefix: str, group_of: Callable[[str], Hashable]) -> dict[Hashable, np.ndarray]:
+        """``_most`` for each group of the features with this prefix, which are grouped by the rest of their names."""
+        groups = defaultdict(list)
+        for name in self._features:
+            if name.startswith(prefix):
+                groups[group_of(name.removeprefix(prefix))].append(name)
+        return {group: self._most(names) for group, names in groups.items()}
+
+
+def _candidates(tokens: _Coded, is_word: np.ndarray) -> np.ndarray:
+    """By length and first token: whether the segment could be an entity."""
+    same_line, is_attached = tokens.array(lambda t: t.gap != "\n"), tokens.array(lambda t: t.is_word and not t.gap)
+    continues = is_word & np.roll(tokens.array(can_link), -1) & np.roll(is_attached, -2)
+    opens, closes = tokens.array(can_open) & ~np.roll(continues, 2), is_word & ~continues
+    has_room, line_goes_on = opens[:-_AHEAD], np.roll(same_line, -1)
+    n_words, is_candidate = np.zeros(len(has_room), np.uint8), np.zeros((MAX_TOKENS + 1, len(has_room)), bool)
+    for length, last in _LAST_TOKENS.items():
+        n_words += is_word[last]
+        is_candidate[length] = has_room & closes[last] & (n_words <= MAX_WORDS)
+        has_room &= line_goes_on[last]
+    return is_candidate
+
 
 def _blocks(texts: Iterable[str]) -> Iterator[tuple[int, _Block]]:
     """All texts, with ``CUE_TOKENS`` edges before each, and the number of code points and edges before each block.

@@ -68,6 +68,11 @@ def parts_of(text: str) -> Iterator[str]:
         start = end
 
 
+def count_tokens(text: str) -> int:
+    """The tokens of a text. A segment's shape and outline, read as texts, have as many as the segment."""
+    return len(_PIECE.findall(text))
+
+
 def token_of(piece: str) -> Token:
     word = piece.lstrip()
     if word.isdigit():

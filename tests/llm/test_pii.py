@@ -160,6 +160,47 @@ def test_the_search_loses_nothing_against_scoring_each_segment(monkeypatch, seed
     assert model.spans_of_each(texts) == [best_labelling(each) for each in expected]
 
 
+def test_few_segments_of_ordinary_text_are_weighed_in_full(monkeypatch):
+    text = f"{prose(3, 400)} {' '.join(HARMLESS)} Please ring Dr. Helen Okafor today. {prose(4, 400)}"
+    weigh, weighed = search.SegmentSearch._weigh, []
+
+    def counting(self, prefix, texts):
+        if prefix == "ends=":
+            weighed.append(len(texts.codes))
+        return weigh(self, prefix, texts)
+
+    monkeypatch.setattr(search.SegmentSearch, "_weigh", counting)
+    assert [text[start:end] for _, start, end in pii.default_model().spans(text)] == ["Helen Okafor"]
+    assert 0 < sum(weighed) < len(list(segments.candidate_segments(text))) / 5
+
+
+@pytest.mark.parametrize(
+    "family", ["has", "holds", "shape", "outline", "ends", "tokens", "size", "digits", "luhn", "iban", "cues", "after"]
+)
+def test_a_segment_that_wins_by_one_family_of_features_alone_is_kept(family):
+    features = pii.default_model().features
+    weights = np.random.default_rng(0).normal(size=(len(features), 2))
+    weights[[row for name, row in features.items() if not name.startswith(f"{family}=")]] = 0
+    weights[:, 1] = -weights[:, 0]
+    weights[features["bias"]] = -np.abs(weights).max() / 3
+    texts = [text for text, _ in invented_examples(200, seed=3)] + ["a:b:c:d:e:f:g:h", "(1,2,3,4,5,6,7,8", "at at at"]
+    winning = {
+        (at, start, end)
+        for at, text in enumerate(texts)
+        for start, end, names in segments.candidate_segments(text)
+        if weights[[features[name] for name in names if name in features]].sum(axis=0).max() > 0
+    }
+    found = {(at, each.start, each.end) for at, each in search.SegmentSearch(features, weights).promising(texts)}
+    assert winning and found >= winning
+
+
+def test_null_empty_and_repeated_rows_each_keep_their_own_spans(spark):
+    named, person = "Dr. Helen Okafor", [("person", 4, 16, True)]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "?!"), (5, named), (5, named), (None, named)]
+    found = pii.find_personal_data(documents(spark, rows), pii.default_model())
+    assert_rows(found.select("doc_id", "spans"), [(doc_id, person if text == named else []) for doc_id, text in rows])
+
+
 def test_a_saved_model_finds_the_same_spans(spark, tmp_path):
     pii.default_model().save(spark, f"{tmp_path}/spans.npz")
     loaded = pii.SpanModel.load(spark, f"{tmp_path}/spans.npz")
