stream_profile_relationships: count the backlog only once

Symptom: The relationship stream shuffled 47 MB to read 0.03 GB of appointments.
Evidence: After the 15 MB that remove resent records, every patient was shuffled with two counts (22 MB) and once more to pair them up (11 MB), only to learn the earlier count. In the first batch, which by default holds the whole backlog, nobody has one.
Fix: The first batch makes only the all-time count and sums the histogram straight from it. Later batches work and cost as before, and existing checkpoints resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 535 -> 350 s, shuffle 0.53 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 926 -> 622 s, shuffle 3.12 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 144 -> 107 MB; with hot keys, at 1 GB of input CPU 482 -> 387 s, shuffle 0.46 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 136 -> 102 MB.

@@ -11,8 +11,10 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tablemimic.errors import Refused
 from tablemimic.functions.sql import aggregates, aliased, ident, is_in, literal
@@ -78,6 +80,7 @@ def stream_relationships(records: Records, store: ProfileStore, schedule: Schedu
 
     The state is each distinct link and one count per entity. A batch moves only its own entities within the stored
     histogram, which notes the last batch that it has taken in, so that a repeated batch does not count twice.
+    The first batch, which by default holds the whole backlog, has no earlier counts to work out and shuffles less.
     """
     spec = records.spec
     if not (spec.entity_key and spec.record_key):
@@ -86,9 +89,11 @@ def stream_relationships(records: Records, store: ProfileStore, schedule: Schedu
     new_links = _first_sightings(records.rows.selectExpr(*aliased(columns)).where("parent IS NOT NULL"))
     # Each link is counted for all time and for its batch, whose timestamp stays the same when it is repeated. The
     # watermark evicts a batch's counts right after it, and never those for all time, as they have no timestamp.
-    twice = new_links.selectExpr("*", "explode(array(NULL, current_timestamp())) AS batch")
+    # In the first batch both counts would be the same, so only the one for all time is made.
+    periods = "if(in_first_batch, array(NULL), array(NULL, current_timestamp()))"
+    dated = new_links.selectExpr("*", f"explode({periods}) AS batch")
     figures = aggregates(links="count(*)", records="count(record)")
-    counts = twice.withWatermark("batch", "0 seconds").groupBy("table_name", "parent", "batch").agg(*figures)
+    counts = dated.withWatermark("batch", "0 seconds").groupBy("table_name", "parent", "batch").agg(*figures)
 
     def take_in(updated: DataFrame, batch_id: int) -> None:
         last = store.made_from()
@@ -96,7 +101,7 @@ def stream_relationships(records: Records, store: ProfileStore, schedule: Schedu
             # Spark saves its state only for batches whose rows were read.
             updated.write.format("noop").mode("overwrite").save()
             return
-        changes = _histogram_changes(updated)
+        changes = _histogram_changes(updated, batch_id)
         if batch_id:
             if last != schedule.batch_label(batch_id - 1):
                 raise Refused(f"the store {store.name} was changed by something other than this job")
@@ -110,22 +115,27 @@ def stream_relationships(records: Records, store: ProfileStore, schedule: Schedu
 
 
 def _first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, over the whole stream.
+    """Each distinct row once, over the whole stream, and whether it came ``in_first_batch``.
 
     On a stream, ``dropDuplicates`` shuffles every row, which would send all copies of one to a single task.
     Copies that lie close together are therefore removed where they are read.
     """
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark tells the number of a batch only to its tasks; there is no SQL function for it.
+        is_first = TaskContext.get().getLocalProperty("streaming.sql.batchId") == "0"
         for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from distinct.cast(batch.schema).to_batches()
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).cast(batch.schema)
+            yield from distinct.add_column(0, "in_first_batch", pa.repeat(is_first, len(distinct))).to_batches()
 
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates()
+    marked = StructType([StructField("in_first_batch", BooleanType()), *stream.schema])
+    return stream.mapInArrow(without_copies, marked).dropDuplicates(stream.columns)
 
 
-def _histogram_changes(updated: DataFrame) -> DataFrame:
+def _histogram_changes(updated: DataFrame, batch_id: int) -> DataFrame:
     """Each entity of the batch enters its new count, and leaves its earlier one if it was known before."""
+    if not batch_id:
+        return updated.where("batch IS NULL").selectExpr("table_name", "records AS n_records", "1D AS change")
     figures = aggregates(
         now="if(count(batch) = 1, max(records), raise_error('the clock has gone back behind an earlier batch'))",
         before="sum(if(batch IS NULL, records, -records))",

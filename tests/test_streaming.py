@@ -118,6 +118,25 @@ def test_resent_records_count_once_and_patients_move_up_the_histogram(spark, inb
         catch_up(("d", 1))
 
 
+def test_the_backlog_is_counted_once_per_patient(spark, inbox, new_area):
+    stream = inbox.deliver(table(spark, "e int, k int", [(record % 30, record) for record in range(90)]))
+    store = ProfileStore(new_area())
+    [query] = profiles.stream_relationships(Records(stream, "t", TableSpec("k", "e")), store, inbox.schedule)
+    wait_for([query])
+    assert [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress] == [30]
+    assert rows_of(store.read(), "value_numeric", "weight") == [(3, 30)]
+
+
+@pytest.mark.parametrize("backlog", [0, 1, 5, 10])
+def test_null_and_repeated_keys_count_the_same_wherever_the_backlog_ends(spark, inbox, new_area, backlog):
+    links = [(None, 1), ("a", 1), ("a", 1), ("b", None), ("", None), ("a", 1), ("a", 2), ("b", 1), ("", None), ("c", 3)]
+    store = ProfileStore(new_area())
+    for arrived in (links[:backlog], links[backlog:]):
+        records = Records(inbox.deliver(table(spark, "e string, k int", arrived)), "t", TableSpec("k", "e"))
+        wait_for(profiles.stream_relationships(records, store, inbox.schedule))
+    assert rows_of(store.read(), "value_numeric", "weight") == [(0, 1), (1, 2), (2, 1)]
+
+
 def test_each_profile_row_lands_in_exactly_one_table(spark, inbox, new_area):
     area, good = new_area(), {"value_string": "a", "weight": 5}
     for rows in ([good, good], [good, {"weight": 4}]):
