profile_relationships: shuffle ordinary patients' records once

Symptom: The exact histogram of records per patient shuffled 52 MB to read 0.07 GB.
Evidence: count(DISTINCT) shuffled by patient and record (31 MB), which scattered each patient's few records, so adding them up took another 21 MB. Only a hot patient needs that split.
Fix: Hot patients are looked for first and keep the two-step count. All others are shuffled once by patient and counted in a sort, in tasks sized by rows. This costs a row count and one or two more passes over the key columns.
Effect: at 1 GB of input CPU 221 -> 190 s, shuffle 0.55 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.38 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 84 -> 42 MB; at 6 GB of input CPU 458 -> 429 s, shuffle 3.32 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 2.29 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 436 -> 42 MB; with hot keys, at 1 GB of input CPU 209 -> 202 s, shuffle 0.52 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.37 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 84 -> 42 MB.

@@ -2,26 +2,53 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from tablemimic.functions.sql import aggregates, aliased, ident, literal
 from tablemimic.operators.conform import as_profile
+from tablemimic.operators.skew import TASK_ROWS, has_hot_key
 from tablemimic.schema import RELATIONSHIP
 from tablemimic.specs import Records
 
+_PARENT = ("table_name", "parent")
+
 
 def records_per_parent(records: Records, foreign_key: str, exact: bool = True) -> DataFrame:
     """``n_records`` for each non-null value of ``foreign_key``: its distinct record keys, or its rows without one.
 
-    The exact count shuffles by parent and key together before it adds up, which splits a hot parent. The estimate
-    needs one shuffle fewer, of a fixed-size sketch per parent.
+    The exact count first looks for hot parents. Only their records are shuffled twice: by parent and key together,
+    which splits them over tasks, and then to add up. The estimate shuffles one fixed-size sketch per parent.
     """
     record_key = records.spec.record_key
     columns = {"table_name": records.table_name, "parent": ident(foreign_key)}
     links = records.rows.selectExpr(*aliased({**columns, "record": ident(record_key) if record_key else "1"}))
     distinct = "count(DISTINCT record)" if exact else "approx_count_distinct(record)"
     counted = aggregates(n_records=distinct if record_key else "count(*)")
-    return links.where("parent IS NOT NULL").groupBy("table_name", "parent").agg(*counted)
+    linked = links.where("parent IS NOT NULL")
+    if not (exact and record_key):
+        return linked.groupBy(*_PARENT).agg(*counted)
+    n_rows = records.rows.count()
+    is_hot = has_hot_key(linked, "parent", n_rows)
+    hot, ordinary = linked.where(is_hot), linked.where(f"NOT {is_hot}")
+    return hot.groupBy(*_PARENT).agg(*counted).union(_count_sorted(ordinary, n_rows))
+
+
+def _count_sorted(links: DataFrame, most_rows: int) -> DataFrame:
+    """Each parent's distinct non-null records, read off the rank of its last one after a single shuffle by parent.
+
+    ``count(DISTINCT)`` after such a shuffle would hold four hash tables in a task, where this holds one sort.
+    """
+    # These rows compress so well that tasks sized by their bytes would get too many of them.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(most_rows / TASK_ROWS))
+    # Spark sorts fastest when the first column tells most rows apart.
+    in_order = "OVER (PARTITION BY parent, table_name ORDER BY record NULLS LAST)"
+    figures = {
+        "n_records": f"bigint(dense_rank() {in_order}) - if(record IS NULL, 1, 0)",
+        "is_last": f"lead(true) {in_order} IS NULL",
+    }
+    return links.repartition(tasks, "parent").selectExpr(*_PARENT, *aliased(figures)).where("is_last").drop("is_last")
 
 
 def histogram_of(per_parent: DataFrame) -> DataFrame:

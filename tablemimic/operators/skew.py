@@ -72,6 +72,23 @@ def join_salted(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, key: str, most_rows: int) -> Sql:
+    """A condition, never null, for the keys that alone fill half of ``TASK_ROWS`` or half a shuffle partition.
+
+    ``most_rows`` is an upper bound on the number of ``rows``. Finding those keys takes one more pass over the ``key``
+    column. They are judged from a sample, but all rows of one key get the same answer.
+    """
+    if "collate" in dict(rows.dtypes)[key]:
+        # Keys that are equal under a collation can differ in their hashes, so none can be ruled out.
+        return "true"
+    share = most_rows / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = max(_SAMPLED_ROWS_PER_TASK, min(TASK_ROWS, share) / 2)
+    key_hash = f"xxhash64({ident(key)})"
+    sample = rows.selectExpr(f"{key_hash} AS key").sample(fraction=_SAMPLED_ROWS_PER_TASK / limit, seed=0)
+    hot = sample.groupBy("key").count().where(F.col("count") > _SAMPLED_ROWS_PER_TASK)
+    return is_in(key_hash, [row.key for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)])
+
+
 def input_bytes(df: DataFrame) -> int:
     """The stored size of everything that ``df`` reads, from file listings rather than from a job."""
     inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()

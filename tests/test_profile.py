@@ -10,6 +10,7 @@ import pytest
 
 from tablemimic import PROFILE_SCHEMA, DisclosurePolicy, Records, TableSpec
 from tablemimic.errors import SchemaMismatch, UnknownName
+from tablemimic.operators import relationships
 from tablemimic.operators.cells import count_values
 from tablemimic.operators.coarsen import coarsen_rare_codes
 from tablemimic.operators.disclosure import compare_policies, exposed_percentiles
@@ -18,7 +19,7 @@ from tablemimic.operators.profile import profile_cells, profile_fields, profile_
 from tablemimic.operators.relationships import histogram_of, records_per_parent
 from tablemimic.operators.reshape import attach_value_types, to_long
 from tablemimic.operators.summaries import REPEATABLE_SUMMARIES
-from tests.support import assert_rows, rows_of, table
+from tests.support import assert_rows, rows_of, shuffled_records, table
 
 RAW = DisclosurePolicy(1, 1)
 
@@ -144,6 +145,48 @@ def test_records_per_parent_ignores_repeats_and_null_keys(spark, exact):
     assert rows_of(histogram, "n_records", "weight") == [(0, 1), (1, 2), (2, 1), (3, 1)]
 
 
+@pytest.mark.parametrize(
+    ("parent", "record"),
+    [
+        ("nullif(n, 7)", "nullif(id % 11, 3)"),
+        ("repeat(' ', n)", "if(n % 2 = 0, NULL, string(id % 5))"),
+        ("if(n = 7, double('NaN'), n * if(id < 5, -0D, 1D))", "array(0D, -0D, double('NaN'), NULL, 1D)[id % 5]"),
+        ("collate(if(id < 5, 'A', 'a') || n, 'UTF8_LCASE')", "id"),
+        ("int(NULL)", "id"),
+    ],
+)
+def test_hot_and_ordinary_parents_get_the_plain_distinct_count(spark, parent, record):
+    numbers = spark.range(0, 900, 1, 4).selectExpr("id", "int(if(id % 3 = 0, 0, id % 97)) AS n")
+    rows = numbers.selectExpr("nullif(id % 2, 1) AS year", f"{parent} AS e", f"{record} AS k")
+    for given in (rows.union(rows), rows.limit(0)):
+        named = given.selectExpr("concat('t_', year) AS name", "e", "k")
+        expected = spark.sql("SELECT name, e, count(DISTINCT k) FROM {t} WHERE e IS NOT NULL GROUP BY ALL", t=named)
+        assert_rows(records_per_parent(Records(given, "t", TableSpec("k", "e"), split_by="year"), "e"), expected)
+
+
+def test_records_of_ordinary_parents_are_shuffled_once(spark):
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("xxhash64(id) AS k", "id % 10000 AS e")
+    records = Records(rows, "t", TableSpec("k", "e"))
+    assert shuffled_records(spark, lambda: histogram_of(records_per_parent(records, "e")).collect()) < 44_000
+
+
+def test_no_task_sorts_a_hot_parent_or_much_more_than_its_share(spark, monkeypatch):
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("id AS k", "if(id % 5 = 0, -1, id % 10000) AS e")
+    count_sorted, per_task = relationships._count_sorted, Counter()
+
+    def watched(*arguments):
+        counts = count_sorted(*arguments)
+        for task, n_records in counts.selectExpr("spark_partition_id()", "n_records").collect():
+            per_task[task] += n_records
+        return counts
+
+    monkeypatch.setattr(relationships, "TASK_ROWS", 1_000)
+    monkeypatch.setattr(relationships, "_count_sorted", watched)
+    histogram = histogram_of(records_per_parent(Records(rows, "t", TableSpec("k", "e")), "e"))
+    assert rows_of(histogram, "n_records", "weight") == [(4, 8_000), (8_000, 1)]
+    assert per_task.total() == 32_000 and max(per_task.values()) < 1_500
+
+
 def test_each_foreign_key_gets_a_histogram_and_none_without_one(spark):
     schema, rows = "k int, e int, f int", [(1, 1, 1), (2, 1, 2)]
     result = profiled(spark, schema, rows, record_key="k", entity_key="e", other_foreign_keys=["f"])
